@@ -1,0 +1,40 @@
+"""Run a streaming query over what is available now, and wait for it."""
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+log = logging.getLogger(__name__)
+
+
+def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Resume from ``checkpoint``, process all available input and return. A failed batch raises."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if late:
+        log.warning("%s: the input was out of time order, and %d rows came behind the watermark", checkpoint, late)
+
+
+def for_each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Drain the stream through ``apply``. After a stop the last batch comes again, so ``apply`` must be idempotent."""
+    drain(stream.writeStream.foreachBatch(apply), checkpoint)
+
+
+def query_id(batch: DataFrame) -> str:
+    """Inside ``apply``: an id that lasts as long as the checkpoint does, and so as long as batch numbers count up."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def open_state(spark: SparkSession, checkpoint: str, value_fields: str) -> DataFrame:
+    """The groups that a streaming aggregation has not released yet, as structs ``key`` and ``value``.
+
+    Spark names the fields of an aggregation's state after its functions; ``value_fields`` renames them by position.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key", state["value"].cast(f"struct<{value_fields}>").alias("value"))
