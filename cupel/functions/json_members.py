@@ -3,17 +3,18 @@
 ``from_json`` turns numbers into strings and forgives repeated names; a variant keeps each member's own JSON type.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.structs import evaluated_once
 
 # Spark's type names by their first three letters, which leaves out parameters such as a decimal's precision.
+_NUMBERS = ("BIG", "DEC", "DOU")
 _JSON_TYPES = {
+    **dict.fromkeys(_NUMBERS, "number"),
     "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
     "BOO": "boolean",
     "VOI": "null",
     "OBJ": "object",
@@ -21,36 +22,41 @@ _JSON_TYPES = {
 }
 
 
-def with_members(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``members`` (name -> variant): null unless the text is exactly one JSON object that repeats no name.
+def with_members(rows: DataFrame, text: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Add ``members``: a struct of variants for ``names``, or a map of all members if none are named.
 
-    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed inside an array
-    that ends with the text's own hash: anything after the object then fails to parse or displaces the hash.
+    It is null unless the text is exactly one JSON object that repeats no name. Spark's parser stops after the first
+    value and ignores whatever follows, so the text is parsed inside an array that ends with the text's own hash:
+    anything after the object then fails to parse or displaces the hash.
     """
+    shape = f"struct<{', '.join(f'`{name}`: variant' for name in names)}>" if names else "map<string, variant>"
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.try_variant_get("sealed", "$[1]", "bigint") == seal
-    members = F.when(intact, F.try_variant_get("sealed", "$[0]", "map<string,variant>"))
+    members = F.when(intact, F.try_variant_get("sealed", "$[0]", shape))
     return rows.withColumn("sealed", sealed).select(*rows.columns, evaluated_once(F.struct(members.alias("members"))))
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'object' or 'array'. Null for an absent member."""
-    by_prefix = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return by_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
+    return F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))[_type_prefix(value)]
 
 
 def as_string(value: Column) -> Column:
     """The unescaped text of a JSON string. Null for every other type."""
-    return F.when(json_type(value) == "string", value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_number(value: Column) -> Column:
-    """The double nearest to a JSON number. Null for every other type, quoted numbers included."""
-    return F.when(json_type(value) == "number", value.try_cast("double"))
+def as_number(value: Column, spark_type: str = "double") -> Column:
+    """A JSON number as the nearest value of ``spark_type``. Null for every other type, quoted numbers included."""
+    return F.when(_type_prefix(value).isin(*_NUMBERS), value.try_cast(spark_type))
 
 
 def as_whole_number(value: Column) -> Column:
     """A JSON number of at most 12 digits whose fraction is zero, however it is spelled. Else null."""
-    exact = F.when(json_type(value) == "number", value.try_cast("decimal(38,26)"))
-    return F.when(exact % 1 == 0, exact.cast("bigint"))
+    exact = as_number(value, "decimal(38,26)")
+    return F.when(exact == F.floor(exact), exact.cast("bigint"))
+
+
+def _type_prefix(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 3)

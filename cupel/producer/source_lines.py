@@ -45,8 +45,8 @@ def convert(lines: DataFrame) -> DataFrame:
         F.when(~F.col("is_object"), "malformed"),
         *(F.when(F.col(column).isNull(), member) for member, column in _REQUIRED.items()),
     )
-    records = js.with_members(lines, "line_text").select(*lines.columns, evaluated_once(record))
-    return records.withColumn("reason", reason).drop("is_object")
+    parsed = js.with_members(lines, "line_text", [*_REQUIRED, *_OPTIONAL])
+    return parsed.select(*lines.columns, evaluated_once(record)).withColumn("reason", reason).drop("is_object")
 
 
 def rejects(converted: DataFrame) -> DataFrame:
