@@ -39,10 +39,10 @@ def resume(messages: DataFrame, ranges: DataFrame, bronze_path: str, progress_pa
         return points.groupBy(*PARTITION).agg(F.max("committed_until").alias("committed_until"))
 
     def record(run_no: int) -> None:
-        reached = bronze.read_batch(spark, run_no).select(*PARTITION, (F.col("msg_offset") + 1).alias("committed_until"))
-        progress.write(run_no, points_with(reached, run_no))
+        next_offset = (F.col("msg_offset") + 1).alias("committed_until")
+        progress.write(run_no, points_with(bronze.read_batch(spark, run_no).select(*PARTITION, next_offset), run_no))
 
-    run_no = len(progress.batch_ids(spark))
+    run_no = progress.batch_count(spark)
     if bronze.has(spark, run_no):
         record(run_no)
         run_no += 1

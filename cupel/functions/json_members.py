@@ -1,6 +1,7 @@
-"""Strict, typed access to the members of JSON objects, on Spark's variant type.
+"""Strict, typed access to the members of JSON objects.
 
-``from_json`` turns numbers into strings and forgives repeated names; a variant keeps each member's own JSON type.
+``from_json`` turns numbers into strings and forgives repeated names. Here a line is parsed once into Spark's variant
+type, which keeps each member's own JSON type; the first character of a member's JSON text then tells which it is.
 """
 
 from collections.abc import Sequence
@@ -10,16 +11,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions.structs import evaluated_once
 
-# Spark's type names by their first three letters, which leaves out parameters such as a decimal's precision.
-_NUMBERS = ("BIG", "DEC", "DOU")
-_JSON_TYPES = {
-    **dict.fromkeys(_NUMBERS, "number"),
-    "STR": "string",
-    "BOO": "boolean",
-    "VOI": "null",
-    "OBJ": "object",
-    "ARR": "array",
-}
+# How the text of each JSON type begins. Everything else is a number.
+_FIRST_CHARACTERS = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
 
 
 def with_members(rows: DataFrame, text: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -38,25 +31,16 @@ def with_members(rows: DataFrame, text: str, names: Sequence[str] | None = None)
 
 
 def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'object' or 'array'. Null for an absent member."""
-    return F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))[_type_prefix(value)]
+    """'string', 'number', 'boolean', 'null', 'object' or 'array', for a member that is present."""
+    types = F.map_from_arrays(F.lit(list(_FIRST_CHARACTERS)), F.lit(list(_FIRST_CHARACTERS.values())))
+    return F.coalesce(types[F.substring(F.to_json(value), 1, 1)], F.lit("number"))
 
 
 def as_string(value: Column) -> Column:
     """The unescaped text of a JSON string. Null for every other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(F.to_json(value).startswith('"'), value.cast("string"))
 
 
 def as_number(value: Column, spark_type: str = "double") -> Column:
     """A JSON number as the nearest value of ``spark_type``. Null for every other type, quoted numbers included."""
-    return F.when(_type_prefix(value).isin(*_NUMBERS), value.try_cast(spark_type))
-
-
-def as_whole_number(value: Column) -> Column:
-    """A JSON number of at most 12 digits whose fraction is zero, however it is spelled. Else null."""
-    exact = as_number(value, "decimal(38,26)")
-    return F.when(exact == F.floor(exact), exact.cast("bigint"))
-
-
-def _type_prefix(value: Column) -> Column:
-    return F.substring(F.schema_of_variant(value), 1, 3)
+    return F.to_json(value).try_cast(spark_type)

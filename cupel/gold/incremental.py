@@ -8,7 +8,7 @@ from cupel.gold import aggregates
 from cupel.silver.decoding import decoded_messages, transactions
 from cupel.sources.scratch import new_folder
 from cupel.sources.table import load
-from cupel.sources.versioned import VersionedTable, hash_bucket
+from cupel.sources.versioned import VersionedTable
 
 _CUSTOMER_FIELDS = ["transaction_id", "customer_id", "amount"]
 _DAILY_MEASURES = ("total_volume", "total_count", "history_count", "added_count")
@@ -21,7 +21,8 @@ def customer_table(path: str) -> VersionedTable:
 
 def merge_customers(target: VersionedTable, batch: str, silver: DataFrame) -> None:
     """Add a batch of silver rows to the customer table, once: known customers are updated and new ones inserted."""
-    changes = aggregates.totals(silver, "customer_id").withColumn("bucket", hash_bucket("customer_id"))
+    bucket = target.bucket_of(silver.sparkSession, "customer_id")
+    changes = aggregates.totals(silver, "customer_id").withColumn("bucket", bucket)
     target.merge(batch, changes, lambda rows: aggregates.add_up(rows, "bucket", "customer_id"))
 
 

@@ -1,7 +1,8 @@
 """Hot keys and checked broadcasts.
 
 One stuck client or one large customer can own a third of a table. Operators that must bring a key's rows together
-first count the keys, and give those that are too large for one task a path that splits them.
+first look for keys that are too large for one task, and give those a path that splits them. Both paths take all of
+their rows and give the same result.
 """
 
 import math
@@ -17,10 +18,13 @@ from cupel.sources.scratch import cut_lineage
 # Session settings, with their defaults. They choose between plans and never change a result.
 HOT_KEY_ROWS = "spark.cupel.hotKeyRows"
 BROADCAST_BYTES = "spark.cupel.broadcastBytes"
-_DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_BYTES: 64 << 20}
+_DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_BYTES: 64 << 20}
 
 # The most rows that a task is given when a hot key is sliced.
-MAX_SLICE_ROWS = 4_000_000
+_MAX_SLICE_ROWS = 2_000_000
+
+# How many probes a key of just the hot size gets. The chance to overlook one of twice that size is below 1e-13.
+_PROBES = 100
 
 _MAX_LISTED_KEYS = 1_000
 _FIELD_OVERHEAD_BYTES = 16
@@ -39,9 +43,12 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count exactly, shuffling only a hash and a partial count per key."""
+        """Estimate the keys' sizes from random probes, which costs a scan of the key columns and a tiny shuffle."""
         limit = hot_key_rows(rows.sparkSession)
-        counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where(F.col("count") > limit)
+        rows_per_probe = max(1, limit // _PROBES)
+        probes = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(1 / rows_per_probe, seed=0)
+        sizes = probes.groupBy("_key_hash").agg((F.count("*") * rows_per_probe).alias("count"))
+        counts = sizes.where(F.col("count") > limit)
         listed = dict(counts.take(_MAX_LISTED_KEYS + 1))
         if len(listed) <= _MAX_LISTED_KEYS:
             return cls(keys, list(listed), sum(listed.values()))
@@ -82,7 +89,15 @@ def hot_key_rows(spark: SparkSession) -> int:
 def slice_count(spark: SparkSession, row_count: int) -> int:
     """How many tasks should share that many rows: enough to use the cluster, and to bound each task."""
     to_use_cluster = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / hot_key_rows(spark)))
-    return max(1, to_use_cluster, math.ceil(row_count / MAX_SLICE_ROWS))
+    return max(1, to_use_cluster, math.ceil(row_count / _MAX_SLICE_ROWS))
+
+
+def spread_by_range(rows: DataFrame, slices: int, *order: Column | str) -> DataFrame:
+    """Cut the rows into consecutive ranges of ``order``, of similar size even if most rows are copies of one.
+
+    Copies are told apart by the task that read them, which stays the same when that task is run again.
+    """
+    return rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(slices, *order, "_task").drop("_task")
 
 
 def is_small(table: DataFrame) -> bool:

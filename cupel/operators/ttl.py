@@ -4,23 +4,33 @@ Blocked rows extend nothing, so whether a row is accepted depends on the whole c
 ``dropDuplicatesWithinWatermark`` can express that: of the seconds 0, 1800, 3599, 3600, 5000 and 7300, a one-hour
 rule accepts 0, 3600 and 7300.
 
-An ordinary key is folded in the JVM after one shuffle. A hot key's instants are first thinned out in parallel, to a
-number that depends on the time span and not on the row count (see ``_possibly_accepted``).
+Spark shuffles by key and sorts, and each task follows its chains with numpy as the sorted rows stream past. A hot key
+is first spread over many tasks, which pass on only the few rows that could be accepted (see ``_could_be_accepted``).
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cupel.functions import clock
-from cupel.operators.skew import MAX_SLICE_ROWS, HotKeys, hot_key_rows, lookup_join, slice_count
+from cupel.operators.skew import HotKeys, lookup_join, slice_count, spread_by_range
 from cupel.sources.scratch import cut_lineage
 
+# Marks an entry of the id store, which takes part as an accepted row that comes before all others of its key.
+_STORED = "_stored"
+
+# Each further pass over a hot key's remaining rows uses this many times fewer tasks.
+_FAN_IN = 16
+
+# From the times of sorted rows, the rows that start a key, and the TTL: the rows to keep.
+_Marker = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class TtlRule:
@@ -35,36 +45,32 @@ class TtlRule:
         if self.ttl_micros <= 0:
             raise ValueError("the time to live must be positive")
 
-    def accepted(self, rows: DataFrame) -> DataFrame:
-        """The accepted rows, unchanged."""
-        rows = rows.dropna(subset=[self.key, self.time])
-        hot_keys = HotKeys.find(rows, [self.key])
-        holds = self._holds(hot_keys.ordinary(rows), self._packed(rows))
-        holders = holds.select(self.key, F.col("hold")[0].alias("holder"))
+    def accepted(self, rows: DataFrame, store: DataFrame | None = None) -> DataFrame:
+        """The accepted rows, unchanged.
+
+        ``store`` holds unique keys with ``expires_at``. An entry blocks its key's rows before that instant.
+        """
+        offered = self._offered(rows)
+        hot_keys = HotKeys.find(offered, [self.key])
+        if store is not None:
+            accepted_at = clock.shifted("expires_at", -self.ttl_micros).alias(self.time)
+            entries = store.select(self.key, accepted_at, F.lit(True).alias(_STORED))
+            offered = offered.unionByName(entries, allowMissingColumns=True)
         if hot_keys:
-            holders = holders.unionByName(self._hot_holders(hot_keys.hot(rows), hot_keys.row_count))
-        return holders.select(self.key, "holder.*").select(*rows.columns)
+            offered = hot_keys.ordinary(offered).unionByName(self._candidates(offered, hot_keys))
+        return self._keep(offered.repartition(self.key), _is_accepted).where(~F.col(_STORED)).drop(_STORED)
 
     def with_holder(self, rows: DataFrame) -> DataFrame:
         """Every row with a struct ``holder``: the accepted row that blocks it, or the row itself if accepted."""
-        rows = rows.dropna(subset=[self.key, self.time])
-        hot_keys = HotKeys.find(rows, [self.key])
-        holds = self._holds(hot_keys.ordinary(rows), self._packed(rows))
-        result = holds.withColumn("holder", F.col("hold")[0]).select(self.key, F.inline("hold"), "holder")
+        offered = self._offered(rows)
+        hot_keys = HotKeys.find(offered, [self.key])
+        fields = [name for name in rows.columns if name != self.key]
+        result = self._scan_for_holders(hot_keys.ordinary(offered).repartition(self.key), fields)
         if hot_keys:
-            hot_rows = hot_keys.hot(rows)
-            result = result.unionByName(self._attach(hot_rows, self._hot_holders(hot_rows, hot_keys.row_count)))
-        return result.select(*rows.columns, "holder")
-
-    def with_stored_expiry(self, rows: DataFrame, store: DataFrame) -> DataFrame:
-        """Add ``expires_at`` to the rows that an entry of ``store`` (unique key, ``expires_at``) still blocks."""
-        joined = lookup_join(rows, store, [self.key], "left")
-        still_live = F.when(F.col("expires_at") > F.col(self.time), F.col("expires_at"))
-        return joined.select(*rows.columns, still_live.alias("expires_at"))
-
-    def not_blocked_by(self, rows: DataFrame, store: DataFrame) -> DataFrame:
-        """The rows that ``store`` does not block. At its ``expires_at`` an entry has lapsed."""
-        return self.with_stored_expiry(rows, store).where(F.col("expires_at").isNull()).drop("expires_at")
+            accepted = self._keep(self._candidates(offered, hot_keys).repartition(self.key), _is_accepted)
+            holders = accepted.select(self.key, F.struct(*fields).alias("holder"))
+            result = result.unionByName(self._look_up_holders(hot_keys.hot(offered), holders))
+        return result.drop(_STORED)
 
     def next_store(self, store: DataFrame, accepted: DataFrame, now_micros: int | None) -> DataFrame:
         """The entries of ``store`` and of ``accepted`` that are live at ``now_micros``, the time of the last row.
@@ -76,64 +82,45 @@ class TtlRule:
         entries = accepted.select(self.key, clock.shifted(self.time, self.ttl_micros).alias("expires_at"))
         return store.unionByName(entries).where(F.col("expires_at") > clock.from_micros(now_micros))
 
-    def _packed(self, rows: DataFrame) -> Column:
-        """A row without its key, as a struct that sorts in the rule's order."""
-        leading = [self.time, *self.tie_break]
-        return F.struct(*leading, *(name for name in rows.columns if name not in (self.key, *leading)))
-
-    def _holds(self, rows: DataFrame, packed: Column) -> DataFrame:
-        """For keys of bounded size, one array ``hold`` per accepted row: that row, then those it blocks."""
-        chain = F.col("chain")
-
-        def micros(index: Column) -> Column:
-            return F.unix_micros(chain[index][self.time])
-
-        def step(starts: Column, index: Column) -> Column:
-            lapsed = micros(index) - micros(F.element_at(starts, -1)) >= self.ttl_micros
-            return F.when(lapsed, F.concat(starts, F.array(index))).otherwise(starts)
-
-        def hold(start: Column, number: Column) -> Column:
-            end = F.coalesce(F.get("starts", number + 1), F.size(chain))
-            return F.slice(chain, start + 1, end - start)
-
-        chains = rows.groupBy(self.key).agg(F.sort_array(F.collect_list(packed)).alias("chain"))
-        starts = F.aggregate(F.sequence(F.lit(0), F.size(chain) - 1), F.array(F.lit(0)), step)
-        return chains.withColumn("starts", starts).select(self.key, F.explode(F.transform("starts", hold)).alias("hold"))
-
-    def _hot_holders(self, rows: DataFrame, row_count: int) -> DataFrame:
-        """The accepted rows of hot keys: find the accepted instants, then the first row at each."""
-        candidates = self._thin_out(rows.select(self.key, self.time).distinct(), row_count)
-        holds = self._holds(candidates, F.struct(self.time))
-        instants = cut_lineage(holds.select(self.key, F.col("hold")[0][self.time].alias(self.time)))
-        at_instants = lookup_join(rows, instants, [self.key, self.time], "left_semi")
-        return at_instants.groupBy(self.key, self.time).agg(F.min(self._packed(rows)).alias("holder")).drop(self.time)
-
-    def _thin_out(self, instants: DataFrame, row_count: int) -> DataFrame:
-        """Leave out instants that are provably blocked. The rule gives the same result on what remains."""
-        spark, ttl = instants.sparkSession, self.ttl_micros
-
-        def thin_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                band = pa.concat_batches(batches)
-                keys = band.column(0).dictionary_encode().indices.to_numpy()
-                times = band.column(1).cast(pa.int64()).to_numpy()
-                order = np.lexsort((times, keys))
-                for of_key in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
-                    yield band.take(of_key[_possibly_accepted(times[of_key], ttl)])
-
-        phase = F.pmod(F.unix_micros(self.time), F.lit(ttl))
-        bands = slice_count(spark, row_count)
-        while True:
-            banded = instants.repartitionByRange(bands, self.key, phase)
-            instants = cut_lineage(banded.mapInArrow(thin_band, instants.schema))
-            largest, remaining = instants.groupBy(self.key).count().agg(F.max("count"), F.sum("count")).first()
-            # What remains fits into fewer, wider bands, which thin it out further.
-            fewer_bands = math.ceil(remaining / MAX_SLICE_ROWS)
-            if largest <= hot_key_rows(spark) or fewer_bands >= bands:
-                return instants
-            bands = fewer_bands
-
-    def _attach(self, rows: DataFrame, holders: DataFrame) -> DataFrame:
+    def _offered(self, rows: DataFrame) -> DataFrame:
+        takes_part = F.col(self.key).isNotNull() & F.col(self.time).isNotNull()
+        return rows.where(takes_part).withColumn(_STORED, F.lit(False))
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.key, F.desc(_STORED), self.time, *self.tie_break)
+
+    def _keep(self, rows: DataFrame, marker: _Marker) -> DataFrame:
+        """The rows that ``marker`` picks within each partition."""
+        key, time, ttl = self.key, self.time, self.ttl_micros
+
+        def follow_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _whole_keys(batches, key):
+                yield batch.filter(marker(*_timeline(batch, key, time), ttl))
+
+        return self._in_order(rows).mapInArrow(follow_chains, rows.schema)
+
+    def _scan_for_holders(self, rows: DataFrame, fields: list[str]) -> DataFrame:
+        """Give each row the ``fields`` of the last accepted row, where every key lies within one partition."""
+        key, time, ttl = self.key, self.time, self.ttl_micros
+
+        def add_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _whole_keys(batches, key):
+                holders = _last_marked(_is_accepted(*_timeline(batch, key, time), ttl))
+                yield batch.append_column("holder", batch.select(fields).take(holders).to_struct_array())
+
+        holder = StructField("holder", StructType([rows.schema[name] for name in fields]))
+        return self._in_order(rows).mapInArrow(add_holders, StructType([*rows.schema, holder]))
+
+    def _candidates(self, rows: DataFrame, hot_keys: HotKeys) -> DataFrame:
+        """The hot keys' rows without those that are provably blocked. The rule accepts the same rows of these."""
+        phase = F.pmod(F.unix_micros(self.time), F.lit(self.ttl_micros))
+        rows, bands = hot_keys.hot(rows), slice_count(rows.sparkSession, hot_keys.row_count)
+        while bands > 1:
+            banded = spread_by_range(rows, bands, self.key, phase, self.time, *self.tie_break)
+            rows, bands = self._keep(banded, _could_be_accepted), bands // _FAN_IN
+        return rows
+
+    def _look_up_holders(self, rows: DataFrame, holders: DataFrame) -> DataFrame:
         """Give each row its holder. A lap of one TTL has at most one, which reaches into the next lap only."""
         at, since = F.unix_micros(self.time), F.unix_micros(F.col("holder")[self.time])
         first_lap = clock.floor_div(since, self.ttl_micros)
@@ -142,19 +129,54 @@ class TtlRule:
         return paired.where((at - since).between(0, self.ttl_micros - 1)).drop("_lap")
 
 
-def _possibly_accepted(times: np.ndarray, ttl: int) -> np.ndarray:
-    """Mark which of a band's sorted instants could be accepted, whatever the other bands hold.
+def _whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, so that no key's rows are divided between two."""
+    held_back = []
+    for batch in batches:
+        if last_start := np.flatnonzero(_starts_key(batch[key]))[-1]:
+            yield pa.concat_batches([*held_back, batch[:last_start]])
+            held_back = []
+        held_back.append(batch[last_start:])
+    if held_back:
+        yield pa.concat_batches(held_back)
 
-    Time is cut into laps of one TTL, and a band holds the same stretch of every lap. If an accepted instant is not
-    the band's first in its lap, the hold that blocked the one before it ended between the two. That hold began
-    exactly one lap earlier, so within this band. Hence every accepted instant can be reached from some lap's first
-    by steps to the next instant at least one TTL on, and all others are blocked.
-    """
-    following = np.searchsorted(times, times + ttl)
-    reached = np.append(np.zeros(len(times), bool), True)
-    frontier = np.unique(times // ttl, return_index=True)[1]
-    while len(frontier):
-        reached[frontier] = True
-        frontier = np.unique(following[frontier])
-        frontier = frontier[~reached[frontier]]
+
+def _starts_key(keys: pa.Array) -> np.ndarray:
+    return np.append(True, pc.not_equal(keys[1:], keys[:-1]))
+
+
+def _timeline(batch: pa.RecordBatch, key: str, time: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's time, and whether it starts a key. A row older than its key's stored entry takes the entry's time."""
+    times, starts_key = batch[time].cast(pa.int64()).to_numpy(), _starts_key(batch[key])
+    return np.maximum(times, times[_last_marked(starts_key)]), starts_key
+
+
+def _last_marked(marks: np.ndarray) -> np.ndarray:
+    """For each position, the nearest marked one at or before it."""
+    return np.flatnonzero(marks)[np.cumsum(marks) - 1]
+
+
+def _is_accepted(times: np.ndarray, starts_key: np.ndarray, ttl: int, given: np.ndarray | bool = False) -> np.ndarray:
+    """Mark the rows that steps to the first row a TTL later lead to, from a key's first row or from a ``given`` one."""
+    # With long pauses and changes of key counted as one TTL, all keys share one ascending clock and one search.
+    pauses = np.where(starts_key, ttl, np.minimum(np.diff(times, prepend=times[0]), ttl))
+    elapsed = np.cumsum(pauses)
+    following = np.searchsorted(elapsed, elapsed + ttl)
+    reached = np.append((pauses == ttl) | given, True)
+    steps = following[reached[:-1]]
+    while len(steps := steps[~reached[steps]]):
+        reached[steps] = True
+        steps = following[steps]
     return reached[:-1]
+
+
+def _could_be_accepted(times: np.ndarray, starts_key: np.ndarray, ttl: int) -> np.ndarray:
+    """Mark the rows of one band that could be accepted, whatever the other bands hold.
+
+    Time is cut into laps of one TTL, and a band holds the same stretch of every lap. If an accepted row is not the
+    band's first in its lap, the hold that blocked the row before it ended between the two. That hold began exactly
+    one lap earlier, so within this band. Hence steps from the laps' first rows lead to every accepted row. How many
+    rows they lead to depends on the time span, not on the number of rows.
+    """
+    starts_lap = np.append(True, np.diff(times // ttl) != 0)
+    return _is_accepted(times, starts_key, ttl, given=starts_lap)

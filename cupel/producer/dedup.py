@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import clock
+from cupel.operators.skew import lookup_join
 from cupel.operators.ttl import TtlRule
 from cupel.producer.validation import is_valid
 from cupel.schemas.record import RecordSchema
@@ -69,10 +70,11 @@ def warm_start(submissions: DataFrame, cached_ids: DataFrame, folder: str) -> Da
     Writes ``outcomes`` into ``folder``, and ``cached_ids``: the store to start the next backlog from.
     """
     offered = submissions.select(*_IDENTITY).where(F.col("transaction_id").isNotNull())
-    checked = ONCE_PER_ID.with_stored_expiry(offered, cached_ids)
-    by_cache = checked.where(F.col("expires_at").isNotNull()).withColumn("outcome", F.lit("blocked_by_cache"))
+    checked = lookup_join(offered, cached_ids, ["transaction_id"], "left")
+    is_cached = F.coalesce(F.col("expires_at") > F.col("received_at"), F.lit(False))
+    by_cache = checked.where(is_cached).withColumn("outcome", F.lit("blocked_by_cache"))
     is_holder = F.col("submission_id") == F.col("holder.submission_id")
-    in_run = ONCE_PER_ID.with_holder(checked.where(F.col("expires_at").isNull()).drop("expires_at")).select(
+    in_run = ONCE_PER_ID.with_holder(checked.where(~is_cached).drop("expires_at")).select(
         *_IDENTITY,
         clock.shifted("holder.received_at", ONCE_PER_ID.ttl_micros).alias("expires_at"),
         F.when(is_holder, "accepted").otherwise("blocked_in_run").alias("outcome"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cupel.functions import json_members as js
 from cupel.functions.structs import evaluated_once
 from cupel.schemas.record import RecordSchema
-from cupel.sources.scratch import cached, new_folder, stored
+from cupel.schemas.tables import SUBMISSION
+from cupel.sources.scratch import new_folder, stored_apart
 from cupel.sources.table import load
 
 # The greatest time that is taken as epoch seconds. Milliseconds since 1973 lie above it, and so are refused.
@@ -21,7 +22,7 @@ _REQUIRED = {
     "timestamp": "timestamp",
 }
 _OPTIONAL = ("source_system", "status")
-_INBOX_NAMES = {"line_id": "submission_id", "timestamp": "timestamp_ms"}
+_REJECT = ("line_id", "reason", "line_text")
 
 
 def convert(lines: DataFrame) -> DataFrame:
@@ -30,58 +31,76 @@ def convert(lines: DataFrame) -> DataFrame:
     def text(name: str) -> Column:
         return js.as_string(F.col("members")[name]).alias(name)
 
-    seconds = js.as_whole_number(F.col("members")["timestamp"])
     record = F.struct(
         F.col("members").isNotNull().alias("is_object"),
         text("transaction_id"),
         F.regexp_extract(text("user_id"), r"\Auser-([0-9]+)\z", 1).try_cast("int").alias("customer_id"),
         js.as_number(F.col("members")["amount"]).alias("amount"),
         text("currency"),
-        F.when(seconds.between(0, MAX_SECONDS), seconds * 1000).alias("timestamp"),
+        js.as_number(F.col("members")["timestamp"], "decimal(38,26)").alias("timestamp"),
         *map(text, _OPTIONAL),
     )
+    seconds = F.col("timestamp")
+    millis = F.when(seconds.between(0, MAX_SECONDS) & (seconds == F.floor(seconds)), seconds.cast("bigint") * 1000)
     reason = F.coalesce(
         F.when(F.col("line_text").isNull() | ~F.col("line_text").rlike(r"[^ \t\r\n]"), "blank"),
         F.when(~F.col("is_object"), "malformed"),
         *(F.when(F.col(column).isNull(), member) for member, column in _REQUIRED.items()),
     )
-    parsed = js.with_members(lines, "line_text", [*_REQUIRED, *_OPTIONAL])
-    return parsed.select(*lines.columns, evaluated_once(record)).withColumn("reason", reason).drop("is_object")
+    return (
+        js.with_members(lines, "line_text", [*_REQUIRED, *_OPTIONAL])
+        .select(*lines.columns, evaluated_once(record))
+        .withColumn("timestamp", millis)
+        .withColumn("reason", reason)
+        .drop("is_object")
+    )
+
+
+def rejects(lines: DataFrame) -> DataFrame:
+    """The lines that do not conform, with their reason and their text."""
+    return convert(lines).where(F.col("reason").isNotNull()).select(*_REJECT)
 
 
-def rejects(converted: DataFrame) -> DataFrame:
-    """The converted lines that do not conform, with their reason and their text."""
-    return converted.where(F.col("reason").isNotNull()).select("line_id", "reason", "line_text")
+def conform(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the conforming lines as an inbox for the producer and all others as a quarantine; return both tables."""
+    rejected = F.col("reason").isNotNull()
+    converted = convert(lines).withColumns(
+        {"submission_id": F.col("line_id"), "line_text": F.when(rejected, F.col("line_text"))}
+    )
+    return stored_apart(
+        converted.withColumnRenamed("timestamp", "timestamp_ms"),
+        F.when(rejected, "quarantine").otherwise("inbox"),
+        folder,
+        inbox=[*SUBMISSION.names, "status"],
+        quarantine=_REJECT,
+    )
 
 
-def conform(lines: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
-    """Write the conforming lines as a table in the shape of the producer's inbox, and quarantine all others."""
-    text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    with cached(convert(lines).withColumn("line_text", text_if_rejected)) as converted:
-        rejects(converted).write.parquet(quarantine_path)
-        submissions = converted.where(F.col("reason").isNull()).drop("reason", "line_text")
-        return stored(submissions.withColumnsRenamed(_INBOX_NAMES), records_path)
+def inbox_path(folder: str) -> str:
+    """Where ``conform`` puts the records, as a setting for the producer."""
+    return f"{folder}/table=inbox"
 
 
 def field_drift(lines: DataFrame, schema: RecordSchema) -> DataFrame:
     """Which top-level members come with which JSON types, since when, and whether the record has a field for them."""
-    members = js.with_members(lines, "line_text").select("received_at", F.explode("members").alias("field_name", "value"))
-    usage = members.groupBy("field_name", js.json_type(F.col("value")).alias("json_type")).agg(
-        F.count("*").alias("line_count"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
+    members = js.with_members(lines, "line_text").select("received_at", F.explode("members"))
+    usage = members.groupBy(F.col("key").alias("field_name"), js.json_type(F.col("value")).alias("json_type")).agg(
+        F.count("*").alias("line_count"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
     )
     return usage.withColumn("in_record", F.col("field_name").isin(*schema.kinds))
 
 
 def source_lines_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source lines that convert to transaction records, as stored for the producer."""
-    folder = new_folder(spark, "source-lines")
-    records = conform(load(spark, data_dir, "source_lines"), f"{folder}/records", f"{folder}/quarantine")
-    return records.withColumnsRenamed({inbox: own for own, inbox in _INBOX_NAMES.items()}).drop("received_at")
+    inbox, _ = conform(load(spark, data_dir, "source_lines"), new_folder(spark, "source-lines"))
+    return inbox.withColumnsRenamed({"submission_id": "line_id", "timestamp_ms": "timestamp"}).drop("received_at")
 
 
 def source_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source lines that cannot become transaction records, and why."""
-    return rejects(convert(load(spark, data_dir, "source_lines")))
+    return rejects(load(spark, data_dir, "source_lines"))
 
 
 def source_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,11 @@ def transactions(
 
 def silver_rows(messages: DataFrame, schema: RecordSchema | None = None) -> DataFrame:
     """Exactly one silver row per message: the record and its time as an instant, or all nulls."""
-    records = decoded_messages(messages, schema=schema).drop(DECODED)
+    return with_event_time(decoded_messages(messages, schema=schema).drop(DECODED))
+
+
+def with_event_time(records: DataFrame) -> DataFrame:
+    """Add ``event_timestamp``, the record's milliseconds as an instant."""
     return records.withColumn("event_timestamp", clock.from_millis(F.col("timestamp")))
 
 

@@ -1,5 +1,6 @@
-"""Append-only output with one folder per batch, so that a batch that is run again is not stored twice."""
+"""Append-only output in numbered batches, so that a batch that is run again is not stored twice."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,47 +8,46 @@ from pyspark.sql.types import StructType
 
 from cupel.sources import files
 
-_PREFIX = "batch-"
-
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table whose rows are appended in numbered batches. Unfinished batches are never read."""
+    """A Parquet table laid out as ``<batch number>/<attempt>/``. Only an attempt that finished is ever read."""
 
     path: str
     schema: StructType | str
 
     def has(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether the batch is completely stored."""
-        return files.is_complete(spark, self._folder(batch_id))
+        return bool(self._folders(spark, batch_id))
 
-    def batch_ids(self, spark: SparkSession) -> list[int]:
-        """The completely stored batches, in ascending order."""
-        names = files.names_in(spark, self.path)
-        found = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-        # Batches are written one after another, so only the last can be unfinished.
-        return found if not found or self.has(spark, found[-1]) else found[:-1]
+    def batch_count(self, spark: SparkSession) -> int:
+        """How many batches are completely stored."""
+        return len(self._folders(spark))
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store the batch unless it is stored already."""
-        files.write_once(rows, self._folder(batch_id))
+        if not self.has(rows.sparkSession, batch_id):
+            rows.write.options(**files.MARK_WHEN_FINISHED).parquet(f"{self.path}/{batch_id:010d}/{uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches."""
-        return self._read(spark, self.batch_ids(spark))
+        return self._read(spark, self._folders(spark))
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows of one batch. There are none before batch 0; any other missing batch raises."""
-        return self._read(spark, [batch_id] if batch_id >= 0 else [])
+        folders = self._folders(spark, batch_id)
+        if batch_id >= 0 and not folders:
+            raise FileNotFoundError(f"{self.path} lacks batch {batch_id}")
+        return self._read(spark, folders)
 
     def read_last(self, spark: SparkSession) -> DataFrame:
         """The rows of the latest batch, for a table whose every batch is a whole snapshot."""
-        return self._read(spark, self.batch_ids(spark)[-1:])
+        return self._read(spark, self._folders(spark)[-1:])
 
-    def _read(self, spark: SparkSession, batch_ids: list[int]) -> DataFrame:
-        rows = spark.read.schema(self.schema).parquet(*map(self._folder, batch_ids))
-        # The optimizer removes joins and unions with a relation that it knows to be empty.
-        return rows if batch_ids else rows.where("false")
+    def _folders(self, spark: SparkSession, batch_id: int | None = None) -> list[str]:
+        return files.finished_folders(spark, self.path, "*/*" if batch_id is None else f"{batch_id:010d}/*")
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{_PREFIX}{batch_id:010d}"
+    def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        rows = spark.read.schema(self.schema).parquet(*folders)
+        # The optimizer removes joins and unions with a relation that it knows to be empty.
+        return rows if folders else rows.where("false")

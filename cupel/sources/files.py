@@ -1,4 +1,4 @@
-"""Small metadata operations on any Hadoop file system."""
+"""Small metadata operations on any Hadoop file system. None of them removes anything."""
 
 import json
 import re
@@ -8,6 +8,9 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# The write option that makes Spark leave a _SUCCESS file, whatever the cluster's default is.
+MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
@@ -15,42 +18,52 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+    file_system.mkdirs(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` has finished."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark treats as hidden. A missing folder is empty."""
+    return [path.rpartition("/")[2] for path in _matches(spark, folder, "[!_.]*")]
 
 
-def write_once(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` as Parquet unless an earlier attempt finished. A half-written attempt is written over."""
-    if not is_complete(rows.sparkSession, folder):
-        rows.write.parquet(folder, mode="overwrite")
+def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The sorted folders that match ``pattern`` below ``parent`` and hold a finished Spark write."""
+    return [marker.rpartition("/")[0] for marker in _matches(spark, parent, f"{pattern}/_SUCCESS")]
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless it exists."""
+def streamable(spark: SparkSession, path: str) -> str:
+    """The path as a file stream takes it: a folder as it is, a single file as a pattern that matches only it."""
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}{{{_escaped(name)}}}" if file_system.isFile(location) else path
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder. A missing folder is empty."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` as a Parquet folder that readers see whole or not at all, unless the folder exists."""
+    if not exists(rows.sparkSession, folder):
+        draft = _draft_beside(folder)
+        rows.write.parquet(draft)
+        _publish(rows.sparkSession, draft, folder)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all. Raises if it already exists."""
+    draft = _draft_beside(path)
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    _publish(spark, draft, path)
 
 
-def as_glob(path: str) -> str:
-    """A pattern that matches just this file. File streams take folders and patterns, but not single files."""
-    folder, slash, name = path.rpartition("/")
-    escaped = re.sub(r"([{}\[\]*?,\\])", r"\\\1", name)
-    return f"{folder}{slash}{{{escaped}}}"
+def create_json(spark: SparkSession, path: str, content: Any) -> None:
+    """``create_text`` for a JSON document."""
+    create_text(spark, path, json.dumps(content, indent=1))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -63,19 +76,26 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file that readers see whole or not at all. Raises if it already exists."""
+def _draft_beside(path: str) -> str:
+    folder, slash, _ = path.rpartition("/")
+    return f"{folder}{slash}_draft-{uuid.uuid4().hex}"
+
+
+def _publish(spark: SparkSession, draft: str, path: str) -> None:
     file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(json.dumps(content, indent=1).encode())
-    finally:
-        stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another job")
 
 
+def _matches(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, f"{_escaped(parent)}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"([{}\[\]*?,\\])", r"\\\1", path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

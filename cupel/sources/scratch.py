@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from cupel.session import scoped_conf
+from cupel.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +44,22 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_apart(rows: DataFrame, table: Column, folder: str, **columns: Sequence[str]) -> tuple[DataFrame, ...]:
+    """Write each row to the new table that ``table`` names, in one pass and one commit, and read the tables back.
+
+    Each keyword is a table with the columns it is read with. It lies at ``<folder>/table=<name>``.
+    """
+    spark = rows.sparkSession
+    # With a file open for every table, a task need not sort its rows by table first.
+    with scoped_conf(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(columns) + 1)}):
+        rows.withColumn("table", table).write.parquet(folder, partitionBy="table")
+    tables = []
+    for name, names in columns.items():
+        files.make_folder(spark, f"{folder}/table={name}")
+        tables.append(spark.read.schema(rows.select(*names).schema).parquet(f"{folder}/table={name}"))
+    return tuple(tables)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes use them. Lost blocks are recomputed from lineage."""

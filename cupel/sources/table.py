@@ -33,9 +33,8 @@ class Table:
 
     def read_stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """The rows as a stream, from the earliest file on, with at most ``max_files`` files per batch."""
-        path = files.as_glob(self.path) if files.is_file(spark, self.path) else self.path
         limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-        return spark.readStream.load(path, self.format, self._reader_schema, **limit)
+        return spark.readStream.load(files.streamable(spark, self.path), self.format, self._reader_schema, **limit)
 
     def append_stream(self, stream: DataFrame, checkpoint: str) -> None:
         """Append all that the stream has available, exactly once, and return. Failures are raised.

@@ -43,7 +43,7 @@ class FolderTopic:
         reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(files.as_glob(self.path) if files.is_file(spark, self.path) else self.path)
+        return reader.parquet(files.streamable(spark, self.path))
 
     def send(self, label: str, outgoing: DataFrame) -> None:
         """Append keyless messages from the columns ``msg_value`` and ``msg_timestamp``, once per ``label``.
@@ -52,7 +52,7 @@ class FolderTopic:
         and each send starts at a higher offset than the last, so addresses are unique without a shuffle. One job
         sends at a time.
         """
-        earlier_sends = set(files.names_in(outgoing.sparkSession, self.path)) - {label}
+        earlier_sends = files.names_in(outgoing.sparkSession, self.path)
         first_offset = len(earlier_sends) << _ROW_NUMBER_BITS
         row_number = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
         messages = outgoing.withColumns(

@@ -18,9 +18,6 @@ from cupel.sources.scratch import cached
 
 _COPY = "copy"
 
-# Stored tables depend on this number.
-_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -83,10 +80,15 @@ class VersionedTable:
             touched = self.partitions_of(changes)
             self.replace(batch, touched, combine(self.read(spark, touched).unionByName(changes)))
 
-    def _commits(self, spark: SparkSession) -> list[str]:
-        return [name for name in files.names_in(spark, f"{self.path}/_commits") if name.endswith(".json")]
+    def bucket_of(self, spark: SparkSession, key: str) -> Column:
+        """A partition number for keys without a date.
 
+        A new table gets one bucket per core of the cluster, and keeps that number for good.
+        """
+        layout = f"{self.path}/_layout.json"
+        if not files.exists(spark, layout):
+            files.create_json(spark, layout, {"buckets": spark.sparkContext.defaultParallelism})
+        return F.pmod(F.xxhash64(key), F.lit(files.read_json(spark, layout)["buckets"])).cast("int")
 
-def hash_bucket(column: str) -> Column:
-    """A partition number for keys without a date. Buckets do not limit parallelism: a large one gets many files."""
-    return F.pmod(F.xxhash64(column), F.lit(_BUCKETS)).cast("int")
+    def _commits(self, spark: SparkSession) -> list[str]:
+        return files.names_in(spark, f"{self.path}/_commits")

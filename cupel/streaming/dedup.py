@@ -1,8 +1,8 @@
 """Duplicate blocking on a stream whose batches follow each other in time.
 
 The state is a table of the ids accepted within the last hour, stored with each batch. A per-key state function would
-pass a hot id's rows through one task and call Python once per id; this way a batch runs the same JVM plan as a
-backlog does.
+pass a hot id's rows through one task and call Python once per id; this way a batch runs the same plan as a
+backlog does, with hot ids split.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,7 @@ def accept_batch(rule: TtlRule, rows: DataFrame, batch_id: int, folder: str, now
     spark = rows.sparkSession
     store, output = id_store(folder), accepted_table(folder, rows.schema)
     remembered = store.read_batch(spark, batch_id - 1)
-    output.write(batch_id, rule.accepted(rule.not_blocked_by(rows, remembered)))
+    output.write(batch_id, rule.accepted(rows, remembered))
     accepted = output.read_batch(spark, batch_id)
     store.write(batch_id, rule.next_store(remembered, accepted, now_micros))
     return accepted

@@ -4,27 +4,26 @@ A stream-stream join would pair every submission of a stuck id with each of its
 wanted, so both streams share one timeline per id, on which a running minimum is taken backwards.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import clock
 from cupel.operators.running import running_totals
 from cupel.sources.batches import BatchTable
 from cupel.sources.replay import backfill
-from cupel.sources.scratch import cached
 from cupel.sources.table import load
 from cupel.streaming.runner import for_each_batch
 
 MAX_WAIT = 300 * clock.SECOND
 
+# An event is a submission, or a report, which has ``failed`` instead of a ``submission_id``.
+_EVENT = "transaction_id string, at timestamp, submission_id bigint, failed boolean"
+_OUTCOME = "submission_id bigint, transaction_id string, outcome string, latency_ms bigint"
 
-def waiting_table(folder: str) -> BatchTable:
-    """The state after each batch: undecided submissions with their best report so far, and reports that can still match.
 
-    A report is a row without a ``submission_id``.
-    """
-    columns = "transaction_id string, at timestamp, submission_id bigint, report struct<at: timestamp, failed: boolean>"
-    return BatchTable(f"{folder}/waiting", columns)
+def waiting_table(folder: str) -> BatchTable:
+    """The state after each batch: the undecided submissions, and the reports that can still match one."""
+    return BatchTable(f"{folder}/waiting", _EVENT)
 
 
 def match_deliveries(submissions: DataFrame, reports: DataFrame, folder: str) -> DataFrame:
@@ -32,28 +31,20 @@ def match_deliveries(submissions: DataFrame, reports: DataFrame, folder: str) ->
 
     Returns those outcomes, and the waiting submissions as they stand.
     """
-    waiting = waiting_table(folder)
-    outcomes = BatchTable(f"{folder}/outcomes", "submission_id bigint, transaction_id string, outcome string, latency_ms bigint")
-    at, is_report = F.col("at"), F.col("submission_id").isNull()
+    waiting, decided = waiting_table(folder), BatchTable(f"{folder}/outcomes", _OUTCOME)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         events = waiting.read_batch(batch.sparkSession, batch_id - 1).unionByName(batch)
-        fronts = events.agg(*(F.unix_micros(F.max(F.when(side, at))) for side in (~is_report, is_report))).first()
-        submitted_until, reported_until = map(clock.from_micros, fronts)
-        is_past = F.when(is_report, at < submitted_until).otherwise(clock.shifted(at, MAX_WAIT) < reported_until)
-        is_settled = F.coalesce(is_past, F.lit(False))
-        with cached(_with_next_report(events)) as matched:
-            outcomes.write(batch_id, _outcomes(matched.where(is_settled)))
-            waiting.write(batch_id, matched.where(~is_settled))
-
-    offered = submissions.where(F.col("transaction_id").isNotNull())
-    report = F.struct(F.col("reported_at").alias("at"), F.col("error_text").isNotNull().alias("failed"))
-    timeline = offered.select("transaction_id", F.col("received_at").alias("at"), "submission_id").unionByName(
-        reports.select("transaction_id", F.col("reported_at").alias("at"), report.alias("report")), allowMissingColumns=True
-    )
-    for_each_batch(timeline, f"{folder}/checkpoint", apply)
+        is_settled = _is_settled(events)
+        decided.write(batch_id, _outcomes(events.where(_is_report() | is_settled)))
+        waiting.write(batch_id, events.where(~is_settled))
+
+    offered = submissions.select("transaction_id", F.col("received_at").alias("at"), "submission_id").dropna()
+    failed = F.col("error_text").isNotNull().alias("failed")
+    reported = reports.select("transaction_id", F.col("reported_at").alias("at"), failed)
+    for_each_batch(offered.unionByName(reported, allowMissingColumns=True), f"{folder}/checkpoint", apply)
     spark = submissions.sparkSession
-    return outcomes.read(spark).unionByName(_outcomes(waiting.read_last(spark)))
+    return decided.read(spark).unionByName(_outcomes(waiting.read_last(spark)))
 
 
 def stream_delivery_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,18 +53,36 @@ def stream_delivery_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(match_deliveries, (submissions, "received_at"), (reports, "reported_at"))
 
 
-def _with_next_report(events: DataFrame) -> DataFrame:
-    """Give each row its id's earliest report at or after its own time. At one instant a success comes first."""
-    is_report = F.col("submission_id").isNull()
-    unique = events.where(~is_report).unionByName(events.where(is_report).distinct())
-    backwards = [F.desc("at"), F.asc_nulls_first("submission_id"), F.col("report.failed")]
-    matched = running_totals(unique, ["transaction_id"], backwards, {"next_report": (F.min, F.col("report"))})
-    return matched.drop("report").withColumnRenamed("next_report", "report")
+def _is_report() -> Column:
+    return F.col("submission_id").isNull()
+
 
+def _is_settled(events: DataFrame) -> Column:
+    """True for a submission whose wait the reports have passed, and for a report older than all undecided ones."""
+    at = F.col("at")
+    fronts = events.agg(*(F.unix_micros(F.max(F.when(side, at))) for side in (~_is_report(), _is_report()))).first()
+    submitted_until, reported_until = map(clock.from_micros, fronts)
+    wait_is_over = at < clock.shifted(reported_until, -MAX_WAIT)
+    return F.coalesce(wait_is_over & (~_is_report() | (at < submitted_until)), F.lit(False))
 
-def _outcomes(matched: DataFrame) -> DataFrame:
+
+def _outcomes(events: DataFrame) -> DataFrame:
+    """Match each submission with its id's earliest report within the wait. At one instant a success comes first.
+
+    An id's timeline is cut into slots of one wait, and a report also joins the slot before its own.
+    """
+    slot = clock.floor_div(F.unix_micros("at"), MAX_WAIT)
+    slots = F.when(_is_report(), F.array(slot, slot - 1)).otherwise(F.array(slot))
+    matched = running_totals(
+        events.withColumn("slot", F.explode(slots)),
+        keys=["transaction_id", "slot"],
+        order=[F.desc("at"), F.asc_nulls_first("submission_id")],
+        totals={"report": (F.min, F.when(_is_report(), F.struct("at", "failed")))},
+    )
     report = F.when(F.col("report.at") <= clock.shifted("at", MAX_WAIT), F.col("report"))
-    outcome = F.when(report.isNull(), "unreported").when(report["failed"], "failed").otherwise("delivered")
-    return matched.where(F.col("submission_id").isNotNull()).select(
-        "submission_id", "transaction_id", outcome.alias("outcome"), clock.millis_between("at", report["at"]).alias("latency_ms")
+    return matched.where(~_is_report()).select(
+        "submission_id",
+        "transaction_id",
+        F.when(report.isNull(), "unreported").when(report["failed"], "failed").otherwise("delivered").alias("outcome"),
+        clock.millis_between("at", report["at"]).alias("latency_ms"),
     )

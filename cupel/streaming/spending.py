@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from cupel.silver.decoding import transactions
 from cupel.sources.replay import backfill
 from cupel.sources.table import load
-from cupel.sources.versioned import VersionedTable, hash_bucket
+from cupel.sources.versioned import VersionedTable
 from cupel.streaming.runner import for_each_batch
 
 _COLUMNS = (
-    "customer_id int, currency string, total_spent double, transaction_count bigint, last_message_at timestamp, bucket int"
+    "customer_id int, currency string, total_spent double, transaction_count bigint, "
+    "last_message_at timestamp, bucket int"
 )
 
 
@@ -23,11 +24,13 @@ def track_spending(messages: DataFrame, folder: str) -> DataFrame:
         F.col("amount").alias("total_spent"),
         F.lit(1).alias("transaction_count"),
         F.col("msg_timestamp").alias("last_message_at"),
-        hash_bucket("customer_id").alias("bucket"),
-    )
-    for_each_batch(
-        contributions, f"{folder}/checkpoint", lambda batch, batch_id: spending.merge(str(batch_id), _add_up(batch), _add_up)
+        spending.bucket_of(messages.sparkSession, "customer_id").alias("bucket"),
     )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spending.merge(str(batch_id), _add_up(batch), _add_up)
+
+    for_each_batch(contributions, f"{folder}/checkpoint", apply)
     return spending.read(messages.sparkSession).select(
         "customer_id",
         "currency",

@@ -1,10 +1,11 @@
 """Alerts on bursts of submissions, as from card testing or a retry storm, for a stream in time order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import clock
 from cupel.operators.running import running_totals
+from cupel.operators.skew import HotKeys
 from cupel.sources.batches import BatchTable
 from cupel.sources.replay import backfill
 from cupel.sources.table import load
@@ -25,24 +26,28 @@ def recent_table(folder: str) -> BatchTable:
 def count_recent(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each new submission with the number of its customer's recent ones, and the time of the first of those.
 
-    A sliding window frame costs the square of a burst's size. Instead, each new submission also leaves a marker where
-    its look-back ends, and a running count is taken backwards in time: the difference between the two is the answer.
+    A sliding window frame costs the square of a burst's size. Instead, time is cut into slots of one look-back. A
+    submission arrives in one slot and expires in the next, so its recent rows are those of its slot that have arrived
+    by then, and those of the slot before that have yet to expire: two running counts after one shuffle.
     """
-
-    def events(rows: DataFrame, at: Column, is_marker: bool, is_new: bool) -> DataFrame:
-        return rows.withColumns({"at": at, "is_marker": F.lit(is_marker), "is_new": F.lit(is_new)})
-
-    timeline = (
-        events(earlier, F.col("received_at"), is_marker=False, is_new=False)
-        .unionByName(events(new, F.col("received_at"), is_marker=False, is_new=True))
-        .unionByName(events(new, clock.shifted("received_at", -LOOK_BACK), is_marker=True, is_new=True))
+    rows = earlier.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    expires, received_at = F.col("expires"), F.col("received_at")
+    events = (
+        rows.withColumn("expires", F.explode(F.lit([False, True])))
+        .withColumn("at", F.unix_micros(received_at) + F.when(expires, LOOK_BACK).otherwise(0))
+        .withColumn("slot", clock.floor_div(F.col("at"), LOOK_BACK))
     )
-    arrival = ~F.col("is_marker")
-    backwards = [F.desc("at"), F.desc("is_marker"), F.desc("submission_id")]
-    totals = {"arrivals": (F.sum, arrival.cast("bigint")), "earliest": (F.min, F.when(arrival, F.col("at")))}
-    counted = running_totals(timeline, ["customer_id"], backwards, totals).where("is_new")
-    return counted.groupBy(*new.columns).agg(
-        (F.max("arrivals") - F.min("arrivals") + 1).alias("recent_count"), F.min("earliest").alias("since_at")
+    keys = ["customer_id", "slot"]
+    hot_keys = HotKeys.find(events, keys)
+
+    unexpired = {"carried": (F.sum, expires.cast("int")), "carried_since": (F.min, F.when(expires, received_at))}
+    arrivals = running_totals(events, keys, [F.desc("at"), "expires"], unexpired, hot_keys).where(~expires)
+    arrived = {"arrived": (F.sum, F.lit(1)), "arrived_since": (F.min, received_at)}
+    counted = running_totals(arrivals, keys, ["at", "submission_id"], arrived, hot_keys)
+    return counted.where("is_new").select(
+        *new.columns,
+        (F.col("carried") + F.col("arrived")).alias("recent_count"),
+        F.coalesce("carried_since", "arrived_since").alias("since_at"),
     )
 
 
@@ -64,5 +69,5 @@ def raise_alerts(submissions: DataFrame, folder: str) -> DataFrame:
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submissions that are a customer's fifth or later within five minutes, across several batches and restarts."""
+    """The submissions that are a customer's fifth or later within five minutes, across batches and restarts."""
     return backfill(raise_alerts, (load(spark, data_dir, "producer_inbox"), "received_at"))
