@@ -16,7 +16,8 @@ def table(settings: Settings) -> Table:
 
 def run(spark: SparkSession, settings: Settings, tap: Tap = untouched) -> None:
     """Append the messages that are new since the checkpoint. Nothing is parsed, filtered or shuffled."""
-    table(settings).append_stream(tap(settings.topic.read_stream(spark)), settings.bronze_checkpoint)
+    messages = settings.topic.read_stream(spark, settings.max_files_per_batch)
+    table(settings).append_stream(tap(messages), settings.bronze_checkpoint)
 
 
 def empty_lake(spark: SparkSession, data_dir: str) -> Settings:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupel.functions import clock
 from cupel.operators.skew import lookup_join
 from cupel.schemas.tables import ADDRESS, MESSAGE, PARTITION
 from cupel.sources import files
@@ -79,6 +80,20 @@ def backlog(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def run_log(ranges: DataFrame) -> DataFrame:
+    """Per bronze run: the ranges and offsets that it planned and committed, and how long its last commit took."""
+    span = F.greatest(F.col("until_offset") - F.col("from_offset"), F.lit(0))
+    planned, done = F.count("*"), F.count("committed_at")
+    return ranges.groupBy("run_at").agg(
+        F.when(done == planned, "complete").when(done == 0, "failed").otherwise("partial").alias("status"),
+        planned.alias("range_count"),
+        done.alias("committed_range_count"),
+        F.sum(span).alias("planned_offsets"),
+        F.sum(F.when(F.col("committed_at").isNotNull(), span).otherwise(0)).alias("committed_offsets"),
+        clock.millis_between("run_at", F.max("committed_at")).alias("duration_ms"),
+    )
+
+
 def bronze_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that bronze takes in when it resumes from its saved offset ranges."""
     folder = new_folder(spark, "resumed-bronze")
@@ -92,5 +107,10 @@ def partition_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog(load(spark, data_dir, "topic_messages"), load(spark, data_dir, "checkpoint_ranges"))
 
 
+def bronze_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past bronze runs and retries: which completed, how much each took in, and how long it took."""
+    return run_log(load(spark, data_dir, "checkpoint_ranges"))
+
+
 def _is_pending() -> Column:
     return F.col("committed_until").isNull() | (F.col("msg_offset") >= F.col("committed_until"))

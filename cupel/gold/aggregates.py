@@ -21,15 +21,16 @@ def totals(silver: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def add_up(parts: DataFrame, *keys: str) -> DataFrame:
+def add_up(parts: DataFrame, *keys: Column | str) -> DataFrame:
     """Add rows of totals up by ``keys``."""
     return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TOTALS))
 
 
-def as_customer_spending(customer_totals: DataFrame) -> DataFrame:
+def as_customer_spending(customer_totals: DataFrame, *keep: str) -> DataFrame:
     """The customer table from one row of totals per customer. The mean divides by amounts, not by ids."""
     return customer_totals.select(
         "customer_id",
+        *keep,
         F.col("amount_sum").alias("total_spent"),
         F.col("id_count").alias("transaction_count"),
         F.try_divide("amount_sum", "amount_count").alias("avg_transaction_value"),

@@ -1,5 +1,7 @@
-"""Proof that engines other than Spark can read gold, taken from the stored files and not from the write options."""
+"""Gold for older outside SQL engines, and proof that they can read it, taken from the stored files."""
 
+import json
+import uuid
 from functools import reduce
 
 import pyarrow as pa
@@ -9,68 +11,117 @@ from pyspark.sql import functions as F
 
 from cupel.functions.structs import evaluated_once
 from cupel.gold import rebuild
+from cupel.settings import Settings
+from cupel.sources import files
 from cupel.sources.table import Table
 
+_FIRST_COMMIT = f"_delta_log/{0:020d}.json"
+_ACTIONS = (
+    "protocol struct<minReaderVersion: int, minWriterVersion: int>, "
+    "metaData struct<configuration: map<string, string>>"
+)
 _FILE_FACTS = "row_count bigint, column_names array<string>, has_int96 boolean"
 
-# What plain Parquet asks of its readers, in the terms of a Delta table's details: nothing beyond the base protocol.
-_PLAIN_PARQUET = {"minReaderVersion": 1, "minWriterVersion": 2, "properties": {}}
 
+def export(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Make both gold tables readable as Delta tables of the base protocol, and ``audit`` them."""
+    audits = []
+    for name in rebuild.TABLE_NAMES:
+        table = rebuild.table(settings, name)
+        if table.format == "parquet":
+            add_delta_log(spark, table)
+        audits.append(audit(spark, name, table))
+    return reduce(DataFrame.unionByName, audits)
 
-def protocol(detail: dict) -> dict[str, int | bool]:
-    """The table features that decide who can read it, from a row of ``DESCRIBE DETAIL``."""
-    properties = detail["properties"]
-    return {
-        "min_reader_version": detail["minReaderVersion"],
-        "min_writer_version": detail["minWriterVersion"],
-        "column_mapping": properties.get("delta.columnMapping.mode", "none") != "none",
-        "deletion_vectors": properties.get("delta.enableDeletionVectors", "false").lower() == "true",
+
+def add_delta_log(spark: SparkSession, table: Table) -> None:
+    """List an unpartitioned Parquet table's files in a Delta log of one commit, unless it has one.
+
+    No data is copied, and Parquet readers ignore the log. The next rebuild replaces the log along with the files.
+    """
+    if files.exists(spark, f"{table.path}/{_FIRST_COMMIT}"):
+        return
+    rows = table.read(spark)
+    listing = _data_files(rows).select(
+        F.substring_index("path", "/", -1).alias("path"),
+        F.col("length").alias("size"),
+        F.unix_millis("modificationTime").alias("modificationTime"),
+    )
+    metadata = {
+        "id": str(uuid.uuid4()),
+        "format": {"provider": "parquet", "options": {}},
+        "schemaString": rows.schema.json(),
+        "partitionColumns": [],
+        "configuration": rebuild.FEATURES_OFF,
     }
+    actions = [
+        {"protocol": rebuild.BASE_PROTOCOL},
+        {"metaData": metadata},
+        *({"add": {**file.asDict(), "partitionValues": {}, "dataChange": True}} for file in listing.collect()),
+    ]
+    files.create_text(spark, f"{table.path}/{_FIRST_COMMIT}", "".join(f"{json.dumps(line)}\n" for line in actions))
 
 
 def audit(spark: SparkSession, name: str, table: Table) -> DataFrame:
-    """One row on a stored table, with the verdict ``readable``.
+    """One row on a stored table that has a Delta log, with the verdict ``readable``.
 
-    It is true if the table needs no newer protocol, and Arrow's Parquet reader, which knows nothing of Spark or of
-    table logs, finds the same column names and as many rows in its files as Spark does. An overwrite never lowers an
+    It is true if the log asks for no newer protocol, and Arrow's Parquet reader, which knows nothing of Spark or of
+    table logs, finds the same column names and as many rows in the files as Spark does. An overwrite never lowers an
     existing Delta table's protocol, which is why this is worth checking.
     """
     rows = table.read(spark)
-    is_delta = table.format == "delta"
-    detail = spark.sql(f"DESCRIBE DETAIL delta.`{table.path}`").first().asDict() if is_delta else _PLAIN_PARQUET
-
-    contents = spark.read.format("binaryFile").load(rows.inputFiles())
-    facts = contents.select(evaluated_once(F.arrow_udf(_read_without_spark, _FILE_FACTS)("content")))
+    facts = _data_files(rows).select(evaluated_once(F.arrow_udf(_read_without_spark, _FILE_FACTS)("content")))
     summary = facts.agg(
-        F.count("*").alias("file_count"),
-        F.zeroifnull(F.sum("row_count")).alias("outside_row_count"),
-        F.count_if((F.col("column_names") != F.lit(rows.columns)) | F.col("has_int96")).alias("unfit_file_count"),
-    ).select(
         F.lit(name).alias("table_name"),
-        F.lit(table.format).alias("table_format"),
-        *(F.lit(value).alias(feature) for feature, value in protocol(detail).items()),
+        *(F.lit(value).alias(demand) for demand, value in _demands(spark, table).items()),
         F.lit(rows.count()).cast("bigint").alias("row_count"),
-        "*",
+        F.zeroifnull(F.sum("row_count")).alias("outside_row_count"),
+        F.count("*").alias("file_count"),
+        F.count_if((F.col("column_names") != F.lit(rows.columns)) | F.col("has_int96")).alias("unfit_file_count"),
     )
-    base_protocol = (F.col("min_reader_version") <= 1) & (F.col("min_writer_version") <= 2)
-    no_features = ~F.col("column_mapping") & ~F.col("deletion_vectors")
-    same_content = (F.col("outside_row_count") == F.col("row_count")) & (F.col("unfit_file_count") == 0)
-    return summary.withColumn("readable", base_protocol & no_features & same_content)
+    readable = (
+        (F.col("min_reader_version") <= rebuild.BASE_PROTOCOL["minReaderVersion"])
+        & (F.col("min_writer_version") <= rebuild.BASE_PROTOCOL["minWriterVersion"])
+        & ~F.col("column_mapping")
+        & ~F.col("deletion_vectors")
+        & (F.col("outside_row_count") == F.col("row_count"))
+        & (F.col("unfit_file_count") == 0)
+    )
+    return summary.withColumn("readable", readable)
 
 
 def gold_reader_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write gold for older outside SQL engines, and verify per table that a reader other than Spark can read it."""
-    settings = rebuild.lake_from_history(spark, data_dir)
-    return reduce(DataFrame.unionByName, [audit(spark, name, rebuild.table(settings, name)) for name in rebuild.TABLE_NAMES])
+    return export(spark, rebuild.lake_from_history(spark, data_dir))
+
+
+def _data_files(rows: DataFrame) -> DataFrame:
+    return rows.sparkSession.read.format("binaryFile").load(rows.inputFiles())
+
+
+def _demands(spark: SparkSession, table: Table) -> dict[str, int | bool]:
+    """What the table's log asks of its readers and writers."""
+    if table.format == "delta":
+        detail = spark.sql(f"DESCRIBE DETAIL delta.`{table.path}`").first()
+    else:
+        actions = spark.read.json(f"{table.path}/{_FIRST_COMMIT}", _ACTIONS)
+        firsts = actions.agg(*(F.first(name, ignorenulls=True).alias(name) for name in actions.columns))
+        detail = firsts.select("protocol.*", F.col("metaData.configuration").alias("properties")).first()
+    return {
+        "min_reader_version": detail.minReaderVersion,
+        "min_writer_version": detail.minWriterVersion,
+        "column_mapping": detail.properties.get("delta.columnMapping.mode", "none") != "none",
+        "deletion_vectors": detail.properties.get("delta.enableDeletionVectors", "false").lower() == "true",
+    }
 
 
 def _read_without_spark(contents: pa.Array) -> pa.Array:
-    files = [pq.ParquetFile(pa.BufferReader(content.as_buffer())) for content in contents]
+    opened = [pq.ParquetFile(pa.BufferReader(content.as_buffer())) for content in contents]
     return pa.StructArray.from_arrays(
         [
-            pa.array([sum(batch.num_rows for batch in file.iter_batches()) for file in files]),
-            pa.array([file.schema_arrow.names for file in files]),
-            pa.array([any(column.physical_type == "INT96" for column in file.schema) for file in files]),
+            pa.array([sum(batch.num_rows for batch in file.iter_batches()) for file in opened]),
+            pa.array([file.schema_arrow.names for file in opened]),
+            pa.array([any(column.physical_type == "INT96" for column in file.schema) for file in opened]),
         ],
         ["row_count", "column_names", "has_int96"],
     )

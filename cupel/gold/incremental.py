@@ -60,7 +60,8 @@ def restate_days(target: VersionedTable, batch: str, messages: DataFrame) -> Non
 
 def daily_report(days: DataFrame) -> DataFrame:
     """The daily table with ``restated``: whether messages changed a day that the history had already reported."""
-    flags = days.groupBy("event_date").agg(((F.sum("history_count") > 0) & (F.sum("added_count") > 0)).alias("restated"))
+    restated = (F.sum("history_count") > 0) & (F.sum("added_count") > 0)
+    flags = days.groupBy("event_date").agg(restated.alias("restated"))
     return days.join(flags, "event_date").drop("history_count")
 
 

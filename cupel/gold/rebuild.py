@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.gold import aggregates
+from cupel.session import PORTABLE_TIMESTAMPS, scoped_conf
 from cupel.settings import Settings
 from cupel.silver import refine
 from cupel.sources.scratch import cut_lineage, new_folder
@@ -13,13 +14,10 @@ CUSTOMERS = "customer_spending_summary"
 CURRENCIES = "currency_stats"
 TABLE_NAMES = (CUSTOMERS, CURRENCIES)
 
-# Delta table properties that older outside SQL engines need. Plain Parquet has none of these features to turn off.
-DELTA_PROPERTIES = {
-    "delta.minReaderVersion": "1",
-    "delta.minWriterVersion": "2",
-    "delta.columnMapping.mode": "none",
-    "delta.enableDeletionVectors": "false",
-}
+# The Delta protocol versions that older outside SQL engines understand, and the features that they cannot read.
+BASE_PROTOCOL = {"minReaderVersion": 1, "minWriterVersion": 2}
+FEATURES_OFF = {"delta.columnMapping.mode": "none", "delta.enableDeletionVectors": "false"}
+DELTA_PROPERTIES = {**{f"delta.{name}": str(version) for name, version in BASE_PROTOCOL.items()}, **FEATURES_OFF}
 
 
 def table(settings: Settings, name: str) -> Table:
@@ -29,7 +27,8 @@ def table(settings: Settings, name: str) -> Table:
 
 def release(settings: Settings, name: str, rows: DataFrame) -> None:
     """Replace a gold table's rows and schema, in a form that outside engines can read."""
-    table(settings, name).overwrite(rows, DELTA_PROPERTIES if settings.table_format == "delta" else None)
+    with scoped_conf(rows.sparkSession, PORTABLE_TIMESTAMPS):
+        table(settings, name).overwrite(rows, DELTA_PROPERTIES if settings.table_format == "delta" else None)
 
 
 def run(spark: SparkSession, settings: Settings, tap: Tap = untouched) -> None:

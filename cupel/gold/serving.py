@@ -37,7 +37,8 @@ def crawl(spark: SparkSession, settings: Settings) -> dict[str, str]:
     """
     database = settings.gold_database
     catalog.create_database(spark, database, f"{settings.gold_folder}/_database")
-    return {name: catalog.register(spark, database, name, rebuild.table(settings, name)) for name in rebuild.TABLE_NAMES}
+    tables = {name: rebuild.table(settings, name) for name in rebuild.TABLE_NAMES}
+    return {name: catalog.register(spark, database, name, table) for name, table in tables.items()}
 
 
 def sql(spark: SparkSession, settings: Settings, text: str, args: Mapping[str, object] | None = None) -> DataFrame:

@@ -124,8 +124,9 @@ def _pooled_shares(totals: np.ndarray) -> list[list[float]]:
 def _coming_week(counts: DataFrame) -> DataFrame:
     """Every currency and hour of the week, with its count and that of a week before. Hours without rows count 0."""
     currency = F.explode(F.lit(list(MAIN_CURRENCIES))).alias("currency")
-    quiet = counts.sparkSession.range(WEEK_HOURS, numPartitions=1).select(currency, F.col("id").cast("int").alias("hour"))
-    hours = counts.where(F.col("hour") >= -WEEK_HOURS).unionByName(quiet.withColumn("rows", F.lit(0)))
+    calendar = counts.sparkSession.range(WEEK_HOURS, numPartitions=1)
+    zeros = calendar.select(currency, F.col("id").cast("int").alias("hour"), F.lit(0).alias("rows"))
+    hours = counts.where(F.col("hour") >= -WEEK_HOURS).unionByName(zeros)
     return hours.groupBy("currency", F.pmod("hour", F.lit(WEEK_HOURS)).alias("hour")).agg(
         F.sum(F.when(F.col("hour") >= 0, F.col("rows")).otherwise(0)).alias("actual_count"),
         F.sum(F.when(F.col("hour") < 0, F.col("rows")).otherwise(0)).alias("prior_week_count"),

@@ -70,9 +70,8 @@ def fit(days: DataFrame, cutoff: date) -> LapseModel:
     """Learn from the days before ``cutoff`` only, for both features and labels."""
     past = snapshots(days.where(F.col("day") < cutoff), [cutoff - timedelta(days=age) for age in _SNAPSHOT_AGES])
     features = _features()
-    examples = cut_lineage(
-        past.select(array_to_vector(F.array(*features.values())).alias("features"), F.col("lapsed").cast("double").alias("label"))
-    )
+    vector = array_to_vector(F.array(*features.values()))
+    examples = cut_lineage(past.select(vector.alias("features"), F.col("lapsed").cast("double").alias("label")))
     if examples.select("label").distinct().count() < 2:
         log.warning("the history before %s does not show both outcomes, so the model is untrained", cutoff)
         return UNTRAINED
@@ -93,11 +92,12 @@ def evaluate(predictions: DataFrame) -> dict[str, float | None]:
         F.avg((F.col("lapse_probability") - label) ** 2).alias("squared_error"),
         F.var_pop(label).alias("squared_error_of_best_constant"),
     )
-    return {**errors.first().asDict(), "auc": area_under_roc("lapse_probability"), "auc_of_idle_days": area_under_roc("idle_days")}
+    areas = {"auc": area_under_roc("lapse_probability"), "auc_of_idle_days": area_under_roc("idle_days")}
+    return {**errors.first().asDict(), **areas}
 
 
 def backtest(history: DataFrame, cutoff: date, folder: str) -> DataFrame:
-    """Fit at ``cutoff``, save ``model.json`` and ``measures.json`` in ``folder``, and return predictions with outcomes."""
+    """Fit at ``cutoff``, save ``model.json`` and ``measures.json`` in ``folder``, and return the predictions."""
     spark = history.sparkSession
     days = cut_lineage(customer_days(history))
     model = fit(days, cutoff)

@@ -47,7 +47,9 @@ class SegmentModel:
 def customer_features(history: DataFrame) -> DataFrame:
     """Per customer, the logarithms of the number and of the mean of their positive amounts."""
     rows = history.where(F.col("customer_id").isNotNull() & is_finite("amount") & (F.col("amount") > 0))
-    return rows.groupBy("customer_id").agg(F.log(F.count("*")).alias("log_count"), F.log1p(F.avg("amount")).alias("log_average"))
+    return rows.groupBy("customer_id").agg(
+        F.log(F.count("*")).alias("log_count"), F.log1p(F.avg("amount")).alias("log_average")
+    )
 
 
 def fit(customers: DataFrame) -> SegmentModel:
@@ -58,7 +60,7 @@ def fit(customers: DataFrame) -> SegmentModel:
     """
     unfitted = _scaling(customers)
     quadrants = customers.groupBy(*(value > 0 for value in unfitted.scaled()))
-    split = sorted(row.centre for row in quadrants.agg(F.array(*map(F.avg, unfitted.scaled())).alias("centre")).collect())
+    split = sorted(row[-1] for row in quadrants.agg(F.array(*map(F.avg, unfitted.scaled()))).collect())
     if not split:
         return unfitted
     points = customers.select(array_to_vector(F.array(*unfitted.scaled())).alias("features"))
@@ -94,6 +96,8 @@ def _fill_segments(customers: DataFrame, model: SegmentModel) -> tuple[SegmentMo
 
 
 def _measure(customers: DataFrame, model: SegmentModel) -> list[Row]:
-    placed = customers.select(model.nearest().alias("nearest"), F.array(*model.scaled()).alias("point")).select("nearest.*", "point")
-    segments = placed.groupBy("segment").agg(F.sum("distance").alias("cost"), F.max(F.struct("distance", "point")).alias("worst"))
+    placed = customers.select(F.inline(F.array(model.nearest())), F.array(*model.scaled()).alias("point"))
+    segments = placed.groupBy("segment").agg(
+        F.sum("distance").alias("cost"), F.max(F.struct("distance", "point")).alias("worst")
+    )
     return sorted(segments.collect())

@@ -1 +1 @@
-"""DataFrame operators that the jobs share. All are exact however the rows are spread over keys, unless named a sketch."""
+"""DataFrame operators that the jobs share. None depends on how evenly the rows are spread over keys."""

@@ -4,13 +4,11 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The numbe
 of a component's size, not with its diameter, and the number of edges never grows.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import lookup_join
-from cupel.sources.scratch import cut_lineage, new_folder, stored
+from cupel.operators.running import running_totals
+from cupel.sources.scratch import cut_lineage
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
@@ -18,37 +16,32 @@ def least_connected(edges: DataFrame) -> DataFrame:
 
     Roots themselves get no row.
     """
-    folder = new_folder(edges.sparkSession, "components")
-    # Written tables cut the lineage and also reset the size estimates, which repeated joins would blow up.
-    links = stored(_pointing_down(edges), f"{folder}/0")
-    for step in count(1):
-        if _are_stars(links):
-            return links.withColumnRenamed("neighbour", "root")
-        links = stored(_small_star(cut_lineage(_large_star(links))), f"{folder}/{step}")
+    links = _stored_links(edges)
+    while not _are_stars(links):
+        links = _stored_links(_small_star(_stored_links(_large_star(links))))
+    return links.withColumnRenamed("neighbour", "root")
 
 
-def _pointing_down(edges: DataFrame) -> DataFrame:
+def _stored_links(edges: DataFrame) -> DataFrame:
     """Distinct edges from the greater end to the lesser, without loops."""
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("neighbour"))
-    return links.where(F.col("node") != F.col("neighbour")).distinct()
+    return cut_lineage(links.where(F.col("node") != F.col("neighbour")).distinct())
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return cut_lineage(links.groupBy("node").agg(F.min("neighbour").alias("least")))
+def _with_least(links: DataFrame) -> DataFrame:
+    """Add the least of each node and its neighbours. As a running minimum, a hub's edges are shared among tasks."""
+    return running_totals(links, ["node"], ["neighbour"], {"least": (F.min, F.least("node", "neighbour"))})
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Attach each node's greater neighbours to its least neighbour."""
-    upward = links.select(F.col("node").alias("greater"), F.col("neighbour").alias("node"))
-    joined = lookup_join(upward, _least_neighbours(links), ["node"], "left")
-    return _pointing_down(joined.select("greater", F.coalesce("least", "node").alias("least")))
+    """Attach each node's greater neighbours to the least of its neighbourhood."""
+    both_ways = links.union(links.select("neighbour", "node"))
+    return _with_least(both_ways).where(F.col("neighbour") > F.col("node")).select("neighbour", "least")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Attach each node and its lesser neighbours to its least neighbour."""
-    least = _least_neighbours(links)
-    moved = lookup_join(links, least, ["node"]).select(F.col("neighbour").alias("node"), "least")
-    return _pointing_down(moved.unionByName(least))
+    """Attach each node and its lesser neighbours to the least of them."""
+    return _with_least(links).select(F.explode(F.array("node", "neighbour")), "least")
 
 
 def _are_stars(links: DataFrame) -> bool:

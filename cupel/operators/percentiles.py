@@ -30,8 +30,10 @@ def _position(percent: int) -> Column:
 
 
 def _by_sorting(values: DataFrame, percents: Mapping[str, int]) -> DataFrame:
-    """Groups that are known to be small become one sorted array each."""
-    groups = values.groupBy("group").agg(F.sort_array(F.collect_list("value")).alias("sorted"), F.count("*").alias("value_count"))
+    """Groups that are not hot become one sorted array each."""
+    groups = values.groupBy("group").agg(
+        F.sort_array(F.collect_list("value")).alias("sorted"), F.count("*").alias("value_count")
+    )
     picks = [F.element_at("sorted", _position(percent).cast("int")).alias(name) for name, percent in percents.items()]
     return groups.select("group", "value_count", *picks)
 

@@ -50,27 +50,24 @@ class TtlRule:
 
         ``store`` holds unique keys with ``expires_at``. An entry blocks its key's rows before that instant.
         """
-        offered = self._offered(rows)
-        hot_keys = HotKeys.find(offered, [self.key])
-        if store is not None:
-            accepted_at = clock.shifted("expires_at", -self.ttl_micros).alias(self.time)
-            entries = store.select(self.key, accepted_at, F.lit(True).alias(_STORED))
-            offered = offered.unionByName(entries, allowMissingColumns=True)
+        offered, hot_keys = self._offered(rows, store)
         if hot_keys:
             offered = hot_keys.ordinary(offered).unionByName(self._candidates(offered, hot_keys))
-        return self._keep(offered.repartition(self.key), _is_accepted).where(~F.col(_STORED)).drop(_STORED)
+        return _without_entries(self._keep(offered.repartition(self.key), _is_accepted))
 
-    def with_holder(self, rows: DataFrame) -> DataFrame:
-        """Every row with a struct ``holder``: the accepted row that blocks it, or the row itself if accepted."""
-        offered = self._offered(rows)
-        hot_keys = HotKeys.find(offered, [self.key])
+    def with_holder(self, rows: DataFrame, store: DataFrame | None = None) -> DataFrame:
+        """Every row with a struct ``holder``: the accepted row that blocks it, or the row itself if accepted.
+
+        An entry of ``store`` is a holder that has nothing but a time, one TTL before it expires.
+        """
+        offered, hot_keys = self._offered(rows, store)
         fields = [name for name in rows.columns if name != self.key]
         result = self._scan_for_holders(hot_keys.ordinary(offered).repartition(self.key), fields)
         if hot_keys:
             accepted = self._keep(self._candidates(offered, hot_keys).repartition(self.key), _is_accepted)
-            holders = accepted.select(self.key, F.struct(*fields).alias("holder"))
+            holders = cut_lineage(accepted.select(self.key, F.struct(*fields).alias("holder")))
             result = result.unionByName(self._look_up_holders(hot_keys.hot(offered), holders))
-        return result.drop(_STORED)
+        return _without_entries(result)
 
     def next_store(self, store: DataFrame, accepted: DataFrame, now_micros: int | None) -> DataFrame:
         """The entries of ``store`` and of ``accepted`` that are live at ``now_micros``, the time of the last row.
@@ -82,9 +79,16 @@ class TtlRule:
         entries = accepted.select(self.key, clock.shifted(self.time, self.ttl_micros).alias("expires_at"))
         return store.unionByName(entries).where(F.col("expires_at") > clock.from_micros(now_micros))
 
-    def _offered(self, rows: DataFrame) -> DataFrame:
+    def _offered(self, rows: DataFrame, store: DataFrame | None) -> tuple[DataFrame, HotKeys]:
+        """The rows that take part together with the store's entries, and their hot keys."""
         takes_part = F.col(self.key).isNotNull() & F.col(self.time).isNotNull()
-        return rows.where(takes_part).withColumn(_STORED, F.lit(False))
+        offered = rows.where(takes_part).withColumn(_STORED, F.lit(False))
+        hot_keys = HotKeys.find(offered, [self.key])
+        if store is not None:
+            accepted_at = clock.shifted("expires_at", -self.ttl_micros).alias(self.time)
+            entries = store.select(self.key, accepted_at, F.lit(True).alias(_STORED))
+            offered = offered.unionByName(entries, allowMissingColumns=True)
+        return offered, hot_keys
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.key, F.desc(_STORED), self.time, *self.tie_break)
@@ -122,11 +126,19 @@ class TtlRule:
 
     def _look_up_holders(self, rows: DataFrame, holders: DataFrame) -> DataFrame:
         """Give each row its holder. A lap of one TTL has at most one, which reaches into the next lap only."""
-        at, since = F.unix_micros(self.time), F.unix_micros(F.col("holder")[self.time])
+        since = F.unix_micros(F.col("holder")[self.time])
         first_lap = clock.floor_div(since, self.ttl_micros)
-        by_lap = cut_lineage(holders.withColumn("_lap", F.explode(F.array(first_lap, first_lap + 1))))
-        paired = lookup_join(rows.withColumn("_lap", clock.floor_div(at, self.ttl_micros)), by_lap, [self.key, "_lap"])
-        return paired.where((at - since).between(0, self.ttl_micros - 1)).drop("_lap")
+        by_lap = holders.withColumn("_lap", F.explode(F.array(first_lap, first_lap + 1)))
+        # A row that is older than its key's stored entry takes the entry's time.
+        firsts = holders.groupBy(self.key).agg(F.min(since).alias("_first"))
+        at = F.greatest(F.unix_micros(self.time), "_first")
+        placed = lookup_join(rows, firsts, [self.key]).withColumn("_lap", clock.floor_div(at, self.ttl_micros))
+        paired = lookup_join(placed, by_lap, [self.key, "_lap"])
+        return paired.where((at - since).between(0, self.ttl_micros - 1)).drop("_lap", "_first")
+
+
+def _without_entries(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_STORED)).drop(_STORED)
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,12 @@ from cupel.sources.table import load
 # The time of day, in UTC, of the daily run.
 DAILY_RUN_AT = 17 * clock.HOUR
 
+# Each control total, with the layers in which it must be equal.
+_MUST_AGREE = {
+    "row_count": ("topic", "bronze", "silver"),
+    "transaction_count": ("silver", "gold_customer", "gold_currency"),
+}
+
 _RUN_LOG = (
     "run_no int, bronze_added bigint, silver_added bigint, silver_rows bigint, "
     "customer_rows bigint, currency_rows bigint, gold_transactions bigint"
@@ -49,8 +55,7 @@ def reconcile(spark: SparkSession, settings: Settings, with_topic: bool = True)
         totals = _measure("topic", settings.topic.read(spark), "msg_value").unionByName(totals)
     totals = cut_lineage(totals)
     layers = _by_layer(totals)
-    must_agree = {"row_count": ("topic", "bronze", "silver"), "transaction_count": ("silver", "gold_customer", "gold_currency")}
-    for measure, names in must_agree.items():
+    for measure, names in _MUST_AGREE.items():
         values = {name: layers[name][measure] for name in names if name in layers}
         if len(set(values.values())) > 1:
             raise ReconciliationError(f"{measure} differs between layers: {values}")
@@ -76,7 +81,7 @@ def medallion_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         if arrivals is not None:
             arrivals.write.parquet(settings.topic_folder, mode="append")
         run_stages(spark, settings)
-        layers = _by_layer(measure_tables(spark, settings))
+        layers = _by_layer(measure_tables(spark, settings).drop("null_count"))
         bronze, silver = layers["bronze"].row_count, layers["silver"].row_count
         customers, currencies = layers["gold_customer"], layers["gold_currency"]
         added = (bronze - bronze_before, silver - silver_before)

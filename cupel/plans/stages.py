@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.bronze import ingest
 from cupel.gold import rebuild
-from cupel.producer import publish
+from cupel.producer import publish, source_lines
 from cupel.settings import Settings
 from cupel.silver import refine
 from cupel.sources.scratch import new_folder
-from cupel.sources.table import input_table
+from cupel.sources.table import input_table, load
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,8 @@ def run_stages(spark: SparkSession, settings: Settings, stages: Mapping[str, Sta
             except Exception as error:
                 if attempt > settings.retries:
                     raise
-                log.warning("%s failed on attempt %d and will be retried: %s", name, attempt, error)
+                summary = str(error).partition("\n")[0]
+                log.warning("%s failed on attempt %d and will be retried: %s", name, attempt, summary)
                 failures.append(Failure(name, attempt, error))
                 time.sleep(settings.retry_delay_seconds)
             else:
@@ -66,3 +67,12 @@ def publish_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = Settings.under(new_folder(spark, "lake"), inbox_table=input_table(data_dir, "producer_inbox").path)
     run_stages(spark, settings, END_TO_END)
     return rebuild.table(settings, rebuild.CUSTOMERS).read(spark)
+
+
+def source_lines_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Currency gold after the source systems' JSON lines are converted, published and carried through the layers."""
+    root = new_folder(spark, "lake")
+    source_lines.conform(load(spark, data_dir, "source_lines"), f"{root}/lines")
+    settings = Settings.under(root, inbox_table=source_lines.inbox_path(f"{root}/lines"))
+    run_stages(spark, settings, END_TO_END)
+    return rebuild.table(settings, rebuild.CURRENCIES).read(spark)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.functions import clock
+from cupel.functions.avro_decode import DECODED
 from cupel.operators.skew import HotKeys
 from cupel.producer.dedup import sendable
 from cupel.producer.validation import is_valid
@@ -15,19 +17,35 @@ from cupel.sources.table import load
 def unconfirmed_acknowledgements(reports: DataFrame, messages: DataFrame) -> DataFrame:
     """The successful reports whose address holds no message, an unreadable one, or another transaction."""
     successes = reports.where(F.col("error_text").isNull())
-    acknowledgements = successes.groupBy("transaction_id", *ADDRESS).agg(F.min("reported_at").alias("first_reported_at"))
-    held = decoded_messages(messages, *ADDRESS, fields=["transaction_id"]).distinct()
+    held = decoded_messages(messages, *ADDRESS, fields=["transaction_id"]).dropDuplicates(list(ADDRESS))
     # A confused client can report one address, or none, for very many ids.
-    looked_up = HotKeys.find(successes, ADDRESS).join(
-        acknowledgements, held.withColumnRenamed("transaction_id", "held_id"), "left"
-    )
+    hot_addresses = HotKeys.find(successes, ADDRESS)
+    looked_up = hot_addresses.join(successes, held.withColumnRenamed("transaction_id", "held_id"), "left")
     finding = (
-        F.when(F.col("decoded").isNull(), "missing")
-        .when(~F.col("decoded"), "unreadable")
+        F.when(F.col(DECODED).isNull(), "missing")
+        .when(~F.col(DECODED), "unreadable")
         .when(F.col("held_id") != F.col("transaction_id"), "other_id")
     )
-    findings = looked_up.select("transaction_id", *ADDRESS, finding.alias("finding"), "first_reported_at")
-    return findings.where(F.col("finding").isNotNull())
+    return (
+        looked_up.where(finding.isNotNull())
+        .groupBy("transaction_id", *ADDRESS, finding.alias("finding"))
+        .agg(F.min("reported_at").alias("first_reported_at"))
+    )
+
+
+def daily_outcomes(reports: DataFrame) -> DataFrame:
+    """The broker's answers per day, topic and ``error_kind``, which is null for successes.
+
+    Errors are of one kind if they differ only in their numbers and white space.
+    """
+    error_kind = F.regexp_replace(F.regexp_replace("error_text", "[0-9]+", "#"), r"[ \t\r\n]+", " ")
+    report_date = clock.utc_date("reported_at").alias("report_date")
+    return reports.groupBy(report_date, "topic", error_kind.alias("error_kind")).agg(
+        F.count("*").alias("report_count"),
+        F.count_distinct("msg_partition").alias("partition_count"),
+        F.min("reported_at").alias("first_reported_at"),
+        F.max("reported_at").alias("last_reported_at"),
+    )
 
 
 def reconcile(submissions: DataFrame, messages: DataFrame, schema: RecordSchema) -> DataFrame:
@@ -54,9 +72,16 @@ def reconcile(submissions: DataFrame, messages: DataFrame, schema: RecordSchema)
 
 def delivery_ack_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sends that the broker acknowledged but that are not readable at the address it gave."""
-    return unconfirmed_acknowledgements(load(spark, data_dir, "delivery_reports"), load(spark, data_dir, "topic_messages"))
+    reports, messages = load(spark, data_dir, "delivery_reports"), load(spark, data_dir, "topic_messages")
+    return unconfirmed_acknowledgements(reports, messages)
+
+
+def delivery_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's delivered and failed sends by kind of error, and over how many partitions each kind spread."""
+    return daily_outcomes(load(spark, data_dir, "delivery_reports"))
 
 
 def inbox_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that are missing from the topic or surplus in it, judged by the inbox."""
-    return reconcile(load(spark, data_dir, "producer_inbox"), load(spark, data_dir, "topic_messages"), RecordSchema.load())
+    submissions, messages = load(spark, data_dir, "producer_inbox"), load(spark, data_dir, "topic_messages")
+    return reconcile(submissions, messages, RecordSchema.load())

@@ -1,10 +1,13 @@
 """Duplicate blocking over a whole backlog of submissions. The clock is ``received_at``, so replays agree."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import clock
-from cupel.operators.skew import lookup_join
 from cupel.operators.ttl import TtlRule
 from cupel.producer.validation import is_valid
 from cupel.schemas.record import RecordSchema
@@ -16,6 +19,9 @@ ONCE_PER_CUSTOMER = TtlRule(key="customer_id", time="received_at", tie_break=("s
 
 RUN_INTERVAL = 5 * clock.MINUTE
 
+# Times to live worth comparing, in seconds: one run, the present hour, six hours and a day.
+TTL_CHOICES = (300, 3_600, 21_600, 86_400)
+
 _IDENTITY = ("submission_id", "transaction_id", "received_at")
 _PAYLOAD = ("customer_id", "amount", "currency", "timestamp_ms")
 
@@ -28,16 +34,36 @@ def sendable(submissions: DataFrame, schema: RecordSchema) -> DataFrame:
 def blocked_duplicates(submissions: DataFrame) -> DataFrame:
     """Each blocked submission with the one that blocked it, and whether blocking swallowed a changed record."""
     rows = ONCE_PER_ID.with_holder(submissions.select(*_IDENTITY, *_PAYLOAD))
-    held_payload = F.struct(*(F.col("holder")[name].alias(name) for name in _PAYLOAD))
-    return rows.where(F.col("submission_id") != F.col("holder.submission_id")).select(
+    return rows.where(~_is_holder()).select(
         "submission_id",
         "transaction_id",
         F.col("holder.submission_id").alias("blocked_by"),
         clock.millis_between("holder.received_at", "received_at").alias("gap_ms"),
-        (F.struct(*_PAYLOAD) != held_payload).alias("payload_differs"),
+        _payload_differs().alias("payload_differs"),
     )
 
 
+def compare_ttl_lengths(submissions: DataFrame, lengths: Sequence[int] = TTL_CHOICES) -> DataFrame:
+    """What blocking by id would do with each time to live, in seconds.
+
+    A short one lets more repeats of an id pass, and a long one swallows more records that had changed.
+    """
+    rows = submissions.select(*_IDENTITY, *_PAYLOAD)
+    id_count = rows.agg(F.count_distinct("transaction_id")).first()[0]
+
+    def trial(seconds: int) -> DataFrame:
+        rule = replace(ONCE_PER_ID, ttl_micros=seconds * clock.SECOND)
+        return rule.with_holder(rows).agg(
+            F.lit(seconds).alias("ttl_seconds"),
+            F.count_if(_is_holder()).alias("accepted_count"),
+            F.count_if(~_is_holder()).alias("blocked_count"),
+            (F.count_if(_is_holder()) - id_count).alias("passed_repeat_count"),
+            F.count_if(_payload_differs()).alias("swallowed_change_count"),
+        )
+
+    return reduce(DataFrame.unionByName, map(trial, lengths))
+
+
 def run_counters(submissions: DataFrame, schema: RecordSchema) -> DataFrame:
     """Records offered, invalid, sent and blocked per five-minute run. Blocking reaches across runs."""
     run_start = clock.interval_start("received_at", RUN_INTERVAL).alias("run_start")
@@ -69,22 +95,19 @@ def warm_start(submissions: DataFrame, cached_ids: DataFrame, folder: str) -> Da
 
     Writes ``outcomes`` into ``folder``, and ``cached_ids``: the store to start the next backlog from.
     """
-    offered = submissions.select(*_IDENTITY).where(F.col("transaction_id").isNotNull())
-    checked = lookup_join(offered, cached_ids, ["transaction_id"], "left")
-    is_cached = F.coalesce(F.col("expires_at") > F.col("received_at"), F.lit(False))
-    by_cache = checked.where(is_cached).withColumn("outcome", F.lit("blocked_by_cache"))
-    is_holder = F.col("submission_id") == F.col("holder.submission_id")
-    in_run = ONCE_PER_ID.with_holder(checked.where(~is_cached).drop("expires_at")).select(
+    holder_id = F.col("holder.submission_id")
+    outcome = F.when(holder_id.isNull(), "blocked_by_cache").when(_is_holder(), "accepted").otherwise("blocked_in_run")
+    judged = ONCE_PER_ID.with_holder(submissions.select(*_IDENTITY), cached_ids).select(
         *_IDENTITY,
-        clock.shifted("holder.received_at", ONCE_PER_ID.ttl_micros).alias("expires_at"),
-        F.when(is_holder, "accepted").otherwise("blocked_in_run").alias("outcome"),
+        outcome.alias("outcome"),
+        clock.shifted("holder.received_at", ONCE_PER_ID.ttl_micros).alias("blocked_until"),
     )
-    outcomes = stored(by_cache.unionByName(in_run), f"{folder}/outcomes")
+    outcomes = stored(judged, f"{folder}/outcomes")
 
     accepted = outcomes.where(F.col("outcome") == "accepted")
     live = ONCE_PER_ID.next_store(cached_ids, accepted, clock.latest_micros(submissions, "received_at"))
     live.write.parquet(f"{folder}/cached_ids")
-    return outcomes.select("submission_id", "transaction_id", "outcome", F.col("expires_at").alias("blocked_until"))
+    return outcomes.drop("received_at")
 
 
 def ttl_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +134,17 @@ def ttl_dedup_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission's outcome when duplicate blocking restarts from the saved id store."""
     submissions, cached_ids = load(spark, data_dir, "producer_inbox"), load(spark, data_dir, "cached_ids")
     return warm_start(submissions, cached_ids, new_folder(spark, "warm-start"))
+
+
+def ttl_length_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeats let through and changes swallowed for four times to live, to judge whether an hour is the right one."""
+    return compare_ttl_lengths(load(spark, data_dir, "producer_inbox"))
+
+
+def _is_holder() -> Column:
+    return F.col("submission_id") == F.col("holder.submission_id")
+
+
+def _payload_differs() -> Column:
+    """Within a struct, null equals null and NaN equals NaN."""
+    return F.struct(*_PAYLOAD) != F.struct(*(F.col("holder")[name].alias(name) for name in _PAYLOAD))

@@ -7,16 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.operators.ttl_batches import BatchedTtl
 from cupel.producer.dedup import ONCE_PER_ID
 from cupel.producer.validation import framed_record, invalid_rows, is_valid
 from cupel.schemas.record import RecordSchema
 from cupel.schemas.tables import SUBMISSION
 from cupel.settings import Settings
+from cupel.sources import files
 from cupel.sources.batches import BatchTable
 from cupel.sources.scratch import new_folder
+from cupel.sources.streams import for_each_batch, query_id
 from cupel.sources.table import Table, input_table
-from cupel.streaming.dedup import accept_batch
-from cupel.streaming.runner import for_each_batch, query_id
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,16 @@ class PublishCounts:
     invalid: int = 0
 
 
+def inbox(settings: Settings) -> Table:
+    """The table into which source systems drop their submissions."""
+    return Table(settings.inbox_table, SUBMISSION)
+
+
+def blocking(settings: Settings) -> BatchedTtl:
+    """The producer's memory: the submissions that it accepted, and the ids that it still blocks."""
+    return BatchedTtl(ONCE_PER_ID, settings.producer_folder, SUBMISSION)
+
+
 def invalid_table(settings: Settings) -> BatchTable:
     """The submissions that were set aside, whole, with their violations."""
     schema = f"{SUBMISSION.toDDL()}, violations array<struct<field_name: string, problem: string>>"
@@ -48,8 +59,9 @@ def run(spark: SparkSession, settings: Settings) -> PublishCounts:
     def publish(batch: DataFrame, batch_id: int) -> None:
         totals.update(_publish_batch(batch, batch_id, settings, schema))
 
-    inbox = Table(settings.inbox_table, SUBMISSION).read_stream(spark)
-    for_each_batch(inbox, f"{settings.producer_folder}/checkpoint", publish)
+    if not settings.kafka_servers:
+        files.make_folder(spark, settings.topic_folder)
+    for_each_batch(inbox(settings).read_stream(spark), f"{settings.producer_folder}/checkpoint", publish)
     counts = PublishCounts(**totals)
     log.info("published to %s: %s", settings.topic_name, counts)
     return counts
@@ -68,7 +80,7 @@ def _publish_batch(batch: DataFrame, batch_id: int, settings: Settings, schema:
     offered, valid_count, now = batch.agg(F.count("*"), F.count_if(valid), F.unix_micros(F.max("received_at"))).first()
     invalid_table(settings).write(batch_id, invalid_rows(batch, schema))
 
-    accepted = accept_batch(ONCE_PER_ID, batch.where(valid), batch_id, settings.producer_folder, now)
+    accepted = blocking(settings).accept(batch_id, batch.where(valid), now)
     outgoing = accepted.select(
         framed_record(schema, settings.schema_id).alias("msg_value"),
         F.col("received_at").alias("msg_timestamp"),

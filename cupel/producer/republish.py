@@ -28,7 +28,9 @@ def lost_ids(reports: DataFrame, messages: DataFrame, schema: RecordSchema) -> D
     return failed.join(arrived_anyway, "transaction_id", "left_anti")
 
 
-def republish_lost(reports: DataFrame, messages: DataFrame, submissions: DataFrame, settings: Settings, label: str) -> int:
+def republish_lost(
+    reports: DataFrame, messages: DataFrame, submissions: DataFrame, settings: Settings, label: str
+) -> int:
     """Send the latest valid submission of each lost id, once per ``label``.
 
     Lost ids without one are written to ``unrecoverable/<label>`` in the producer's folder; returns their number.
@@ -68,7 +70,8 @@ def republish_failed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
     settings = Settings.under(new_folder(spark, "republish"))
     inputs = [load(spark, data_dir, name) for name in ("delivery_reports", "topic_messages", "producer_inbox")]
     republish_lost(*inputs, settings, label="republish")
-    sent = settings.topic.read_with_headers(spark, "transaction_id string, submission_id bigint, last_failed_at timestamp")
+    headers = "transaction_id string, submission_id bigint, last_failed_at timestamp"
+    sent = settings.topic.read_with_headers(spark, headers)
     return sent.select("transaction_id", "submission_id", "last_failed_at", F.hex("msg_value").alias("value_hex"))
 
 

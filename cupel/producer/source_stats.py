@@ -9,6 +9,8 @@ from cupel.producer.validation import is_valid
 from cupel.schemas.record import RecordSchema
 from cupel.sources.table import load
 
+_LAG_PERCENTILES = {"median_lag_ms": 50, "p95_lag_ms": 95}
+
 
 def daily_source_stats(submissions: DataFrame, schema: RecordSchema) -> DataFrame:
     """Per day and source system: records offered, invalid and repeated, with the exact median and p95 of their lag."""
@@ -29,7 +31,7 @@ def daily_source_stats(submissions: DataFrame, schema: RecordSchema) -> DataFram
         .agg(F.count("*").alias("first_count"))
     )
     lag = F.when(F.col("timestamp_ms") >= 0, F.unix_millis("received_at") - F.col("timestamp_ms"))
-    lags = exact_percentiles(rows.withColumn("lag", lag), ["source_day"], "lag", {"median_lag_ms": 50, "p95_lag_ms": 95})
+    lags = exact_percentiles(rows.withColumn("lag", lag), ["source_day"], "lag", _LAG_PERCENTILES)
     return (
         counts.join(firsts, "source_day", "left")
         .join(lags, "source_day", "left")

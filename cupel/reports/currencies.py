@@ -1,5 +1,7 @@
 """Currency volume over time. Currencies compare exactly and are never added together."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,18 +15,27 @@ PERIOD = ("grain", "period_start")
 
 def periods_of(date: str) -> Column:
     """Three rows of (grain, period_start) for a date: its day, its month, and all time with a null start."""
-    starts = {"day": F.col(date), "month": F.trunc(date, "month"), "all": F.lit(None).cast("date")}
+    starts = _period_starts(date)
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
     return F.inline(F.array(*periods))
 
 
 def rollup(history: DataFrame) -> DataFrame:
-    """Volume, transactions and exact distinct customers per currency, by day, by month and for all time."""
-    dated = history.where(F.col("event_timestamp").isNotNull()).withColumn("event_date", clock.utc_date("event_timestamp"))
-    # Customer days are totalled before they are tripled, and spread the hottest currency over all tasks.
-    customer_days = aggregates.totals(dated, "currency", "customer_id", "event_date")
-    customers = aggregates.add_up(customer_days.select("*", periods_of("event_date")), "currency", *PERIOD, "customer_id")
-    return customers.groupBy("currency", *PERIOD).agg(
+    """Volume, transactions and exact distinct customers per currency, by day, by month and for all time.
+
+    Each grain's totals per customer are added up from the grain before, so the rows are scanned and shuffled once,
+    and the customers spread the hottest currency over all tasks.
+    """
+    dated = history.where(F.col("event_timestamp").isNotNull())
+    day = clock.utc_date("event_timestamp").alias("period_start")
+    customers = aggregates.totals(dated, "currency", "customer_id", day)
+    levels = []
+    for grain, start in _period_starts("period_start").items():
+        if grain != "day":
+            customers = aggregates.add_up(customers, "currency", "customer_id", start.alias("period_start"))
+        levels.append(customers.withColumn("grain", F.lit(grain)))
+    periods = reduce(DataFrame.unionByName, levels).groupBy("currency", *PERIOD)
+    return periods.agg(
         F.sum("amount_sum").alias("total_volume"),
         F.sum("id_count").alias("total_count"),
         F.count("customer_id").alias("customer_count"),
@@ -62,3 +73,8 @@ def currency_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def currency_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's daily volume with its moving average, running total and the same weekday a week before."""
     return trend(load(spark, data_dir, "silver_history"))
+
+
+def _period_starts(date: str) -> dict[str, Column]:
+    """From the finest grain to the coarsest, where the period that holds the date starts."""
+    return {"day": F.col(date), "month": F.trunc(date, "month"), "all": F.lit(None).cast("date")}

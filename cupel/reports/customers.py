@@ -17,8 +17,9 @@ def currency_breakdown(history: DataFrame) -> DataFrame:
     uses = {code: F.col("code") == code for code in MAIN_CURRENCIES}
     tallies = [F.struct((-F.count_if(used)).alias("rows"), F.lit(code).alias("code")) for code, used in uses.items()]
     most_used = F.least(*tallies)
+    amounts = {code: F.when(used, F.col("amount")).otherwise(0) for code, used in uses.items()}
     return rows.groupBy("customer_id").agg(
-        *(F.sum(F.when(used, F.col("amount")).otherwise(0)).alias(f"{code.lower()}_spent") for code, used in uses.items()),
+        *(F.sum(amount).alias(f"{code.lower()}_spent") for code, amount in amounts.items()),
         (F.count("*") - F.count_if(F.col("code").isin(*MAIN_CURRENCIES))).alias("other_count"),
         F.when(most_used["rows"] != 0, most_used["code"]).alias("main_currency"),
     )

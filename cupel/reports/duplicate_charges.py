@@ -1,8 +1,8 @@
 """One charge retried under new ids, which blocking by id cannot catch.
 
 Two ids are linked if they charge the same customer the same amount within a minute. Links are never listed in pairs:
-a burst of such charges is connected as a whole, so each of its ids is tied to the burst's least id. Only ids that
-occur in several bursts need a search of the graph.
+a burst of such charges is connected as a whole, so each id is just tied to its burst. Only ids that occur in several
+bursts need a search of the graph.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cupel.functions import clock
 from cupel.functions.amounts import is_finite
 from cupel.operators.components import least_connected
+from cupel.operators.running import running_totals
 from cupel.operators.skew import lookup_join
 from cupel.sources.scratch import cut_lineage
 from cupel.sources.table import load
@@ -26,15 +27,18 @@ def find_clusters(history: DataFrame) -> DataFrame:
     at = F.unix_micros("event_timestamp")
     charges = rows.select("transaction_id", *_CHARGE, at.alias("at"), clock.floor_div(at, MAX_GAP).alias("slot"))
 
-    in_bursts = lookup_join(charges, cut_lineage(_burst_slots(charges)), [*_CHARGE, "slot"])
+    in_bursts = lookup_join(charges, _burst_slots(charges), [*_CHARGE, "slot"])
     memberships = cut_lineage(in_bursts.select("transaction_id", "burst").distinct())
-    homes = cut_lineage(memberships.groupBy("transaction_id").agg(F.min("burst").alias("node")))
-    roots = least_connected(lookup_join(memberships, homes, ["transaction_id"]).select("burst", "node"))
+    # An id's home is the least of its bursts, and connects them all.
+    homes = running_totals(memberships, ["transaction_id"], ["burst"], {"node": (F.min, F.col("burst"))})
+    roots = least_connected(homes.select("burst", "node"))
 
-    cluster_id = F.coalesce("root", "node").alias("cluster_id")
-    members = lookup_join(homes, roots, ["node"], "left").select("transaction_id", cluster_id)
-    sizes = cut_lineage(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
-    return lookup_join(members, sizes, ["cluster_id"]).select("transaction_id", "cluster_id", "cluster_size")
+    rooted = lookup_join(homes.where(F.col("burst") == F.col("node")), roots, ["node"], "left")
+    members = cut_lineage(rooted.select("transaction_id", F.coalesce("root", "node").alias("root")))
+    clusters = members.groupBy("root").agg(
+        F.min("transaction_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
+    return lookup_join(members, cut_lineage(clusters.where(F.col("cluster_size") > 1)), ["root"]).drop("root")
 
 
 def duplicate_charge_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,23 +47,23 @@ def duplicate_charge_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _burst_slots(charges: DataFrame) -> DataFrame:
-    """The clock minutes of each charge that belong to a burst of two or more ids, with the burst's least id.
+    """The clock minutes of each charge that belong to a burst of two or more rows, with a number for the burst.
 
-    All rows of a minute are within the gap of each other, so the windows see one row per minute, not every charge.
+    All rows of a minute are within the gap of each other, so the window sees one row per minute, not every charge.
     """
     slots = charges.groupBy(*_CHARGE, "slot").agg(
-        F.min("at").alias("first_at"),
-        F.max("at").alias("last_at"),
-        F.min("transaction_id").alias("least_id"),
-        F.max("transaction_id").alias("greatest_id"),
+        F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count("*").alias("rows")
     )
     in_order = Window.partitionBy(*_CHARGE).orderBy("slot")
-    after_pause = F.col("first_at") - F.lag("last_at").over(in_order) > MAX_GAP
-    whole_burst = Window.partitionBy(*_CHARGE, "burst_no")
-    return (
-        slots.withColumn("after_pause", after_pause)
-        .withColumn("burst_no", F.count_if("after_pause").over(in_order))
-        .withColumns({"burst": F.min("least_id").over(whole_burst), "last_id": F.max("greatest_id").over(whole_burst)})
-        .where(F.col("burst") != F.col("last_id"))
-        .select(*_CHARGE, "slot", "burst")
+    neighbours = {
+        "joins_previous": F.col("first_at") - F.lag("last_at").over(in_order) <= MAX_GAP,
+        "joins_next": F.lead("first_at").over(in_order) - F.col("last_at") <= MAX_GAP,
+    }
+    numbered = (
+        slots.withColumns(neighbours)
+        .where((F.col("rows") > 1) | F.col("joins_previous") | F.col("joins_next"))
+        .withColumn("opens", F.when(F.col("joins_previous"), None).otherwise(F.monotonically_increasing_id()))
+        .select(*_CHARGE, "slot", F.last("opens", ignorenulls=True).over(in_order).alias("burst"))
     )
+    # The numbers are arbitrary, so they are stored before anything depends on them.
+    return cut_lineage(numbered)

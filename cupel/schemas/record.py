@@ -101,7 +101,7 @@ def _resolve(node: object, named: dict[str, AvroType], namespace: str) -> AvroTy
         case str(name):
             return named.get(f"{namespace}.{name}") or named[name]
         case list(branches) if not any(isinstance(branch, list) for branch in branches):
-            return AvroType("union", [_resolve(branch, named, namespace) for branch in branches])
+            return _union([_resolve(branch, named, namespace) for branch in branches])
         case {"type": "array", "items": items}:
             return AvroType("blocks", [_resolve(items, named, namespace)])
         case {"type": "map", "values": values}:
@@ -122,6 +122,13 @@ def _resolve(node: object, named: dict[str, AvroType], namespace: str) -> AvroTy
     raise ValueError(f"unknown type {node!r}")
 
 
+def _union(branches: list[AvroType]) -> AvroType:
+    primitives = [branch.kind for branch in branches if branch.kind == "null" or branch.kind in SPARK_TYPES]
+    if len(set(primitives)) < len(primitives):
+        raise ValueError("a union repeats a type")
+    return AvroType("union", branches)
+
+
 def _full_name(node: dict, enclosing_namespace: str) -> str:
     namespace = node.get("namespace", enclosing_namespace)
     return f"{namespace}.{node['name']}" if namespace and "." not in node["name"] else node["name"]

@@ -5,13 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Outside engines read this timestamp encoding; Spark's default, INT96, is deprecated.
+PORTABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 DEFAULT_CONF = {
+    **PORTABLE_TIMESTAMPS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Outside engines read this timestamp encoding; Spark's default, INT96, is deprecated.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows the building of plans down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 DELTA_CONF = {

@@ -1,8 +1,8 @@
 """Where the lake's tables and checkpoints are, and how its stages run."""
 
+import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from urllib.parse import urlsplit
+from dataclasses import dataclass, field, fields
 
 from cupel.schemas.record import RecordSchema
 from cupel.sources.topic import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -17,8 +17,14 @@ LAYOUT = {
     "silver_table": "silver/transactions",
     "silver_checkpoint": "checkpoints/silver",
     "gold_folder": "gold",
+    "live_folder": "live",
 }
 
+TABLE_FORMATS = ("parquet", "delta")
+
+# scheme://name:secret@host, where the secret may hold slashes. A port number after the colon is not a secret.
+_CREDENTIALS = re.compile(r"\A[\w+.-]+://[^/@:]*:(?!\d+/)[^@]*@")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -32,6 +38,7 @@ class Settings:
     silver_table: str
     silver_checkpoint: str
     gold_folder: str
+    live_folder: str
     gold_database: str = "gold"
     table_format: str = "parquet"
     topic_name: str = DEFAULT_TOPIC
@@ -45,12 +52,20 @@ class Settings:
 
     def __post_init__(self) -> None:
         for name in LAYOUT:
-            if urlsplit(getattr(self, name)).password is not None:
+            if _CREDENTIALS.match(getattr(self, name)):
                 raise ValueError(f"{name} holds credentials, which would end up in logs and checkpoints")
+        if len({getattr(self, name).rstrip("/") for name in LAYOUT}) < len(LAYOUT):
+            raise ValueError("every table and checkpoint needs a location of its own")
+        if self.table_format not in TABLE_FORMATS:
+            raise ValueError(f"table_format must be one of {TABLE_FORMATS}, not {self.table_format!r}")
+        if self.retries < 0:
+            raise ValueError("retries must not be negative")
 
     @classmethod
     def under(cls, root: str, **overrides: object) -> "Settings":
         """The default layout under ``root``, with any setting overridden by name."""
+        if unknown := set(overrides) - {setting.name for setting in fields(cls)}:
+            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
         locations = {name: f"{root.rstrip('/')}/{folder}" for name, folder in LAYOUT.items()}
         return cls(**{**locations, **overrides})
 
@@ -59,7 +74,7 @@ class Settings:
         """The broker's topic if servers are named, else the topic folder."""
         if self.kafka_servers:
             return KafkaTopic(self.kafka_servers, self.topic_name, self.kafka_options)
-        return FolderTopic(self.topic_folder, self.topic_name, self.max_files_per_batch)
+        return FolderTopic(self.topic_folder, self.topic_name)
 
     def record_schema(self) -> RecordSchema:
         """The one schema that the producer writes and silver reads. A missing file raises."""

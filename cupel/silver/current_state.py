@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import clock
-from cupel.operators.skew import broadcast_if_small
+from cupel.operators.skew import broadcast_if_small, is_small
 from cupel.schemas.tables import ADDRESS
 from cupel.silver.decoding import transactions
 from cupel.sources.scratch import cut_lineage, new_folder
@@ -59,8 +59,11 @@ def _merge(target: VersionedTable, batch: str, versions: DataFrame) -> None:
         return
 
     offered = cut_lineage(_winners(versions))
-    rivals = target.read(spark).join(broadcast_if_small(offered.select("transaction_id")), "transaction_id", "left_semi")
-    rivals = rivals.select("transaction_id", F.struct(*_PRECEDENCE).alias("rival"), F.col("event_date").alias("rival_date"))
+    rivals = target.read(spark).select(
+        "transaction_id", F.struct(*_PRECEDENCE).alias("rival"), F.col("event_date").alias("rival_date")
+    )
+    if is_small(offered_ids := offered.select("transaction_id")):
+        rivals = rivals.join(F.broadcast(offered_ids), "transaction_id", "left_semi")
     wins = F.col("rival").isNull() | (F.struct(*_PRECEDENCE) > F.col("rival"))
     changes = cut_lineage(offered.join(rivals, "transaction_id", "left").where(wins).drop("rival"))
 
@@ -68,11 +71,12 @@ def _merge(target: VersionedTable, batch: str, versions: DataFrame) -> None:
     touched = target.partitions_of(changes.select(dates.alias("event_date")))
     superseded = changes.where(F.col("rival_date").isNotNull()).select("transaction_id")
     kept = target.read(spark, touched).join(broadcast_if_small(superseded), "transaction_id", "left_anti")
-    target.replace(batch, touched, kept.unionByName(changes.drop("rival_date")))
+    target.replace(batch, touched, changes.drop("rival_date"), kept)
 
 
 def _winners(versions: DataFrame) -> DataFrame:
     """One row per id, with its partition. The maximum is taken within each task first, which tames a hot id."""
     winners = versions.groupBy("transaction_id").agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
     millis = F.when(F.col("timestamp").between(*_DATED_MILLIS), F.col("timestamp")).otherwise(0)
-    return winners.select("transaction_id", "winner.*").withColumn("event_date", clock.utc_date(F.timestamp_millis(millis)))
+    event_date = clock.utc_date(F.timestamp_millis(millis))
+    return winners.select("transaction_id", "winner.*").withColumn("event_date", event_date)

@@ -1,5 +1,7 @@
 """Checks to run before gold is trusted: column profiles, ids with conflicting contents, and implausible times."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ _CONTENT = ("customer_id", "amount", "currency", "timestamp_ms")
 
 
 def profile(history: DataFrame) -> DataFrame:
-    """Per column: the table's rows, and the column's nulls, exact distinct values and suspect values, in one scan."""
+    """Per column: the table's rows, and the column's nulls, exact distinct values and suspect values."""
     suspects = {
         "transaction_id": ~F.col("transaction_id").rlike(_UUID),
         "customer_id": F.col("customer_id") < 1,
@@ -24,17 +26,22 @@ def profile(history: DataFrame) -> DataFrame:
         "timestamp_ms": F.col("timestamp_ms") < clock.YEAR_2000_MILLIS,
         "event_timestamp": ~clock.is_plausible(F.col("event_timestamp")),
     }
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            F.count_if(suspect).alias("suspect_count"),
+
+    def profile_of(name: str) -> DataFrame:
+        """Each scan reads one column, and judges each of its distinct values once."""
+        return (
+            history.groupBy(name)
+            .count()
+            .agg(
+                F.lit(name).alias("column_name"),
+                _rows_where(F.lit(True)).alias("row_count"),
+                _rows_where(F.col(name).isNull()).alias("null_count"),
+                F.count(name).alias("distinct_count"),
+                _rows_where(suspects[name]).alias("suspect_count"),
+            )
         )
-        for name, suspect in suspects.items()
-    ]
-    return history.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+    return reduce(DataFrame.unionByName, map(profile_of, suspects))
 
 
 def conflicting_ids(history: DataFrame) -> DataFrame:
@@ -71,7 +78,9 @@ def classify_event_times(messages: DataFrame) -> DataFrame:
     )
     times = transactions(messages, *ADDRESS, "msg_timestamp", fields=["timestamp"]).distinct()
     return times.groupBy(clock.utc_date("msg_timestamp").alias("message_date"), time_class.alias("time_class")).agg(
-        F.count("*").alias("message_count"), F.min(recorded).alias("min_timestamp"), F.max(recorded).alias("max_timestamp")
+        F.count("*").alias("message_count"),
+        F.min(recorded).alias("min_timestamp"),
+        F.max(recorded).alias("max_timestamp"),
     )
 
 
@@ -88,3 +97,7 @@ def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame
 def event_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of records that are on time, late, from a wrong clock, or in seconds instead of milliseconds."""
     return classify_event_times(load(spark, data_dir, "topic_messages"))
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))

@@ -24,7 +24,8 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
     """Days, months and all time from the daily sketches alone. A day may have several, from several loads."""
     periods = sketches.select("*", periods_of("event_date")).groupBy("currency", *PERIOD)
     return periods.agg(
-        F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_estimate")
+        F.sum("row_count").alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_estimate"),
     )
 
 

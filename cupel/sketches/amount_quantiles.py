@@ -15,10 +15,11 @@ _ACCURACY = 5_000
 def estimate_quantiles(history: DataFrame) -> DataFrame:
     """One row per currency and percentile. Each estimate is one of the currency's finite amounts."""
     estimates = F.percentile_approx("amount", [percent / 100 for percent in PERCENTILES], _ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), estimates)
     currencies = (
         history.where(is_finite("amount"))
         .groupBy("currency")
-        .agg(F.count("*").alias("amount_count"), F.map_from_arrays(F.lit(list(PERCENTILES)), estimates).alias("estimates"))
+        .agg(F.count("*").alias("amount_count"), by_percentile.alias("estimates"))
     )
     rows = currencies.select("*", F.explode("estimates").alias("percentile", "amount_estimate"))
     return rows.select("currency", "percentile", "amount_count", "amount_estimate")

@@ -11,22 +11,25 @@ from cupel.silver.decoding import transactions
 from cupel.sources.batches import BatchTable
 from cupel.sources.replay import backfill
 from cupel.sources.scratch import cached
+from cupel.sources.streams import for_each_batch
 from cupel.sources.table import load
-from cupel.streaming.runner import for_each_batch
 
 COUNTERS = 4_000
 MIN_SHARE = 0.001
 
+_SUMMARY = "decoded_count bigint, counters array<struct<customer_id: int, rows: bigint>>"
+
 
 def summary_table(folder: str) -> BatchTable:
     """The state: one row per batch, with the rows seen so far and at most ``COUNTERS`` counters."""
-    return BatchTable(f"{folder}/summary", "decoded_count bigint, counters array<struct<customer_id: int, rows: bigint>>")
+    return BatchTable(f"{folder}/summary", _SUMMARY)
 
 
 def merge_counts(summary: DataFrame, counts: DataFrame, size: int = COUNTERS) -> DataFrame:
     """Add a batch's ``rows`` per ``customer_id`` to a summary, and cut it back to ``size`` counters."""
     seen = summary.select("decoded_count").union(counts.select("rows")).agg(F.sum("decoded_count")).first()[0]
-    merged = summary.select(F.inline("counters")).unionByName(counts).groupBy("customer_id").agg(F.sum("rows").alias("rows"))
+    both = summary.select(F.inline("counters")).unionByName(counts)
+    merged = both.groupBy("customer_id").agg(F.sum("rows").alias("rows"))
     leaders = merged.orderBy(F.desc("rows"), "customer_id").limit(size + 1)
     packed = leaders.agg(
         F.collect_list(F.struct("customer_id", "rows")).alias("counters"),

@@ -11,7 +11,8 @@ from cupel.sources.table import load
 
 def screen_messages(messages: DataFrame, summary_path: str) -> DataFrame:
     """Each decoded id with its number of messages and ``maybe_seen``, judged from the stored summary alone."""
-    ids = transactions(messages, fields=["transaction_id"]).groupBy("transaction_id").agg(F.count("*").alias("message_count"))
+    records = transactions(messages, fields=["transaction_id"])
+    ids = records.groupBy("transaction_id").agg(F.count("*").alias("message_count"))
     return BloomTable.load(messages.sparkSession, summary_path).screen(ids, "transaction_id", "maybe_seen")
 
 

@@ -37,7 +37,7 @@ def replay(rows: DataFrame, time: str, count: int = DEFAULT_STRETCHES) -> Iterat
 
 
 def backfill(job: Callable[..., DataFrame], *inputs: tuple[DataFrame, str]) -> DataFrame:
-    """Run ``job(*streams, folder)`` over stored tables, each given with its time column, and return its final result."""
+    """Run ``job(*streams, folder)`` over stored tables, each given with its time column; return its final result."""
     folder = new_folder(inputs[0][0].sparkSession, "stream")
     for streams in zip(*(replay(rows, time) for rows, time in inputs)):
         result = job(*streams, folder)

@@ -4,11 +4,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cupel.schemas.tables import INPUT_TABLES
 from cupel.sources import files
-from cupel.streaming.runner import drain
+from cupel.sources.streams import drain
 
 # A step that a stage applies to its rows just before it stores them, to observe them or to stage a failure.
 Tap = Callable[[DataFrame], DataFrame]
@@ -36,12 +37,21 @@ class Table:
         limit = {"maxFilesPerTrigger": max_files} if max_files else {}
         return spark.readStream.load(files.streamable(spark, self.path), self.format, self._reader_schema, **limit)
 
-    def append_stream(self, stream: DataFrame, checkpoint: str) -> None:
-        """Append all that the stream has available, exactly once, and return. Failures are raised.
+    def appender(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A query, not yet started, that appends the stream exactly once.
 
         The sink logs the files of each finished batch, so readers never see those of a half-written one.
         """
-        drain(stream.writeStream.format(self.format).outputMode("append").option("path", self.path), checkpoint)
+        writer = stream.writeStream.format(self.format).outputMode("append")
+        return writer.options(path=self.path, checkpointLocation=checkpoint)
+
+    def append_stream(self, stream: DataFrame, checkpoint: str) -> None:
+        """Append all that the stream has available, exactly once, and return. Failures are raised."""
+        spark = stream.sparkSession
+        # With a new checkpoint, batch numbers start again, and the sink would silently skip those it has logged.
+        if not files.exists(spark, checkpoint) and files.names_in(spark, f"{self.path}/_spark_metadata"):
+            raise ValueError(f"{self.path} was written with another checkpoint than {checkpoint}")
+        drain(self.appender(stream, checkpoint))
 
     def overwrite(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> None:
         """Replace the table's rows and schema. On Parquet, a concurrent reader can see the table half written."""

@@ -32,17 +32,15 @@ class FolderTopic:
 
     path: str
     name: str = DEFAULT_TOPIC
-    max_files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
         return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest on."""
-        reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+    def read_stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
+        """The messages as a stream, from the earliest on, with at most ``max_files`` files per batch."""
+        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+        reader = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, **limit)
         return reader.parquet(files.streamable(spark, self.path))
 
     def send(self, label: str, outgoing: DataFrame) -> None:
@@ -104,8 +102,8 @@ class KafkaTopic:
         """All messages that the broker still holds."""
         return from_kafka_columns(spark.read.format("kafka").options(**self.source_options).load())
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest on."""
+    def read_stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
+        """The messages as a stream, from the earliest on. ``max_files`` means nothing to a broker."""
         return from_kafka_columns(spark.readStream.format("kafka").options(**self.source_options).load())
 
     def send(self, label: str, outgoing: DataFrame) -> None:

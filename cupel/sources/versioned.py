@@ -13,11 +13,15 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.session import scoped_conf
 from cupel.sources import files
 from cupel.sources.scratch import cached
 
 _COPY = "copy"
 
+# Creating a file takes longer than writing a few rows, so even a tiny batch shares its partitions among tasks.
+_SHARE_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -52,16 +56,20 @@ class VersionedTable:
         """The partition values among ``rows``: at most one per calendar day or bucket."""
         return {value for (value,) in rows.select(F.col(self.partition_column).cast("string")).distinct().collect()}
 
-    def replace(self, batch: str, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``partitions``, and record ``batch`` as applied."""
+    def replace(self, batch: str, partitions: Collection[str], rows: DataFrame, kept: DataFrame | None = None) -> None:
+        """Make ``rows`` and ``kept`` the whole content of ``partitions``, and record ``batch`` as applied.
+
+        ``kept`` are stored rows that are still laid out by partition, and so are copied without a shuffle.
+        """
         spark = rows.sparkSession
         version = len(self._commits(spark))
         folders = {value: folder for value, folder in self.current_folders(spark).items() if value not in partitions}
         copy = f"{_COPY}={version}-{uuid.uuid4().hex}"
         # Rebalancing splits a partition that is too big for one task and packs small ones together.
-        rows.hint("rebalance", self.partition_column).write.parquet(
-            f"{self.path}/{copy}", partitionBy=self.partition_column
-        )
+        laid_out = rows.hint("rebalance", self.partition_column)
+        content = laid_out if kept is None else laid_out.unionByName(kept)
+        with scoped_conf(spark, _SHARE_SMALL_PARTITIONS):
+            content.write.parquet(f"{self.path}/{copy}", partitionBy=self.partition_column)
         for name in files.names_in(spark, f"{self.path}/{copy}"):
             if name.startswith(f"{self.partition_column}="):
                 folders[name.partition("=")[2]] = f"{copy}/{name}"

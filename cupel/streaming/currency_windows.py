@@ -7,8 +7,8 @@ from cupel.functions import clock
 from cupel.schemas.tables import ADDRESS
 from cupel.silver.decoding import transactions
 from cupel.sources.replay import backfill
+from cupel.sources.streams import drain, open_groups
 from cupel.sources.table import Table, load
-from cupel.streaming.runner import open_state
 
 # A record is timely if its own time lies at most this far before and after its message's time.
 MAX_DELAY = clock.HOUR
@@ -22,9 +22,7 @@ def track_currency_windows(messages: DataFrame, folder: str) -> DataFrame:
     watermark, so batch boundaries change nothing.
     """
     spark = messages.sparkSession
-    records = transactions(messages, *ADDRESS, "msg_timestamp")
-    Table(f"{folder}/untimely").append_stream(records.where(~_is_timely()), f"{folder}/checkpoints/untimely")
-
+    untimely = transactions(messages, *ADDRESS, "msg_timestamp").where(~_is_timely())
     timely = transactions(messages, "msg_timestamp", fields=["amount", "currency", "timestamp"]).where(_is_timely())
     windows = (
         timely.select("amount", "currency", clock.from_millis(F.col("timestamp")).alias("event_time"))
@@ -35,10 +33,14 @@ def track_currency_windows(messages: DataFrame, folder: str) -> DataFrame:
         .select(F.col("window.start").alias("window_start"), "currency", "total_volume", "total_count")
     )
     closed, checkpoint = Table(f"{folder}/windows", windows.schema), f"{folder}/checkpoints/windows"
-    closed.append_stream(windows, checkpoint)
-
-    still_open = open_state(spark, checkpoint, "total_volume: double, total_count: bigint")
-    return closed.read(spark).union(still_open.select("key.window.start", "key.currency", "value.*"))
+    side_table = Table(f"{folder}/untimely")
+    drain(closed.appender(windows, checkpoint), side_table.appender(untimely, f"{folder}/checkpoints/untimely"))
+
+    result = closed.read(spark)
+    still_open = open_groups(spark, checkpoint, "total_volume: double, total_count: bigint")
+    if still_open is not None:
+        result = result.union(still_open.select("key.window.start", "key.currency", "value.*"))
+    return result
 
 
 def stream_currency_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ from cupel.functions.avro_decode import DECODED
 from cupel.schemas.tables import PARTITION
 from cupel.silver.decoding import decoded_messages
 from cupel.sources.replay import backfill
+from cupel.sources.streams import for_each_batch
 from cupel.sources.table import load
 from cupel.sources.versioned import VersionedTable
-from cupel.streaming.runner import for_each_batch
 
 _COUNTS = ("message_count", "tombstone_count", "undecodable_count", "bad_magic_count")
-_COLUMNS = ", ".join(
-    ["topic string, msg_partition int, hour_start timestamp", *(f"{name} bigint" for name in _COUNTS), "message_date date"]
+_COLUMNS = (
+    "topic string, msg_partition int, hour_start timestamp, message_count bigint, tombstone_count bigint, "
+    "undecodable_count bigint, bad_magic_count bigint, message_date date"
 )
 
 
@@ -30,7 +31,11 @@ def track_decode_health(messages: DataFrame, folder: str) -> DataFrame:
         ((F.length(value) > 0) & ~wire.has_magic(value)).alias("has_bad_magic"),
         fields=[],
     )
-    for_each_batch(checked, f"{folder}/checkpoint", lambda batch, batch_id: metrics.merge(str(batch_id), _count(batch), _add_up))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        metrics.merge(str(batch_id), _count(batch), _add_up)
+
+    for_each_batch(checked, f"{folder}/checkpoint", apply)
     null_row_share = (F.col("tombstone_count") + F.col("undecodable_count")) / F.col("message_count")
     return metrics.read(messages.sparkSession).drop("message_date").withColumn("null_row_share", null_row_share)
 

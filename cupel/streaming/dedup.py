@@ -1,58 +1,33 @@
-"""Duplicate blocking on a stream whose batches follow each other in time.
-
-The state is a table of the ids accepted within the last hour, stored with each batch. A per-key state function would
-pass a hot id's rows through one task and call Python once per id; this way a batch runs the same plan as a
-backlog does, with hot ids split.
-"""
+"""Duplicate blocking on streams whose batches follow each other in time: before the topic, and after it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cupel.functions import clock
 from cupel.functions.avro_decode import DECODED
 from cupel.operators.ttl import TtlRule
+from cupel.operators.ttl_batches import BatchedTtl
 from cupel.producer.dedup import ONCE_PER_ID
-from cupel.schemas.tables import ADDRESS, CACHED_ID
+from cupel.schemas.tables import ADDRESS
 from cupel.silver.decoding import decoded_messages
 from cupel.sources.batches import BatchTable
 from cupel.sources.replay import backfill
 from cupel.sources.scratch import cached
+from cupel.sources.streams import for_each_batch
 from cupel.sources.table import load
-from cupel.streaming.runner import for_each_batch
 
 ONCE_PER_MESSAGE_ID = TtlRule(key="transaction_id", time="msg_timestamp", tie_break=ADDRESS)
 
 
-def id_store(folder: str) -> BatchTable:
-    """The ids that were still blocked after each batch."""
-    return BatchTable(f"{folder}/live_ids", CACHED_ID)
-
-
-def accepted_table(folder: str, schema: StructType) -> BatchTable:
-    """The accepted rows of all batches."""
-    return BatchTable(f"{folder}/accepted", schema)
-
-
-def accept_batch(rule: TtlRule, rows: DataFrame, batch_id: int, folder: str, now_micros: int | None) -> DataFrame:
-    """Store and return the batch's accepted rows, and pass on the ids whose hour has not ended at ``now_micros``."""
-    spark = rows.sparkSession
-    store, output = id_store(folder), accepted_table(folder, rows.schema)
-    remembered = store.read_batch(spark, batch_id - 1)
-    output.write(batch_id, rule.accepted(rows, remembered))
-    accepted = output.read_batch(spark, batch_id)
-    store.write(batch_id, rule.next_store(remembered, accepted, now_micros))
-    return accepted
-
-
 def block_repeated_submissions(submissions: DataFrame, folder: str) -> DataFrame:
     """Append each submission whose id was not accepted in the hour before it, exactly once. Returns all so far."""
+    blocking = BatchedTtl(ONCE_PER_ID, folder, submissions.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        accept_batch(ONCE_PER_ID, batch, batch_id, folder, clock.latest_micros(batch, "received_at"))
+        blocking.accept(batch_id, batch, clock.latest_micros(batch, "received_at"))
 
     for_each_batch(submissions, f"{folder}/checkpoint", apply)
-    return accepted_table(folder, submissions.schema).read(submissions.sparkSession)
+    return blocking.accepted.read(submissions.sparkSession)
 
 
 def quarantine_table(folder: str) -> BatchTable:
@@ -65,19 +40,16 @@ def refine_without_repeats(messages: DataFrame, folder: str) -> DataFrame:
     """Decode messages into a silver table that holds each id at most once per hour. Returns that table."""
     undecodable = F.when(~F.col(DECODED), F.col("msg_value"))
     decoded = decoded_messages(messages, *ADDRESS, "msg_timestamp", "msg_value").withColumn("msg_value", undecodable)
-
-    def records(rows: DataFrame) -> DataFrame:
-        return rows.where(DECODED).drop(DECODED, "msg_value")
+    blocking = BatchedTtl(ONCE_PER_MESSAGE_ID, folder, _records(decoded).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            now = clock.latest_micros(batch, "msg_timestamp")
             refused = batch.where(~F.col(DECODED)).select(*ADDRESS, "msg_timestamp", "msg_value")
             quarantine_table(folder).write(batch_id, refused)
-            accept_batch(ONCE_PER_MESSAGE_ID, records(batch), batch_id, folder, now)
+            blocking.accept(batch_id, _records(batch), clock.latest_micros(batch, "msg_timestamp"))
 
     for_each_batch(decoded, f"{folder}/checkpoint", apply)
-    return accepted_table(folder, records(decoded).schema).read(messages.sparkSession).drop("msg_timestamp")
+    return blocking.accepted.read(messages.sparkSession).drop("msg_timestamp")
 
 
 def ttl_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +60,7 @@ def ttl_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver streamed from the topic without the duplicates that reached it, across several batches and restarts."""
     return backfill(refine_without_repeats, (load(spark, data_dir, "topic_messages"), "msg_timestamp"))
+
+
+def _records(decoded: DataFrame) -> DataFrame:
+    return decoded.where(DECODED).drop(DECODED, "msg_value")

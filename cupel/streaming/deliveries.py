@@ -11,8 +11,8 @@ from cupel.functions import clock
 from cupel.operators.running import running_totals
 from cupel.sources.batches import BatchTable
 from cupel.sources.replay import backfill
+from cupel.sources.streams import for_each_batch
 from cupel.sources.table import load
-from cupel.streaming.runner import for_each_batch
 
 MAX_WAIT = 300 * clock.SECOND
 

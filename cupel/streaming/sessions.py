@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cupel.functions.amounts import is_finite
 from cupel.session import scoped_conf
 from cupel.sources.replay import backfill
+from cupel.sources.streams import open_groups
 from cupel.sources.table import Table, load
-from cupel.streaming.runner import open_state
 
 SESSION_GAP = "30 minutes"
 
@@ -40,7 +40,12 @@ def track_sessions(submissions: DataFrame, folder: str) -> DataFrame:
     closed, checkpoint = Table(f"{folder}/sessions", sessions.schema), f"{folder}/checkpoint"
     with scoped_conf(spark, _MERGE_BEFORE_SHUFFLE):
         closed.append_stream(sessions, checkpoint)
-    return closed.read(spark).unionByName(_as_sessions(open_state(spark, checkpoint, _SESSION_STATE).select("value.*")))
+
+    result = closed.read(spark)
+    still_open = open_groups(spark, checkpoint, _SESSION_STATE)
+    if still_open is not None:
+        result = result.unionByName(_as_sessions(still_open.select("value.*")))
+    return result
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

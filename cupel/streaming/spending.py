@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cupel.silver.decoding import transactions
 from cupel.sources.replay import backfill
+from cupel.sources.streams import for_each_batch
 from cupel.sources.table import load
 from cupel.sources.versioned import VersionedTable
-from cupel.streaming.runner import for_each_batch
 
 _COLUMNS = (
     "customer_id int, currency string, total_spent double, transaction_count bigint, "

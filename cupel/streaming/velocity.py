@@ -8,8 +8,8 @@ from cupel.operators.running import running_totals
 from cupel.operators.skew import HotKeys
 from cupel.sources.batches import BatchTable
 from cupel.sources.replay import backfill
+from cupel.sources.streams import for_each_batch
 from cupel.sources.table import load
-from cupel.streaming.runner import for_each_batch
 
 # An alert is raised for each submission that makes this many within this time.
 ALERT_COUNT = 5
