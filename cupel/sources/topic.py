@@ -80,6 +80,7 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     @property
     def source_options(self) -> dict[str, str]:
@@ -100,16 +101,19 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""
-        return from_kafka_columns(spark.read.format("kafka").options(**self.source_options).load())
+        return from_kafka_columns(spark.read.format(self.connector).options(**self.source_options).load())
 
     def read_stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """The messages as a stream, from the earliest on. ``max_files`` means nothing to a broker."""
-        return from_kafka_columns(spark.readStream.format("kafka").options(**self.source_options).load())
+        return from_kafka_columns(spark.readStream.format(self.connector).options(**self.source_options).load())
 
     def send(self, label: str, outgoing: DataFrame) -> None:
-        """Send the column ``msg_value`` as keyless messages, at least once: a retried task sends again."""
-        options = {"kafka.client.id": label, **self.sink_options}
-        outgoing.select(F.col("msg_value").alias("value")).write.format("kafka").options(**options).save()
+        """Send the column ``msg_value`` as keyless messages, at least once.
+
+        A broker keeps no record of ``label``, so a retried task or batch sends its messages again.
+        """
+        values = outgoing.select(F.col("msg_value").alias("value"))
+        values.write.format(self.connector).mode("append").options(**self.sink_options).save()
 
 
 Topic = FolderTopic | KafkaTopic

@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cupel.schemas.tables import INPUT_TABLES
+from tests.rows import tuples
+
+Rows = DataFrame | pa.Table | Iterable[Sequence]
 
 
 def run_sql(text: str, data_dir: str) -> pa.Table:
@@ -16,37 +19,31 @@ def run_sql(text: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET timezone = 'America/St_Johns'")
         for name in INPUT_TABLES:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.read_parquet(str(path)).create_view(name)
+            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
         return connection.sql(text).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, text: str, data_dir: str) -> None:
     """Same column names, types and rows."""
-    actual, expected = _plain(result.toArrow()), _plain(run_sql(text, data_dir))
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(_tuples(actual), _tuples(expected))
+    actual, expected = result.toArrow(), run_sql(text, data_dir)
+    assert _columns(actual) == _columns(expected), f"got {_columns(actual)}, expected {_columns(expected)}"
+    assert_same_rows(actual, expected)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Equal as multisets. Doubles may differ by the order of summation, and NaN equals NaN."""
-    actual, expected = (
-        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
-        for rows in (actual, expected)
-    )
+    actual, expected = _sorted(actual), _sorted(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def _plain(table: pa.Table) -> pa.Table:
-    utc = pa.timestamp("us", "UTC")
-    return table.cast(pa.schema([(f.name, utc if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]))
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, "instant" if getattr(field.type, "tz", None) else str(field.type)) for field in table.schema]
 
 
-def _tuples(table: pa.Table) -> Iterable[tuple]:
-    return zip(*(column.to_pylist() for column in table.columns))
+def _sorted(rows: Rows) -> list[tuple]:
+    return sorted(tuples(rows) if isinstance(rows, DataFrame | pa.Table) else map(tuple, rows), key=_sort_key)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 from cupel.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from cupel.schemas.tables import INPUT_TABLES
 from cupel.session import scoped_conf
+from cupel.settings import Settings
 from tests import hostile
 
 
@@ -17,9 +19,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs spend most of their time on building plans and compiling code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=conf).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
@@ -29,10 +37,34 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the plans of large ones: busy keys count as hot, and nothing is broadcast."""
-    with scoped_conf(spark, {HOT_KEY_ROWS: "20", BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    conf = {
+        HOT_KEY_ROWS: "20",
+        BROADCAST_BYTES: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with scoped_conf(spark, conf):
         yield
 
 
+@pytest.fixture(params=["small", "at_scale"])
+def either_plan(request: pytest.FixtureRequest) -> None:
+    """Run a test once with the plans for small tables and once with those for large ones."""
+    if request.param == "at_scale":
+        request.getfixturevalue("at_scale")
+
+
+@pytest.fixture
+def folder(tmp_path: Path) -> str:
+    return str(tmp_path)
+
+
+@pytest.fixture
+def settings(folder: str) -> Settings:
+    """A lake that does not exist yet."""
+    return Settings.under(folder, retries=0)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -45,14 +77,14 @@ def large_dir() -> str:
 
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    folder = tmp_path_factory.mktemp("hostile")
-    hostile.write_tables(folder)
-    return str(folder)
+    path = tmp_path_factory.mktemp("hostile")
+    hostile.write_tables(path)
+    return str(path)
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
+    path = tmp_path_factory.mktemp("empty")
     for name in INPUT_TABLES:
-        hostile.write_table(folder, name, [])
-    return str(folder)
+        hostile.write_table(path, name, [])
+    return str(path)

@@ -10,16 +10,12 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from cupel.functions.clock import DAY, HOUR, MINUTE, SECOND
+from cupel.functions.clock import DAY, FIRST_MILLIS, HOUR, LAST_MILLIS, MINUTE, SECOND
 from cupel.schemas.tables import INPUT_TABLES
 from tests.plain_avro import TRANSACTION, framed, record_of, varint
-
-# 2025-12-08 00:00 UTC in epoch microseconds.
-START = 1_765_152_000 * SECOND
+from tests.rows import START, arrow_table
 
 SCHEMAS = {
     1: ("transactions-value", TRANSACTION),
@@ -35,11 +31,16 @@ SCHEMAS = {
             status=["null", "string"],
         ),
     ),
-    4: ("transactions-value", record_of(timestamp="int", transaction_id="string", amount=["float", "null"], currency="int")),
+    4: (
+        "transactions-value",
+        record_of(timestamp="int", transaction_id="string", amount=["float", "null"], currency="int"),
+    ),
     5: ("refunds-value", TRANSACTION),
     4_000_000_000: (
         "transactions-value",
-        record_of(transaction_id="string", customer_id="int", amount="double", source_system="string", timestamp="long"),
+        record_of(
+            transaction_id="string", customer_id="int", amount="double", source_system="string", timestamp="long"
+        ),
     ),
 }
 
@@ -50,14 +51,14 @@ _CURRENCIES = ["USD", "USD", "USD", "EUR", "EUR", "TRY", "usd", " EUR", "TRY ",
 _AMOUNTS = [10.0, 10.0, 10.0, 10.0, 12.5, 9.25, 11.0, 0.0, -0.0, -3.5, 0.125, 1e7, -1e6]
 _JITTERS = [0, 0, 0, 0, 1, -1, 999, 1000, -1000]
 _ODD_MILLIS = [0, -1, 1_765_152_000, 999_999_999, 946_684_799_999, 946_684_800_000, 4_102_444_799_999]
-_EXTREME_MILLIS = [253_402_300_799_999, 253_402_300_800_000, -62_135_596_800_000, -62_135_596_800_001, 2**63 - 1, -(2**63)]
+_EXTREME_MILLIS = [LAST_MILLIS, LAST_MILLIS + 1, FIRST_MILLIS, FIRST_MILLIS - 1, 2**63 - 1, -(2**63)]
+_ODD_USERS = ["user-2147483647", "user-2147483648", "user-1\n", "user-٣", "user-", 7]
+_OTHER_MEMBERS = ["status", "Amount", "a.b", "é", "customer_id"]
 
 
 def write_table(folder: Path, name: str, rows: Iterable[tuple]) -> None:
     """Write an input table from tuples, with timestamps given as epoch microseconds."""
-    schema = to_arrow_schema(INPUT_TABLES[name])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, folder / f"{name}.parquet")
+    pq.write_table(arrow_table(INPUT_TABLES[name], rows), folder / f"{name}.parquet")
 
 
 def write_tables(folder: Path, seed: int = 0) -> None:
@@ -180,13 +181,15 @@ class _Draw(random.Random):
     def line(self) -> str | None:
         members = {
             "transaction_id": self.often(self.choice(_IDS), [5, None, ["a"]], 0.9),
-            "user_id": self.often("user-007", ["user-2147483647", "user-2147483648", "user-1\n", "user-٣", "user-", 7], 0.8),
+            "user_id": self.often("user-007", _ODD_USERS, 0.8),
             "amount": self.often(12.34, [3, -1e-7, 0.1 + 0.2, 10**30, "1.5", True, None], 0.7),
             "currency": self.often("USD", ["", 978, {"code": "EUR"}], 0.9),
             "timestamp": self.often(1_765_152_000, [0, -1, 99_999_999_999, 10**11, 17.0, 17.5, "17", 10**25], 0.7),
             "source_system": self.choice(["web_pos", 1, None]),
-            self.choice(["status", "Amount", "a.b", "é", "customer_id"]): self.choice(["ok", [1], {"amount": 1}, False]),
+            self.choice(_OTHER_MEMBERS): self.choice(["ok", [1], {"amount": 1}, False]),
         }
-        text = json.dumps(dict(self.sample(list(members.items()), self.often(7, [6], 0.8))), ensure_ascii=self.random() < 0.5)
-        broken = [None, "", " \t\r\n", text[:-1], f"[{text}]", text + " x", text * 2, f"{text},{text}", text + "]", "17"]
-        return self.often(text, [*broken, f" {text}\n", text[:-1] + ', "note": 1, "note": 1}', text.replace('"', "'")], 0.7)
+        shuffled = dict(self.sample(list(members.items()), self.often(7, [6], 0.8)))
+        text = json.dumps(shuffled, ensure_ascii=self.random() < 0.5)
+        odd = [None, "", " \t\r\n", text[:-1], f"[{text}]", text + " x", text * 2, f"{text},{text}", text + "]", "17"]
+        odd += [f" {text}\n", text[:-1] + ', "note": 1, "note": 1}', text.replace('"', "'")]
+        return self.often(text, odd, 0.7)
