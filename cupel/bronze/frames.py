@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import clock, wire
+from cupel.operators.offsets import distinct_counts
 from cupel.operators.skew import lookup_join
 from cupel.schemas.tables import ADDRESS
 from cupel.sources.scratch import cut_lineage
@@ -24,18 +25,15 @@ def split_frames(messages: DataFrame) -> DataFrame:
 
 def schema_usage(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct messages and bytes per day and schema id. Unframed values have a null id, unknown ids no subject."""
-    headers = messages.select(
-        *ADDRESS,
+    header = [
         clock.utc_date("msg_timestamp").alias("message_date"),
         wire.framed_schema_id(F.col("msg_value")).alias("schema_id"),
-        F.zeroifnull(F.length("msg_value")).alias("value_bytes"),
-    ).distinct()
+        F.zeroifnull(F.length("msg_value")).cast("bigint").alias("size"),
+    ]
+    by_schema = distinct_counts(messages, header).groupBy("message_date", "schema_id")
+    value_bytes = F.sum(F.col("messages") * F.col("size"))
     # Corrupt headers can hold any id, so a day's rows are not assumed to be few.
-    usage = cut_lineage(
-        headers.groupBy("message_date", "schema_id").agg(
-            F.count("*").alias("message_count"), F.sum("value_bytes").alias("value_bytes")
-        )
-    )
+    usage = cut_lineage(by_schema.agg(F.sum("messages").alias("message_count"), value_bytes.alias("value_bytes")))
     days = usage.groupBy("message_date").agg(F.sum("message_count").alias("day_count"))
     return (
         lookup_join(usage, days, ["message_date"])

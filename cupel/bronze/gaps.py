@@ -5,31 +5,33 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.schemas.tables import PARTITION
+from cupel.operators.offsets import unbroken_spans
+from cupel.operators.skew import lookup_join
+from cupel.schemas.tables import ADDRESS, PARTITION
+from cupel.sources.scratch import cut_lineage
 from cupel.sources.table import load
 
-# Offsets are compared within blocks of 2^14, then the blocks' ends within ever wider blocks.
-_BLOCK_BITS = (14, 34, 54)
+# Spans are compared within blocks of 2^20 offsets, then the blocks' ends within ever wider blocks.
+_BLOCK_BITS = (20, 42)
 
 
 def find_gaps(messages: DataFrame) -> DataFrame:
     """One row per stretch of missing offsets, with the times of the messages on either side.
 
-    No task sorts a whole partition: each level compares at most 2^20 spans and hands one span to the next.
+    The gaps are found from the addresses alone; only the messages at their edges are then looked up.
     """
-    present = messages.select(*PARTITION, F.col("msg_offset").alias("first"), F.col("msg_timestamp").alias("first_at"))
-    spans = present.distinct().withColumns({"last": F.col("first"), "last_at": F.col("first_at")})
-    gaps = []
-    for bits in _BLOCK_BITS:
-        blocks = spans.withColumn("block", F.shiftright("first", bits))
-        gaps.append(_gaps_within(blocks, [*PARTITION, "block"]))
-        spans = blocks.groupBy(*PARTITION, "block").agg(
-            F.min("first").alias("first"),
-            F.min_by("first_at", "first").alias("first_at"),
-            F.max("last").alias("last"),
-            F.max_by("last_at", "last").alias("last_at"),
-        )
-    return reduce(DataFrame.unionByName, gaps, _gaps_within(spans, list(PARTITION)))
+    edge = F.explode(F.array("before", "after")).alias("msg_offset")
+    edges = cut_lineage(_neighbours_apart(unbroken_spans(messages)).select("*", edge))
+    timed = lookup_join(messages.select(*ADDRESS, "msg_timestamp"), edges, ADDRESS)
+    gap = {
+        "gap_start": F.col("before") + 1,
+        "gap_end": F.col("after") - 1,
+        "missing_count": F.col("after") - 1 - F.col("before"),
+    }
+    return timed.groupBy(*PARTITION, *(value.alias(name) for name, value in gap.items())).agg(
+        F.min_by("msg_timestamp", "msg_offset").alias("before_at"),
+        F.max_by("msg_timestamp", "msg_offset").alias("after_at"),
+    )
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +39,17 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(load(spark, data_dir, "topic_messages"))
 
 
+def _neighbours_apart(spans: DataFrame) -> DataFrame:
+    """The offsets ``before`` and ``after`` each gap. No task sorts a whole partition: a block hands on one span."""
+    gaps = []
+    for bits in _BLOCK_BITS:
+        blocks = spans.withColumn("block", F.shiftright("first", bits))
+        gaps.append(_gaps_within(blocks, [*PARTITION, "block"]))
+        spans = blocks.groupBy(*PARTITION, "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return reduce(DataFrame.unionByName, gaps, _gaps_within(spans, list(PARTITION)))
+
+
 def _gaps_within(spans: DataFrame, group: list[str]) -> DataFrame:
-    in_order = Window.partitionBy(*group).orderBy("first")
-    paired = spans.withColumns({"before": F.lag("last").over(in_order), "before_at": F.lag("last_at").over(in_order)})
-    return paired.where(F.col("before") + 1 < F.col("first")).select(
-        *PARTITION,
-        (F.col("before") + 1).alias("gap_start"),
-        (F.col("first") - 1).alias("gap_end"),
-        (F.col("first") - 1 - F.col("before")).alias("missing_count"),
-        "before_at",
-        F.col("first_at").alias("after_at"),
-    )
+    before = F.lag("last").over(Window.partitionBy(*group).orderBy("first"))
+    paired = spans.select(*PARTITION, before.alias("before"), F.col("first").alias("after"))
+    return paired.where(F.col("before") + 1 < F.col("after"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import clock
+from cupel.operators.offsets import distinct_counts
 from cupel.operators.skew import lookup_join
 from cupel.schemas.tables import ADDRESS, MESSAGE, PARTITION
 from cupel.sources import files
@@ -55,18 +56,21 @@ def resume(messages: DataFrame, ranges: DataFrame, bronze_path: str, progress_pa
 
 def backlog(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per partition: its distinct messages, its share of the topic, and what lies beyond its resume point."""
-    sized = messages.select(*ADDRESS, "msg_timestamp", F.length("msg_value").alias("value_bytes")).distinct()
-    pending = _is_pending()
-    partitions = (
-        lookup_join(sized, cut_lineage(resume_points(ranges)), PARTITION, "left")
-        .groupBy(*PARTITION, "committed_until")
-        .agg(
-            F.count("*").alias("message_count"),
-            F.max("msg_offset").alias("last_offset"),
-            F.count_if(pending).alias("pending_count"),
-            F.zeroifnull(F.sum(F.when(pending, F.col("value_bytes")))).alias("pending_bytes"),
-            F.min(F.when(pending, F.col("msg_timestamp"))).alias("oldest_pending_at"),
-        )
+    placed = lookup_join(messages, cut_lineage(resume_points(ranges)), PARTITION, "left")
+    pending_size = F.when(_is_pending(), F.zeroifnull(F.length("msg_value")).cast("bigint"))
+    pieces = distinct_counts(
+        placed,
+        ["committed_until", pending_size.alias("pending_size")],
+        F.max("msg_offset").alias("last_offset"),
+        F.min("msg_timestamp").alias("oldest_at"),
+    )
+    pending = F.col("pending_size").isNotNull()
+    partitions = pieces.groupBy(*PARTITION, "committed_until").agg(
+        F.sum("messages").alias("message_count"),
+        F.max("last_offset").alias("last_offset"),
+        F.sum(F.when(pending, F.col("messages")).otherwise(0)).alias("pending_count"),
+        F.zeroifnull(F.sum(F.col("messages") * F.col("pending_size"))).alias("pending_bytes"),
+        F.min(F.when(pending, F.col("oldest_at"))).alias("oldest_pending_at"),
     )
     return partitions.select(
         *PARTITION,

@@ -1,6 +1,7 @@
 """A week of hourly transaction counts per main currency, to size runs and to notice missing data.
 
-An hour's forecast is the coming week's total, from a linear trend, times its weekday's share and its hour's share.
+An hour's forecast is the coming week's total, from the recent trend, times its weekday's share and its hour's share.
+All three are taken from typical weeks and days, so that a promotion, an outage or a retry storm is not forecast again.
 """
 
 import logging
@@ -23,8 +24,11 @@ DEFAULT_CUTOFF = datetime(2025, 12, 1, tzinfo=UTC)
 TRAINING_WEEKS = 12
 WEEK_HOURS = 168
 
-# A currency's shares are pulled towards those of all currencies, as if it had this many more rows like theirs.
-_POOLING_ROWS = 2_000
+# A currency's shares are pulled towards those of all currencies, as if each week had this many more rows like theirs.
+_POOLING_ROWS = 200
+
+# In the trend, each week counts this much of the week after it.
+_DISCOUNT = 0.5
 
 
 @dataclass(frozen=True)
@@ -51,23 +55,22 @@ def hourly_counts(history: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def fit(counts: DataFrame) -> dict[str, WeekModel]:
-    """A model per currency that has rows, from the hours before the cutoff only."""
-
-    def totals_by(position: Column, size: int) -> Column:
-        return F.array(*(F.sum(F.when(position == index, F.col("rows")).otherwise(0)) for index in range(size)))
-
-    week = clock.floor_div(F.col("hour"), WEEK_HOURS) + TRAINING_WEEKS
-    margins = (
-        counts.where(F.col("hour") < 0)
-        .groupBy("currency")
-        .agg(totals_by(week, TRAINING_WEEKS), totals_by(_day_of_week(), 7), totals_by(_hour_of_day(), 24))
-        .collect()
-    )
-    if not margins:
+    """A model per main currency, from the at most 6,048 hourly counts before the cutoff. None without any."""
+    hours = np.zeros((len(MAIN_CURRENCIES), TRAINING_WEEKS * WEEK_HOURS))
+    for currency, hour, rows in counts.where(F.col("hour") < 0).collect():
+        hours[MAIN_CURRENCIES.index(currency), hour] = rows
+    if not hours.any():
         return {}
-    currencies, weeks, days, hours = zip(*margins)
-    parts = zip(_next_week(np.array(weeks)), _pooled_shares(np.array(days)), _pooled_shares(np.array(hours)))
-    return {currency: WeekModel(*part) for currency, part in zip(currencies, parts)}
+    weeks = hours.reshape(len(MAIN_CURRENCIES), TRAINING_WEEKS, 7, 24)
+    # The first week with rows may be partial, and is left out unless it is the only one.
+    first = np.flatnonzero(weeks.any(axis=(0, 2, 3)))[0]
+    weeks = weeks[:, min(first + 1, TRAINING_WEEKS - 1) :]
+
+    by_day, by_hour = weeks.sum(axis=3), weeks.sum(axis=2)
+    day_shares, hour_shares = _typical_shares(by_day), _typical_shares(by_hour)
+    totals = _next_week(_middle_mean(by_day / day_shares[:, None], axis=2))
+    parts = zip(totals.tolist(), day_shares.tolist(), hour_shares.tolist())
+    return {currency: WeekModel(*part) for currency, part in zip(MAIN_CURRENCIES, parts)}
 
 
 def backtest(history: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
@@ -107,18 +110,26 @@ def _hour_of_day() -> Column:
     return F.pmod("hour", F.lit(24))
 
 
-def _next_week(weeks: np.ndarray) -> list[float]:
-    """Extend each currency's weekly totals by one week. The first week with rows may be partial and is left out."""
-    first = min(np.flatnonzero(weeks.sum(axis=0))[0] + 1, TRAINING_WEEKS - 1)
-    known = weeks[:, first:]
-    # A slope through very few weeks is mostly noise.
-    degree = 1 if known.shape[1] >= 4 else 0
-    return np.polyfit(np.arange(-known.shape[1], 0), known.T, degree)[-1].clip(min=0).tolist()
+def _middle_mean(values: np.ndarray, axis: int) -> np.ndarray:
+    """The mean without the lowest and the highest quarter of the values."""
+    count = values.shape[axis]
+    return np.sort(values, axis).take(range(count // 4, count - count // 4), axis).mean(axis)
+
 
+def _typical_shares(counts: np.ndarray) -> np.ndarray:
+    """From counts by currency, week and part of the week: each part's share of a typical week, always above 0."""
+    pooled = counts.sum(axis=(0, 1)) + 1
+    blended = counts + _POOLING_ROWS * pooled / pooled.sum()
+    shares = _middle_mean(blended / blended.sum(axis=2, keepdims=True), axis=1)
+    return shares / shares.sum(axis=1, keepdims=True)
 
-def _pooled_shares(totals: np.ndarray) -> list[list[float]]:
-    blended = totals + _POOLING_ROWS * totals.sum(axis=0) / totals.sum()
-    return (blended / blended.sum(axis=1, keepdims=True)).tolist()
+
+def _next_week(totals: np.ndarray) -> np.ndarray:
+    """Extend each currency's weekly totals by one week, along a line that follows the latest weeks most closely."""
+    ages = np.arange(totals.shape[1], 0, -1)
+    # A slope through very few weeks is mostly noise.
+    degree = 1 if len(ages) >= 4 else 0
+    return np.polyfit(ages, totals.T, degree, w=np.sqrt(_DISCOUNT**ages))[-1].clip(min=0)
 
 
 def _coming_week(counts: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The time-to-live rule across batches that follow each other in time.
 
-The state is a table of the keys accepted within the last TTL, stored with each batch. A per-key state function would
-pass a hot key's rows through one task and call Python once per key; this way a batch runs the same plan as a backlog
-does, with hot keys split.
+The state is a table of the keys accepted within the last TTL, stored in the checkpoint with each batch. A per-key state
+function would pass a hot key's rows through one task and call Python once per key; this way a batch runs the same plan
+as a backlog does, with hot keys split.
 """
 
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from cupel.operators.ttl import TtlRule
 from cupel.sources.batches import BatchTable
+from cupel.sources.streams import checkpoint_in
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class BatchedTtl:
     def live_keys(self) -> BatchTable:
         """The keys that were still blocked after each batch, with ``expires_at``."""
         entry = StructType([self.schema[self.rule.key], StructField("expires_at", TimestampType())])
-        return BatchTable(f"{self.folder}/live_keys", entry)
+        return BatchTable(f"{checkpoint_in(self.folder)}/live_keys", entry)
 
     def accept(self, batch_id: int, rows: DataFrame, now_micros: int | None) -> DataFrame:
         """Store and return the batch's accepted rows, once, and forget the keys that have lapsed by ``now_micros``."""

@@ -36,9 +36,9 @@ def unconfirmed_acknowledgements(reports: DataFrame, messages: DataFrame) -> Dat
 def daily_outcomes(reports: DataFrame) -> DataFrame:
     """The broker's answers per day, topic and ``error_kind``, which is null for successes.
 
-    Errors are of one kind if they differ only in their numbers and white space.
+    Errors are of one kind if they differ only in their numbers, or in the details after a colon.
     """
-    error_kind = F.regexp_replace(F.regexp_replace("error_text", "[0-9]+", "#"), r"[ \t\r\n]+", " ")
+    error_kind = F.regexp_replace(F.regexp_replace("error_text", "(?s):.*", ""), "[0-9]+", "#")
     report_date = clock.utc_date("reported_at").alias("report_date")
     return reports.groupBy(report_date, "topic", error_kind.alias("error_kind")).agg(
         F.count("*").alias("report_count"),

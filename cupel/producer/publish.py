@@ -61,7 +61,7 @@ def run(spark: SparkSession, settings: Settings) -> PublishCounts:
 
     if not settings.kafka_servers:
         files.make_folder(spark, settings.topic_folder)
-    for_each_batch(inbox(settings).read_stream(spark), f"{settings.producer_folder}/checkpoint", publish)
+    for_each_batch(inbox(settings).read_stream(spark), settings.producer_folder, publish)
     counts = PublishCounts(**totals)
     log.info("published to %s: %s", settings.topic_name, counts)
     return counts

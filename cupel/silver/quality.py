@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions import clock
 from cupel.functions.amounts import is_finite
+from cupel.operators.offsets import distinct_counts
 from cupel.schemas.tables import ADDRESS, MAIN_CURRENCIES
 from cupel.silver.decoding import transactions
 from cupel.sources.table import load
@@ -76,11 +77,16 @@ def classify_event_times(messages: DataFrame) -> DataFrame:
         .when(within(clock.DAY), "within_day")
         .otherwise("older")
     )
-    times = transactions(messages, *ADDRESS, "msg_timestamp", fields=["timestamp"]).distinct()
-    return times.groupBy(clock.utc_date("msg_timestamp").alias("message_date"), time_class.alias("time_class")).agg(
-        F.count("*").alias("message_count"),
-        F.min(recorded).alias("min_timestamp"),
-        F.max(recorded).alias("max_timestamp"),
+    pieces = distinct_counts(
+        transactions(messages, *ADDRESS, "msg_timestamp", fields=["timestamp"]),
+        [clock.utc_date("msg_timestamp").alias("message_date"), time_class.alias("time_class")],
+        F.min(recorded).alias("least"),
+        F.max(recorded).alias("greatest"),
+    )
+    return pieces.groupBy("message_date", "time_class").agg(
+        F.sum("messages").alias("message_count"),
+        F.min("least").alias("min_timestamp"),
+        F.max("greatest").alias("max_timestamp"),
     )
 
 

@@ -11,7 +11,7 @@ from cupel.silver.decoding import transactions
 from cupel.sources.batches import BatchTable
 from cupel.sources.replay import backfill
 from cupel.sources.scratch import cached
-from cupel.sources.streams import for_each_batch
+from cupel.sources.streams import checkpoint_in, for_each_batch
 from cupel.sources.table import load
 
 COUNTERS = 4_000
@@ -22,7 +22,7 @@ _SUMMARY = "decoded_count bigint, counters array<struct<customer_id: int, rows:
 
 def summary_table(folder: str) -> BatchTable:
     """The state: one row per batch, with the rows seen so far and at most ``COUNTERS`` counters."""
-    return BatchTable(f"{folder}/summary", _SUMMARY)
+    return BatchTable(f"{checkpoint_in(folder)}/summary", _SUMMARY)
 
 
 def merge_counts(summary: DataFrame, counts: DataFrame, size: int = COUNTERS) -> DataFrame:
@@ -54,10 +54,11 @@ def track_heavy_customers(messages: DataFrame, folder: str) -> DataFrame:
         with cached(batch.groupBy("customer_id").agg(F.count("*").alias("rows"))) as counts:
             summaries.write(batch_id, merge_counts(summaries.read_batch(batch.sparkSession, batch_id - 1), counts))
 
-    for_each_batch(transactions(messages, fields=["customer_id"]), f"{folder}/checkpoint", apply)
+    for_each_batch(transactions(messages, fields=["customer_id"]), folder, apply)
     return heavy_hitters(summaries.read_last(messages.sparkSession))
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with a thousandth or more of the decodable messages, after several batches and restarts."""
-    return backfill(track_heavy_customers, (load(spark, data_dir, "topic_messages"), "msg_timestamp"))
+    messages = load(spark, data_dir, "topic_messages").select("msg_value", "msg_timestamp")
+    return backfill(track_heavy_customers, (messages, "msg_timestamp"))

@@ -27,9 +27,24 @@ def drain(*writers: DataStreamWriter) -> None:
             _warn_of_late_rows(query)
 
 
-def for_each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Drain the stream through ``apply``. After a stop the last batch comes again, so ``apply`` must be idempotent."""
-    drain(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+def checkpoint_in(folder: str) -> str:
+    """The checkpoint of the job that works in ``folder``: Spark's progress, and any state that the job carries."""
+    return f"{folder}/checkpoint"
+
+
+def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Drain the stream through ``apply``, for a job that stores its batches by number in ``folder``.
+
+    After a stop the last batch comes again, so ``apply`` must skip what it has stored. A new checkpoint would number
+    new batches like old ones, and is therefore refused.
+    """
+
+    def apply_in_own_folder(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            _claim(batch.sparkSession, folder, query_id(batch))
+        apply(batch, batch_id)
+
+    drain(stream.writeStream.foreachBatch(apply_in_own_folder).option("checkpointLocation", checkpoint_in(folder)))
 
 
 def query_id(batch: DataFrame) -> str:
@@ -49,6 +64,14 @@ def open_groups(spark: SparkSession, checkpoint: str, value_fields: str) -> Data
     return state.select("key", state["value"].cast(f"struct<{value_fields}>").alias("value"))
 
 
+def _claim(spark: SparkSession, folder: str, owner: str) -> None:
+    record = f"{folder}/_query.json"
+    if not files.exists(spark, record):
+        files.create_json(spark, record, owner)
+    elif files.read_json(spark, record) != owner:
+        raise ValueError(f"{folder} was written with another checkpoint than {checkpoint_in(folder)}")
+
+
 def _warn_of_late_rows(query: StreamingQuery) -> None:
     late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
     if late:

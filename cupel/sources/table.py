@@ -42,15 +42,15 @@ class Table:
 
         The sink logs the files of each finished batch, so readers never see those of a half-written one.
         """
+        spark = stream.sparkSession
+        # With a new checkpoint, batch numbers start again, and the sink would silently skip those it has logged.
+        if not files.exists(spark, f"{checkpoint}/offsets") and files.names_in(spark, f"{self.path}/_spark_metadata"):
+            raise ValueError(f"{self.path} was written with another checkpoint than {checkpoint}")
         writer = stream.writeStream.format(self.format).outputMode("append")
         return writer.options(path=self.path, checkpointLocation=checkpoint)
 
     def append_stream(self, stream: DataFrame, checkpoint: str) -> None:
         """Append all that the stream has available, exactly once, and return. Failures are raised."""
-        spark = stream.sparkSession
-        # With a new checkpoint, batch numbers start again, and the sink would silently skip those it has logged.
-        if not files.exists(spark, checkpoint) and files.names_in(spark, f"{self.path}/_spark_metadata"):
-            raise ValueError(f"{self.path} was written with another checkpoint than {checkpoint}")
         drain(self.appender(stream, checkpoint))
 
     def overwrite(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> None:

@@ -35,7 +35,7 @@ def track_decode_health(messages: DataFrame, folder: str) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         metrics.merge(str(batch_id), _count(batch), _add_up)
 
-    for_each_batch(checked, f"{folder}/checkpoint", apply)
+    for_each_batch(checked, folder, apply)
     null_row_share = (F.col("tombstone_count") + F.col("undecodable_count")) / F.col("message_count")
     return metrics.read(messages.sparkSession).drop("message_date").withColumn("null_row_share", null_row_share)
 

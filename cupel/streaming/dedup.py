@@ -26,7 +26,7 @@ def block_repeated_submissions(submissions: DataFrame, folder: str) -> DataFrame
     def apply(batch: DataFrame, batch_id: int) -> None:
         blocking.accept(batch_id, batch, clock.latest_micros(batch, "received_at"))
 
-    for_each_batch(submissions, f"{folder}/checkpoint", apply)
+    for_each_batch(submissions, folder, apply)
     return blocking.accepted.read(submissions.sparkSession)
 
 
@@ -48,7 +48,7 @@ def refine_without_repeats(messages: DataFrame, folder: str) -> DataFrame:
             quarantine_table(folder).write(batch_id, refused)
             blocking.accept(batch_id, _records(batch), clock.latest_micros(batch, "msg_timestamp"))
 
-    for_each_batch(decoded, f"{folder}/checkpoint", apply)
+    for_each_batch(decoded, folder, apply)
     return blocking.accepted.read(messages.sparkSession).drop("msg_timestamp")
 
 

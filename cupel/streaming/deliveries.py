@@ -11,7 +11,7 @@ from cupel.functions import clock
 from cupel.operators.running import running_totals
 from cupel.sources.batches import BatchTable
 from cupel.sources.replay import backfill
-from cupel.sources.streams import for_each_batch
+from cupel.sources.streams import checkpoint_in, for_each_batch
 from cupel.sources.table import load
 
 MAX_WAIT = 300 * clock.SECOND
@@ -23,7 +23,7 @@ _OUTCOME = "submission_id bigint, transaction_id string, outcome string, latency
 
 def waiting_table(folder: str) -> BatchTable:
     """The state after each batch: the undecided submissions, and the reports that can still match one."""
-    return BatchTable(f"{folder}/waiting", _EVENT)
+    return BatchTable(f"{checkpoint_in(folder)}/waiting", _EVENT)
 
 
 def match_deliveries(submissions: DataFrame, reports: DataFrame, folder: str) -> DataFrame:
@@ -42,14 +42,15 @@ def match_deliveries(submissions: DataFrame, reports: DataFrame, folder: str) ->
     offered = submissions.select("transaction_id", F.col("received_at").alias("at"), "submission_id").dropna()
     failed = F.col("error_text").isNotNull().alias("failed")
     reported = reports.select("transaction_id", F.col("reported_at").alias("at"), failed)
-    for_each_batch(offered.unionByName(reported, allowMissingColumns=True), f"{folder}/checkpoint", apply)
+    for_each_batch(offered.unionByName(reported, allowMissingColumns=True), folder, apply)
     spark = submissions.sparkSession
     return decided.read(spark).unionByName(_outcomes(waiting.read_last(spark)))
 
 
 def stream_delivery_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission's delivery outcome and latency, from two streams, across several batches and restarts."""
-    submissions, reports = load(spark, data_dir, "producer_inbox"), load(spark, data_dir, "delivery_reports")
+    submissions = load(spark, data_dir, "producer_inbox").select("submission_id", "transaction_id", "received_at")
+    reports = load(spark, data_dir, "delivery_reports").select("transaction_id", "reported_at", "error_text")
     return backfill(match_deliveries, (submissions, "received_at"), (reports, "reported_at"))
 
 

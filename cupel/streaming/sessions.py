@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cupel.functions.amounts import is_finite
 from cupel.session import scoped_conf
 from cupel.sources.replay import backfill
-from cupel.sources.streams import open_groups
+from cupel.sources.streams import checkpoint_in, open_groups
 from cupel.sources.table import Table, load
 
 SESSION_GAP = "30 minutes"
@@ -37,7 +37,7 @@ def track_sessions(submissions: DataFrame, folder: str) -> DataFrame:
             F.max(F.when(is_finite("amount"), F.col("amount"))).alias("max_amount"),
         )
     )
-    closed, checkpoint = Table(f"{folder}/sessions", sessions.schema), f"{folder}/checkpoint"
+    closed, checkpoint = Table(f"{folder}/sessions", sessions.schema), checkpoint_in(folder)
     with scoped_conf(spark, _MERGE_BEFORE_SHUFFLE):
         closed.append_stream(sessions, checkpoint)
 
@@ -50,7 +50,8 @@ def track_sessions(submissions: DataFrame, folder: str) -> DataFrame:
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's sessions of activity, across several batches and restarts."""
-    return backfill(track_sessions, (load(spark, data_dir, "producer_inbox"), "received_at"))
+    submissions = load(spark, data_dir, "producer_inbox").select("customer_id", "received_at", "amount")
+    return backfill(track_sessions, (submissions, "received_at"))
 
 
 def _as_sessions(groups: DataFrame) -> DataFrame:

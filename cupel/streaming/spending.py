@@ -30,7 +30,7 @@ def track_spending(messages: DataFrame, folder: str) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         spending.merge(str(batch_id), _add_up(batch), _add_up)
 
-    for_each_batch(contributions, f"{folder}/checkpoint", apply)
+    for_each_batch(contributions, folder, apply)
     return spending.read(messages.sparkSession).select(
         "customer_id",
         "currency",
@@ -43,7 +43,8 @@ def track_spending(messages: DataFrame, folder: str) -> DataFrame:
 
 def stream_customer_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of spending per customer and currency, after several batches and restarts."""
-    return backfill(track_spending, (load(spark, data_dir, "topic_messages"), "msg_timestamp"))
+    messages = load(spark, data_dir, "topic_messages").select("msg_value", "msg_timestamp")
+    return backfill(track_spending, (messages, "msg_timestamp"))
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from cupel.operators.running import running_totals
 from cupel.operators.skew import HotKeys
 from cupel.sources.batches import BatchTable
 from cupel.sources.replay import backfill
-from cupel.sources.streams import for_each_batch
+from cupel.sources.streams import checkpoint_in, for_each_batch
 from cupel.sources.table import load
 
 # An alert is raised for each submission that makes this many within this time.
@@ -20,7 +20,7 @@ _SUBMISSION = "submission_id bigint, customer_id bigint, received_at timestamp"
 
 def recent_table(folder: str) -> BatchTable:
     """The state: the submissions of each batch's last five minutes."""
-    return BatchTable(f"{folder}/recent", _SUBMISSION)
+    return BatchTable(f"{checkpoint_in(folder)}/recent", _SUBMISSION)
 
 
 def count_recent(new: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -64,10 +64,11 @@ def raise_alerts(submissions: DataFrame, folder: str) -> DataFrame:
         recent.write(batch_id, seen.where(F.col("received_at") > clock.shifted(now, -LOOK_BACK)))
 
     known = submissions.where(F.col("customer_id").isNotNull()).select("submission_id", "customer_id", "received_at")
-    for_each_batch(known, f"{folder}/checkpoint", apply)
+    for_each_batch(known, folder, apply)
     return alerts.read(submissions.sparkSession)
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions that are a customer's fifth or later within five minutes, across batches and restarts."""
-    return backfill(raise_alerts, (load(spark, data_dir, "producer_inbox"), "received_at"))
+    submissions = load(spark, data_dir, "producer_inbox").select("submission_id", "customer_id", "received_at")
+    return backfill(raise_alerts, (submissions, "received_at"))

@@ -52,6 +52,7 @@ _AMOUNTS = [10.0, 10.0, 10.0, 10.0, 12.5, 9.25, 11.0, 0.0, -0.0, -3.5, 0.125, 1e
 _JITTERS = [0, 0, 0, 0, 1, -1, 999, 1000, -1000]
 _ODD_MILLIS = [0, -1, 1_765_152_000, 999_999_999, 946_684_799_999, 946_684_800_000, 4_102_444_799_999]
 _EXTREME_MILLIS = [LAST_MILLIS, LAST_MILLIS + 1, FIRST_MILLIS, FIRST_MILLIS - 1, 2**63 - 1, -(2**63)]
+_ERRORS = ["timed out after 30 s", "timed out after 5 s: broker 2\nis gone", ""]
 _ODD_USERS = ["user-2147483647", "user-2147483648", "user-1\n", "user-٣", "user-", 7]
 _OTHER_MEMBERS = ["status", "Amount", "a.b", "é", "customer_id"]
 
@@ -165,7 +166,7 @@ class _Draw(random.Random):
         for _, at, name, *_ in self.sample(inbox, 400):
             topic, *place = self.often(messages[3], messages)[2:5]
             delay = self.choice([0, 1500, 300 * SECOND, 300 * SECOND + 1, -1])
-            error = self.often(None, ["timed out", ""], 0.1 if "unsent" in str(name) else 0.7)
+            error = self.often(None, _ERRORS, 0.1 if "unsent" in str(name) else 0.7)
             rows += [(name or "stray", at + delay, topic, *self.with_nulls(place), error)] * self.often(1, [2], 0.9)
         return rows
 

@@ -1,6 +1,7 @@
 """Bronze takes every message once, from run to run and across stops. The broken values are made up for the tests."""
 
 from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -77,7 +78,7 @@ def test_compaction_writes_one_file_per_small_day_and_replaces_nothing(spark, fo
 
 
 def test_gaps_are_found_within_and_between_blocks_of_any_size(spark):
-    offsets = [5, 6, 9, 2**14 - 1, 2**14, 2**34 + 1, 2**62]
+    offsets = [-70, -1, 0, 5, 6, 9, 63, *range(65, 256), 2**14 - 1, 2**14, 2**20 - 1, 2**20, 2**34 + 1, 2**62]
     found = gaps.find_gaps(frame(spark, MESSAGE, [message(offset) for offset in offsets * 2]))
-    expected = [(7, 8), (10, 2**14 - 2), (2**14 + 1, 2**34), (2**34 + 2, 2**62 - 1)]
+    expected = [(before + 1, after - 1) for before, after in pairwise(offsets) if after - before > 1]
     assert_same_rows(found.select("gap_start", "gap_end"), expected)

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cupel.operators import skew
 from cupel.operators.bloom import BloomTable
 from cupel.operators.components import least_connected
+from cupel.operators.offsets import distinct_counts
 from cupel.operators.percentiles import exact_percentiles
 from cupel.operators.running import running_totals
 from cupel.operators.skew import HotKeys
@@ -92,6 +93,16 @@ def test_exact_percentiles(spark, either_plan):
     assert_same_rows(exact_percentiles(frame(spark, ROW, rows), ["name"], "value", percents), expected)
 
 
+def test_offset_bitmaps_count_each_message_once(spark):
+    draw = random.Random(0)
+    addresses = [(draw.choice("ab"), draw.randrange(2), draw.randrange(-130, 130)) for _ in range(3_000)]
+    addresses += [("a", 0, 2**63 - 1), ("a", 0, -(2**63))]
+    rows = frame(spark, "topic string, msg_partition int, msg_offset bigint", addresses)
+    pieces = distinct_counts(rows, [(F.col("msg_offset") > 9).alias("late")])
+    expected = Counter(offset > 9 for _, _, offset in set(addresses))
+    assert_same_rows(pieces.groupBy("late").sum("messages"), expected.items())
+
+
 def test_components_of_a_chain_a_hub_and_a_ring(spark, at_scale):
     chain = random.Random(0).sample(range(40), 40)
     hub = [(199, spoke) for spoke in range(100, 160)]

@@ -4,11 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cupel.schemas.tables import SUBMISSION
 from cupel.session import scoped_conf
-from cupel.sources import catalog, files, replay, scratch
+from cupel.sources import catalog, files, replay, scratch, streams
 from cupel.sources.batches import BatchTable
 from cupel.sources.table import Table
 from cupel.sources.versioned import VersionedTable
@@ -115,6 +116,16 @@ def test_time_stretches_follow_each_other_and_hold_every_row(spark):
     assert sum(map(sorted, stretches), []) == rows
 
 
+def test_a_new_checkpoint_is_refused_in_a_folder_that_holds_numbered_batches(spark, folder):
+    land(f"{folder}/inbox", SUBMISSION, [submission(1, 0)])
+    stream, seen = Table(f"{folder}/inbox", SUBMISSION).read_stream(spark), []
+    streams.for_each_batch(stream, folder, lambda _, batch_id: seen.append(batch_id))
+    Path(streams.checkpoint_in(folder)).rename(f"{folder}/misplaced")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        streams.for_each_batch(stream, folder, lambda _, batch_id: seen.append(batch_id))
+    assert seen == [0]
+
+
 def test_a_managed_table_is_not_replaced_by_a_catalog_entry(spark, folder):
     catalog.create_database(spark, "shared_with_others", f"{folder}/database")
     spark.range(3).write.saveAsTable("shared_with_others.totals")
