@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.bronze import compaction, ingest
 from cupel.discovery import find_queries
 from cupel.gold import compatibility, serving
 from cupel.plans import control_totals, jobs, stages
@@ -50,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame | None:
     match args.command:
+        case "catalog":
+            return serving.crawl_and_describe(spark, settings)
         case "sql":
             serving.crawl(spark, settings)
             return serving.sql(spark, settings, args.text)
@@ -61,8 +64,11 @@ def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> D
             return jobs.report(spark, settings, args.name)
         case "live":
             return jobs.advance(spark, settings, args.name)
-    _, names = _STAGE_COMMANDS[args.command]
-    stages.run_stages(spark, settings, {name: stages.END_TO_END[name] for name in names})
+        case "compact":
+            compaction.repair_and_compact(ingest.table(settings).read(spark), args.path)
+        case command:
+            _, names = _STAGE_COMMANDS[command]
+            stages.run_stages(spark, settings, {name: stages.END_TO_END[name] for name in names})
     return None
 
 
@@ -91,10 +97,12 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, (purpose, _) in _STAGE_COMMANDS.items():
         add(name, purpose, lake)
+    add("catalog", "register the gold tables and list their columns with statistics", lake, result)
     add("sql", "register the gold tables and answer SQL that names them", lake, result).add_argument("text")
     reconcile = add("reconcile", "check that all layers hold the same messages and transactions", lake, result)
     reconcile.add_argument("--without-topic", action="store_true", help="for a topic whose oldest messages expired")
     add("export", "make gold readable for older Delta readers, and verify its files", lake, result)
+    add("compact", "copy bronze into a new table, each message once and laid out by day", lake).add_argument("path")
     report = add("report", "compute a report on the lake's tables", lake, result)
     _offer(report, {name: job.function for name, job in jobs.REPORTS.items()})
     live = add("live", "carry a streaming job through what is new since its last run", lake, result)

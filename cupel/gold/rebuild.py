@@ -10,6 +10,7 @@ from cupel.silver import refine
 from cupel.sources.scratch import cut_lineage, new_folder
 from cupel.sources.table import Table, Tap, input_table, untouched
 
+# The names under which readers know the two tables.
 CUSTOMERS = "customer_spending_summary"
 CURRENCIES = "currency_stats"
 TABLE_NAMES = (CUSTOMERS, CURRENCIES)

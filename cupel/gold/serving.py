@@ -62,10 +62,15 @@ def describe(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def crawl_and_describe(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Register both gold tables, and ``describe`` them through their catalog entries."""
+    tables = crawl(spark, settings)
+    return reduce(DataFrame.unionByName, [describe(name, spark.table(full_name)) for name, full_name in tables.items()])
+
+
 def gold_catalog_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and statistics of both gold tables, as the catalog sees them after a crawl."""
-    tables = crawl(spark, _scratch_gold(spark, data_dir))
-    return reduce(DataFrame.unionByName, [describe(name, spark.table(full_name)) for name, full_name in tables.items()])
+    return crawl_and_describe(spark, _scratch_gold(spark, data_dir))
 
 
 def gold_sql_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ from cupel.schemas.record import RecordSchema
 from cupel.sources.scratch import new_folder, stored
 from cupel.sources.table import load
 
+# Both block for the rule's default of 3600 seconds.
 ONCE_PER_ID = TtlRule(key="transaction_id", time="received_at", tie_break=("submission_id",))
 ONCE_PER_CUSTOMER = TtlRule(key="customer_id", time="received_at", tie_break=("submission_id",))
 
+# How often the producer runs.
 RUN_INTERVAL = 5 * clock.MINUTE
 
 # Times to live worth comparing, in seconds: one run, the present hour, six hours and a day.

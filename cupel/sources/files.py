@@ -1,4 +1,4 @@
-"""Small metadata operations on any Hadoop file system. None of them removes anything."""
+"""Small metadata operations on any Hadoop file system."""
 
 import json
 import re
@@ -12,15 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, and the path as that system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
@@ -36,7 +42,7 @@ def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str
 
 def streamable(spark: SparkSession, path: str) -> str:
     """The path as a file stream takes it: a folder as it is, a single file as a pattern that matches only it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     folder, slash, name = path.rpartition("/")
     return f"{folder}{slash}{{{_escaped(name)}}}" if file_system.isFile(location) else path
 
@@ -52,7 +58,7 @@ def write_once(rows: DataFrame, folder: str) -> None:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. Raises if it already exists."""
     draft = _draft_beside(path)
-    file_system, location = _locate(spark, draft)
+    file_system, location = locate(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
@@ -68,7 +74,7 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -82,20 +88,15 @@ def _draft_beside(path: str) -> str:
 
 
 def _publish(spark: SparkSession, draft: str, path: str) -> None:
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another job")
 
 
 def _matches(spark: SparkSession, parent: str, pattern: str) -> list[str]:
-    file_system, location = _locate(spark, f"{_escaped(parent)}/{pattern}")
+    file_system, location = locate(spark, f"{_escaped(parent)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def _escaped(path: str) -> str:
     return re.sub(r"([{}\[\]*?,\\])", r"\\\1", path)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,12 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import clock
-from cupel.sources.scratch import new_folder
+from cupel.sources.scratch import new_folder, temporary_folder
 from cupel.sources.table import Table
 
 DEFAULT_STRETCHES = 3
 
 
+def backfill(
+    job: Callable[..., DataFrame], *inputs: tuple[DataFrame, str], stretches: int = DEFAULT_STRETCHES
+) -> DataFrame:
+    """Run ``job(*streams, folder)`` over stored tables, each given with its time column; return its final result.
+
+    The job takes each stretch as a batch, and restarts from its checkpoint in between.
+    """
+    spark = inputs[0][0].sparkSession
+    folder = new_folder(spark, "stream")
+    with temporary_folder(spark, "landing") as landing:
+        feeds = [_feed(rows, time, stretches, f"{landing}/{index}") for index, (rows, time) in enumerate(inputs)]
+        for streams in zip(*feeds):
+            result = job(*streams, folder)
+    return result
+
+
 def time_stretches(rows: DataFrame, time: str, count: int = DEFAULT_STRETCHES) -> list[DataFrame]:
     """Cut ``rows`` into ``count`` consecutive stretches of similar size. ``time`` is never null."""
     shares = [step / count for step in range(1, count)]
@@ -24,21 +40,8 @@ def time_stretches(rows: DataFrame, time: str, count: int = DEFAULT_STRETCHES) -
     return stretches
 
 
-def replay(rows: DataFrame, time: str, count: int = DEFAULT_STRETCHES) -> Iterator[DataFrame]:
-    """Yield one stream ``count`` times, each time with the next stretch of ``rows`` added to it.
-
-    A job that is run after every step takes each stretch as a batch and restarts from its checkpoint in between.
-    """
-    spark = rows.sparkSession
-    landing = Table(new_folder(spark, "replay"), rows.schema)
-    for stretch in time_stretches(rows, time, count):
-        stretch.write.parquet(landing.path, mode="append")
-        yield landing.read_stream(spark)
-
-
-def backfill(job: Callable[..., DataFrame], *inputs: tuple[DataFrame, str]) -> DataFrame:
-    """Run ``job(*streams, folder)`` over stored tables, each given with its time column; return its final result."""
-    folder = new_folder(inputs[0][0].sparkSession, "stream")
-    for streams in zip(*(replay(rows, time) for rows, time in inputs)):
-        result = job(*streams, folder)
-    return result
+def _feed(rows: DataFrame, time: str, stretches: int, path: str) -> Iterator[DataFrame]:
+    """Yield the stream of the files in ``path``, each time with the next stretch of ``rows`` added to them."""
+    for stretch in time_stretches(rows, time, stretches):
+        stretch.write.parquet(path, mode="append")
+        yield Table(path, rows.schema).read_stream(rows.sparkSession)

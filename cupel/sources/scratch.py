@@ -32,6 +32,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cupel/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove that folder again when the ``with`` block ends."""
+    path = new_folder(spark, purpose)
+    file_system, location = files.locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a result that several later steps read."""
     shared_folder(rows.sparkSession)

@@ -7,12 +7,15 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cupel.session import scoped_conf
 from cupel.sources import files
 
 log = logging.getLogger(__name__)
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def drain(*writers: DataStreamWriter) -> None:
+
+def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Resume the queries from their checkpoints, side by side, and return once all available input is processed.
 
     A failed batch raises, and no query is left running.
@@ -20,7 +23,8 @@ def drain(*writers: DataStreamWriter) -> None:
     with ExitStack() as running:
         queries = []
         for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+            with scoped_conf(spark, _local_sizing(spark)):
+                queries.append(writer.trigger(availableNow=True).start())
             running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
@@ -44,7 +48,8 @@ def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, i
             _claim(batch.sparkSession, folder, query_id(batch))
         apply(batch, batch_id)
 
-    drain(stream.writeStream.foreachBatch(apply_in_own_folder).option("checkpointLocation", checkpoint_in(folder)))
+    writer = stream.writeStream.foreachBatch(apply_in_own_folder)
+    drain(stream.sparkSession, writer.option("checkpointLocation", checkpoint_in(folder)))
 
 
 def query_id(batch: DataFrame) -> str:
@@ -64,6 +69,14 @@ def open_groups(spark: SparkSession, checkpoint: str, value_fields: str) -> Data
     return state.select("key", state["value"].cast(f"struct<{value_fields}>").alias("value"))
 
 
+def _local_sizing(spark: SparkSession) -> dict[str, str]:
+    """Partitions of state are never merged, so one machine gets one per core instead of Spark's default of 200."""
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return {_SHUFFLE_PARTITIONS: str(context.defaultParallelism)}
+    return {}
+
+
 def _claim(spark: SparkSession, folder: str, owner: str) -> None:
     record = f"{folder}/_query.json"
     if not files.exists(spark, record):

@@ -51,7 +51,7 @@ class Table:
 
     def append_stream(self, stream: DataFrame, checkpoint: str) -> None:
         """Append all that the stream has available, exactly once, and return. Failures are raised."""
-        drain(self.appender(stream, checkpoint))
+        drain(stream.sparkSession, self.appender(stream, checkpoint))
 
     def overwrite(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> None:
         """Replace the table's rows and schema. On Parquet, a concurrent reader can see the table half written."""

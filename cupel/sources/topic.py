@@ -84,8 +84,13 @@ class KafkaTopic:
 
     @property
     def source_options(self) -> dict[str, str]:
-        """The start applies to a new checkpoint only; later runs resume where the last one ended."""
-        own = {"kafka.bootstrap.servers": self.bootstrap_servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        """The start applies to a new checkpoint only. A partition with a long backlog is read by several tasks."""
+        own = {
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": "2000000",
+        }
         return {**own, **self.options}
 
     @property

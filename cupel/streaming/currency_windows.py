@@ -34,7 +34,7 @@ def track_currency_windows(messages: DataFrame, folder: str) -> DataFrame:
     )
     closed, checkpoint = Table(f"{folder}/windows", windows.schema), f"{folder}/checkpoints/windows"
     side_table = Table(f"{folder}/untimely")
-    drain(closed.appender(windows, checkpoint), side_table.appender(untimely, f"{folder}/checkpoints/untimely"))
+    drain(spark, closed.appender(windows, checkpoint), side_table.appender(untimely, f"{folder}/checkpoints/untimely"))
 
     result = closed.read(spark)
     still_open = open_groups(spark, checkpoint, "total_volume: double, total_count: bigint")

@@ -60,6 +60,16 @@ WITH_TWO_PLANS = {
     "ttl_length_tradeoff",
 }
 
+STAGES = {
+    "bronze_ingest",
+    "gold_currency_stats",
+    "gold_customer_spending",
+    "gold_sql_top_customers",
+    "medallion_daily_run",
+    "publish_transactions",
+    "silver_transactions",
+}
+
 WITH_SQL = QUERIES.keys() - WITHOUT_SQL
 
 
@@ -67,8 +77,14 @@ def check(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), crosscheck.sql(STATEMENTS.get(name, name)), data_dir)
 
 
-@pytest.mark.parametrize("name", sorted(WITH_SQL))
-def test_sample_tables(spark, sample_dir, name):
+@pytest.mark.parametrize("name", sorted(STAGES))
+def test_stages_on_sample_tables(spark, sample_dir, name):
+    check(spark, name, sample_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", sorted(WITH_SQL - STAGES))
+def test_other_queries_on_sample_tables(spark, sample_dir, name):
     check(spark, name, sample_dir)
 
 

@@ -1,6 +1,7 @@
 """The command line, on one small lake."""
 
 import inspect
+import tomllib
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,7 @@ def test_sql_over_gold_with_settings_from_a_file(spark, root, tmp_path):
     ("command", "shown"),
     [
         (["reconcile"], "|gold_currency|2 "),
+        (["catalog"], "|avg_transaction_value|4 "),
         (["export"], "|currency_stats "),
         (["report", "currency-rollup"], "|EUR     |all "),
         (["live", "spending"], "|7          |EUR     |2.0 "),
@@ -57,6 +59,16 @@ def test_results_are_shown(root, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_bronze_is_compacted_into_a_new_table(spark, root, folder):
+    cli.main(["compact", f"{folder}/new", "--root", root])
+    assert_same_rows(spark.read.parquet(f"{folder}/new").select("copy_count"), [(1,), (1,)])
+
+
+def test_the_example_settings_are_valid():
+    example = tomllib.loads((PROJECT / "examples" / "lake.toml").read_text(encoding="utf-8"))
+    assert Settings.under(**example).retry_delay_seconds == 300
+
+
 def test_a_query_runs_on_a_folder_of_tables_and_overwrites_no_output(spark, hostile_dir, folder):
     command = ["query", "bronze_run_log", hostile_dir, "--output", f"{folder}/out"]
     cli.main(command)

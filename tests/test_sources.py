@@ -116,6 +116,18 @@ def test_time_stretches_follow_each_other_and_hold_every_row(spark):
     assert sum(map(sorted, stretches), []) == rows
 
 
+def test_a_backfill_feeds_one_stretch_per_run_and_removes_its_copy_of_the_input(spark):
+    batches = []
+
+    def job(stream, folder):
+        streams.for_each_batch(stream, folder, lambda batch, _: batches.append(sorted(tuples(batch))))
+
+    rows = [submission(number, number) for number in range(10)]
+    replay.backfill(job, (frame(spark, SUBMISSION, rows), "received_at"), stretches=2)
+    assert len(batches) == 2 and all(batches) and sum(batches, []) == rows
+    assert not list(Path(scratch.shared_folder(spark)).glob("cupel/landing-*"))
+
+
 def test_a_new_checkpoint_is_refused_in_a_folder_that_holds_numbered_batches(spark, folder):
     land(f"{folder}/inbox", SUBMISSION, [submission(1, 0)])
     stream, seen = Table(f"{folder}/inbox", SUBMISSION).read_stream(spark), []

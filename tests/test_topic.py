@@ -78,8 +78,9 @@ def test_a_broker_gets_its_options_and_keyless_messages(spark, stand_in, folder)
     ((key, value, *rest),) = tuples(messages)
     assert messages.schema == MESSAGE
     assert (key, *rest) == (None, "payments", 3, 2**33, START, 0)
-    source = {"subscribe": "payments", "startingoffsets": "earliest", "maxoffsetspertrigger": "1000"}
-    assert json.loads(value) == connection | source
+    source = {"subscribe": "payments", "startingoffsets": "earliest"}
+    limits = {"maxoffsetspertrigger": "1000", "maxrecordsperpartition": "2000000"}
+    assert json.loads(value) == connection | source | limits
 
     topic.send("run-1", frame(spark, OUTGOING, [(b"\x00\xff", START)]))
     sent, sink_options = json.loads(Path(folder, "sent.json").read_text())
