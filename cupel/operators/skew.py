@@ -21,7 +21,7 @@ BROADCAST_BYTES = "spark.cupel.broadcastBytes"
 _DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_BYTES: 64 << 20}
 
 # The most rows that a task is given when a hot key is sliced.
-_MAX_SLICE_ROWS = 2_000_000
+_MAX_SLICE_ROWS = 1_000_000
 
 # How many probes a key of just the hot size gets. The chance to overlook one of twice that size is below 1e-13.
 _PROBES = 100
@@ -53,7 +53,7 @@ class HotKeys:
         if len(listed) <= _MAX_LISTED_KEYS:
             return cls(keys, list(listed), sum(listed.values()))
         counts = cut_lineage(counts)
-        return cls(keys, broadcast_if_small(counts.select("_key_hash")), counts.agg(F.sum("count")).first()[0])
+        return cls(keys, _broadcast_if_small(counts.select("_key_hash")), counts.agg(F.sum("count")).first()[0])
 
     def __bool__(self) -> bool:
         return self.row_count > 0
@@ -71,7 +71,7 @@ class HotKeys:
         joined = self.ordinary(rows).join(table, list(self.keys), how)
         if not self:
             return joined
-        hot_entries = broadcast_if_small(cut_lineage(self.hot(table)))
+        hot_entries = _broadcast_if_small(cut_lineage(self.hot(table)))
         return joined.unionByName(self.hot(rows).join(hot_entries, list(self.keys), how))
 
     def _select(self, rows: DataFrame, hot: bool) -> DataFrame:
@@ -93,9 +93,9 @@ def slice_count(spark: SparkSession, row_count: int) -> int:
 
 
 def spread_by_range(rows: DataFrame, slices: int, *order: Column | str) -> DataFrame:
-    """Cut the rows into consecutive ranges of ``order``, of similar size even if most rows are copies of one.
+    """Cut the rows into consecutive ranges of ``order``, of similar size.
 
-    Copies are told apart by the task that read them, which stays the same when that task is run again.
+    Copies of one row are told apart by the task that read them, which stays the same when that task is run again.
     """
     return rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(slices, *order, "_task").drop("_task")
 
@@ -106,11 +106,6 @@ def is_small(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _setting(table.sparkSession, BROADCAST_BYTES)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it is small. Else it joins by shuffle, where Spark splits skewed tasks."""
-    return F.broadcast(table) if is_small(table) else table
-
-
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may have hot keys to a stored table with few rows per key, of the same key types.
 
@@ -121,6 +116,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return HotKeys.find(rows, keys).join(rows, table, how)
 
 
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is small. Else it joins by shuffle, where Spark splits skewed tasks."""
+    return F.broadcast(table) if is_small(table) else table
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
         content = F.octet_length(field.name)

@@ -13,7 +13,10 @@ _GROUP = ["customer_id", "currency"]
 
 
 def find_outliers(history: DataFrame, min_rows: int = 8, spread: float = 3.0) -> DataFrame:
-    """The rows more than ``spread`` interquartile ranges beyond the exact quartiles of their customer and currency."""
+    """The rows far beyond the exact quartiles of their customer and currency.
+
+    Far means by more than ``spread`` interquartile ranges. Groups of fewer than ``min_rows`` rows are not judged.
+    """
     rows = history.dropna(subset=_GROUP).where(is_finite("amount")).select("transaction_id", *_GROUP, "amount")
     quartiles = exact_percentiles(rows, _GROUP, "amount", {"lower_quartile": 25, "upper_quartile": 75})
     judged = cut_lineage(quartiles.where(F.col("value_count") >= min_rows).drop("value_count"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import clock
-from cupel.operators.skew import broadcast_if_small, is_small
+from cupel.operators.skew import is_small
 from cupel.schemas.tables import ADDRESS
 from cupel.silver.decoding import transactions
 from cupel.sources.scratch import cut_lineage, new_folder
@@ -50,7 +50,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge(target: VersionedTable, batch: str, versions: DataFrame) -> None:
-    """Insert new ids and update superseded ones. Stored rows are shuffled by id only if the batch is large."""
+    """Insert new ids and update superseded ones. Stored rows are shuffled only if the batch is large."""
     spark = versions.sparkSession
     if batch in target.applied_batches(spark):
         return
@@ -58,20 +58,26 @@ def _merge(target: VersionedTable, batch: str, versions: DataFrame) -> None:
         target.replace(batch, (), _winners(versions))
         return
 
-    offered = cut_lineage(_winners(versions))
-    rivals = target.read(spark).select(
+    changes = cut_lineage(_changes(target.read(spark), cut_lineage(_winners(versions))))
+    dates = F.explode(F.array_compact(F.array("event_date", "rival_date")))
+    touched = target.partitions_of(changes.select(dates.alias("event_date")))
+    stored, new_rows = target.read(spark, touched), changes.drop("rival_date")
+    superseded = changes.where(F.col("rival_date").isNotNull()).select("transaction_id")
+    if is_small(superseded):
+        target.replace(batch, touched, new_rows, stored.join(F.broadcast(superseded), "transaction_id", "left_anti"))
+    else:
+        target.replace(batch, touched, new_rows.unionByName(stored.join(superseded, "transaction_id", "left_anti")))
+
+
+def _changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered rows that are new or beat their id's stored row, with that row's partition as ``rival_date``."""
+    rivals = stored.select(
         "transaction_id", F.struct(*_PRECEDENCE).alias("rival"), F.col("event_date").alias("rival_date")
     )
     if is_small(offered_ids := offered.select("transaction_id")):
         rivals = rivals.join(F.broadcast(offered_ids), "transaction_id", "left_semi")
     wins = F.col("rival").isNull() | (F.struct(*_PRECEDENCE) > F.col("rival"))
-    changes = cut_lineage(offered.join(rivals, "transaction_id", "left").where(wins).drop("rival"))
-
-    dates = F.explode(F.array_compact(F.array("event_date", "rival_date")))
-    touched = target.partitions_of(changes.select(dates.alias("event_date")))
-    superseded = changes.where(F.col("rival_date").isNotNull()).select("transaction_id")
-    kept = target.read(spark, touched).join(broadcast_if_small(superseded), "transaction_id", "left_anti")
-    target.replace(batch, touched, changes.drop("rival_date"), kept)
+    return offered.join(rivals, "transaction_id", "left").where(wins).drop("rival")
 
 
 def _winners(versions: DataFrame) -> DataFrame:

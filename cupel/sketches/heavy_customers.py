@@ -47,7 +47,7 @@ def heavy_hitters(summary: DataFrame, size: int = COUNTERS, min_share: float = M
 
 
 def track_heavy_customers(messages: DataFrame, folder: str) -> DataFrame:
-    """Carry the summary through the stream's new batches, and return the heavy customers so far."""
+    """Carry a summary of bounded size through the new batches, and return the customers that dominate the stream."""
     summaries = summary_table(folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -4,12 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.sources import files
 from cupel.sources.table import Table
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+    escaped = files.qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{escaped}'")
 
 
@@ -23,7 +24,8 @@ def register(spark: SparkSession, database: str, name: str, table: Table) -> str
         if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
             raise ValueError(f"{full_name} exists and is not an external table, so it is not replaced")
         spark.sql(f"DROP TABLE {full_name}")
-    spark.catalog.createTable(full_name, path=table.path, source=table.format)
+    # The catalog would look for a relative path in its own folder.
+    spark.catalog.createTable(full_name, path=files.qualified(spark, table.path), source=table.format)
     return full_name
 
 

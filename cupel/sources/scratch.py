@@ -17,14 +17,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="cupel-")
-    if context.getCheckpointDir() is None:
+    folder, checkpoints = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if not (folder or checkpoints or context.master.startswith("local")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    folder = files.qualified(spark, folder or checkpoints or tempfile.mkdtemp(prefix="cupel-"))
+    if not (checkpoints or "").startswith(folder):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

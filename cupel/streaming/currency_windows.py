@@ -16,8 +16,9 @@ MAX_LEAD = 5 * clock.MINUTE
 
 
 def track_currency_windows(messages: DataFrame, folder: str) -> DataFrame:
-    """Append windows that can no longer change to ``windows``, and untimely records to ``untimely``, in ``folder``.
+    """Total the timely records per currency over hours that start every 15 minutes.
 
+    Windows that can no longer change are appended to ``windows`` in ``folder``, and untimely records to ``untimely``.
     Returns all windows, the open ones included. Timeliness is judged against a record's own message, not against the
     watermark, so batch boundaries change nothing.
     """

@@ -20,7 +20,10 @@ _COLUMNS = (
 
 
 def track_decode_health(messages: DataFrame, folder: str) -> DataFrame:
-    """Add each batch to ``metrics`` in ``folder``, once, rewriting only the days it touches. Returns the metrics."""
+    """Count tombstones, undecodable messages and wrong first bytes per partition and hour.
+
+    Each batch is added to ``metrics`` in ``folder`` once, rewriting only the days it touches. Returns the metrics.
+    """
     metrics = VersionedTable(f"{folder}/metrics", _COLUMNS, "message_date")
     value = F.col("msg_value")
     checked = decoded_messages(

@@ -21,9 +21,10 @@ _SESSION_STATE = (
 
 
 def track_sessions(submissions: DataFrame, folder: str) -> DataFrame:
-    """Append closed sessions to ``sessions`` in ``folder``. Returns all sessions, the open ones included.
+    """Group each customer's submissions into sessions that end after a pause of more than 30 minutes.
 
-    A pause of exactly the gap continues a session, and sessions have no maximum length.
+    Sessions have no maximum length. Closed ones are appended to ``sessions`` in ``folder``. Returns all sessions, the
+    open ones included.
     """
     spark = submissions.sparkSession
     sessions = _as_sessions(

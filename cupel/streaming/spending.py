@@ -16,7 +16,10 @@ _COLUMNS = (
 
 
 def track_spending(messages: DataFrame, folder: str) -> DataFrame:
-    """Upsert each batch's totals into ``spending`` in ``folder``, once. The table is the only state; it is returned."""
+    """Keep total, count and mean spending per customer and currency current.
+
+    Each batch's totals are upserted into ``spending`` in ``folder`` once. That table is the only state; it is returned.
+    """
     spending = VersionedTable(f"{folder}/spending", _COLUMNS, "bucket")
     contributions = transactions(messages, "msg_timestamp", fields=["customer_id", "currency", "amount"]).select(
         "customer_id",

@@ -52,7 +52,10 @@ def count_recent(new: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def raise_alerts(submissions: DataFrame, folder: str) -> DataFrame:
-    """Append each alert to ``alerts`` in ``folder``, exactly once. Returns all alerts so far."""
+    """Raise an alert for each submission that is its customer's fifth or later within five minutes.
+
+    Each alert is appended to ``alerts`` in ``folder`` exactly once. Returns all alerts so far.
+    """
     recent = recent_table(folder)
     alerts = BatchTable(f"{folder}/alerts", f"{_SUBMISSION}, recent_count bigint, since_at timestamp")
 

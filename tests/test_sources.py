@@ -1,5 +1,6 @@
 """Stored tables survive stops and repeats, and scratch space follows the cluster's setting."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -94,7 +95,14 @@ def test_scratch_space_is_the_folder_that_the_session_names(spark):
     before = set(Path(shared).glob("*/rdd-*"))
     assert scratch.cut_lineage(spark.range(3)).count() == 3
     assert set(Path(shared).glob("*/rdd-*")) - before
-    assert scratch.new_folder(spark, "test").startswith(shared)
+    assert scratch.new_folder(spark, "test").startswith(f"file:{shared}/")
+
+
+def test_checkpoints_follow_a_changed_setting(spark, tmp_path):
+    with scoped_conf(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with scoped_conf(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            scratch.cut_lineage(spark.range(3))
+    assert list(tmp_path.glob("*/rdd-*"))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -125,7 +133,8 @@ def test_a_backfill_feeds_one_stretch_per_run_and_removes_its_copy_of_the_input(
     rows = [submission(number, number) for number in range(10)]
     replay.backfill(job, (frame(spark, SUBMISSION, rows), "received_at"), stretches=2)
     assert len(batches) == 2 and all(batches) and sum(batches, []) == rows
-    assert not list(Path(scratch.shared_folder(spark)).glob("cupel/landing-*"))
+    scratch_space = Path(spark.conf.get("spark.checkpoint.dir"), "cupel")
+    assert list(scratch_space.glob("stream-*")) and not list(scratch_space.glob("landing-*"))
 
 
 def test_a_new_checkpoint_is_refused_in_a_folder_that_holds_numbered_batches(spark, folder):
@@ -138,6 +147,13 @@ def test_a_new_checkpoint_is_refused_in_a_folder_that_holds_numbered_batches(spa
     assert seen == [0]
 
 
+def test_a_table_at_a_relative_path_is_registered_where_it_lies(spark, folder):
+    table = Table(os.path.relpath(f"{folder}/it's gold"))
+    table.overwrite(spark.range(3))
+    catalog.create_database(spark, "relative", f"{table.path} database")
+    assert spark.table(catalog.register(spark, "relative", "totals", table)).count() == 3
+
+
 def test_a_managed_table_is_not_replaced_by_a_catalog_entry(spark, folder):
     catalog.create_database(spark, "shared_with_others", f"{folder}/database")
     spark.range(3).write.saveAsTable("shared_with_others.totals")
