@@ -1,21 +1,21 @@
 """Audit of exactly-once ingestion: was every message covered by exactly one committed offset range?
 
 Ranges can be of any length and overlap without limit, so messages are never paired with them. Coverage is a running
-sum of +1 at each range's start and -1 at its end, taken within blocks of offsets.
+sum of +1 at each range's start and -1 at its end, taken over words of 64 offsets. Where one range ends and the next
+begins the two cancel, so only the few words with another step or another count are looked at message by message.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bronze.progress import committed, resume_points
+from cupel.operators import offsets
 from cupel.operators.running import running_totals
 from cupel.operators.skew import lookup_join
 from cupel.schemas.tables import ADDRESS, PARTITION
 from cupel.sources.scratch import cut_lineage
 from cupel.sources.table import load
 
-_BLOCK_BITS = 14
-
 
 def miscovered_messages(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """The distinct messages below their partition's resume point that were 'skipped' or 'reread'."""
@@ -23,7 +23,7 @@ def miscovered_messages(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     audited = placed.where(F.col("msg_offset") < F.col("committed_until")).select(*ADDRESS)
     covering = committed(ranges).where(F.col("from_offset") < F.col("until_offset"))
 
-    findings = cut_lineage(_range_counts(audited, covering).where(F.col("range_count") != 1))
+    findings = cut_lineage(_not_covered_once(audited, covering))
     first_ranges = _first_ranges(findings.where(F.col("range_count") > 1), covering)
     return findings.join(first_ranges, list(ADDRESS), "left").select(
         *ADDRESS,
@@ -38,29 +38,28 @@ def checkpoint_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return miscovered_messages(load(spark, data_dir, "topic_messages"), load(spark, data_dir, "checkpoint_ranges"))
 
 
-def _range_counts(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each distinct address with the number of ranges that cover it."""
-    block = F.shiftright("msg_offset", _BLOCK_BITS).alias("block")
-    ends = F.explode(F.create_map("from_offset", F.lit(1), "until_offset", F.lit(-1)))
-    steps = ranges.select(*PARTITION, ends.alias("msg_offset", "step"), F.lit(False).alias("is_message"))
-    events = steps.unionByName(addresses.withColumns({"step": F.lit(0), "is_message": F.lit(True)}))
-
-    # The ranges that are open where a block begins enter it as one more step at its first offset.
-    net_steps = cut_lineage(events.groupBy(*PARTITION, block).agg(F.sum("step").alias("net")))
-    carries = running_totals(net_steps, PARTITION, ["block"], {"open": (F.sum, F.col("net"))}).select(
-        *PARTITION,
-        F.shiftleft("block", _BLOCK_BITS).alias("msg_offset"),
-        (F.col("open") - F.col("net")).alias("step"),
-        F.lit(False).alias("is_message"),
-    )
-    offsets = (
-        events.unionByName(carries)
+def _not_covered_once(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The distinct addresses whose ``range_count``, the number of ranges that cover them, is not 1."""
+    ends = F.explode(F.create_map("from_offset", F.lit(1), "until_offset", F.lit(-1))).alias("msg_offset", "step")
+    steps = (
+        ranges.select(*PARTITION, ends)
         .groupBy(*ADDRESS)
-        .agg(F.sum("step").alias("step"), F.bool_or("is_message").alias("is_message"))
+        .agg(F.sum("step").alias("step"))
+        .where(F.col("step") != 0)
+        .groupBy(*PARTITION, offsets.word())
+        .agg(F.sum("step").alias("net"), F.collect_list(F.struct("msg_offset", "step")).alias("steps"))
+    )
+    words = cut_lineage(offsets.bitmaps(addresses).join(steps, [*PARTITION, "word"], "full"))
+    counted = running_totals(words, PARTITION, ["word"], {"count_at_end": (F.sum, F.zeroifnull("net"))})
+
+    later_steps = F.filter("steps", lambda step: step["msg_offset"] > F.col("msg_offset"))
+    still_to_come = F.aggregate(later_steps, F.lit(0).cast("bigint"), lambda total, step: total + step["step"])
+    return (
+        counted.where(F.col("steps").isNotNull() | (F.col("count_at_end") != 1))
+        .withColumn("msg_offset", F.explode(offsets.offsets_in(F.col("bits"))))
+        .select(*ADDRESS, (F.col("count_at_end") - F.zeroifnull(still_to_come)).alias("range_count"))
+        .where(F.col("range_count") != 1)
     )
-    so_far = Window.partitionBy(*PARTITION, "block").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, 0)
-    counted = offsets.withColumn("block", block).withColumn("range_count", F.sum("step").over(so_far))
-    return counted.where("is_message").select(*ADDRESS, "range_count")
 
 
 def _first_ranges(addresses: DataFrame, ranges: DataFrame) -> DataFrame:

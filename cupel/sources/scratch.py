@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cupel.session import scoped_conf
 from cupel.sources import files
 
+_MERGE_SMALL_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -74,7 +76,8 @@ def stored_apart(rows: DataFrame, table: Column, folder: str, **columns: Sequenc
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes use them. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    with scoped_conf(rows.sparkSession, _MERGE_SMALL_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,5 +1,6 @@
 """Bronze takes every message once, from run to run and across stops. The broken values are made up for the tests."""
 
+import random
 from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
@@ -7,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from cupel.bronze import compaction, gaps, ingest, progress
+from cupel.bronze import compaction, coverage, gaps, ingest, progress
 from cupel.schemas.tables import MESSAGE, OFFSET_RANGE
 from cupel.sources.batches import BatchTable
 from tests.compare import assert_same_rows
@@ -77,6 +78,23 @@ def test_compaction_writes_one_file_per_small_day_and_replaces_nothing(spark, fo
         compaction.repair_and_compact(bronze, f"{folder}/new")
 
 
+def test_coverage_is_counted_within_and_across_words(spark, either_plan):
+    draw = random.Random(0)
+    cuts = sorted(draw.sample(range(-100, 4_000), 90))
+    spans = [(start + draw.choice([0] * 6 + [-70, -1, 1, 70]), end) for start, end in pairwise(cuts)]
+    ranges = [(number, START, "transactions", 0, *span, START) for number, span in enumerate(draw.sample(spans, 89))]
+    present = draw.sample(range(-130, 4_100), 3_000)
+
+    expected = []
+    for offset in present:
+        covering = [number for number, *_, start, end, _ in ranges if start <= offset < end]
+        if offset < cuts[-1] and len(covering) != 1:
+            expected.append((offset, len(covering), min(covering, default=None)))
+    inputs = frame(spark, MESSAGE, map(message, present + present[:500])), frame(spark, OFFSET_RANGE, ranges)
+    findings = coverage.miscovered_messages(*inputs)
+    assert_same_rows(findings.select("msg_offset", "range_count", "first_range_id"), expected)
+
+
 def test_gaps_are_found_within_and_between_blocks_of_any_size(spark):
     offsets = [-70, -1, 0, 5, 6, 9, 63, *range(65, 256), 2**14 - 1, 2**14, 2**20 - 1, 2**20, 2**34 + 1, 2**62]
     found = gaps.find_gaps(frame(spark, MESSAGE, [message(offset) for offset in offsets * 2]))
