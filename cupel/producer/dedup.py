@@ -139,7 +139,7 @@ def ttl_dedup_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ttl_length_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeats let through and changes swallowed for four times to live, to judge whether an hour is the right one."""
+    """Repeats let through and changes swallowed for four times to live, to see whether an hour is the right one."""
     return compare_ttl_lengths(load(spark, data_dir, "producer_inbox"))
 
 

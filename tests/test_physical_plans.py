@@ -9,7 +9,7 @@ from cupel.gold import aggregates
 from cupel.operators.skew import lookup_join
 from cupel.producer import dedup
 from cupel.reports import currencies, customers
-from cupel.silver import decoding
+from cupel.silver import decoding, evolution
 from cupel.sources.table import load
 
 
@@ -51,6 +51,11 @@ def test_filtering_on_decoded_fields_decodes_once(messages, plan_of):
     assert [step for step in steps(plan) if "Python" in step] == ["ArrowEvalPython"]
 
 
+def test_both_readings_of_a_message_share_one_pass_through_python(spark, sample_dir, plan_of):
+    plan = plan_of(evolution.fixed_schema_misreads(spark, sample_dir))
+    assert [step for step in steps(plan) if "Python" in step] == ["ArrowEvalPython"]
+
+
 def test_headers_are_split_without_python(messages, plan_of):
     assert set(steps(plan_of(frames.split_frames(messages)))) == {"Scan", "ColumnarToRow", "Project"}
 

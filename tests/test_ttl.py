@@ -5,10 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import HOT_KEY_ROWS, HotKeys
+from cupel.operators.skew import HotKeys
 from cupel.operators.ttl import TtlRule
 from cupel.operators.ttl_batches import BatchedTtl
-from cupel.session import scoped_conf
 from tests.compare import assert_same_rows
 from tests.rows import frame, tuples
 
@@ -56,12 +55,12 @@ def test_rule_equals_the_loop(spark, either_plan, seed):
     assert_same_rows(with_holder, holders_by_loop(rows, store))
 
 
-def test_a_hot_key_reaches_its_last_task_as_a_few_rows(spark):
+def test_a_hot_key_reaches_its_last_task_as_a_few_rows(spark, monkeypatch):
     times = F.timestamp_micros(F.pmod(F.xxhash64("id"), F.lit(24 * 10**9)))
     rows = spark.range(300_000).select(F.lit("stuck").alias("name"), times.alias("at"), F.col("id").alias("number"))
     rule = TtlRule("name", "at", ("number",), ttl_micros=10**9)
-    with scoped_conf(spark, {HOT_KEY_ROWS: "10000"}):
-        assert rule._candidates(*rule._offered(rows, store=None)).count() < 3_000
+    monkeypatch.setattr("cupel.operators.ttl.slice_count", lambda *_: 8)
+    assert rule._candidates(*rule._offered(rows, store=None)).count() < 3_000
 
 
 def test_several_passes_over_a_hot_key_keep_every_accepted_row(spark, at_scale, monkeypatch):
