@@ -55,7 +55,7 @@ def hourly_counts(history: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def fit(counts: DataFrame) -> dict[str, WeekModel]:
-    """A model per main currency, from the at most 6,048 hourly counts before the cutoff. None without any."""
+    """A model per main currency, from the at most 6,048 hourly counts before the cutoff, if there are any."""
     hours = np.zeros((len(MAIN_CURRENCIES), TRAINING_WEEKS * WEEK_HOURS))
     for currency, hour, rows in counts.where(F.col("hour") < 0).collect():
         hours[MAIN_CURRENCIES.index(currency), hour] = rows

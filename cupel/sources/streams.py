@@ -15,6 +15,14 @@ log = logging.getLogger(__name__)
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def file_source_options(max_files: int | None) -> dict[str, str | int]:
+    """Options for a stream of files, with at most ``max_files`` in a batch.
+
+    By default Spark silently passes over a new file whose modification time is a week older than the newest.
+    """
+    return {"maxFileAge": "36500d", **({"maxFilesPerTrigger": max_files} if max_files else {})}
+
+
 def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Resume the queries from their checkpoints, side by side, and return once all available input is processed.
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cupel.schemas.tables import INPUT_TABLES
 from cupel.sources import files
-from cupel.sources.streams import drain
+from cupel.sources.streams import drain, file_source_options
 
 # A step that a stage applies to its rows just before it stores them, to observe them or to stage a failure.
 Tap = Callable[[DataFrame], DataFrame]
@@ -34,8 +34,8 @@ class Table:
 
     def read_stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """The rows as a stream, from the earliest file on, with at most ``max_files`` files per batch."""
-        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-        return spark.readStream.load(files.streamable(spark, self.path), self.format, self._reader_schema, **limit)
+        reader = spark.readStream.options(**file_source_options(max_files))
+        return reader.load(files.streamable(spark, self.path), self.format, self._reader_schema)
 
     def appender(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A query, not yet started, that appends the stream exactly once.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.schemas.tables import MESSAGE
 from cupel.sources import files
+from cupel.sources.streams import file_source_options
 
 DEFAULT_TOPIC = "transactions"
 
@@ -39,8 +40,7 @@ class FolderTopic:
 
     def read_stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """The messages as a stream, from the earliest on, with at most ``max_files`` files per batch."""
-        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-        reader = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, **limit)
+        reader = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, **file_source_options(max_files))
         return reader.parquet(files.streamable(spark, self.path))
 
     def send(self, label: str, outgoing: DataFrame) -> None:

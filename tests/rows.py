@@ -51,10 +51,12 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple])
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def land(folder: str, schema: StructType, rows: Iterable[tuple]) -> None:
+def land(folder: str, schema: StructType, rows: Iterable[tuple]) -> Path:
     """Let one more Parquet file arrive in a folder."""
-    Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), f"{folder}/{uuid.uuid4().hex}.parquet")
+    file = Path(folder, f"{uuid.uuid4().hex}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), file)
+    return file
 
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:

@@ -1,5 +1,6 @@
 """Stage order, retries, recovery and control totals. The credentials in paths are made up for the tests."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,11 +9,11 @@ import pytest
 from cupel.bronze import ingest
 from cupel.gold import rebuild
 from cupel.plans import control_totals, recovery_drill, stages
-from cupel.schemas.tables import MESSAGE
+from cupel.schemas.tables import MESSAGE, SUBMISSION
 from cupel.settings import Settings
 from cupel.silver import refine
 from tests.compare import assert_same_rows
-from tests.rows import land, message, raw_message, tuples
+from tests.rows import land, message, raw_message, submission, tuples
 
 
 def flaky_stages(calls, **failures):
@@ -49,6 +50,16 @@ def test_a_first_run_with_nothing_to_publish_gives_empty_gold(spark, settings):
     assert [row.row_count for row in control_totals.reconcile(spark, settings).collect()] == [0] * 5
 
 
+def test_files_that_arrive_with_an_old_modification_time_are_not_overlooked(spark, settings):
+    land(settings.inbox_table, SUBMISSION, [submission(1, 0, "new")])
+    stages.run_stages(spark, settings, stages.END_TO_END)
+    os.utime(land(settings.inbox_table, SUBMISSION, [submission(2, 1, "restored")]), (1, 1))
+    os.utime(land(settings.topic_folder, MESSAGE, [message(99, "restored too")]), (1, 1))
+    stages.run_stages(spark, settings, stages.END_TO_END)
+    silver = refine.table(settings).read(spark)
+    assert_same_rows(silver.select("transaction_id"), [("new",), ("restored",), ("restored too",)])
+
+
 def test_every_stage_recovers_from_a_stop_in_the_middle_of_its_work(spark, settings):
     messages = [message(offset, f"t{offset}") for offset in range(6)] + [raw_message(6, None)]
     for part in (messages[:3], messages[3:]):
