@@ -1,4 +1,4 @@
-"""Find the library's queries: the public functions that take a session and a folder of input tables."""
+"""Find the lake's queries: the public functions that take a session and a folder of input tables."""
 
 import importlib
 import inspect
@@ -7,18 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import cupel
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("producer", "bronze", "silver", "gold", "plans", "streaming", "reports", "sketches", "models")
+
 
 def find_queries() -> dict[str, Query]:
     """Every query by its function's name, grouped by module."""
     queries = {}
-    for entry in pkgutil.walk_packages(cupel.__path__, "cupel."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-            if function.__module__ == entry.name and not name.startswith("_") and _is_query(function):
-                queries[name] = function
+    for package in (importlib.import_module(f"cupel.{name}") for name in _PACKAGES):
+        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+                if function.__module__ == entry.name and not name.startswith("_") and _is_query(function):
+                    queries[name] = function
     return queries
 
 
