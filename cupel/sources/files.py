@@ -6,6 +6,7 @@ import uuid
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 # The write option that makes Spark leave a _SUCCESS file, whatever the cluster's default is.
@@ -24,6 +25,35 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """For tasks, which have no Hadoop: Arrow's file system for a ``qualified`` path on a disk, HDFS, S3 or GCS."""
+    remote = re.fullmatch(r"(?!file:)(\w+)://([^/]*)(/.*)", path)
+    if not remote:
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    scheme, authority, rest = remote.groups()
+    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return file_system, root.rstrip("/") + rest
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder. Raises if something is at ``target``."""
+    file_system, location = locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(locate(spark, path)[1], location):
+        raise FileExistsError(f"{target} was written by another job")
+
+
+def hidden_beside(path: str, purpose: str) -> str:
+    """A sibling of ``path`` that readers of their common folder pass over."""
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return f"{folder}{slash}_{purpose}-{name}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = locate(spark, path)
@@ -54,23 +84,34 @@ def streamable(spark: SparkSession, path: str) -> str:
 
 
 def write_once(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` as a Parquet folder that readers see whole or not at all, unless the folder exists."""
-    if not exists(rows.sparkSession, folder):
-        draft = _draft_beside(folder)
-        rows.write.parquet(draft)
-        _publish(rows.sparkSession, draft, folder)
+    """Write ``rows`` as a Parquet folder, unless that was done before. Readers only ever see whole files.
+
+    A finished draft is moved in file by file, its ``_SUCCESS`` last, since object stores cannot rename a folder at
+    once. After a stop, the rest of the same draft follows, so no row comes twice. A part without its draft is set aside.
+    """
+    spark, drafts = rows.sparkSession, hidden_beside(folder, "draft")
+    if exists(spark, f"{folder}/_SUCCESS"):
+        return
+    if not finished_folders(spark, drafts, "*"):
+        if exists(spark, folder):
+            move(spark, folder, hidden_beside(folder, f"abandoned-{uuid.uuid4().hex}"))
+        rows.write.options(**MARK_WHEN_FINISHED).parquet(f"{drafts}/{uuid.uuid4().hex}")
+    (draft,) = finished_folders(spark, drafts, "*")
+    make_folder(spark, folder)
+    for name in [*set(names_in(spark, draft)) - set(names_in(spark, folder)), "_SUCCESS"]:
+        move(spark, f"{draft}/{name}", f"{folder}/{name}")
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. Raises if it already exists."""
-    draft = _draft_beside(path)
+    draft = hidden_beside(path, f"draft-{uuid.uuid4().hex}")
     file_system, location = locate(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    _publish(spark, draft, path)
+    move(spark, draft, path)
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
@@ -78,25 +119,19 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
     create_text(spark, path, json.dumps(content, indent=1))
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
-def _draft_beside(path: str) -> str:
-    folder, slash, _ = path.rpartition("/")
-    return f"{folder}{slash}_draft-{uuid.uuid4().hex}"
-
-
-def _publish(spark: SparkSession, draft: str, path: str) -> None:
-    file_system, location = locate(spark, path)
-    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
-        raise FileExistsError(f"{path} was written by another job")
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
+    return json.loads(read_text(spark, path))
 
 
 def _matches(spark: SparkSession, parent: str, pattern: str) -> list[str]:

@@ -37,6 +37,10 @@ class Table:
         reader = spark.readStream.options(**file_source_options(max_files))
         return reader.load(files.streamable(spark, self.path), self.format, self._reader_schema)
 
+    def is_streamed(self, spark: SparkSession) -> bool:
+        """Whether a stream has appended to the table, and keeps the log of its files."""
+        return bool(files.names_in(spark, f"{self.path}/_spark_metadata"))
+
     def appender(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A query, not yet started, that appends the stream exactly once.
 
@@ -44,7 +48,7 @@ class Table:
         """
         spark = stream.sparkSession
         # With a new checkpoint, batch numbers start again, and the sink would silently skip those it has logged.
-        if not files.exists(spark, f"{checkpoint}/offsets") and files.names_in(spark, f"{self.path}/_spark_metadata"):
+        if not files.exists(spark, f"{checkpoint}/offsets") and self.is_streamed(spark):
             raise ValueError(f"{self.path} was written with another checkpoint than {checkpoint}")
         writer = stream.writeStream.format(self.format).outputMode("append")
         return writer.options(path=self.path, checkpointLocation=checkpoint)
@@ -54,8 +58,35 @@ class Table:
         drain(stream.sparkSession, self.appender(stream, checkpoint))
 
     def overwrite(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> None:
-        """Replace the table's rows and schema. On Parquet, a concurrent reader can see the table half written."""
-        rows.write.save(self.path, self.format, mode="overwrite", overwriteSchema="true", **(options or {}))
+        """Replace the table's rows and schema. If writing fails, readers keep the old table.
+
+        Parquet is written to a spare folder beside the table, and the two then change places, so the spare holds the
+        version before. Only during those renames is the table not at its path.
+        """
+        spark, is_delta = rows.sparkSession, self.format == "delta"
+        retiring = files.hidden_beside(self.path, "retiring")
+        if not is_delta:
+            self._put_back(spark, retiring)
+        target = self.path if is_delta else self._spare
+        rows.write.save(target, self.format, mode="overwrite", overwriteSchema="true", **(options or {}))
+        if not is_delta:
+            if files.exists(spark, self.path):
+                files.move(spark, self.path, retiring)
+            files.move(spark, self._spare, self.path)
+            self._put_back(spark, retiring)
+
+    def empty_spare(self, spark: SparkSession) -> None:
+        """Overwrite the version before the last ``overwrite`` with no rows."""
+        self.read(spark).limit(0).write.save(self._spare, self.format, mode="overwrite")
+
+    def _put_back(self, spark: SparkSession, retiring: str) -> None:
+        """Finish a change of places, or undo one that stopped before the new version was in."""
+        if files.exists(spark, retiring):
+            files.move(spark, retiring, self._spare if files.exists(spark, self.path) else self.path)
+
+    @property
+    def _spare(self) -> str:
+        return files.hidden_beside(self.path, "spare")
 
     @property
     def _reader_schema(self) -> StructType | str | None:

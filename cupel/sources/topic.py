@@ -13,7 +13,7 @@ from cupel.sources.streams import file_source_options
 DEFAULT_TOPIC = "transactions"
 
 # The Kafka source's column names, and ours, which are not SQL keywords.
-_KAFKA_COLUMNS = {
+KAFKA_COLUMNS = {
     "key": "msg_key",
     "value": "msg_value",
     "topic": "topic",
@@ -51,7 +51,7 @@ class FolderTopic:
         sends at a time.
         """
         earlier_sends = files.names_in(outgoing.sparkSession, self.path)
-        first_offset = len(earlier_sends) << _ROW_NUMBER_BITS
+        first_offset = len(set(earlier_sends) - {label}) << _ROW_NUMBER_BITS
         row_number = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
         messages = outgoing.withColumns(
             {
@@ -126,4 +126,4 @@ Topic = FolderTopic | KafkaTopic
 
 def from_kafka_columns(messages: DataFrame) -> DataFrame:
     """Rename the Kafka source's columns to the lake's. Values are untouched."""
-    return messages.select(*(F.col(theirs).alias(ours) for theirs, ours in _KAFKA_COLUMNS.items()))
+    return messages.select(*(F.col(theirs).alias(ours) for theirs, ours in KAFKA_COLUMNS.items()))
