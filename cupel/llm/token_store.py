@@ -6,14 +6,12 @@ committed manifest names are ever read. So a lost executor or a repeated task le
 """
 
 import math
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from cupel.llm.corpus import one_row_per_id, text_bytes
 from cupel.llm.ragged import Ragged
 from cupel.llm.tokenizer import Tokenizer
 from cupel.sources import files
+from cupel.sources.files import arrow_location
 
 SHARD_TEXT_BYTES = 48 << 20
 
@@ -46,7 +45,7 @@ def write_tokens(
         if (first := next(batches, None)) is None:
             return
         name = f"{uuid.uuid4().hex}.tokens"
-        file_system, path = _locate(f"{folder}/shards/{name}")
+        file_system, path = arrow_location(f"{folder}/shards/{name}")
         with file_system.open_output_stream(path) as sink:
             doc_ids, n_tokens = write_file(sink, _encoded(chain([first], batches), tokenizer, end_id), bits)
         span = {"first_doc_id": doc_ids[:1], "last_doc_id": doc_ids[-1:]}
@@ -56,7 +55,8 @@ def write_tokens(
     shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes(docs) / shard_text_bytes))
     ordered = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     files.make_folder(spark, f"{folder}/shards")
-    ordered.withColumn("text", whole_text("text")).mapInArrow(write_shard, _MANIFEST).write.parquet(f"{folder}/manifest")
+    manifest = ordered.withColumn("text", whole_text("text")).mapInArrow(write_shard, _MANIFEST)
+    manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_shard(folder: str, name: str) -> pa.NativeFile:
     """Open a file that the manifest names, to be read by ``TokenFile``."""
-    file_system, path = _locate(f"{folder}/shards/{name}")
+    file_system, path = arrow_location(f"{folder}/shards/{name}")
     return file_system.open_input_file(path)
 
 
@@ -98,13 +98,3 @@ def _encoded(
             ids = encoder.ids(texts)
             ended = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
             yield doc_ids.to_numpy(), ended
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop writes it: on a mounted disk, HDFS, S3, GCS or Azure."""
-    remote = re.fullmatch(r"(?!file:)(\w+)://([^/]*)(/.*)", path)
-    if not remote:
-        return fs.LocalFileSystem(), path.removeprefix("file:")
-    scheme, authority, rest = remote.groups()
-    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return file_system, root.rstrip("/") + rest
