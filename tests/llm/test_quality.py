@@ -78,11 +78,11 @@ def test_perplexities_equal_the_textbook_whatever_part_of_the_model_tasks_hold(s
 def test_bands_reject_on_both_sides_and_odd_rows_get_a_verdict(spark, model):
     # Garbled and stilted texts made up for the test. No three words of them repeat.
     garbled = prose(1, 80, "xq zj wk qq jx")
-    stilted = " ".join(dict.fromkeys(word for word in prose(2, 900).split() if len(word) == 8)).replace(" ", " ")
+    stilted = " ".join(prose(seed, 10).replace(" ", "") for seed in range(60))
     usual = [prose(seed, 100) for seed in range(200, 230)]
     rows = [(number, text, "plain") for number, text in enumerate([garbled, stilted, *usual, prose(7, 20_000)])]
     rows += [rows[2], *((None, text, None) for text in ODD_TEXTS), (99, "over and over " * 30, "plain")]
-    judged = QualityRules(below=3).judge(documents(spark, rows, "lang string"), model).collect()
+    judged = QualityRules(min_deviation=0.01).judge(documents(spark, rows, "lang string"), model).collect()
     assert Counter((row.doc_id, *(row[name] for name in MEASURES)) for row in judged) == Counter(
         (doc_id, *plain_measures(text).values()) for doc_id, text, _ in rows
     )
