@@ -2,6 +2,7 @@
 
 An hour's forecast is the coming week's total, from the recent trend, times its weekday's share and its hour's share.
 All three are taken from typical weeks and days, so that a promotion, an outage or a retry storm is not forecast again.
+Every row from the year 2000 up to the cutoff takes part; weights, not cuts, make recent and well-filled weeks count most.
 """
 
 import logging
@@ -21,14 +22,16 @@ from cupel.sources.table import load
 log = logging.getLogger(__name__)
 
 DEFAULT_CUTOFF = datetime(2025, 12, 1, tzinfo=UTC)
-TRAINING_WEEKS = 12
 WEEK_HOURS = 168
 
 # A currency's shares are pulled towards those of all currencies, as if each week had this many more rows like theirs.
 _POOLING_ROWS = 200
 
-# In the trend, each week counts this much of the week after it.
-_DISCOUNT = 0.5
+# Each week counts this much of the week after it: in the trend, and in the shares, which change far more slowly.
+_TREND_DISCOUNT, _SHARE_DISCOUNT = 0.5, 0.98
+
+# Pulls the trend's slope towards 0: by half with two weeks of history, and by a tenth with many.
+_SLOPE_PENALTY = 0.4
 
 
 @dataclass(frozen=True)
@@ -45,30 +48,25 @@ class WeekModel:
 
 
 def hourly_counts(history: DataFrame, cutoff: datetime) -> DataFrame:
-    """Transactions per currency and ``hour`` since the cutoff, for the training weeks and the week after."""
+    """Transactions per currency and ``hour`` since the cutoff, for all plausible times before it and the week after."""
     start = clock.epoch_micros(cutoff)
-    first, end = (clock.from_micros(start + weeks * WEEK_HOURS * clock.HOUR) for weeks in (-TRAINING_WEEKS, 1))
-    in_span = (F.col("event_timestamp") >= first) & (F.col("event_timestamp") < end)
+    end = clock.from_micros(start + WEEK_HOURS * clock.HOUR)
+    in_span = clock.is_plausible(F.col("event_timestamp")) & (F.col("event_timestamp") < end)
     rows = history.where(in_span & F.col("transaction_id").isNotNull() & F.col("currency").isin(*MAIN_CURRENCIES))
     hour = clock.floor_div(F.unix_micros("event_timestamp") - start, clock.HOUR).cast("int").alias("hour")
     return rows.groupBy("currency", hour).agg(F.count("*").alias("rows"))
 
 
 def fit(counts: DataFrame) -> dict[str, WeekModel]:
-    """A model per main currency, from the at most 6,048 hourly counts before the cutoff, if there are any."""
-    hours = np.zeros((len(MAIN_CURRENCIES), TRAINING_WEEKS * WEEK_HOURS))
-    for currency, hour, rows in counts.where(F.col("hour") < 0).collect():
-        hours[MAIN_CURRENCIES.index(currency), hour] = rows
-    if not hours.any():
+    """A model per main currency, from the hourly counts before the cutoff, if there are any."""
+    ages, by_day, by_hour = _weekly_profiles(counts)
+    if not len(ages):
         return {}
-    weeks = hours.reshape(len(MAIN_CURRENCIES), TRAINING_WEEKS, 7, 24)
-    # The first week with rows may be partial, and is left out unless it is the only one.
-    first = np.flatnonzero(weeks.any(axis=(0, 2, 3)))[0]
-    weeks = weeks[:, min(first + 1, TRAINING_WEEKS - 1) :]
-
-    by_day, by_hour = weeks.sum(axis=3), weeks.sum(axis=2)
-    day_shares, hour_shares = _typical_shares(by_day), _typical_shares(by_hour)
-    totals = _next_week(_middle_mean(by_day / day_shares[:, None], axis=2))
+    week_weights = by_day.sum(axis=(0, 2)) * _SHARE_DISCOUNT ** (ages - ages.min())
+    day_shares, hour_shares = _typical_shares(by_day, week_weights), _typical_shares(by_hour, week_weights)
+    # A day without any row, such as one before the history begins, says nothing about its week.
+    observed = by_day.any(axis=0)
+    totals = _next_week(_middle_mean(by_day / day_shares[:, None], observed, axis=2), ages, observed.mean(axis=1))
     parts = zip(totals.tolist(), day_shares.tolist(), hour_shares.tolist())
     return {currency: WeekModel(*part) for currency, part in zip(MAIN_CURRENCIES, parts)}
 
@@ -110,26 +108,45 @@ def _hour_of_day() -> Column:
     return F.pmod("hour", F.lit(24))
 
 
-def _middle_mean(values: np.ndarray, axis: int) -> np.ndarray:
-    """The mean without the lowest and the highest quarter of the values."""
-    count = values.shape[axis]
-    return np.sort(values, axis).take(range(count // 4, count - count // 4), axis).mean(axis)
+def _weekly_profiles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ages of the weeks with rows, and their rows by currency, week and day, and by currency, week and hour.
+
+    That is 93 numbers for each calendar week, however many rows there are.
+    """
+    age = (-clock.floor_div(F.col("hour"), WEEK_HOURS)).alias("age")
+    part = F.explode(F.array(_day_of_week(), 7 + _hour_of_day())).alias("part")
+    parts = counts.where(F.col("hour") < 0).select("currency", age, part, "rows")
+    sums = parts.groupBy("currency", "age", "part").agg(F.sum("rows")).collect()
+    ages = np.unique([row.age for row in sums])
+    profiles = np.zeros((len(MAIN_CURRENCIES), len(ages), 7 + 24))
+    for currency, weeks_ago, place, rows in sums:
+        profiles[MAIN_CURRENCIES.index(currency), np.searchsorted(ages, weeks_ago), place] = rows
+    return ages, profiles[..., :7], profiles[..., 7:]
+
+
+def _middle_mean(values: np.ndarray, weights: np.ndarray, axis: int) -> np.ndarray:
+    """The weighted mean without the lowest and the highest quarter of the weight."""
+    order = np.argsort(values, axis)
+    weights = np.take_along_axis(np.broadcast_to(weights, values.shape), order, axis)
+    reached = np.cumsum(weights, axis) / weights.sum(axis, keepdims=True)
+    inside = np.diff(reached.clip(0.25, 0.75), axis=axis, prepend=0.25)
+    return np.average(np.take_along_axis(values, order, axis), axis, inside)
 
 
-def _typical_shares(counts: np.ndarray) -> np.ndarray:
+def _typical_shares(counts: np.ndarray, week_weights: np.ndarray) -> np.ndarray:
     """From counts by currency, week and part of the week: each part's share of a typical week, always above 0."""
     pooled = counts.sum(axis=(0, 1)) + 1
     blended = counts + _POOLING_ROWS * pooled / pooled.sum()
-    shares = _middle_mean(blended / blended.sum(axis=2, keepdims=True), axis=1)
+    shares = _middle_mean(blended / blended.sum(axis=2, keepdims=True), week_weights[:, None], axis=1)
     return shares / shares.sum(axis=1, keepdims=True)
 
 
-def _next_week(totals: np.ndarray) -> np.ndarray:
-    """Extend each currency's weekly totals by one week, along a line that follows the latest weeks most closely."""
-    ages = np.arange(totals.shape[1], 0, -1)
-    # A slope through very few weeks is mostly noise.
-    degree = 1 if len(ages) >= 4 else 0
-    return np.polyfit(ages, totals.T, degree, w=np.sqrt(_DISCOUNT**ages))[-1].clip(min=0)
+def _next_week(totals: np.ndarray, ages: np.ndarray, coverage: np.ndarray) -> np.ndarray:
+    """Extend each currency's weekly totals to age 0, along a line that follows the latest weeks most closely."""
+    weights = coverage * _TREND_DISCOUNT ** (ages - ages.min())
+    mean_age, levels = np.average(ages, weights=weights), np.average(totals, axis=1, weights=weights)
+    slopes = totals @ (weights * (ages - mean_age)) / (weights @ (ages - mean_age) ** 2 + _SLOPE_PENALTY)
+    return (levels - slopes * mean_age).clip(min=0)
 
 
 def _coming_week(counts: DataFrame) -> DataFrame:
