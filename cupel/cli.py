@@ -58,8 +58,8 @@ def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> D
             return serving.sql(spark, settings, args.text)
         case "reconcile":
             return control_totals.reconcile(spark, settings, with_topic=not args.without_topic)
-        case "export":
-            return compatibility.export(spark, settings)
+        case "readable":
+            return compatibility.audit_gold(spark, settings)
         case "report":
             return jobs.report(spark, settings, args.name)
         case "live":
@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", "register the gold tables and answer SQL that names them", lake, result).add_argument("text")
     reconcile = add("reconcile", "check that all layers hold the same messages and transactions", lake, result)
     reconcile.add_argument("--without-topic", action="store_true", help="for a topic whose oldest messages expired")
-    add("export", "make gold readable for older Delta readers, and verify its files", lake, result)
+    add("readable", "check that older outside SQL engines can read the stored gold tables", lake, result)
     add("compact", "copy bronze into a new table, each message once and laid out by day", lake).add_argument("path")
     report = add("report", "compute a report on the lake's tables", lake, result)
     _offer(report, {name: job.function for name, job in jobs.REPORTS.items()})

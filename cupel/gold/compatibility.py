@@ -1,8 +1,7 @@
-"""Gold for older outside SQL engines, and proof that they can read it, taken from the stored files."""
+"""Whether older outside SQL engines can read gold, judged from what the gold stage has stored."""
 
-import json
-import uuid
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,101 +11,61 @@ from pyspark.sql import functions as F
 from cupel.functions.structs import evaluated_once
 from cupel.gold import rebuild
 from cupel.settings import Settings
-from cupel.sources import files
+from cupel.sources.files import arrow_location
 from cupel.sources.table import Table
 
-_FIRST_COMMIT = f"_delta_log/{0:020d}.json"
-_ACTIONS = (
-    "protocol struct<minReaderVersion: int, minWriterVersion: int>, "
-    "metaData struct<configuration: map<string, string>>"
-)
-_FILE_FACTS = "row_count bigint, column_names array<string>, has_int96 boolean"
-
-
-def export(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Make both gold tables readable as Delta tables of the base protocol, and ``audit`` them."""
-    audits = []
-    for name in rebuild.TABLE_NAMES:
-        table = rebuild.table(settings, name)
-        if table.format == "parquet":
-            add_delta_log(spark, table)
-        audits.append(audit(spark, name, table))
-    return reduce(DataFrame.unionByName, audits)
+_FOOTER_FACTS = "row_count bigint, column_names array<string>, has_int96 boolean"
 
+# What a Delta table can demand of its readers and writers. Plain Parquet demands none of it.
+_DEMANDS = {
+    "min_reader_version": "int",
+    "min_writer_version": "int",
+    "column_mapping": "boolean",
+    "deletion_vectors": "boolean",
+}
 
-def add_delta_log(spark: SparkSession, table: Table) -> None:
-    """List an unpartitioned Parquet table's files in a Delta log of one commit, unless it has one.
 
-    No data is copied, and Parquet readers ignore the log. The next rebuild replaces the log along with the files.
-    """
-    if files.exists(spark, f"{table.path}/{_FIRST_COMMIT}"):
-        return
-    rows = table.read(spark)
-    listing = _data_files(rows).select(
-        F.substring_index("path", "/", -1).alias("path"),
-        F.col("length").alias("size"),
-        F.unix_millis("modificationTime").alias("modificationTime"),
-    )
-    metadata = {
-        "id": str(uuid.uuid4()),
-        "format": {"provider": "parquet", "options": {}},
-        "schemaString": rows.schema.json(),
-        "partitionColumns": [],
-        "configuration": rebuild.FEATURES_OFF,
-    }
-    actions = [
-        {"protocol": rebuild.BASE_PROTOCOL},
-        {"metaData": metadata},
-        *({"add": {**file.asDict(), "partitionValues": {}, "dataChange": True}} for file in listing.collect()),
-    ]
-    files.create_text(spark, f"{table.path}/{_FIRST_COMMIT}", "".join(f"{json.dumps(line)}\n" for line in actions))
+def audit_gold(spark: SparkSession, settings: Settings) -> DataFrame:
+    """``audit`` both gold tables. Nothing is written."""
+    audits = [audit(spark, name, rebuild.table(settings, name)) for name in rebuild.TABLE_NAMES]
+    return reduce(DataFrame.unionByName, audits)
 
 
 def audit(spark: SparkSession, name: str, table: Table) -> DataFrame:
-    """One row on a stored table that has a Delta log, with the verdict ``readable``.
+    """One row on a stored table, with the verdict ``readable``.
 
-    It is true if the log asks for no newer protocol, and Arrow's Parquet reader, which knows nothing of Spark or of
-    table logs, finds the same column names and as many rows in the files as Spark does. An overwrite never lowers an
-    existing Delta table's protocol, which is why this is worth checking.
+    Arrow's Parquet reader, which knows nothing of Spark or of table logs, reads each file's footer. It must find the
+    table's column names, no deprecated INT96 timestamps, and in all as many rows as Spark does. A Delta table must
+    also ask for no newer protocol; an overwrite never lowers that of an existing table.
     """
-    rows = table.read(spark)
-    facts = _data_files(rows).select(evaluated_once(F.arrow_udf(_read_without_spark, _FILE_FACTS)("content")))
-    summary = facts.agg(
+    rows, demands = table.read(spark), _delta_demands(spark, table) if table.format == "delta" else {}
+    paths = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, rows.inputFiles()), pa.string())}))
+    summary = paths.select(evaluated_once(F.arrow_udf(_read_footers, _FOOTER_FACTS)("path"))).agg(
         F.lit(name).alias("table_name"),
-        *(F.lit(value).alias(demand) for demand, value in _demands(spark, table).items()),
+        F.lit(table.format).alias("format"),
+        *(F.lit(demands.get(demand)).cast(kind).alias(demand) for demand, kind in _DEMANDS.items()),
         F.lit(rows.count()).cast("bigint").alias("row_count"),
         F.zeroifnull(F.sum("row_count")).alias("outside_row_count"),
         F.count("*").alias("file_count"),
         F.count_if((F.col("column_names") != F.lit(rows.columns)) | F.col("has_int96")).alias("unfit_file_count"),
     )
-    readable = (
-        (F.col("min_reader_version") <= rebuild.BASE_PROTOCOL["minReaderVersion"])
-        & (F.col("min_writer_version") <= rebuild.BASE_PROTOCOL["minWriterVersion"])
-        & ~F.col("column_mapping")
-        & ~F.col("deletion_vectors")
-        & (F.col("outside_row_count") == F.col("row_count"))
-        & (F.col("unfit_file_count") == 0)
+    too_new = (
+        (F.col("min_reader_version") > rebuild.BASE_PROTOCOL["minReaderVersion"])
+        | (F.col("min_writer_version") > rebuild.BASE_PROTOCOL["minWriterVersion"])
+        | F.col("column_mapping")
+        | F.col("deletion_vectors")
     )
-    return summary.withColumn("readable", readable)
+    files_fit = (F.col("outside_row_count") == F.col("row_count")) & (F.col("unfit_file_count") == 0)
+    return summary.withColumn("readable", files_fit & ~too_new.eqNullSafe(True))
 
 
 def gold_reader_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write gold for older outside SQL engines, and verify per table that a reader other than Spark can read it."""
-    return export(spark, rebuild.lake_from_history(spark, data_dir))
-
-
-def _data_files(rows: DataFrame) -> DataFrame:
-    return rows.sparkSession.read.format("binaryFile").load(rows.inputFiles())
+    return audit_gold(spark, rebuild.lake_from_history(spark, data_dir))
 
 
-def _demands(spark: SparkSession, table: Table) -> dict[str, int | bool]:
-    """What the table's log asks of its readers and writers."""
-    if table.format == "delta":
-        detail = spark.sql(f"DESCRIBE DETAIL delta.`{table.path}`").first()
-    else:
-        actions = spark.read.json(f"{table.path}/{_FIRST_COMMIT}", _ACTIONS)
-        firsts = actions.agg(*(F.first(name, ignorenulls=True).alias(name) for name in actions.columns))
-        detail = firsts.select("protocol.*", F.col("metaData.configuration").alias("properties")).first()
+def _delta_demands(spark: SparkSession, table: Table) -> dict[str, int | bool]:
+    detail = spark.sql(f"DESCRIBE DETAIL delta.`{table.path}`").first()
     return {
         "min_reader_version": detail.minReaderVersion,
         "min_writer_version": detail.minWriterVersion,
@@ -115,13 +74,13 @@ def _demands(spark: SparkSession, table: Table) -> dict[str, int | bool]:
     }
 
 
-def _read_without_spark(contents: pa.Array) -> pa.Array:
-    opened = [pq.ParquetFile(pa.BufferReader(content.as_buffer())) for content in contents]
+def _read_footers(paths: pa.Array) -> pa.Array:
+    footers = [pq.read_metadata(path, filesystem=system) for system, path in map(arrow_location, paths.to_pylist())]
     return pa.StructArray.from_arrays(
         [
-            pa.array([sum(batch.num_rows for batch in file.iter_batches()) for file in opened]),
-            pa.array([file.schema_arrow.names for file in opened]),
-            pa.array([any(column.physical_type == "INT96" for column in file.schema) for file in opened]),
+            pa.array([footer.num_rows for footer in footers]),
+            pa.array([footer.schema.to_arrow_schema().names for footer in footers]),
+            pa.array([any(column.physical_type == "INT96" for column in footer.schema) for footer in footers]),
         ],
         ["row_count", "column_names", "has_int96"],
     )

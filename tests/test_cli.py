@@ -49,7 +49,7 @@ def test_sql_over_gold_with_settings_from_a_file(spark, root, tmp_path):
     [
         (["reconcile"], "|gold_currency|2 "),
         (["catalog"], "|avg_transaction_value|4 "),
-        (["export"], "|currency_stats "),
+        (["readable"], "|currency_stats "),
         (["report", "currency-rollup"], "|EUR     |all "),
         (["live", "spending"], "|7          |EUR     |2.0 "),
     ],
