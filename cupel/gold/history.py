@@ -12,10 +12,10 @@ def customer_versions(history: DataFrame) -> DataFrame:
     """One version of a customer's gold row for each day on which they have an event.
 
     It covers all their events up to and including ``valid_from``, and holds until the day before ``valid_until``,
-    which is null for the current version. Rows without an event time belong to no day and are left out.
+    which is null for the current version. Rows without an event time are an opening balance: a first version whose
+    ``valid_from`` is null. The current versions therefore equal gold.
     """
-    dated = history.where(F.col("event_timestamp").isNotNull())
-    days = aggregates.totals(dated, "customer_id", clock.utc_date("event_timestamp").alias("valid_from"))
+    days = aggregates.totals(history, "customer_id", clock.utc_date("event_timestamp").alias("valid_from"))
     # The window holds one row per calendar day, however busy the customer is.
     by_day = Window.partitionBy("customer_id").orderBy("valid_from")
     so_far = {name: F.sum(name).over(by_day) for name in aggregates.TOTALS}
