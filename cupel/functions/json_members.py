@@ -1,7 +1,11 @@
 """Strict, typed access to the members of JSON objects.
 
 ``from_json`` turns numbers into strings and forgives repeated names. Here a line is parsed once into Spark's variant
-type, which keeps each member's own JSON type; the first character of a member's JSON text then tells which it is.
+type, which keeps each member's own JSON type.
+
+The parser refuses a name that is repeated in any object, nested ones too. It also refuses nesting of about 1,000
+levels, numbers of over 1,000 digits and names of over 50,000 characters. A number with an exponent or with over 38
+digits is known only as its nearest double.
 """
 
 from collections.abc import Sequence
@@ -11,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions.structs import evaluated_once
 
-# How the text of each JSON type begins. Everything else is a number.
-_FIRST_CHARACTERS = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
+# How Spark names the variant of each JSON type. Everything else is a number.
+_VARIANT_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 
 def with_members(rows: DataFrame, text: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -32,15 +36,22 @@ def with_members(rows: DataFrame, text: str, names: Sequence[str] | None = None)
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'object' or 'array', for a member that is present."""
-    types = F.map_from_arrays(F.lit(list(_FIRST_CHARACTERS)), F.lit(list(_FIRST_CHARACTERS.values())))
-    return F.coalesce(types[F.substring(F.to_json(value), 1, 1)], F.lit("number"))
+    types = F.map_from_arrays(F.lit(list(_VARIANT_TYPES)), F.lit(list(_VARIANT_TYPES.values())))
+    return F.coalesce(types[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
 def as_string(value: Column) -> Column:
     """The unescaped text of a JSON string. Null for every other type."""
-    return F.when(F.to_json(value).startswith('"'), value.cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def as_number(value: Column) -> Column:
+    """A JSON number as the nearest double, or infinite. Null for every other type, quoted numbers included."""
+    return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
-def as_number(value: Column, spark_type: str = "double") -> Column:
-    """A JSON number as the nearest value of ``spark_type``. Null for every other type, quoted numbers included."""
-    return F.to_json(value).try_cast(spark_type)
+def as_whole_number(value: Column) -> Column:
+    """A JSON number without a fraction, up to 2 ** 53. Null for everything else; nothing is rounded."""
+    number = as_number(value)
+    has_fraction = (number != F.rint(number)) | F.to_json(value).rlike(r"\.[0-9]*[1-9][0-9]*$")
+    return F.when((F.abs(number) < 2.0**53) & ~has_fraction, number.try_cast("bigint"))

@@ -37,11 +37,11 @@ def convert(lines: DataFrame) -> DataFrame:
         F.regexp_extract(text("user_id"), r"\Auser-([0-9]+)\z", 1).try_cast("int").alias("customer_id"),
         js.as_number(F.col("members")["amount"]).alias("amount"),
         text("currency"),
-        js.as_number(F.col("members")["timestamp"], "decimal(38,26)").alias("timestamp"),
+        js.as_whole_number(F.col("members")["timestamp"]).alias("timestamp"),
         *map(text, _OPTIONAL),
     )
     seconds = F.col("timestamp")
-    millis = F.when(seconds.between(0, MAX_SECONDS) & (seconds == F.floor(seconds)), seconds.cast("bigint") * 1000)
+    millis = F.when(seconds.between(0, MAX_SECONDS), seconds * 1000)
     reason = F.coalesce(
         F.when(F.col("line_text").isNull() | ~F.col("line_text").rlike(r"[^ \t\r\n]"), "blank"),
         F.when(~F.col("is_object"), "malformed"),

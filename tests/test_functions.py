@@ -66,6 +66,8 @@ def test_json_members_keep_their_own_types(spark):
         '"\\u00e9\\n"': ("string", "é\n", None),
         "-15e-1": ("number", None, -1.5),
         "0.30000000000000004": ("number", None, 0.1 + 0.2),
+        "1e400": ("number", None, float("inf")),
+        '"Infinity"': ("string", "Infinity", None),
         "true": ("boolean", None, None),
         "null": ("null", None, None),
         "[1]": ("array", None, None),
