@@ -8,22 +8,22 @@ from cupel.gold import aggregates
 from cupel.silver.decoding import decoded_messages, transactions
 from cupel.sources.scratch import new_folder
 from cupel.sources.table import load
+from cupel.sources.totals import TotalsTable
 from cupel.sources.versioned import VersionedTable
 
 _CUSTOMER_FIELDS = ["transaction_id", "customer_id", "amount"]
 _DAILY_MEASURES = ("total_volume", "total_count", "history_count", "added_count")
 
 
-def customer_table(path: str) -> VersionedTable:
+def customer_table(path: str) -> TotalsTable:
     """Customer gold as totals. The number of amounts is kept because a mean cannot be merged without it."""
-    return VersionedTable(path, f"customer_id int, {aggregates.TOTALS_DDL}, bucket int", "bucket")
+    schema = f"customer_id int, {aggregates.TOTALS_DDL}"
+    return TotalsTable(path, schema, lambda rows: aggregates.add_up(rows, "customer_id"))
 
 
-def merge_customers(target: VersionedTable, batch: str, silver: DataFrame) -> None:
+def merge_customers(target: TotalsTable, batch: str, silver: DataFrame) -> None:
     """Add a batch of silver rows to the customer table, once: known customers are updated and new ones inserted."""
-    bucket = target.bucket_of(silver.sparkSession, "customer_id")
-    changes = aggregates.totals(silver, "customer_id").withColumn("bucket", bucket)
-    target.merge(batch, changes, lambda rows: aggregates.add_up(rows, "bucket", "customer_id"))
+    target.merge(batch, aggregates.totals(silver, "customer_id"))
 
 
 def change_feed(old_totals: DataFrame, new_silver: DataFrame) -> DataFrame:

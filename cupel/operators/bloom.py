@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.operators.skew import broadcast_if_small
 from cupel.sources import files
 
 _KEYS_PER_BLOCK = 16
@@ -45,7 +46,7 @@ class BloomTable:
 
     def screen(self, rows: DataFrame, key: str, flag: str) -> DataFrame:
         """Add the column ``flag``: true for every key in the filter, and for few others. Pass each key once."""
-        blocks = rows.sparkSession.read.schema(_SCHEMA).parquet(f"{self.path}/blocks")
+        blocks = broadcast_if_small(rows.sparkSession.read.schema(_SCHEMA).parquet(f"{self.path}/blocks"))
         hits = [F.col(name).bitwiseAND(mask) == mask for name, mask in _masks(key).items()]
         all_set = F.coalesce(reduce(operator.and_, hits), F.lit(False))
         return rows.join(blocks, self._block(key) == blocks["block"], "left").select(*rows.columns, all_set.alias(flag))

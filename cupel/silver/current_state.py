@@ -1,17 +1,18 @@
 """A silver table with one row per transaction id: the version with the latest record time.
 
 The table is partitioned by event date. New transactions and corrections mostly concern recent days, and a merge
-rewrites only the days that gain or lose a row.
+rewrites only the days that gain or lose a row. Of days that hold none of its ids, it only scans the id column.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import clock
+from cupel.operators.bloom import BloomTable
 from cupel.operators.skew import is_small
 from cupel.schemas.tables import ADDRESS
 from cupel.silver.decoding import transactions
-from cupel.sources.scratch import cut_lineage, new_folder
+from cupel.sources.scratch import cut_lineage, new_folder, temporary_folder
 from cupel.sources.table import load
 from cupel.sources.versioned import VersionedTable
 
@@ -58,7 +59,7 @@ def _merge(target: VersionedTable, batch: str, versions: DataFrame) -> None:
         target.replace(batch, (), _winners(versions))
         return
 
-    changes = cut_lineage(_changes(target.read(spark), cut_lineage(_winners(versions))))
+    changes = cut_lineage(_changes(target, cut_lineage(_winners(versions))))
     dates = F.explode(F.array_compact(F.array("event_date", "rival_date")))
     touched = target.partitions_of(changes.select(dates.alias("event_date")))
     stored, new_rows = target.read(spark, touched), changes.drop("rival_date")
@@ -69,17 +70,27 @@ def _merge(target: VersionedTable, batch: str, versions: DataFrame) -> None:
         target.replace(batch, touched, new_rows.unionByName(stored.join(superseded, "transaction_id", "left_anti")))
 
 
-def _changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
+def _changes(target: VersionedTable, offered: DataFrame) -> DataFrame:
     """The offered rows that are new or beat their id's stored row, with that row's partition as ``rival_date``."""
-    rivals = stored.select(
+    rivals = _possible_rivals(target, offered.select("transaction_id")).select(
         "transaction_id", F.struct(*_PRECEDENCE).alias("rival"), F.col("event_date").alias("rival_date")
     )
-    if is_small(offered_ids := offered.select("transaction_id")):
-        rivals = rivals.join(F.broadcast(offered_ids), "transaction_id", "left_semi")
     wins = F.col("rival").isNull() | (F.struct(*_PRECEDENCE) > F.col("rival"))
     return offered.join(rivals, "transaction_id", "left").where(wins).drop("rival")
 
 
+def _possible_rivals(target: VersionedTable, ids: DataFrame) -> DataFrame:
+    """Stored rows that include all with one of ``ids``, from only the days that hold one."""
+    spark = ids.sparkSession
+    places = target.read(spark).select("transaction_id", "event_date")
+    if is_small(ids):
+        days = target.partitions_of(places.join(F.broadcast(ids), "transaction_id", "left_semi"))
+        return target.read(spark, days).join(F.broadcast(ids), "transaction_id", "left_semi")
+    with temporary_folder(spark, "offered-ids") as folder:
+        likely = BloomTable.build(ids, "transaction_id", folder).screen(places, "transaction_id", "passes")
+        return target.read(spark, target.partitions_of(likely.where("passes").join(ids, "transaction_id", "left_semi")))
+
+
 def _winners(versions: DataFrame) -> DataFrame:
     """One row per id, with its partition. The maximum is taken within each task first, which tames a hot id."""
     winners = versions.groupBy("transaction_id").agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))

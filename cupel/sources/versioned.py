@@ -8,13 +8,13 @@ offering it again changes nothing. One job writes to a table at a time.
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.session import scoped_conf
 from cupel.sources import files
+from cupel.sources.commits import Commits
 from cupel.sources.scratch import cached
 
 _COPY = "copy"
@@ -33,12 +33,11 @@ class VersionedTable:
 
     def applied_batches(self, spark: SparkSession) -> list[str]:
         """The names of the batches that the table holds, oldest first."""
-        return [unquote(name.removesuffix(".json").partition("-")[2]) for name in self._commits(spark)]
+        return Commits(self.path).batches(spark)
 
     def current_folders(self, spark: SparkSession) -> dict[str, str]:
         """Each partition's value with the folder, relative to the table, of its current copy."""
-        commits = self._commits(spark)
-        return files.read_json(spark, f"{self.path}/_commits/{commits[-1]}") if commits else {}
+        return Commits(self.path).latest(spark)
 
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or the given ones. Later batches do not change the result."""
@@ -62,9 +61,8 @@ class VersionedTable:
         ``kept`` are stored rows that are still laid out by partition, and so are copied without a shuffle.
         """
         spark = rows.sparkSession
-        version = len(self._commits(spark))
         folders = {value: folder for value, folder in self.current_folders(spark).items() if value not in partitions}
-        copy = f"{_COPY}={version}-{uuid.uuid4().hex}"
+        copy = f"{_COPY}=c{uuid.uuid4().hex}"
         # Rebalancing splits a partition that is too big for one task and packs small ones together.
         laid_out = rows.hint("rebalance", self.partition_column)
         content = laid_out if kept is None else laid_out.unionByName(kept)
@@ -73,8 +71,7 @@ class VersionedTable:
         for name in files.names_in(spark, f"{self.path}/{copy}"):
             if name.startswith(f"{self.partition_column}="):
                 folders[name.partition("=")[2]] = f"{copy}/{name}"
-        commit = f"{self.path}/_commits/{version:010d}-{quote(batch, safe='')}.json"
-        files.create_json(spark, commit, folders)
+        Commits(self.path).add(spark, batch, folders)
 
     def merge(self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``changes`` once. ``combine`` reduces stored and new rows together to one row per key."""
@@ -87,16 +84,3 @@ class VersionedTable:
         with cached(changes):
             touched = self.partitions_of(changes)
             self.replace(batch, touched, combine(self.read(spark, touched).unionByName(changes)))
-
-    def bucket_of(self, spark: SparkSession, key: str) -> Column:
-        """A partition number for keys without a date.
-
-        A new table gets one bucket per core of the cluster, and keeps that number for good.
-        """
-        layout = f"{self.path}/_layout.json"
-        if not files.exists(spark, layout):
-            files.create_json(spark, layout, {"buckets": spark.sparkContext.defaultParallelism})
-        return F.pmod(F.xxhash64(key), F.lit(files.read_json(spark, layout)["buckets"])).cast("int")
-
-    def _commits(self, spark: SparkSession) -> list[str]:
-        return files.names_in(spark, f"{self.path}/_commits")

@@ -7,12 +7,9 @@ from cupel.silver.decoding import transactions
 from cupel.sources.replay import backfill
 from cupel.sources.streams import for_each_batch
 from cupel.sources.table import load
-from cupel.sources.versioned import VersionedTable
+from cupel.sources.totals import TotalsTable
 
-_COLUMNS = (
-    "customer_id int, currency string, total_spent double, transaction_count bigint, "
-    "last_message_at timestamp, bucket int"
-)
+_COLUMNS = "customer_id int, currency string, total_spent double, transaction_count bigint, last_message_at timestamp"
 
 
 def track_spending(messages: DataFrame, folder: str) -> DataFrame:
@@ -20,18 +17,17 @@ def track_spending(messages: DataFrame, folder: str) -> DataFrame:
 
     Each batch's totals are upserted into ``spending`` in ``folder`` once. That table is the only state; it is returned.
     """
-    spending = VersionedTable(f"{folder}/spending", _COLUMNS, "bucket")
+    spending = TotalsTable(f"{folder}/spending", _COLUMNS, _add_up)
     contributions = transactions(messages, "msg_timestamp", fields=["customer_id", "currency", "amount"]).select(
         "customer_id",
         "currency",
         F.col("amount").alias("total_spent"),
         F.lit(1).alias("transaction_count"),
         F.col("msg_timestamp").alias("last_message_at"),
-        spending.bucket_of(messages.sparkSession, "customer_id").alias("bucket"),
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spending.merge(str(batch_id), _add_up(batch), _add_up)
+        spending.merge(str(batch_id), batch)
 
     for_each_batch(contributions, folder, apply)
     return spending.read(messages.sparkSession).select(
@@ -51,7 +47,7 @@ def stream_customer_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("bucket", "customer_id", "currency").agg(
+    return rows.groupBy("customer_id", "currency").agg(
         F.sum("total_spent").alias("total_spent"),
         F.sum("transaction_count").alias("transaction_count"),
         F.max("last_message_at").alias("last_message_at"),

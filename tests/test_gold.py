@@ -1,15 +1,15 @@
 """Gold's null rules, overwrites, incremental updates and outside readers."""
 
-import json
 import math
 from dataclasses import replace
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
-from cupel.gold import aggregates, compatibility, incremental, rebuild, serving
+from cupel.gold import aggregates, compatibility, history, incremental, rebuild, serving
 from cupel.schemas.tables import HISTORY, MESSAGE
-from cupel.sources.table import Table
+from cupel.sources.table import Table, load
 from tests.compare import assert_same_rows
 from tests.rows import frame, history_row, land, message, tuples
 
@@ -75,34 +75,38 @@ def test_a_crawl_follows_an_overwrite_without_copying_or_removing_data(spark, se
     assert spark.catalog.currentDatabase() == "default"
 
 
-def test_an_export_logs_exactly_the_stored_files_under_the_base_protocol(spark, settings):
+def test_what_the_gold_stage_writes_is_readable_run_after_run(spark, settings):
     build_gold(spark, settings)
+    for _ in range(2):
+        audit = compatibility.audit_gold(spark, settings)
+        verdicts = audit.select("table_name", "format", "min_reader_version", "outside_row_count", "readable")
+        assert_same_rows(verdicts, [(name, "parquet", None, n, True) for name, n in zip(rebuild.TABLE_NAMES, (4, 5))])
+        rebuild.run(spark, settings)
+
+
+def test_int96_timestamps_are_unreadable_and_a_release_avoids_them(spark, settings):
+    table = rebuild.table(settings, "odd name 100%")
     with_timestamps = rebuild.customer_activity(frame(spark, HISTORY, SILVER))
-    rebuild.release(settings, rebuild.CUSTOMERS, with_timestamps.repartition(2))
-    verdicts = compatibility.export(spark, settings).select("table_name", "outside_row_count", "readable")
-    assert_same_rows(verdicts, [(rebuild.CUSTOMERS, 4, True), (rebuild.CURRENCIES, 5, True)])
-
-    table = rebuild.table(settings, rebuild.CUSTOMERS)
-    log = Path(table.path, "_delta_log", "00000000000000000000.json")
-    protocol, metadata, *adds = map(json.loads, log.read_text().splitlines())
-    assert protocol == {"protocol": {"minReaderVersion": 1, "minWriterVersion": 2}}
-    assert json.loads(metadata["metaData"]["schemaString"]) == table.read(spark).schema.jsonValue()
-    sizes = {file.name: file.stat().st_size for file in Path(table.path).glob("*.parquet")}
-    assert {line["add"]["path"]: line["add"]["size"] for line in adds} == sizes
-
-
-def test_the_audit_fails_a_table_that_asks_for_a_newer_reader(spark, folder):
-    table = Table(f"{folder}/upgraded")
-    table.overwrite(spark.range(3))
-    actions = [
-        {"protocol": {"minReaderVersion": 2, "minWriterVersion": 5}},
-        {"metaData": {"configuration": {"delta.columnMapping.mode": "name"}}},
-    ]
-    log = Path(table.path, "_delta_log", "00000000000000000000.json")
-    log.parent.mkdir()
-    log.write_text("\n".join(map(json.dumps, actions)))
-    verdict = compatibility.audit(spark, "upgraded", table).first()
-    assert (verdict.min_reader_version, verdict.column_mapping, verdict.readable) == (2, True, False)
+    table.overwrite(with_timestamps)
+    assert not compatibility.audit(spark, "plain", table).first().readable
+    rebuild.release(settings, "odd name 100%", with_timestamps)
+    assert compatibility.audit(spark, "released", table).first().readable
+
+
+def test_the_current_versions_of_the_history_are_gold(spark, sample_dir):
+    silver = load(spark, sample_dir, "silver_history")
+    current = history.customer_versions(silver).where("valid_until IS NULL").drop("valid_from", "valid_until")
+    assert_same_rows(current, aggregates.customer_spending(silver))
+
+
+def test_a_batch_of_twenty_customers_writes_twenty_rows(spark, folder):
+    table = incremental.customer_table(folder)
+    for batch, customers in {"history": 5_000, "small": 20}.items():
+        before = set(Path(folder).rglob("*.parquet"))
+        rows = [history_row(customer=customer) for customer in range(customers)] * 2
+        incremental.merge_customers(table, batch, frame(spark, HISTORY, rows))
+        written = set(Path(folder).rglob("*.parquet")) - before
+        assert sum(pq.read_metadata(file).num_rows for file in written) == customers
 
 
 def test_merged_batches_equal_a_full_recompute_however_often_they_are_offered(spark, folder):

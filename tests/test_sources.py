@@ -5,7 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from cupel.schemas.tables import SUBMISSION
@@ -13,6 +13,7 @@ from cupel.session import scoped_conf
 from cupel.sources import catalog, files, replay, scratch, streams
 from cupel.sources.batches import BatchTable
 from cupel.sources.table import Table
+from cupel.sources.totals import TotalsTable
 from cupel.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows
 from tests.rows import frame, land, submission, tuples
@@ -67,10 +68,55 @@ def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, folder, mon
     assert tuples(table.read(spark)) == [("a", 2, 1)]
 
 
-def test_a_table_keeps_the_number_of_buckets_it_began_with(spark, folder):
-    files.create_json(spark, f"{folder}/_layout.json", {"buckets": 3})
-    buckets = spark.range(100).select(VersionedTable(folder, COUNTS, "day").bucket_of(spark, "id")).distinct()
-    assert_same_rows(buckets, [(0,), (1,), (2,)])
+def test_small_parts_are_combined_without_rewriting_a_large_one(spark, folder):
+    table = TotalsTable(folder, COUNTS, add_up, max_parts=3)
+    assert table.read(spark).isEmpty()
+    table.merge("large", frame(spark, COUNTS, [(str(number), 1, 1) for number in range(5_000)]))
+    large = set(table.read(spark).inputFiles())
+    for batch in "abcdd":
+        table.merge(batch, frame(spark, COUNTS, [("7", 10, 1), (None, 1, 1)]))
+    assert large < set(table.read(spark).inputFiles())
+    assert len(files.names_in(spark, folder)) - len(table.unused_folders(spark)) <= 3
+    assert_same_rows(table.read(spark).where("total > 1"), [(1, "7", 41), (1, None, 4)])
+
+
+def stop_at_move(monkeypatch, number):
+    """Let the file system fail after that many renames."""
+    move, done = files.move, []
+
+    def limited(*arguments):
+        if len(done) == number:
+            raise OSError("stopped")
+        done.append(move(*arguments))
+
+    monkeypatch.setattr(files, "move", limited)
+
+
+@pytest.mark.parametrize("moves", [1, 2])
+def test_an_overwrite_keeps_a_whole_table_wherever_it_fails(spark, folder, monkeypatch, moves):
+    table = Table(f"{folder}/gold")
+    table.overwrite(spark.range(3))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_at_move(patch, moves)
+        table.overwrite(spark.range(5))
+    with pytest.raises(SparkRuntimeException):
+        table.overwrite(spark.range(9).where("assert_true(id < 8) IS NULL"))
+    assert table.read(spark).count() == {1: 3, 2: 5}[moves]
+    table.overwrite(spark.range(7))
+    assert table.read(spark).count() == 7 and sorted(os.listdir(folder)) == ["_spare-gold", "gold"]
+
+
+def test_a_half_published_folder_is_completed_without_doubling_a_row(spark, folder, monkeypatch):
+    rows = spark.range(40, numPartitions=4)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_at_move(patch, 2)
+        files.write_once(rows, f"{folder}/send")
+    published = set(files.names_in(spark, f"{folder}/send"))
+    land(f"{folder}/draft lost", rows.schema, [(0,)])
+    for name in ("send", "send", "draft lost"):
+        files.write_once(rows, f"{folder}/{name}")
+        assert_same_rows(spark.read.parquet(f"{folder}/{name}"), rows)
+    assert len(published) == 2 and published < set(files.names_in(spark, f"{folder}/send"))
 
 
 def test_small_files_are_never_replaced(spark, folder):
