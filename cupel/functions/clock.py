@@ -17,6 +17,9 @@ FIRST_MILLIS = -62_135_596_800_000
 LAST_MILLIS = 253_402_300_799_999
 YEAR_2000_MILLIS = 946_684_800_000
 
+# The earliest and the latest of some instants, in epoch microseconds. Both are None if there are none.
+Span = tuple[int | None, int | None]
+
 
 def epoch_micros(moment: datetime) -> int:
     """A zone-aware Python datetime as epoch microseconds."""
@@ -28,6 +31,11 @@ def latest_micros(rows: DataFrame, time: str) -> int | None:
     return rows.agg(F.unix_micros(F.max(time))).first()[0]
 
 
+def span_of(rows: DataFrame, time: str) -> Span:
+    """The span of a timestamp column. This runs a job."""
+    return tuple(rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first())
+
+
 def floor_div(number: Column, divisor: Column | int) -> Column:
     """Whole-number division that rounds down, also below zero, without a detour through doubles."""
     divisor = F.lit(divisor).cast("bigint")

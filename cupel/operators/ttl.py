@@ -6,10 +6,12 @@ rule accepts 0, 3600 and 7300.
 
 Spark shuffles by key and sorts, and each task follows its chains with numpy as the sorted rows stream past. A hot key
 is first spread over many tasks, which pass on only the few rows that could be accepted (see ``_could_be_accepted``).
+If a long span of time leaves many of those, they are cut into slices of time (see ``_accept_in_slices``).
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cupel.functions import clock
-from cupel.operators.skew import HotKeys, lookup_join, slice_count, spread_by_range
+from cupel.operators.skew import HotKeys, hot_key_rows, lookup_join, slice_count, spread_by_range
 from cupel.sources.scratch import cut_lineage
 
 # Marks an entry of the id store, which takes part as an accepted row that comes before all others of its key.
@@ -28,6 +30,9 @@ _STORED = "_stored"
 # Each further pass over a hot key's remaining rows uses this many times fewer tasks.
 _FAN_IN = 16
 
+# One task takes the remaining rows of all hot keys, up to as many as this many keys of just the hot size have.
+_UNSLICED_KEYS = 10
+
 # From the times of sorted rows, the rows that start a key, and the TTL: the rows to keep.
 _Marker = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
@@ -52,7 +57,8 @@ class TtlRule:
         """
         offered, hot_keys = self._offered(rows, store)
         if hot_keys:
-            offered = hot_keys.ordinary(offered).unionByName(self._candidates(offered, hot_keys))
+            ordinary = self._keep(hot_keys.ordinary(offered).repartition(self.key), _is_accepted)
+            return _without_entries(ordinary.unionByName(self._accept_hot(offered, hot_keys)))
         return _without_entries(self._keep(offered.repartition(self.key), _is_accepted))
 
     def with_holder(self, rows: DataFrame, store: DataFrame | None = None) -> DataFrame:
@@ -60,14 +66,14 @@ class TtlRule:
 
         An entry of ``store`` is a holder that has nothing but a time, one TTL before it expires.
         """
-        offered, hot_keys = self._offered(rows, store)
-        fields = [name for name in rows.columns if name != self.key]
-        result = self._scan_for_holders(hot_keys.ordinary(offered).repartition(self.key), fields)
-        if hot_keys:
-            accepted = self._keep(self._candidates(offered, hot_keys).repartition(self.key), _is_accepted)
-            holders = cut_lineage(accepted.select(self.key, F.struct(*fields).alias("holder")))
-            result = result.unionByName(self._look_up_holders(hot_keys.hot(offered), holders))
-        return _without_entries(result)
+        return self._with_holders(rows, store, [self.ttl_micros]).drop("ttl_micros", "is_repeat")
+
+    def trials(self, rows: DataFrame, ttls: Sequence[int]) -> DataFrame:
+        """``with_holder`` under each of several times to live, for which ordinary keys are shuffled only once.
+
+        Adds ``ttl_micros``, and ``is_repeat``: whether the key was accepted before the row's holder was.
+        """
+        return self._with_holders(rows, None, ttls)
 
     def next_store(self, store: DataFrame, accepted: DataFrame, now_micros: int | None) -> DataFrame:
         """The entries of ``store`` and of ``accepted`` that are live at ``now_micros``, the time of the last row.
@@ -79,6 +85,17 @@ class TtlRule:
         entries = accepted.select(self.key, clock.shifted(self.time, self.ttl_micros).alias("expires_at"))
         return store.unionByName(entries).where(F.col("expires_at") > clock.from_micros(now_micros))
 
+    def _with_holders(self, rows: DataFrame, store: DataFrame | None, ttls: Sequence[int]) -> DataFrame:
+        offered, hot_keys = self._offered(rows, store)
+        fields = [name for name in rows.columns if name != self.key]
+        result = self._scan_for_holders(hot_keys.ordinary(offered).repartition(self.key), fields, ttls)
+        for rule in (replace(self, ttl_micros=ttl) for ttl in ttls if hot_keys):
+            accepted = rule._accept_hot(offered, hot_keys)
+            holders = cut_lineage(accepted.select(self.key, F.struct(*fields).alias("holder")))
+            held = rule._look_up_holders(hot_keys.hot(offered), holders)
+            result = result.unionByName(held.withColumn("ttl_micros", F.lit(rule.ttl_micros)))
+        return _without_entries(result)
+
     def _offered(self, rows: DataFrame, store: DataFrame | None) -> tuple[DataFrame, HotKeys]:
         """The rows that take part together with the store's entries, and their hot keys."""
         takes_part = F.col(self.key).isNotNull() & F.col(self.time).isNotNull()
@@ -103,17 +120,60 @@ class TtlRule:
 
         return self._in_order(rows).mapInArrow(follow_chains, rows.schema)
 
-    def _scan_for_holders(self, rows: DataFrame, fields: list[str]) -> DataFrame:
+    def _scan_for_holders(self, rows: DataFrame, fields: list[str], ttls: Sequence[int]) -> DataFrame:
         """Give each row the ``fields`` of the last accepted row, where every key lies within one partition."""
-        key, time, ttl = self.key, self.time, self.ttl_micros
+        key, time = self.key, self.time
 
         def add_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _whole_keys(batches, key):
-                holders = _last_marked(_is_accepted(*_timeline(batch, key, time), ttl))
-                yield batch.append_column("holder", batch.select(fields).take(holders).to_struct_array())
+                times, starts_key = _timeline(batch, key, time)
+                for ttl in ttls:
+                    holders = _last_marked(_is_accepted(times, starts_key, ttl))
+                    held = batch.append_column("holder", batch.select(fields).take(holders).to_struct_array())
+                    trial = held.append_column("ttl_micros", pa.repeat(ttl, len(batch)))
+                    yield trial.append_column("is_repeat", pa.array(~starts_key[holders]))
 
         holder = StructField("holder", StructType([rows.schema[name] for name in fields]))
-        return self._in_order(rows).mapInArrow(add_holders, StructType([*rows.schema, holder]))
+        schema = StructType([*rows.schema, holder]).add("ttl_micros", "long").add("is_repeat", "boolean")
+        return self._in_order(rows).mapInArrow(add_holders, schema)
+
+    def _accept_hot(self, rows: DataFrame, hot_keys: HotKeys) -> DataFrame:
+        """The accepted rows and the stored entries of the hot keys."""
+        spark, candidates = rows.sparkSession, self._candidates(rows, hot_keys)
+        most_in_one_task = _UNSLICED_KEYS * hot_key_rows(spark)
+        if hot_keys.row_count > most_in_one_task:
+            candidates = cut_lineage(candidates)
+            if (count := candidates.count()) > most_in_one_task:
+                return self._accept_in_slices(candidates, slice_count(spark, count))
+        return self._keep(candidates.repartition(self.key), _is_accepted)
+
+    def _accept_in_slices(self, rows: DataFrame, slices: int) -> DataFrame:
+        """Follow long chains in consecutive slices of time.
+
+        Each slice first tells where a chain would leave it, for every way that it could enter. Those few rows are
+        strung together for each key, and each slice then starts from the last acceptance before it.
+        """
+        key, time, ttl = self.key, self.time, self.ttl_micros
+        entries = rows.where(_STORED).select(key, F.col(time).alias("_entered"))
+        current = lookup_join(rows, entries, [key], "left").where(F.col(time) >= F.coalesce("_entered", time))
+        ranged = spread_by_range(current.drop("_entered"), slices, key, F.desc(_STORED), time, *self.tie_break)
+        sliced = cut_lineage(ranged.withColumn("_slice", F.spark_partition_id()))
+
+        def find_exits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _whole_keys(batches, key):
+                times, starts_key = _timeline(batch, key, time)
+                for first, end in pairwise([*np.flatnonzero(starts_key), len(batch)]):
+                    ways_in, ways_out = (first + places for places in _exits(times[first:end], ttl))
+                    last = batch[time].take(ways_out)
+                    yield batch.select([key, "_slice", time]).take(ways_in).append_column("_last", last)
+
+        places = sliced.select(key, "_slice", time)
+        exits = self._in_order(sliced).mapInArrow(find_exits, places.withColumn("_last", F.col(time)).schema)
+        carries = exits.groupBy(key).applyInArrow(lambda table: _carries(table, time, ttl), places.schema)
+        marks = {_STORED: F.lit(True), "_is_carry": F.lit(True)}
+        primed = sliced.unionByName(carries.withColumns(marks), allowMissingColumns=True)
+        accepted = self._keep(primed.repartitionById(slices, "_slice"), _is_accepted)
+        return accepted.where(F.col("_is_carry").isNull()).drop("_slice", "_is_carry")
 
     def _candidates(self, rows: DataFrame, hot_keys: HotKeys) -> DataFrame:
         """The hot keys' rows without those that are provably blocked. The rule accepts the same rows of these."""
@@ -133,7 +193,7 @@ class TtlRule:
         firsts = holders.groupBy(self.key).agg(F.min(since).alias("_first"))
         at = F.greatest(F.unix_micros(self.time), "_first")
         placed = lookup_join(rows, firsts, [self.key]).withColumn("_lap", clock.floor_div(at, self.ttl_micros))
-        paired = lookup_join(placed, by_lap, [self.key, "_lap"])
+        paired = lookup_join(placed, by_lap, [self.key, "_lap"]).withColumn("is_repeat", since > F.col("_first"))
         return paired.where((at - since).between(0, self.ttl_micros - 1)).drop("_lap", "_first")
 
 
@@ -182,6 +242,31 @@ def _is_accepted(times: np.ndarray, starts_key: np.ndarray, ttl: int, given: np.
     return reached[:-1]
 
 
+def _exits(times: np.ndarray, ttl: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows at which a chain can enter one key's slice, each with the last row that it then accepts there.
+
+    Of neighbours that lead to the same last row, only the latest is listed.
+    """
+    following = np.searchsorted(times, times + ttl)
+    last = np.where(following < len(times), following, np.arange(len(times)))
+    while not np.array_equal(further := last[last], last):
+        last = further
+    ways_in = np.flatnonzero(np.diff(last[: following[0] + 1], append=-1))
+    return ways_in, last[ways_in]
+
+
+def _carries(exits: pa.Table, time: str, ttl: int) -> pa.Table:
+    """From one key's exits: each slice but the first, with the ``time`` of the last acceptance before it."""
+    exits = exits.sort_by([("_slice", "ascending"), (time, "ascending")])
+    slices, ways_in, ways_out = (exits[name].cast(pa.int64()).to_numpy() for name in ("_slice", time, "_last"))
+    firsts, taken = np.flatnonzero(np.diff(slices)) + 1, [0]
+    for first, end in pairwise([*firsts, len(exits)]):
+        way = first + np.searchsorted(ways_in[first:end], ways_out[taken[-1]] + ttl)
+        taken.append(way if way < end else taken[-1])
+    last_before = exits["_last"].take(np.array(taken[:-1], np.int64)).cast(pa.timestamp("us", "UTC"))
+    return exits.drop_columns([time, "_last"]).take(firsts).append_column(time, last_before)
+
+
 def _could_be_accepted(times: np.ndarray, starts_key: np.ndarray, ttl: int) -> np.ndarray:
     """Mark the rows of one band that could be accepted, whatever the other bands hold.
 

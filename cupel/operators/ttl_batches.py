@@ -1,17 +1,25 @@
-"""The time-to-live rule across batches that follow each other in time.
+"""The time-to-live rule across batches.
 
 The state is a table of the keys accepted within the last TTL, stored in the checkpoint with each batch. A per-key state
 function would pass a hot key's rows through one task and call Python once per key; this way a batch runs the same plan
 as a backlog does, with hot keys split.
+
+A batch that reaches back before an earlier one cannot trust that state, which may have forgotten its keys, if only
+because one clock was wrong. It recalls them from the accepted rows instead, for as far back as those are kept.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from cupel.functions import clock
+from cupel.operators.skew import lookup_join
 from cupel.operators.ttl import TtlRule
+from cupel.sources import files
 from cupel.sources.batches import BatchTable
+from cupel.sources.scratch import cut_lineage
 from cupel.sources.streams import checkpoint_in
 
 
@@ -28,17 +36,51 @@ class BatchedTtl:
         """The accepted rows of each batch."""
         return BatchTable(f"{self.folder}/accepted", self.schema)
 
+    @property
+    def late(self) -> BatchTable:
+        """Rows that came after a later row of their key was accepted. They are neither accepted nor blocked."""
+        return BatchTable(f"{self.folder}/late", self.schema)
+
     @property
     def live_keys(self) -> BatchTable:
         """The keys that were still blocked after each batch, with ``expires_at``."""
         entry = StructType([self.schema[self.rule.key], StructField("expires_at", TimestampType())])
         return BatchTable(f"{checkpoint_in(self.folder)}/live_keys", entry)
 
-    def accept(self, batch_id: int, rows: DataFrame, now_micros: int | None) -> DataFrame:
-        """Store and return the batch's accepted rows, once, and forget the keys that have lapsed by ``now_micros``."""
-        spark = rows.sparkSession
-        remembered = self.live_keys.read_batch(spark, batch_id - 1)
+    def accept(self, batch_id: int, rows: DataFrame, span: clock.Span) -> DataFrame:
+        """Store and return the accepted rows of a batch that covers ``span``, once, and forget the lapsed keys."""
+        spark, (earliest, latest) = rows.sparkSession, span
+        remembered, reached = self.live_keys.read_batch(spark, batch_id - 1), self._time_reached(spark, batch_id - 1)
+        if None not in (earliest, reached) and earliest < reached:
+            remembered = self._recall(spark, batch_id, earliest)
+            rows = self._without_late(batch_id, rows, remembered)
         self.accepted.write(batch_id, self.rule.accepted(rows, remembered))
         accepted = self.accepted.read_batch(spark, batch_id)
-        self.live_keys.write(batch_id, self.rule.next_store(remembered, accepted, now_micros))
+        now = max((time for time in (latest, reached) if time is not None), default=None)
+        self.live_keys.write(batch_id, self.rule.next_store(remembered, accepted, now))
+        if not files.exists(spark, self._clock_file(batch_id)):
+            files.create_json(spark, self._clock_file(batch_id), now)
         return accepted
+
+    def late_count(self, spark: SparkSession, batch_id: int) -> int:
+        """How many rows of the batch were set aside as late."""
+        return self.late.read_batch(spark, batch_id).count() if self.late.has(spark, batch_id) else 0
+
+    def _clock_file(self, batch_id: int) -> str:
+        return f"{checkpoint_in(self.folder)}/clock/{batch_id}.json"
+
+    def _time_reached(self, spark: SparkSession, batch_id: int) -> int | None:
+        path = self._clock_file(batch_id)
+        return files.read_json(spark, path) if files.exists(spark, path) else None
+
+    def _recall(self, spark: SparkSession, batch_id: int, since_micros: int) -> DataFrame:
+        """The last entry of each key that earlier batches left blocked at or after that time."""
+        time, ttl = self.rule.time, self.rule.ttl_micros
+        recent = self.accepted.read_before(spark, batch_id).where(F.col(time) > clock.from_micros(since_micros - ttl))
+        return cut_lineage(recent.groupBy(self.rule.key).agg(clock.shifted(F.max(time), ttl).alias("expires_at")))
+
+    def _without_late(self, batch_id: int, rows: DataFrame, entries: DataFrame) -> DataFrame:
+        paired = lookup_join(rows, entries, [self.rule.key], "left")
+        overtaken = (clock.shifted(self.rule.time, self.rule.ttl_micros) < F.col("expires_at")).eqNullSafe(True)
+        self.late.write(batch_id, paired.where(overtaken).select(*rows.columns))
+        return paired.where(~overtaken).select(*rows.columns)

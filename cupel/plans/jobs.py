@@ -58,7 +58,7 @@ def _record_schema(_: SparkSession, settings: Settings) -> object:
 REPORTS: Mapping[str, Job] = {
     "producer-counters": Job(dedup.run_counters, [_inbox, _record_schema]),
     "blocked-duplicates": Job(dedup.blocked_duplicates, [_inbox]),
-    "ttl-lengths": Job(dedup.compare_ttl_lengths, [_inbox]),
+    "ttl-lengths": Job(dedup.compare_ttl_lengths, [_inbox, _record_schema]),
     "source-systems": Job(source_stats.daily_source_stats, [_inbox, _record_schema]),
     "frames": Job(frames.split_frames, [_bronze]),
     "offset-gaps": Job(gaps.find_gaps, [_bronze]),

@@ -1,8 +1,6 @@
 """Duplicate blocking over a whole backlog of submissions. The clock is ``received_at``, so replays agree."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +24,10 @@ TTL_CHOICES = (300, 3_600, 21_600, 86_400)
 
 _IDENTITY = ("submission_id", "transaction_id", "received_at")
 _PAYLOAD = ("customer_id", "amount", "currency", "timestamp_ms")
+_TRADEOFF = (
+    "ttl_seconds int, accepted_count bigint, blocked_count bigint, "
+    "passed_repeat_count bigint, swallowed_change_count bigint"
+)
 
 
 def sendable(submissions: DataFrame, schema: RecordSchema) -> DataFrame:
@@ -45,25 +47,17 @@ def blocked_duplicates(submissions: DataFrame) -> DataFrame:
     )
 
 
-def compare_ttl_lengths(submissions: DataFrame, lengths: Sequence[int] = TTL_CHOICES) -> DataFrame:
-    """What blocking by id would do with each time to live, in seconds.
+def compare_ttl_lengths(inbox: DataFrame, schema: RecordSchema, lengths: Sequence[int] = TTL_CHOICES) -> DataFrame:
+    """What the producer would do to the valid submissions with each time to live, in seconds.
 
     A short one lets more repeats of an id pass, and a long one swallows more records that had changed.
     """
-    rows = submissions.select(*_IDENTITY, *_PAYLOAD)
-    id_count = rows.agg(F.count_distinct("transaction_id")).first()[0]
-
-    def trial(seconds: int) -> DataFrame:
-        rule = replace(ONCE_PER_ID, ttl_micros=seconds * clock.SECOND)
-        return rule.with_holder(rows).agg(
-            F.lit(seconds).alias("ttl_seconds"),
-            F.count_if(_is_holder()).alias("accepted_count"),
-            F.count_if(~_is_holder()).alias("blocked_count"),
-            (F.count_if(_is_holder()) - id_count).alias("passed_repeat_count"),
-            F.count_if(_payload_differs()).alias("swallowed_change_count"),
-        )
-
-    return reduce(DataFrame.unionByName, map(trial, lengths))
+    rows = inbox.where(is_valid(schema)).select(*_IDENTITY, *_PAYLOAD)
+    trials = ONCE_PER_ID.trials(rows, [seconds * clock.SECOND for seconds in lengths]).groupBy("ttl_micros")
+    kinds = _is_holder(), ~_is_holder(), _is_holder() & F.col("is_repeat"), _payload_differs()
+    counts = {ttl // clock.SECOND: rest for ttl, *rest in trials.agg(*map(F.count_if, kinds)).collect()}
+    report = [(seconds, *counts.get(seconds, [0] * len(kinds))) for seconds in lengths]
+    return inbox.sparkSession.createDataFrame(report, _TRADEOFF)
 
 
 def run_counters(submissions: DataFrame, schema: RecordSchema) -> DataFrame:
@@ -140,7 +134,7 @@ def ttl_dedup_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ttl_length_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats let through and changes swallowed for four times to live, to see whether an hour is the right one."""
-    return compare_ttl_lengths(load(spark, data_dir, "producer_inbox"))
+    return compare_ttl_lengths(load(spark, data_dir, "producer_inbox"), RecordSchema.load())
 
 
 def _is_holder() -> Column:

@@ -24,11 +24,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PublishCounts:
-    """What became of the records of one run. The three add up to the records offered."""
+    """What became of the records of one run. They add up to the records offered."""
 
     sent: int = 0
     blocked: int = 0
     invalid: int = 0
+    late: int = 0
 
 
 def inbox(settings: Settings) -> Table:
@@ -37,7 +38,7 @@ def inbox(settings: Settings) -> Table:
 
 
 def blocking(settings: Settings) -> BatchedTtl:
-    """The producer's memory: the submissions that it accepted, and the ids that it still blocks."""
+    """The producer's memory: the submissions that it accepted or set aside as late, and the ids that it still blocks."""
     return BatchedTtl(ONCE_PER_ID, settings.producer_folder, SUBMISSION)
 
 
@@ -77,15 +78,16 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_batch(batch: DataFrame, batch_id: int, settings: Settings, schema: RecordSchema) -> dict[str, int]:
     valid = is_valid(schema)
-    offered, valid_count, now = batch.agg(F.count("*"), F.count_if(valid), F.unix_micros(F.max("received_at"))).first()
+    micros = F.when(valid, F.unix_micros("received_at"))
+    offered, valid_count, *span = batch.agg(F.count("*"), F.count_if(valid), F.min(micros), F.max(micros)).first()
     invalid_table(settings).write(batch_id, invalid_rows(batch, schema))
 
-    accepted = blocking(settings).accept(batch_id, batch.where(valid), now)
+    accepted = blocking(settings).accept(batch_id, batch.where(valid), tuple(span))
     outgoing = accepted.select(
         framed_record(schema, settings.schema_id).alias("msg_value"),
         F.col("received_at").alias("msg_timestamp"),
         "submission_id",
     )
     settings.topic.send(f"publish-{query_id(batch)}-{batch_id}", outgoing)
-    sent = accepted.count()
-    return {"sent": sent, "blocked": valid_count - sent, "invalid": offered - valid_count}
+    sent, late = accepted.count(), blocking(settings).late_count(batch.sparkSession, batch_id)
+    return {"sent": sent, "blocked": valid_count - sent - late, "invalid": offered - valid_count, "late": late}

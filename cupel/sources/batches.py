@@ -40,6 +40,10 @@ class BatchTable:
             raise FileNotFoundError(f"{self.path} lacks batch {batch_id}")
         return self._read(spark, folders)
 
+    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        return self._read(spark, [folder for folder in self._folders(spark) if int(folder.split("/")[-2]) < batch_id])
+
     def read_last(self, spark: SparkSession) -> DataFrame:
         """The rows of the latest batch, for a table whose every batch is a whole snapshot."""
         return self._read(spark, self._folders(spark)[-1:])

@@ -24,7 +24,7 @@ def block_repeated_submissions(submissions: DataFrame, folder: str) -> DataFrame
     blocking = BatchedTtl(ONCE_PER_ID, folder, submissions.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        blocking.accept(batch_id, batch, clock.latest_micros(batch, "received_at"))
+        blocking.accept(batch_id, batch, clock.span_of(batch, "received_at"))
 
     for_each_batch(submissions, folder, apply)
     return blocking.accepted.read(submissions.sparkSession)
@@ -46,7 +46,7 @@ def refine_without_repeats(messages: DataFrame, folder: str) -> DataFrame:
         with cached(batch):
             refused = batch.where(~F.col(DECODED)).select(*ADDRESS, "msg_timestamp", "msg_value")
             quarantine_table(folder).write(batch_id, refused)
-            blocking.accept(batch_id, _records(batch), clock.latest_micros(batch, "msg_timestamp"))
+            blocking.accept(batch_id, _records(batch), clock.span_of(batch, "msg_timestamp"))
 
     for_each_batch(decoded, folder, apply)
     return blocking.accepted.read(messages.sparkSession).drop("msg_timestamp")

@@ -90,3 +90,8 @@ def test_a_lookup_broadcasts_only_a_table_that_is_small(request, history, plan_o
     assert "BroadcastExchange" in steps(plan_of(lookup_join(history, totals, ["customer_id"])))
     request.getfixturevalue("at_scale")
     assert "BroadcastExchange" not in steps(plan_of(lookup_join(history, totals, ["customer_id"])))
+
+
+def test_several_times_to_live_are_tried_in_one_shuffle(spark, sample_dir, plan_of):
+    plan = steps(plan_of(dedup.ONCE_PER_ID.trials(load(spark, sample_dir, "producer_inbox"), dedup.TTL_CHOICES)))
+    assert (plan.count("Scan"), plan.count("Exchange"), plan.count("MapInArrow")) == (1, 1, 1)

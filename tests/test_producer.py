@@ -34,6 +34,22 @@ def test_sent_ids_are_remembered_from_run_to_run(spark, settings):
     assert [tuple(fault.values()) for fault in violations] == [("customer_id", "out_of_range"), ("amount", "missing")]
 
 
+@pytest.mark.parametrize("amount", [None, 1.0])
+def test_a_wrong_clock_frees_no_id_and_overtaken_rows_are_set_aside(spark, settings, amount):
+    land(settings.inbox_table, SUBMISSION, [submission(1, 0, "a"), submission(2, 7200, "ahead", amount=amount)])
+    publish.run(spark, settings)
+    day_before = submission(4, -86_400, "a")
+    land(settings.inbox_table, SUBMISSION, [submission(3, 60, "a"), day_before, submission(5, -86_400, "unseen")])
+    assert publish.run(spark, settings) == PublishCounts(sent=1, blocked=1, late=1)
+    assert tuples(publish.blocking(settings).late.read(spark)) == [day_before]
+
+
+def test_the_trial_of_an_hour_is_what_the_producer_does(spark, settings, hostile_dir):
+    counts = publish.run(spark, replace(settings, inbox_table=f"{hostile_dir}/producer_inbox.parquet"))
+    trial = dedup.ttl_length_tradeoff(spark, hostile_dir).where("ttl_seconds = 3600").first()
+    assert (trial.accepted_count, trial.blocked_count) == (counts.sent, counts.blocked)
+
+
 def test_a_failed_send_is_repeated_and_not_blocked_as_a_duplicate(spark, settings, monkeypatch):
     def refuse(*_):
         raise OSError("the topic is unreachable")
@@ -95,3 +111,25 @@ def test_every_source_line_goes_to_the_inbox_or_the_quarantine(spark, folder):
     inbox = spark.read.schema(SUBMISSION).parquet(source_lines.inbox_path(f"{folder}/lines"))
     assert tuples(inbox) == [(0, START, "a", 7, 2.0, "EUR", 17_000, None)]
     assert_same_rows(quarantine, [(1, "timestamp", texts[1]), (2, "malformed", "{cut"), (3, "blank", None)])
+
+
+def test_rare_but_valid_numbers_and_the_limits_of_the_parser(spark):
+    sound = {"transaction_id": '"a"', "user_id": '"user-7"', "amount": "2", "currency": '"EUR"', "timestamp": "17"}
+    cases = [
+        ("transaction_id", "1e400", "transaction_id"),
+        ("currency", "-1e999", "currency"),
+        ("amount", "1e400", None),
+        ("amount", '"Infinity"', "amount"),
+        ("timestamp", "1e-30", "timestamp"),
+        ("timestamp", "17.000000000000000000000000000001", "timestamp"),
+        ("timestamp", "1.7e9", None),
+        ("timestamp", "17.00", None),
+        ("other", "[" * 200 + "]" * 200, None),
+        ("other", "[" * 1_100 + "]" * 1_100, "malformed"),
+        ("other", "9" * 1_200, "malformed"),
+        ("other", '{"a": 1, "a": 2}', "malformed"),
+    ]
+    texts = [", ".join(f'"{k}": {v}' for k, v in (sound | {name: value}).items()) for name, value, _ in cases]
+    lines = frame(spark, SOURCE_LINE, [(number, START, f"{{{text}}}") for number, text in enumerate(texts)])
+    converted = source_lines.convert(lines).select("line_id", "reason")
+    assert_same_rows(converted, [(number, reason) for number, (_, _, reason) in enumerate(cases)])

@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import HotKeys
+from cupel.operators import ttl
+from cupel.operators.skew import HOT_KEY_ROWS, HotKeys
 from cupel.operators.ttl import TtlRule
 from cupel.operators.ttl_batches import BatchedTtl
+from cupel.session import scoped_conf
 from tests.compare import assert_same_rows
 from tests.rows import frame, tuples
 
@@ -63,6 +65,21 @@ def test_a_hot_key_reaches_its_last_task_as_a_few_rows(spark, monkeypatch):
     assert rule._candidates(*rule._offered(rows, store=None)).count() < 3_000
 
 
+def test_one_key_over_a_year_is_shared_among_tasks(spark, monkeypatch):
+    def with_row_limit(batches, key, whole_keys=ttl._whole_keys):
+        for batch in whole_keys(batches, key):
+            if len(batch) > 8_000:
+                raise MemoryError(f"{len(batch)} rows of one key in one task")
+            yield batch
+
+    draw = random.Random(0)
+    rows = [("stuck", draw.randrange(365 * 24 * TTL), number) for number in range(40_000)]
+    monkeypatch.setattr(ttl, "_whole_keys", with_row_limit)
+    monkeypatch.setattr("cupel.operators.skew._MAX_SLICE_ROWS", 5_000)
+    with scoped_conf(spark, {HOT_KEY_ROWS: "500"}):
+        assert_same_rows(RULE.accepted(frame(spark, ROW, rows)), accepted_by_loop(rows))
+
+
 def test_several_passes_over_a_hot_key_keep_every_accepted_row(spark, at_scale, monkeypatch):
     find = HotKeys.find
     monkeypatch.setattr(HotKeys, "find", lambda rows, keys: HotKeys(keys, find(rows, keys).hashes, 70_000_000))
@@ -75,7 +92,7 @@ def test_batches_remember_live_keys_and_forget_lapsed_ones(spark, folder):
     blocking = BatchedTtl(RULE, folder, frame(spark, ROW, []).schema)
     for batch_id in [0, 1, 2, 2, 3]:
         rows = batches[batch_id]
-        blocking.accept(batch_id, frame(spark, ROW, rows), max((time for _, time, _ in rows), default=None))
+        blocking.accept(batch_id, frame(spark, ROW, rows), (rows[0][1], rows[-1][1]) if rows else (None, None))
     assert_same_rows(blocking.accepted.read(spark), accepted_by_loop(sum(batches, [])))
     assert_same_rows(blocking.live_keys.read_batch(spark, 2), [("b", TTL + 10), ("c", 2 * TTL)])
 
