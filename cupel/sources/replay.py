@@ -1,13 +1,13 @@
 """Backfills: hand a stored table to a streaming job in time order, one stretch of time after another."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import clock
-from cupel.sources.scratch import new_folder, temporary_folder
+from cupel.sources import files
+from cupel.sources.scratch import new_folder, stored_apart, temporary_folder
 from cupel.sources.table import Table
 
 DEFAULT_STRETCHES = 3
@@ -31,17 +31,21 @@ def backfill(
 
 def time_stretches(rows: DataFrame, time: str, count: int = DEFAULT_STRETCHES) -> list[DataFrame]:
     """Cut ``rows`` into ``count`` consecutive stretches of similar size. ``time`` is never null."""
+    stretch = _stretch_number(rows, time, count)
+    return [rows.where(stretch == number) for number in range(count)]
+
+
+def _stretch_number(rows: DataFrame, time: str, count: int) -> Column:
     shares = [step / count for step in range(1, count)]
     cuts = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100)).first()[0] if shares else []
-    stretches = []
-    for start, end in pairwise([None, *(cuts or [0] * len(shares)), None]):
-        stretch = rows if start is None else rows.where(F.col(time) >= clock.from_micros(start))
-        stretches.append(stretch if end is None else stretch.where(F.col(time) < clock.from_micros(end)))
-    return stretches
+    return sum(((F.col(time) >= clock.from_micros(cut)).cast("int") for cut in cuts or []), F.lit(0))
 
 
 def _feed(rows: DataFrame, time: str, stretches: int, path: str) -> Iterator[DataFrame]:
-    """Yield the stream of the files in ``path``, each time with the next stretch of ``rows`` added to them."""
-    for stretch in time_stretches(rows, time, stretches):
-        stretch.write.parquet(path, mode="append")
-        yield Table(path, rows.schema).read_stream(rows.sparkSession)
+    """Write all stretches in one pass. Then yield the same stream again and again, each time with one more of them."""
+    spark, names = rows.sparkSession, list(map(str, range(stretches)))
+    stored_apart(rows, _stretch_number(rows, time, stretches), f"{path}/waiting", **dict.fromkeys(names, rows.columns))
+    files.make_folder(spark, f"{path}/arrived")
+    for name in names:
+        files.move(spark, f"{path}/waiting/table={name}", f"{path}/arrived/{name}")
+        yield Table(f"{path}/arrived/*", rows.schema).read_stream(spark)

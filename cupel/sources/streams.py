@@ -1,6 +1,5 @@
 """Run streaming queries over what is available now, and wait for them."""
 
-import logging
 from collections.abc import Callable
 from contextlib import ExitStack
 
@@ -10,8 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cupel.session import scoped_conf
 from cupel.sources import files
 
-log = logging.getLogger(__name__)
-
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -26,7 +23,7 @@ def file_source_options(max_files: int | None) -> dict[str, str | int]:
 def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Resume the queries from their checkpoints, side by side, and return once all available input is processed.
 
-    A failed batch raises, and no query is left running.
+    A failed batch raises, and so does one that dropped rows behind its watermark. No query is left running.
     """
     with ExitStack() as running:
         queries = []
@@ -36,7 +33,7 @@ def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
             running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
-            _warn_of_late_rows(query)
+            _refuse_dropped_rows(query)
 
 
 def checkpoint_in(folder: str) -> str:
@@ -93,7 +90,7 @@ def _claim(spark: SparkSession, folder: str, owner: str) -> None:
         raise ValueError(f"{folder} was written with another checkpoint than {checkpoint_in(folder)}")
 
 
-def _warn_of_late_rows(query: StreamingQuery) -> None:
+def _refuse_dropped_rows(query: StreamingQuery) -> None:
     late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
     if late:
-        log.warning("query %s: the input was out of time order, and %d rows came behind the watermark", query.id, late)
+        raise RuntimeError(f"query {query.id} dropped {late} rows that came behind its watermark")

@@ -7,8 +7,9 @@ from cupel.functions import clock
 from cupel.schemas.tables import ADDRESS
 from cupel.silver.decoding import transactions
 from cupel.sources.replay import backfill
-from cupel.sources.streams import drain, open_groups
+from cupel.sources.streams import open_groups
 from cupel.sources.table import Table, load
+from cupel.streaming.intake import admit
 
 # A record is timely if its own time lies at most this far before and after its message's time.
 MAX_DELAY = clock.HOUR
@@ -18,24 +19,23 @@ MAX_LEAD = 5 * clock.MINUTE
 def track_currency_windows(messages: DataFrame, folder: str) -> DataFrame:
     """Total the timely records per currency over hours that start every 15 minutes.
 
-    Windows that can no longer change are appended to ``windows`` in ``folder``, and untimely records to ``untimely``.
-    Returns all windows, the open ones included. Timeliness is judged against a record's own message, not against the
-    watermark, so batch boundaries change nothing.
+    Windows that can no longer change are appended to ``windows`` in ``folder``. Returns all windows, the open ones
+    included. Timeliness is judged against a record's own message, not against the watermark, so batch boundaries change
+    nothing. ``intake.set_aside`` has the 'untimely' records, and the 'late' ones of messages that came out of order.
     """
-    spark = messages.sparkSession
-    untimely = transactions(messages, *ADDRESS, "msg_timestamp").where(~_is_timely())
-    timely = transactions(messages, "msg_timestamp", fields=["amount", "currency", "timestamp"]).where(_is_timely())
+    spark, checkpoint = messages.sparkSession, f"{folder}/checkpoints/windows"
+    records, event_time = transactions(messages, *ADDRESS, "msg_timestamp"), clock.from_millis(F.col("timestamp"))
+    timely = admit(records, event_time, folder, checkpoint, fault=F.when(~_is_timely(), "untimely"))
     windows = (
-        timely.select("amount", "currency", clock.from_millis(F.col("timestamp")).alias("event_time"))
+        timely.select("amount", "currency", event_time.alias("event_time"))
         # No timely record can lie further than this behind one that came before it.
         .withWatermark("event_time", f"{(MAX_DELAY + MAX_LEAD) // clock.SECOND} seconds")
         .groupBy(F.window("event_time", "1 hour", "15 minutes"), "currency")
         .agg(F.sum("amount").alias("total_volume"), F.count("*").alias("total_count"))
         .select(F.col("window.start").alias("window_start"), "currency", "total_volume", "total_count")
     )
-    closed, checkpoint = Table(f"{folder}/windows", windows.schema), f"{folder}/checkpoints/windows"
-    side_table = Table(f"{folder}/untimely")
-    drain(spark, closed.appender(windows, checkpoint), side_table.appender(untimely, f"{folder}/checkpoints/untimely"))
+    closed = Table(f"{folder}/windows", windows.schema)
+    closed.append_stream(windows, checkpoint)
 
     result = closed.read(spark)
     still_open = open_groups(spark, checkpoint, "total_volume: double, total_count: bigint")

@@ -8,6 +8,7 @@ from cupel.session import scoped_conf
 from cupel.sources.replay import backfill
 from cupel.sources.streams import checkpoint_in, open_groups
 from cupel.sources.table import Table, load
+from cupel.streaming.intake import admit
 
 SESSION_GAP = "30 minutes"
 
@@ -24,11 +25,11 @@ def track_sessions(submissions: DataFrame, folder: str) -> DataFrame:
     """Group each customer's submissions into sessions that end after a pause of more than 30 minutes.
 
     Sessions have no maximum length. Closed ones are appended to ``sessions`` in ``folder``. Returns all sessions, the
-    open ones included.
+    open ones included. Submissions that come out of order, behind the watermark, go to ``intake.set_aside``.
     """
-    spark = submissions.sparkSession
+    spark, checkpoint = submissions.sparkSession, checkpoint_in(folder)
     sessions = _as_sessions(
-        submissions.where(F.col("customer_id").isNotNull())
+        admit(submissions.where(F.col("customer_id").isNotNull()), F.col("received_at"), folder, checkpoint)
         # The margin keeps a session open for rows of the same instant that come in the next batch.
         .withWatermark("received_at", "1 second")
         .groupBy("customer_id", F.session_window("received_at", SESSION_GAP))
@@ -38,7 +39,7 @@ def track_sessions(submissions: DataFrame, folder: str) -> DataFrame:
             F.max(F.when(is_finite("amount"), F.col("amount"))).alias("max_amount"),
         )
     )
-    closed, checkpoint = Table(f"{folder}/sessions", sessions.schema), checkpoint_in(folder)
+    closed = Table(f"{folder}/sessions", sessions.schema)
     with scoped_conf(spark, _MERGE_BEFORE_SHUFFLE):
         closed.append_stream(sessions, checkpoint)
 

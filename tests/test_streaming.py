@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cupel.schemas.tables import DELIVERY_REPORT, MESSAGE, SUBMISSION
 from cupel.sources.table import Table
-from cupel.streaming import currency_windows, decode_health, dedup, deliveries, sessions, spending, velocity
+from cupel.streaming import currency_windows, decode_health, dedup, deliveries, intake, sessions, spending, velocity
 from tests.compare import assert_same_rows
 from tests.plain_avro import framed
 from tests.rows import START, at, land, message, raw_message, record, submission, tuples
@@ -86,7 +86,34 @@ def test_windows_are_released_only_when_no_timely_record_can_reach_them(spark, t
     windows = currency_windows.track_currency_windows(topic(sent(3, 7199, 3599), sent(4, 7199, 3598)), folder)
     counts = dict(tuples(windows.select("window_start", "total_count")))
     assert (counts[START], sum(counts.values())) == (2, 3 * 4)
-    assert_same_rows(spark.read.parquet(f"{folder}/untimely").select("msg_offset"), [(2,), (4,)])
+    assert_same_rows(intake.set_aside(spark, folder).select("msg_offset", "reason"), [(2, "untimely"), (4, "untimely")])
+
+
+def test_messages_are_decoded_once_and_a_lagging_one_is_set_aside(spark, topic, folder, monkeypatch):
+    decoded, decode = spark.sparkContext.accumulator(0), currency_windows.transactions
+
+    def count(batches):
+        for batch in batches:
+            decoded.add(len(batch))
+            yield batch
+
+    def counted(*arguments, **options):
+        records = decode(*arguments, **options)
+        return records.mapInArrow(count, records.schema)
+
+    monkeypatch.setattr(currency_windows, "transactions", counted)
+    currency_windows.track_currency_windows(topic(message(0, seconds=4 * 3600)), folder)
+    windows = currency_windows.track_currency_windows(topic(message(1), message(2, seconds=4 * 3600)), folder)
+    assert [count for (count,) in tuples(windows.select("total_count"))] == [2] * 4
+    assert tuples(intake.set_aside(spark, folder).select("msg_offset", "reason")) == [(1, "late")]
+    assert decoded.value == 3
+
+
+def test_a_submission_behind_the_watermark_is_set_aside(spark, inbox, folder):
+    sessions.track_sessions(inbox(submission(1, 67 * 60)), folder)
+    result = sessions.track_sessions(inbox(submission(2, 0), submission(3, 67 * 60)), folder)
+    assert tuples(result.select("submission_count")) == [(2,)]
+    assert tuples(intake.set_aside(spark, folder).select("submission_id", "reason")) == [(2, "late")]
 
 
 def test_a_session_continues_across_a_restart_after_exactly_the_gap(spark, inbox, folder):
