@@ -4,6 +4,10 @@ Agarwal et al., "Mergeable Summaries" (2012): with k counters, a count is too lo
 the batches fall.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +29,27 @@ def summary_table(folder: str) -> BatchTable:
     return BatchTable(f"{checkpoint_in(folder)}/summary", _SUMMARY)
 
 
+def task_counts(customers: DataFrame, size: int = COUNTERS) -> DataFrame:
+    """At most ``size`` counters from each task, and under a null customer the ``rows`` that these do not count."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, counts, seen = np.empty(0, np.int32), np.empty(0, np.int64), 0
+        for batch in batches:
+            seen += len(batch)
+            ids, places = np.unique(np.append(ids, batch["customer_id"]), return_inverse=True)
+            counts = np.bincount(places, np.append(counts, np.ones(len(batch)))).astype(np.int64)
+            counts -= np.sort(counts)[:-size].max(initial=0)
+            ids, counts = ids[counts > 0], counts[counts > 0]
+        named = pa.array([*ids, None], pa.int32())
+        yield pa.record_batch({"customer_id": named, "rows": np.append(counts, seen - counts.sum())})
+
+    return customers.select("customer_id").mapInArrow(summarise, "customer_id int, rows bigint")
+
+
 def merge_counts(summary: DataFrame, counts: DataFrame, size: int = COUNTERS) -> DataFrame:
     """Add a batch's ``rows`` per ``customer_id`` to a summary, and cut it back to ``size`` counters."""
     seen = summary.select("decoded_count").union(counts.select("rows")).agg(F.sum("decoded_count")).first()[0]
-    both = summary.select(F.inline("counters")).unionByName(counts)
+    both = summary.select(F.inline("counters")).unionByName(counts.dropna())
     merged = both.groupBy("customer_id").agg(F.sum("rows").alias("rows"))
     leaders = merged.orderBy(F.desc("rows"), "customer_id").limit(size + 1)
     packed = leaders.agg(
@@ -51,7 +72,7 @@ def track_heavy_customers(messages: DataFrame, folder: str) -> DataFrame:
     summaries = summary_table(folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy("customer_id").agg(F.count("*").alias("rows"))) as counts:
+        with cached(task_counts(batch)) as counts:
             summaries.write(batch_id, merge_counts(summaries.read_batch(batch.sparkSession, batch_id - 1), counts))
 
     for_each_batch(transactions(messages, fields=["customer_id"]), folder, apply)

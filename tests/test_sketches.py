@@ -69,7 +69,7 @@ def test_the_summary_stays_bounded_with_far_more_customers_than_counters(spark,
     for batch_id in range(3):
         batch = Counter(int(draw.paretovariate(0.5)) + batch_id for _ in range(1_000))
         exact += batch
-        counts = frame(spark, "customer_id int, rows bigint", batch.items())
+        counts = heavy_customers.task_counts(frame(spark, "customer_id int", zip(batch.elements())), size)
         summaries.write(batch_id, heavy_customers.merge_counts(summaries.read_batch(spark, batch_id - 1), counts, size))
     summary = summaries.read_last(spark).first()
     counters = dict(summary.counters)
