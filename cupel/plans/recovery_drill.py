@@ -29,7 +29,8 @@ class PlannedStop(RuntimeError):
 def run_drill(spark: SparkSession, settings: Settings) -> list[Failure]:
     """Run an empty lake's stages with one stop in each, check the control totals, and return the stops.
 
-    The topic must be a folder of at least two files, so that a batch can be committed before the stop.
+    The topic must be a folder of at least two files, so that a batch can be committed before the stop. Raises if
+    a stage was not stopped as planned, since the drill has then shown nothing.
     """
     stages = {
         "bronze": _StoppedOnce(ingest.run, lambda: settings.topic.read(spark)),
@@ -37,6 +38,9 @@ def run_drill(spark: SparkSession, settings: Settings) -> list[Failure]:
         "gold": partial(rebuild.run, tap=_StopBeforeSecondTable()),
     }
     failures = run_stages(spark, replace(settings, retries=1, retry_delay_seconds=0), stages)
+    stopped = {failure.stage for failure in failures if PlannedStop.__name__ in f"{failure.error!r} {failure.error}"}
+    if missed := [name for name in stages if name not in stopped]:
+        raise RuntimeError(f"the drill did not stop {' and '.join(missed)}")
     reconcile(spark, settings)
     return failures
 

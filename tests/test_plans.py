@@ -74,6 +74,12 @@ def test_every_stage_recovers_from_a_stop_in_the_middle_of_its_work(spark, setti
     assert not spark.streams.active
 
 
+def test_a_drill_that_stops_nothing_fails(spark, settings):
+    land(settings.topic_folder, MESSAGE, [message(0)])
+    with pytest.raises(RuntimeError, match="did not stop bronze and silver"):
+        recovery_drill.run_drill(spark, settings)
+
+
 def test_control_totals_show_which_layer_is_behind(spark, settings):
     land(settings.topic_folder, MESSAGE, [message(0)])
     stages.run_stages(spark, settings)
