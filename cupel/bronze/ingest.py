@@ -1,5 +1,6 @@
 """The bronze stage: copy the topic into an append-only table, incrementally and exactly once."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +10,39 @@ from cupel.sources.scratch import new_folder
 from cupel.sources.table import Table, Tap, input_table, untouched
 
 
+class NoMessageValues(ValueError):
+    """A table that was named as bronze has no column of message values."""
+
+
 def table(settings: Settings) -> Table:
     """The bronze table."""
     return Table(settings.bronze_table, MESSAGE, settings.table_format)
 
 
+def value_column(spark: SparkSession, settings: Settings) -> str:
+    """The name under which bronze stores message values: the lake's own, or the message source's.
+
+    A declared schema would read a missing column as nulls, so the stored one is looked at. Raises ``NoMessageValues``.
+    """
+    try:
+        stored = dict(Table(settings.bronze_table, format=settings.table_format).read(spark).dtypes)
+    except AnalysisException:
+        if table(settings).read(spark).inputFiles():
+            raise
+        return "msg_value"
+    for name in ("msg_value", "value"):
+        if stored.get(name) == "binary":
+            return name
+    raise NoMessageValues(f"{settings.bronze_table} has no binary column msg_value or value, only {stored}")
+
+
+def read_values(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Bronze as a stream of ``msg_value``, whichever job stored it."""
+    name = value_column(spark, settings)
+    values = Table(settings.bronze_table, f"{name} binary", settings.table_format)
+    return values.read_stream(spark, settings.max_files_per_batch).select(F.col(name).alias("msg_value"))
+
+
 def run(spark: SparkSession, settings: Settings, tap: Tap = untouched) -> None:
     """Append the messages that are new since the checkpoint. Nothing is parsed, filtered or shuffled."""
     messages = settings.topic.read_stream(spark, settings.max_files_per_batch)

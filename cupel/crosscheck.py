@@ -11,8 +11,13 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def sql(name: str) -> str:
-    """The statement ``name``, with every ``{{other}}`` replaced by that statement as a subquery."""
+    """The statement ``name``, expanded."""
     found = list(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
     if len(found) != 1:
         raise LookupError(f"expected one SQL file named {name}, found {len(found)}")
-    return _INCLUDE.sub(lambda include: f"(\n{sql(include[1])})", found[0].read_text(encoding="utf-8"))
+    return expand(found[0].read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """Replace every ``{{name}}`` by that statement as a subquery."""
+    return _INCLUDE.sub(lambda include: f"(\n{sql(include[1])})", text)

@@ -43,6 +43,11 @@ def with_event_time(records: DataFrame) -> DataFrame:
     return records.withColumn("event_timestamp", clock.from_millis(F.col("timestamp")))
 
 
+def as_silver(history: DataFrame) -> DataFrame:
+    """Rows of the history table under silver's column names."""
+    return history.withColumnRenamed("timestamp_ms", "timestamp")
+
+
 def as_history(silver: DataFrame) -> DataFrame:
     """Silver rows under the history table's column names, which the reports and checks expect."""
     return silver.withColumnRenamed("timestamp", "timestamp_ms")

@@ -19,7 +19,7 @@ def table(settings: Settings) -> Table:
 def run(spark: SparkSession, settings: Settings, tap: Tap = untouched) -> None:
     """Append one row per bronze row that is new since the checkpoint. A broken message gives nulls, not a failure."""
     schema = settings.record_schema()
-    bronze = ingest.table(settings).read_stream(spark, settings.max_files_per_batch)
+    bronze = ingest.read_values(spark, settings)
     table(settings).append_stream(tap(silver_rows(bronze, schema)), settings.silver_checkpoint)
 
 

@@ -3,12 +3,14 @@
 import json
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
+from cupel.bronze.ingest import NoMessageValues
 from cupel.schemas.record import RecordSchema
 from cupel.schemas.tables import ADDRESS, HISTORY, MESSAGE
-from cupel.silver import current_state, evolution, fidelity, quarantine, refine
+from cupel.silver import current_state, evolution, fidelity, quarantine, refine, repair
 from cupel.sources.table import load
 from tests import plain_avro
 from tests.compare import assert_same_rows, run_sql
@@ -140,3 +142,24 @@ def test_round_trips_tell_lost_bytes_from_other_spellings(spark):
             (None, "undecodable", 1, 0),
         ],
     )
+
+
+def test_bronze_under_the_sources_column_names_is_read_and_one_without_values_refused(spark, settings, folder):
+    land(f"{folder}/valueless", "key binary, timestamp timestamp", [(None, START)])
+    with pytest.raises(NoMessageValues):
+        refine.run(spark, replace(settings, bronze_table=f"{folder}/valueless"))
+    assert not Path(settings.silver_table).exists()
+    land(settings.bronze_table, "value binary, timestamp timestamp", [(framed(record()), 0)])
+    refine.run(spark, settings)
+    assert tuples(refine.table(settings).read(spark)) == [history_row()]
+
+
+def test_a_repair_mends_what_it_can_and_quarantines_the_rest_unchanged(spark, folder):
+    unsound = [((None,) * 6, "transaction_id"), (("b", 1, 1.0, "  ", 1_765_152_000, 5), "currency")]
+    unsound += [(("c", 1, float("inf"), "usd", 0, 0), "amount"), (("d", 1, 1.0, "usd", 999_999_999, 0), "timestamp_ms")]
+    rows = [("", -1, 0.0, " eur ", 1_765_152_000, None)] * 2 + [row for row, _ in unsound]
+    repaired, set_aside = repair.repair(frame(spark, HISTORY, rows), f"{folder}/first")
+    assert tuples(repaired) == [("", -1, 0.0, "EUR", START // 1000, START)] * 2
+    assert_same_rows(set_aside, [(*row, reason) for row, reason in unsound])
+    again, _ = repair.repair(spark.read.parquet(repair.repaired_path(f"{folder}/first")), f"{folder}/second")
+    assert_same_rows(again, repaired)
