@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BinaryType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -85,6 +86,10 @@ SCHEMA_VERSION = _table(
     registered_at=TimestampType(),
 )
 
+ERASURE_REQUEST = _table(request_id=LongType(), customer_id=LongType(), requested_at=TimestampType())
+
+EXCHANGE_RATE = _table(rate_id=LongType(), currency=StringType(), rate_date=DateType(), usd_rate=DoubleType())
+
 INPUT_TABLES = {
     "topic_messages": MESSAGE,
     "silver_history": HISTORY,
@@ -94,4 +99,6 @@ INPUT_TABLES = {
     "checkpoint_ranges": OFFSET_RANGE,
     "source_lines": SOURCE_LINE,
     "schema_versions": SCHEMA_VERSION,
+    "erasure_requests": ERASURE_REQUEST,
+    "exchange_rates": EXCHANGE_RATE,
 }

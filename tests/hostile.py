@@ -8,6 +8,7 @@ import json
 import math
 import random
 from collections.abc import Iterable
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -49,6 +50,7 @@ _IDS += [_IDS[-1] + "\n", *(f"t{number}" for number in range(150))]
 _CUSTOMERS = [0, -1, 2**31 - 1, -(2**31), *range(1, 14)]
 _CURRENCIES = ["USD", "USD", "USD", "EUR", "EUR", "TRY", "usd", " EUR", "TRY ", "\tUSD", "", "ＵＳＤ", "uſd", "GBP"]
 _AMOUNTS = [10.0, 10.0, 10.0, 10.0, 12.5, 9.25, 11.0, 0.0, -0.0, -3.5, 0.125, 1e7, -1e6]
+_RATES = [1.25, 0.5, 2.0, None, 0.0, -1.0, math.nan, math.inf]
 _JITTERS = [0, 0, 0, 0, 1, -1, 999, 1000, -1000]
 _ODD_MILLIS = [0, -1, 1_765_152_000, 999_999_999, 946_684_799_999, 946_684_800_000, 4_102_444_799_999]
 _EXTREME_MILLIS = [LAST_MILLIS, LAST_MILLIS + 1, FIRST_MILLIS, FIRST_MILLIS - 1, 2**63 - 1, -(2**63)]
@@ -73,6 +75,11 @@ def write_tables(folder: Path, seed: int = 0) -> None:
         "cached_ids": [(name, draw.instant()) for name in ["hot", *_IDS[:40]]] + [("unseen", START + 9 * DAY)],
         "delivery_reports": draw.reports(inbox, messages),
         "checkpoint_ranges": draw.ranges(messages),
+        "erasure_requests": [(number, customer, START) for number, customer in enumerate([-1, 3, 3, None, 2**40])],
+        "exchange_rates": [
+            (number, _CURRENCIES[number % 7], date(2025, 12, 1 + number * 5 % 11), _RATES[number % 8])
+            for number in range(120)
+        ],
         "source_lines": [(number, draw.instant(), draw.line()) for number in range(400)],
         "schema_versions": registry_rows(),
     }

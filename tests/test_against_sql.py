@@ -24,6 +24,7 @@ WITHOUT_SQL = {
     "approx_heavy_customers",
     "approx_seen_id_screen",
     "currency_volume_forecast",
+    "customer_erasure",
     "customer_lapse_model",
     "customer_segments",
     "fixed_schema_misreads",
@@ -39,6 +40,7 @@ WITH_TWO_PLANS = {
     "checkpoint_coverage_audit",
     "delivery_ack_audit",
     "duplicate_charge_clusters",
+    "gold_base_currency",
     "inbox_topic_reconciliation",
     "partition_backlog",
     "publish_transactions",
@@ -98,7 +100,6 @@ def test_boundary_cases_with_the_plan_for_large_tables(spark, hostile_dir, at_sc
     check(spark, name, hostile_dir)
 
 
-@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", sorted(WITH_TWO_PLANS))
 def test_boundary_cases_with_the_plan_for_small_tables(spark, hostile_dir, name):
     check(spark, name, hostile_dir)
@@ -110,5 +111,5 @@ def test_empty_tables(spark, empty_dir, name):
     if name in WITH_SQL:
         check(spark, name, empty_dir)
     else:
-        rows_without_input = {"currency_volume_forecast": 3 * 168, "gold_reader_compatibility": 2}
-        assert len(QUERIES[name](spark, empty_dir).collect()) == rows_without_input.get(name, 0)
+        fixed_rows = {"currency_volume_forecast": 3 * 168, "gold_reader_compatibility": 2, "customer_erasure": 4}
+        assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
