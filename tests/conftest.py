@@ -66,13 +66,18 @@ def settings(folder: str) -> Settings:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tables_dir() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_dir(tables_dir: str) -> str:
+    return os.path.join(tables_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_dir: str) -> str:
+    return os.path.join(tables_dir, "sf0.1")
 
 
 @pytest.fixture(scope="session")

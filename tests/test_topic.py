@@ -6,8 +6,16 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
-
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
+
+from cupel.bronze import ingest
 from cupel.schemas.tables import ADDRESS, MESSAGE
 from cupel.settings import Settings
 from cupel.sources.topic import FolderTopic
@@ -27,6 +35,16 @@ def stand_in(spark, folder):
         def read(self, partition):
             yield None, self.value, "payments", 3, 2**33, datetime(2025, 12, 8, tzinfo=UTC), 0
 
+    class StreamReader(Reader, DataSourceStreamReader):
+        def initialOffset(self):
+            return {"next": 0}
+
+        def latestOffset(self):
+            return {"next": 1}
+
+        def partitions(self, start, end):
+            return [InputPartition(offset) for offset in range(start["next"], end["next"])]
+
     class Writer(DataSourceWriter):
         def __init__(self, options):
             self.options = options
@@ -51,6 +69,9 @@ def stand_in(spark, folder):
         def reader(self, schema):
             return Reader(dict(self.options))
 
+        def streamReader(self, schema):
+            return StreamReader(dict(self.options))
+
         def writer(self, schema, overwrite):
             return Writer(dict(self.options))
 
@@ -87,3 +108,13 @@ def test_a_broker_gets_its_options_and_keyless_messages(spark, stand_in, folder)
     sink = {"topic": "payments", "kafka.acks": "all", "kafka.enable.idempotence": "true"}
     assert sent == {"value": "00ff"}
     assert sink_options == connection | sink
+
+
+def test_bronze_streams_from_a_broker_exactly_once(spark, stand_in, folder, monkeypatch):
+    settings = Settings.under(folder, kafka_servers="broker:9092", topic_name="payments")
+    monkeypatch.setattr(Settings, "topic", replace(settings.topic, connector=stand_in))
+    for _ in range(2):
+        ingest.run(spark, settings)
+    ((key, value, *rest),) = tuples(ingest.table(settings).read(spark))
+    assert (key, *rest) == (None, "payments", 3, 2**33, START, 0)
+    assert json.loads(value)["subscribe"] == "payments"
