@@ -7,13 +7,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.ragged import offsets_of
 
 BATCH_BYTES = 4 << 20
 
+# Spark's default hands Python 64 MB at a time, and both sides hold several copies of that.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 # What a row costs besides its text, so that a batch of tiny texts is bounded too.
 _ROW_BYTES = 256
 
@@ -21,6 +24,12 @@ _ROW_BYTES = 256
 Kernel = Callable[..., pa.Array]
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small portions from now on, unless its user has chosen a size."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
+
+
 def whole_text(text: Column | str) -> Column:
     """The text as every operator reads it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -45,6 +54,7 @@ def map_texts(
             for batch in balanced(*(columns if isinstance(columns, tuple) else [columns]), batch_bytes=batch_bytes):
                 yield kernel(*batch)
 
+    limit_transfers(SparkSession.active())
     # Unmarked, the optimizer would run the kernel once more for each filter on its result.
     return in_batches.asNondeterministic()(whole_text(text), *others)
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import balanced, whole_text
+from cupel.llm.batches import balanced, limit_transfers, whole_text
 from cupel.llm.corpus import stored_in
 from cupel.llm.ragged import Ragged, run_starts
 from cupel.llm.words import eight_bytes_at
@@ -85,6 +85,7 @@ def _counts(docs: DataFrame, order: int) -> DataFrame:
                     yield from _handed_over(held)
         yield from _handed_over(held)
 
+    limit_transfers(docs.sparkSession)
     texts = docs.select(whole_text("text").alias("text"), language_key("lang").alias("language"))
     partial = texts.mapInArrow(count_in_task, "language bigint, gram bigint, occurrences bigint")
     return partial.groupBy("language", "gram").agg(F.sum("occurrences").alias("occurrences"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm import kneser_ney
-from cupel.llm.batches import map_texts, struct_of
+from cupel.llm.batches import Kernel, map_texts, struct_of
 from cupel.llm.corpus import stored_in
 from cupel.llm.ragged import Ragged, offsets_of
 from cupel.llm.words import IS_LETTER, mix
@@ -24,6 +24,8 @@ from cupel.sources.scratch import new_folder, stored, temporary_folder
 # Weights are whole multiples of this many nats, so that their sum does not depend on its order.
 _UNIT = 2.0**-24
 
+_SUMS = "struct<weight bigint, length bigint, letters bigint, missed array<bigint>>"
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -51,32 +53,42 @@ class NgramModel:
             )
             return cls(stored(entries.sortWithinPartitions("hash"), path), order)
 
-    def score(self, docs: DataFrame, *carried: Column | str, array_entries: int = 3_000_000) -> DataFrame:
+    def score(
+        self,
+        docs: DataFrame,
+        *carried: Column | str,
+        array_entries: int = 3_000_000,
+        **alongside: tuple[Kernel, str],
+    ) -> DataFrame:
         """The ``carried`` columns of every row, and the ``log_perplexity`` of its whole ``text`` under its ``lang``.
 
         It is the cost of all bytes in nats, divided by the bytes of letters and one for the text's end. Filler such
         as '###' or ' | ' is easy to predict, and would lower a figure for each byte; here it raises the figure.
         Null is the empty text, and an unseen language has the uniform model. Tasks hold at most ``array_entries``
-        entries, of 12 bytes each.
+        entries, of 12 bytes each. ``alongside`` names further columns, each a kernel and its type, that the same
+        Python worker computes from the texts.
         """
         spark = docs.sparkSession
         least = self._least_popularity(array_entries)
         arrays = _HashArrays.of(self.entries.where(F.col("popularity") >= least), self.order, complete=least == 0)
-        sums = map_texts(
-            arrays.sum_weights,
-            "struct<weight bigint, length bigint, letters bigint, missed array<bigint>>",
-            "text",
-            kneser_ney.language_key("lang"),
-        )
+
+        def of_batch(texts: pa.Array, languages: pa.Array) -> pa.Array:
+            further = {name: kernel(texts) for name, (kernel, _) in alongside.items()}
+            return struct_of(sums=arrays.sum_weights(texts, languages), **further)
+
+        fields = ", ".join([f"sums {_SUMS}", *(f"{name} {kind}" for name, (_, kind) in alongside.items())])
+        computed = map_texts(of_batch, f"struct<{fields}>", "text", kneser_ney.language_key("lang"))
         with temporary_folder(spark, "scores") as folder:
-            rows = docs.select(F.struct(*carried).alias("carried"), sums.alias("sums"))
-            rows = stored_in(folder, rows.select("carried", "sums.*", F.monotonically_increasing_id().alias("row")))
+            rows = docs.select(F.struct(*carried).alias("carried"), computed.alias("new")).select("carried", "new.*")
+            row_number = F.monotonically_increasing_id().alias("row")
+            rows = stored_in(folder, rows.select("carried", *alongside, "sums.*", row_number))
             missed = rows.select("row", F.explode("missed").alias("hash"))
             rest = self.entries.where(F.col("popularity") < least).select("hash", "weight")
             found = lookup_join(missed, rest, ["hash"]).groupBy("row").agg(F.sum("weight").alias("rest"))
             nats = -F.col("length") * math.log(kneser_ney.UNIFORM) - (F.col("weight") + F.zeroifnull("rest")) * _UNIT
             perplexity = (nats / (F.col("letters") + 1)).alias("log_perplexity")
-            return stored(rows.join(found, "row", "left").select("carried.*", perplexity), new_folder(spark, "scored"))
+            scored = rows.join(found, "row", "left").select("carried.*", *alongside, perplexity)
+            return stored(scored, new_folder(spark, "scored"))
 
     def _least_popularity(self, room: int) -> int:
         """From which popularity on all entries fit into ``room``."""

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import map_texts, struct_of
+from cupel.llm.batches import struct_of
 from cupel.llm.kneser_ney import language_key
 from cupel.llm.perplexity import NgramModel
 from cupel.llm.ragged import Ragged, run_starts
@@ -28,17 +28,6 @@ _REPEAT_WORDS = 3
 _QUARTILE_RANGE = 1.349
 
 
-def text_measures(text: Column | str) -> Column:
-    """A struct of ``MEASURES``, which are all 0 for a null or empty text.
-
-    ``word_chars`` counts the code points in words, and ``n_symbols`` those of ``#*$%&|<>``. ``n_dup_lines`` counts
-    lines with a word that equal an earlier line. ``n_repeat_words`` counts the words in all windows of three words
-    that the text holds more than once.
-    """
-    fields = ", ".join(f"{name} bigint" for name in MEASURES)
-    return map_texts(measure_batch, f"struct<{fields}>", text, batch_bytes=1 << 20)
-
-
 @dataclass(frozen=True)
 class QualityRules:
     """A text fails the base rules with fewer than ``min_words``, or more than ``max_repeat_percent`` in repeats.
@@ -64,11 +53,11 @@ class QualityRules:
         """
         with temporary_folder(docs.sparkSession, "quality") as folder:
             model = model or NgramModel.fit(docs, f"{folder}/model", self.order)
-            carried = "doc_id", language_key("lang").alias("language"), text_measures("text").alias("measures")
-            scored = model.score(docs, *carried).select("doc_id", "language", "measures.*", "log_perplexity")
+            measures = measure_batch, f"struct<{', '.join(name + ' bigint' for name in MEASURES)}>"
+            scored = model.score(docs, "doc_id", language_key("lang").alias("language"), measures=measures)
         words = F.col("n_words")
         failed = (words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * words)
-        scored = scored.withColumn("base_failed", failed)
+        scored = scored.select("doc_id", "language", "measures.*", "log_perplexity").withColumn("base_failed", failed)
         banded = lookup_join(scored, cut_lineage(self._bands(scored)), ["language"], "left")
         kept = ~F.col("base_failed") & F.col("log_perplexity").between(F.col("band_low"), F.col("band_high"))
         verdict = "base_failed", kept.alias("kept"), "log_perplexity", "band_low", "band_high"
@@ -86,7 +75,12 @@ class QualityRules:
 
 
 def measure_batch(texts: pa.Array) -> pa.Array:
-    """``text_measures`` of Arrow strings without nulls."""
+    """A struct of ``MEASURES`` for each text. They are all 0 for an empty one.
+
+    ``word_chars`` counts the code points in words, and ``n_symbols`` those of ``#*$%&|<>``. ``n_dup_lines`` counts
+    lines with a word that equal an earlier line. ``n_repeat_words`` counts the words in all windows of three words
+    that the text holds more than once.
+    """
     content = Ragged.of_bytes(texts)
     starts, ends = word_spans(content)
     return struct_of(

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import balanced, whole_text
+from cupel.llm.batches import balanced, limit_transfers, whole_text
 from cupel.llm.bit_packing import TokenFile, bits_for, write_file
 from cupel.llm.corpus import one_row_per_id, text_bytes
 from cupel.llm.ragged import Ragged
@@ -51,6 +51,7 @@ def write_tokens(
         span = {"first_doc_id": doc_ids[:1], "last_doc_id": doc_ids[-1:]}
         yield pa.record_batch({"file": [name], **span, "n_documents": [len(doc_ids)], "n_tokens": [n_tokens]})
 
+    limit_transfers(spark)
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
     shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes(docs) / shard_text_bytes))
     ordered = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
