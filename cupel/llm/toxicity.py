@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.bag_softmax import train_jointly
-from cupel.llm.batches import balanced, map_texts, whole_text
+from cupel.llm.batches import balanced, map_texts, struct_of, whole_text
 from cupel.llm.corpus import stored_in
 from cupel.llm.ragged import Ragged, offsets_of
 from cupel.llm.words import GOLDEN_RATIO
@@ -42,6 +42,8 @@ _SHARE_SCALE = 1_000
 # Training spells out every subword of a batch, which takes some fifty times the size of its texts.
 _TRAINING_BATCH_BYTES = 1 << 20
 
+_BAG = "struct<columns array<int>, shares array<double>>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -182,15 +184,14 @@ def _bags(examples: DataFrame, subwords: np.ndarray) -> tuple[np.ndarray, np.nda
         words, spelling = _subwords(texts)
         columns = columns_by_subword[spelling.values]
         found = spelling.with_values(columns).where(columns >= 0).joined(words)
-        firsts = np.arange(len(texts) + 1) * width
-        counts = Ragged(np.bincount(found.spread(firsts[:-1]) + found.values, minlength=firsts[-1]), firsts)
-        shares = counts.values / counts.spread(_bag_sizes(words, spelling))
-        return counts.with_values(shares.astype("<f4")).to_binary()
-
-    bag = map_texts(of_batch, "binary", "text", batch_bytes=_TRAINING_BATCH_BYTES)
-    table = examples.select("doc_id", "toxic", bag.alias("bag")).toArrow()
-    order = np.argsort(table["doc_id"].to_numpy())
-    bags = np.empty((len(order), width), np.float32)
-    for row, example in enumerate(order):
-        bags[row] = np.frombuffer(table["bag"][example].as_py(), "<f4")
-    return bags, table["toxic"].to_numpy()[order]
+        _, counts = np.unique(found.spread(np.arange(len(texts)) * width) + found.values, return_counts=True)
+        present = found.distinct()
+        shares = present.with_values(counts / present.spread(_bag_sizes(words, spelling)))
+        return struct_of(columns=present.to_lists(), shares=shares.to_lists())
+
+    bag = map_texts(of_batch, _BAG, "text", batch_bytes=_TRAINING_BATCH_BYTES)
+    table = examples.select("doc_id", "toxic", bag.alias("bag")).toArrow().sort_by("doc_id")
+    bags = np.zeros((len(table), width), np.float32)
+    for row, sparse in zip(bags, table["bag"]):
+        row[sparse["columns"].values.to_numpy()] = sparse["shares"].values.to_numpy()
+    return bags, table["toxic"].to_numpy()
