@@ -1,5 +1,6 @@
 """Run numpy code over a text column in batches of even size, so that a task's memory does not depend on its input."""
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -50,9 +51,12 @@ def map_texts(
 
     @F.arrow_udf(result_type)
     def in_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        # The model of the worker's last task is held in reference cycles.
+        gc.collect()
         for columns in batches:
             for batch in balanced(*(columns if isinstance(columns, tuple) else [columns]), batch_bytes=batch_bytes):
                 yield kernel(*batch)
+            _return_free_memory()
 
     limit_transfers(SparkSession.active())
     # Unmarked, the optimizer would run the kernel once more for each filter on its result.
@@ -62,3 +66,9 @@ def map_texts(
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """A kernel's result with several fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would each keep the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -24,8 +24,8 @@ from cupel.llm.ragged import Ragged, offsets_of
 # The usual split of byte-level BPE: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A replay has a fixed cost for each merge that occurs, which larger batches share among more words.
-_BATCH_BYTES = 8 << 20
+# Splitting, replaying and decoding take some 25 times the size of a batch.
+_BATCH_BYTES = 3 << 20
 
 
 class ByteBpe:

@@ -16,7 +16,7 @@ from cupel.llm.words import is_space
 Cutter = Callable[[Ragged], tuple[Ragged, np.ndarray]]
 
 # A task forgets the pieces it has encoded when they take more than this.
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 4 << 20
 
 
 def byte_level_boundaries(content: np.ndarray) -> np.ndarray:
