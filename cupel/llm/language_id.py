@@ -110,10 +110,10 @@ def _normalised(texts: pa.Array) -> Ragged:
 
 
 def _sampled_hashes(texts: DataFrame, sample_bytes: int) -> DataFrame:
-    """Each task passes on only its first texts of a language, so a language of any size ends in a bounded group."""
+    """The least hash in each of a fixed number of buckets, so a language of any size ends in a bounded group."""
     by_hash = Window.partitionBy("lang").orderBy("hash")
-    distinct = texts.select("lang", "hash", F.octet_length("text").alias("bytes")).distinct()
-    first = distinct.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= _SAMPLE_DOCUMENTS)
+    buckets = texts.groupBy("lang", F.pmod("hash", F.lit(_SAMPLE_DOCUMENTS)))
+    first = buckets.agg(F.min("hash").alias("hash"), F.min_by(F.octet_length("text"), "hash").alias("bytes"))
     earlier_bytes = F.sum("bytes").over(by_hash) - F.col("bytes")
     return first.withColumn("earlier", earlier_bytes).where(F.col("earlier") < sample_bytes).select("lang", "hash")
 
