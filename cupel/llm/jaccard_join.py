@@ -89,10 +89,10 @@ class JaccardJoin:
 
     def _index(self, docs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         """The members of all classes, and the records of the representatives that have an anchor."""
-        texts = one_row_per_id(docs.select("doc_id", "text")).select(F.col("doc_id").cast("bigint").alias("doc"), "text")
+        texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text")).toDF("doc", "text")
         sets = stored_in(folder, shingle_sets(texts, self.shingle_words))
-        classes = sets.where("size > 0").groupBy("digest").agg(F.min("doc").alias("least"), F.count("*").alias("copies"))
-        copied = lookup_join(sets.drop("probes"), stored_in(folder, classes.where("copies > 1")), ["digest"], "left")
+        classes = sets.where("size > 0").groupBy("digest").agg(F.min("doc").alias("least"), F.count("*").alias("rows"))
+        copied = lookup_join(sets.drop("probes"), stored_in(folder, classes.where("rows > 1")), ["digest"], "left")
         members = stored_in(folder, copied.select("doc", "size", F.coalesce("least", "doc").alias("class_id")))
         entries = shared_lists(texts, sets, self.shingle_words).join(members.where("doc = class_id"), "doc")
         return members.toDF("doc_id", "n_shingles", "class_id"), stored_in(folder, self._records(entries))
@@ -153,7 +153,7 @@ def _home(name: Column | str, settled: Column | bool = False) -> Column:
 
 
 def _homes(records: DataFrame, folder: str) -> DataFrame:
-    """For each document that shares an anchor: the ``leaders``, each anchor's least holder, and the least ``leader``."""
+    """For each document that shares an anchor: ``leaders``, its anchors' least holders, and the least ``leader``."""
     anchors = records.select("doc", "typicality", F.explode("anchors.list").alias("list"))
     holders = anchors.groupBy("list").agg(F.min("doc").alias("leader"), F.count("*").alias("holders"))
     led = lookup_join(anchors, stored_in(folder, holders.where("holders > 1").drop("holders")), ["list"])

@@ -60,7 +60,8 @@ class ShardSearch:
         )
 
     def _search_cell(self, cell: pa.Table) -> pa.Table:
-        records = cell.select(["size", "doc", "is_query", "lists", "weights"]).sort_by("doc").sort_by("size").to_pylist()
+        in_order = cell.sort_by([("size", "ascending"), ("doc", "ascending")])
+        records = in_order.select(["size", "doc", "is_query", "lists", "weights"]).to_pylist()
         shard = _Shard([record for record in records if not record["is_query"]], self)
         links = [link for record in records if record["is_query"] for link in shard.links_of(record)]
         return pa.Table.from_pylist(links, _LINK)

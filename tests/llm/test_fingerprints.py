@@ -15,7 +15,8 @@ from tests.rows import tuples
 
 def plain_fingerprint(min_hash: MinHash, text: str | None) -> str:
     """Bin the hashes, let each empty bin probe until it finds a filled one, and pack the low bits."""
-    minima = {value % min_hash.bins: value for value in sorted(shingle_hashes(pa.array([text or ""]))[0].tolist())[::-1]}
+    hashes = shingle_hashes(pa.array([text or ""]))[0].tolist()
+    minima = {value % min_hash.bins: value for value in sorted(hashes, reverse=True)}
     number = 0
     for own in range(min_hash.bins if minima else 0):
         probes = (own if attempt == 0 else min_hash.probed_bins(attempt)[own] for attempt in count())
@@ -33,13 +34,14 @@ def likeness(spark, min_hash: MinHash, pairs) -> np.ndarray:
 def test_fingerprints_of_odd_rows_equal_the_plain_version(spark):
     min_hash, texts = MinHash(bins=32, bits=4), [*ODD_TEXTS, "a", prose(1, 25), prose(2, 30_000)]
     docs = documents(spark, [(1, text) for text in texts]).coalesce(2)
-    assert tuples(docs.select(as_hex(min_hash.fingerprint("text")))) == [(plain_fingerprint(min_hash, t),) for t in texts]
+    expected = [(plain_fingerprint(min_hash, text),) for text in texts]
+    assert tuples(docs.select(as_hex(min_hash.fingerprint("text")))) == expected
     assert docs.limit(0).select(min_hash.fingerprint("text")).isEmpty()
 
 
 @pytest.mark.parametrize(("bits", "words", "spread"), [(1, 400, 0.07), (4, 400, 0.04), (4, 20, 0.05), (8, 2_000, 0.04)])
 def test_estimates_are_unbiased_and_close(spark, bits, words, spread):
-    pairs = [(prose(seed, words), f"{prose(seed, words * 3 // 4)} {prose(1_000 + seed, words // 4)}") for seed in range(150)]
+    pairs = [(prose(n, words), f"{prose(n, words * 3 // 4)} {prose(1_000 + n, words // 4)}") for n in range(150)]
     exact = [len(a & b) / len(a | b) for a, b in (map(plain_shingles, pair) for pair in pairs)]
     errors = likeness(spark, MinHash(bits=bits), pairs) - exact
     assert abs(errors.mean()) < 0.012 and errors.std() < spread

@@ -74,7 +74,8 @@ def test_components_with_hot_shingles_and_crowded_homes(spark, at_scale):
     some_id = next(doc_id for doc_id, text in texts.items() if text == "a")
     docs = documents(spark, [*texts.items(), (some_id, "a"), (some_id, "A lesser text"), (None, "a")])
     found = JaccardJoin(shard_documents=4).components(docs).drop("class_id")
-    expected = [(doc_id, len(plain_shingles(texts[doc_id])), least) for doc_id, least in plain_components(texts).items()]
+    least = plain_components(texts)
+    expected = [(doc_id, len(plain_shingles(text)), least[doc_id]) for doc_id, text in texts.items()]
     assert_same_rows(found, expected)
 
 

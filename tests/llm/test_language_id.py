@@ -36,7 +36,8 @@ def test_phrases_are_the_longest_matches(source, text):
 
 def test_odd_rows_and_a_language_with_a_tiny_sample(spark):
     rows = [(1, prose(0, 50, NORTH), "north")] * 40 + [(seed, prose(seed, 50, NORTH), "north") for seed in range(30)]
-    rows += [(None, prose(1, 3_000, SOUTH), "south"), (2, "a", "tiny"), (3, None, "mute"), (4, "12", "mute"), (5, "x", None)]
+    rows += [(None, prose(1, 3_000, SOUTH), "south"), (2, "a", "tiny")]
+    rows += [(3, None, "mute"), (4, "12", "mute"), (5, "x", None)]
     identifier = LanguageIdentifier.fit(documents(spark, rows, "lang string"), sample_bytes=4_096)
     assert {lang: automaton.source_bytes for lang, automaton in identifier.automata.items()} == {
         "north": 4_096,

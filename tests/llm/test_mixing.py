@@ -59,7 +59,8 @@ def test_a_sample_has_the_target_shares_and_its_own_columns(spark):
     mixture = Mixture.fit(docs, "n_tokens", [*targets, Target(topic_of("text"), exponent=0)], keep_share=0.2)
 
     weighed = mixture.with_probability(docs).withColumn("topic", topic_of("text")).fillna(0).collect()
-    expected = {name: shares(weighed, name, lambda r: r.n_tokens * r.probability) for name in ("source", "lang", "topic")}
+    margins = "source", "lang", "topic"
+    expected = {name: shares(weighed, name, lambda row: row.n_tokens * row.probability) for name in margins}
     assert (expected["source"]["hot"], expected["source"]["books"]) == pytest.approx((0.3, 0.4))
     assert expected["lang"] == pytest.approx({"en": 0.5, "fr": 0.5, None: 0})
     assert expected["topic"] == pytest.approx({"legal": 0.5, "general": 0.5})

@@ -72,7 +72,8 @@ def test_perplexities_equal_the_textbook_whatever_part_of_the_model_tasks_hold(s
     docs = documents(spark, [(number, *case) for number, case in enumerate(cases)], "lang string")
     whole, part = (sorted(tuples(model.score(docs, "doc_id", array_entries=room))) for room in (1_000_000, 300))
     assert whole == part
-    assert [score for _, score in whole] == pytest.approx([plain[lang].log_perplexity(text) for text, lang in cases], 1e-5)
+    expected = [plain[lang].log_perplexity(text) for text, lang in cases]
+    assert [score for _, score in whole] == pytest.approx(expected, 1e-5)
 
 
 def test_bands_reject_on_both_sides_and_odd_rows_get_a_verdict(spark, model):

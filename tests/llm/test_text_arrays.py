@@ -44,7 +44,8 @@ def test_shingle_hashes_overlap_as_shingles_do(texts):
     sets = shingle_hashes(pa.array(["cut off", *texts])[1:], 3).distinct()
     for one, text in enumerate(texts):
         for other, other_text in enumerate(texts):
-            assert len(np.intersect1d(sets[one], sets[other])) == len(plain_shingles(text, 3) & plain_shingles(other_text, 3))
+            shared = plain_shingles(text, 3) & plain_shingles(other_text, 3)
+            assert len(np.intersect1d(sets[one], sets[other])) == len(shared)
 
 
 @settings(deadline=None, max_examples=300)

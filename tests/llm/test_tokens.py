@@ -31,6 +31,8 @@ from tests.rows import tuples
 PARTS = [*"ab .,'s1\n\t\r\u00a0\u0085\u2028\u3000\x1cé©…日😀", "  ", "the", "ll", "<|endoftext|>"]
 BATCHES = st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min_size=1, max_size=5)
 TEXTS = [*ODD_TEXTS, prose(1, 30_000), "a"]
+TOKENIZER_FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
+RANK_FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
 BYTE_RANKS = {bytes([value]): value for value in range(256)}
 
 
@@ -41,7 +43,8 @@ def library_encoder(name: str):
     if name.endswith(".json"):
         library = tokenizers.Tokenizer.from_file(path)
         return lambda text: library.encode(text, add_special_tokens=False).ids
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
@@ -56,10 +59,7 @@ def expected_ids() -> list[list[int]]:
     return [encode(text or "") for text in TEXTS]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"],
-)
+@pytest.mark.parametrize("name", TOKENIZER_FILES + RANK_FILES)
 def test_encoding_in_pieces_gives_the_ids_of_the_whole_text(name, sample_dir):
     vocabulary = (ByteBpe if name.endswith(".tiktoken") else Tokenizer).load(tokenizer_path(name))
     encoder, encode = vocabulary.encoder(), library_encoder(name)

@@ -26,7 +26,8 @@ def model(spark) -> ToxicityModel:
     rows = [(number, f"{prose(number, 60)} {INSULTS[number % 3] if number < 60 else ''}") for number in range(200)]
     rows += [rows[0], (None, "blockhead"), *enumerate(ODD_TEXTS, start=200)]
     labels = [(number, int(number < 60)) for number in range(300)] + [(0, 0), (100, None), (101, 7), (None, 1)]
-    return ToxicityModel.fit(documents(spark, rows), frame(spark, "doc_id bigint, toxic int", labels), rows_per_class=120)
+    verdicts = frame(spark, "doc_id bigint, toxic int", labels)
+    return ToxicityModel.fit(documents(spark, rows), verdicts, rows_per_class=120)
 
 
 def test_unseen_misspellings_score_like_their_words(spark, model):
