@@ -2,7 +2,7 @@
 
 An hour's forecast is the coming week's total, from the recent trend, times its weekday's share and its hour's share.
 All three are taken from typical weeks and days, so that a promotion, an outage or a retry storm is not forecast again.
-Every row from the year 2000 up to the cutoff takes part; weights, not cuts, make recent and well-filled weeks count most.
+Every row from the year 2000 up to the cutoff takes part. Weights make recent and well-filled weeks count most.
 """
 
 import logging

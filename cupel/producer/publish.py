@@ -38,7 +38,7 @@ def inbox(settings: Settings) -> Table:
 
 
 def blocking(settings: Settings) -> BatchedTtl:
-    """The producer's memory: the submissions that it accepted or set aside as late, and the ids that it still blocks."""
+    """The producer's memory: its accepted and late submissions, and the ids that it still blocks."""
     return BatchedTtl(ONCE_PER_ID, settings.producer_folder, SUBMISSION)
 
 

@@ -87,7 +87,7 @@ def write_once(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` as a Parquet folder, unless that was done before. Readers only ever see whole files.
 
     A finished draft is moved in file by file, its ``_SUCCESS`` last, since object stores cannot rename a folder at
-    once. After a stop, the rest of the same draft follows, so no row comes twice. A part without its draft is set aside.
+    once. After a stop, the rest of the same draft follows, so no row comes twice. A part without a draft is set aside.
     """
     spark, drafts = rows.sparkSession, hidden_beside(folder, "draft")
     if exists(spark, f"{folder}/_SUCCESS"):

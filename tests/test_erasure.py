@@ -18,13 +18,16 @@ from tests.rows import START, frame, land, message, raw_message, tuples
 # A later schema that the transaction record cannot read, with a wider customer id.
 REORDERED = record_of(customer_id="long", transaction_id="string")
 KEPT = [message(0, "stays", customer=1), raw_message(1, None)]
-ERASED = [*[message(2, "secret", customer=2, currency="XXX")] * 2, raw_message(3, b"\x07\0\0\0\2\x80\x80\x80\x80\x20\x02s")]
+ERASED = [message(2, "secret", customer=2, currency="XXX")] * 2
+
+# Customer 2 ** 32 in the later schema, behind a first byte that is corrupted for the test.
+ERASED += [raw_message(3, b"\x07\0\0\0\2\x80\x80\x80\x80\x20\x02s")]
 
 
 @pytest.fixture
 def erase(spark, settings):
-    requests = frame(spark, ERASURE_REQUEST, [(number, who, START) for number, who in enumerate([2, 2, None, 2**32, 9])])
-    versions = [(number, "s", number, json.dumps(schema), START) for number, schema in [(1, TRANSACTION), (2, REORDERED)]]
+    requests = frame(spark, ERASURE_REQUEST, [(n, who, START) for n, who in enumerate([2, 2, None, 2**32, 9])])
+    versions = [(n, "s", n, json.dumps(schema), START) for n, schema in [(1, TRANSACTION), (2, REORDERED)]]
     return lambda: tuples(erasure.erase(spark, settings, requests, frame(spark, SCHEMA_VERSION, versions)))
 
 
