@@ -8,19 +8,31 @@ from cupel.sources.table import load
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# An estimate's position among n amounts is off by at most n divided by this.
-_ACCURACY = 5_000
+# A KLL sketch of this size takes 200 KB at most. In 99 of 100 runs, positions among n amounts are within n / 2,700.
+_SKETCH_SIZE = 8_192
 
+# How many tasks share the merging of one currency's sketches, and so how many sketches the last merge gets.
+_MERGERS = 512
 
-def estimate_quantiles(history: DataFrame) -> DataFrame:
-    """One row per currency and percentile. Each estimate is one of the currency's finite amounts."""
-    estimates = F.percentile_approx("amount", [percent / 100 for percent in PERCENTILES], _ACCURACY)
-    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), estimates)
-    currencies = (
+
+def estimate_quantiles(history: DataFrame, mergers: int = _MERGERS) -> DataFrame:
+    """One row per currency and percentile. Each estimate is one of the currency's finite amounts.
+
+    Every task that reads a currency makes a sketch of it. These are merged in two levels, so that the sketches of a
+    currency that occurs everywhere do not all meet in one task.
+    """
+    merger = (F.spark_partition_id() % mergers).alias("merger")
+    sketches = (
         history.where(is_finite("amount"))
+        .select("currency", "amount", merger)
+        .groupBy("currency", "merger")
+        .agg(F.kll_sketch_agg_double("amount", _SKETCH_SIZE).alias("sketch"))
         .groupBy("currency")
-        .agg(F.count("*").alias("amount_count"), by_percentile.alias("estimates"))
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
     )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in PERCENTILES]))
+    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), estimates).alias("estimates")
+    currencies = sketches.select("currency", F.kll_sketch_get_n_double("sketch").alias("amount_count"), by_percentile)
     rows = currencies.select("*", F.explode("estimates").alias("percentile", "amount_estimate"))
     return rows.select("currency", "percentile", "amount_count", "amount_estimate")
 

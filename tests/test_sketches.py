@@ -53,6 +53,16 @@ def test_quantiles_are_within_a_thousandth_of_their_position(spark, data_dir):
         assert first - slack <= count * percentile / 100 <= last + slack
 
 
+def test_quantiles_keep_their_bound_through_both_levels_of_merging(spark):
+    count = 600_000
+    # Each amount is its own position, and every task holds another range of them.
+    history = spark.range(1, count + 1, numPartitions=24).selectExpr("'USD' AS currency", "double(id) AS amount")
+    estimates = tuples(amount_quantiles.estimate_quantiles(history, mergers=5))
+    assert sorted(row[1] for row in estimates) == list(amount_quantiles.PERCENTILES)
+    for _, percentile, amount_count, estimate in estimates:
+        assert amount_count == count and abs(estimate - count * percentile / 100) <= 0.001 * count
+
+
 def test_heavy_customers_are_all_reported_and_light_ones_never(spark, data_dir):
     exact = dict(tuples(run_sql(f"SELECT customer_id, count(*) FROM {RECORDS} GROUP BY ALL", data_dir)))
     total = sum(exact.values())
