@@ -3,28 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.gold.aggregates import currency_stats
 from cupel.sources.table import load
 
 # Of an id's rows, the least in these columns is the one that counts, nulls last.
 _KEPT_FIRST = ("timestamp_ms", "customer_id", "amount", "currency")
 
 
-def once_per_id(history: DataFrame) -> DataFrame:
-    """The id, amount and currency of each id's first row, and of all rows without an id."""
+def first_per_id(history: DataFrame) -> DataFrame:
+    """The amount and currency of each id's first row. Rows without an id are left out."""
     sort_key = F.struct(*(part for name in _KEPT_FIRST for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))))
-    has_id = F.col("transaction_id").isNotNull()
-    firsts = history.where(has_id).groupBy("transaction_id").agg(F.min(sort_key).alias("first"))
-    without_id = history.where(~has_id).select("transaction_id", "amount", "currency")
-    return firsts.select("transaction_id", "first.amount", "first.currency").unionByName(without_id)
+    by_id = history.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
+    return by_id.agg(F.min(sort_key).alias("first")).select("first.amount", "first.currency")
 
 
 def duplicate_inflation(history: DataFrame) -> DataFrame:
-    """Per currency: gold's volume and count, the same with each transaction once, and the difference in count."""
-    unique = currency_stats(once_per_id(history)).toDF("unique_currency", "unique_volume", "unique_count")
-    both = currency_stats(history).join(unique, F.col("currency").eqNullSafe(F.col("unique_currency")), "left")
-    both = both.drop("unique_currency").fillna(0, "unique_count")
-    return both.withColumn("duplicate_count", F.col("total_count") - F.col("unique_count"))
+    """Per currency: gold's volume and count, the same with each transaction once, and the difference in count.
+
+    A row without an id repeats nothing, so its amount is in both volumes.
+    """
+    unique_amount = F.when(F.isnull("transaction_id"), F.col("amount")).alias("unique_amount")
+    rows = history.select("currency", "transaction_id", "amount", unique_amount)
+    firsts = first_per_id(history).select("currency", F.col("amount").alias("unique_amount"), F.lit(1).alias("first"))
+    both = rows.unionByName(firsts, allowMissingColumns=True).groupBy("currency")
+    return both.agg(
+        F.sum("amount").alias("total_volume"),
+        F.count("transaction_id").alias("total_count"),
+        F.sum("unique_amount").alias("unique_volume"),
+        F.count("first").alias("unique_count"),
+        (F.count("transaction_id") - F.count("first")).alias("duplicate_count"),
+    )
 
 
 def gold_duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:

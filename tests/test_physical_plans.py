@@ -5,11 +5,12 @@ import re
 import pytest
 
 from cupel.bronze import frames
-from cupel.gold import aggregates
+from cupel.gold import aggregates, inflation
 from cupel.operators.skew import lookup_join
-from cupel.producer import dedup
+from cupel.producer import audits, dedup
 from cupel.reports import currencies, customers
 from cupel.silver import decoding, evolution
+from cupel.sketches import amount_quantiles
 from cupel.sources.table import load
 
 
@@ -95,3 +96,18 @@ def test_a_lookup_broadcasts_only_a_table_that_is_small(request, history, plan_o
 def test_several_times_to_live_are_tried_in_one_shuffle(spark, sample_dir, plan_of):
     plan = steps(plan_of(dedup.ONCE_PER_ID.trials(load(spark, sample_dir, "producer_inbox"), dedup.TTL_CHOICES)))
     assert (plan.count("Scan"), plan.count("Exchange"), plan.count("MapInArrow")) == (1, 1, 1)
+
+
+def test_inflation_takes_two_scans_and_no_join(history, plan_of):
+    plan = plan_of(inflation.duplicate_inflation(history))
+    assert steps(plan).count("Scan") == 2 and "Join" not in plan
+
+
+def test_the_acknowledgement_audit_removes_copies_without_sorting(spark, sample_dir, plan_of):
+    assert "SortAggregate" not in steps(plan_of(audits.delivery_ack_audit(spark, sample_dir)))
+
+
+def test_quantile_sketches_are_merged_in_two_levels(history, plan_of):
+    plan = plan_of(amount_quantiles.estimate_quantiles(history))
+    assert columns_read(plan) == [{"amount", "currency"}]
+    assert steps(plan).count("Exchange") == 2
