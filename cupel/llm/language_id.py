@@ -30,7 +30,13 @@ MAX_TOTAL_SAMPLE_BYTES = 16 << 20
 # Texts are parsed in stretches of this length, all at once. A phrase ends with its stretch, alike in every language.
 _STRETCH_BYTES = 256
 
-_SAMPLE_DOCUMENTS = 1_000
+# A sample is drawn from this many lines. It holds at least the smaller number where a language has enough short ones,
+# so that no single line decides what the language looks like.
+_DRAWN_LINES, _LEAST_LINES = 1_000, 32
+
+# A draft confirms a line's label if it finds that language nine times as likely as all others together.
+_CONFIRMED_ABOVE = 0.9
+
 _BUILT = "lang string, edges binary, openers binary, size int"
 
 _LETTERS_OR_SPACE = np.where(IS_LETTER, np.arange(256), ord(" ")).astype(np.uint8)
@@ -43,24 +49,31 @@ class LanguageIdentifier:
     automata: dict[str, SuffixAutomaton]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sample_bytes: int = 1 << 16) -> "LanguageIdentifier":
+    def fit(
+        cls, labelled: DataFrame, sample_bytes: int = 1 << 16, sample_documents: int = 1_000
+    ) -> "LanguageIdentifier":
         """Learn from ``lang`` and ``text``. Rows with a null language or without a letter are ignored.
 
-        A language's sample is up to 1,000 of its distinct texts, in the order of their hashes, and at most
-        ``sample_bytes`` long. Tasks build the automata. Raises if all samples together could be too large.
+        A language is learned from at most ``sample_bytes`` of lines, out of up to ``sample_documents`` of its distinct
+        texts. Hashes choose both. A label speaks for a text as a whole, and a foreign quotation or licence line in a
+        sample would blur two languages, so the lines are drawn twice: the second time from those whose label a draft
+        confirms. A language without such a line keeps its draft. Tasks build the automata.
+
+        Raises if all samples together could be too large.
         """
-        usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        texts = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
+        texts = _usable(labelled).withColumn("hash", F.xxhash64("text"))
         with temporary_folder(labelled.sparkSession, "languages") as folder:
-            chosen = stored_in(folder, _sampled_hashes(texts, sample_bytes))
+            chosen = stored_in(folder, _one_per_bucket(texts.drop("text"), sample_documents))
             languages = chosen.select("lang").distinct().count()
             if languages * sample_bytes > MAX_TOTAL_SAMPLE_BYTES:
                 raise ValueError(f"{languages} languages are too many for samples of {sample_bytes} bytes")
-            samples = lookup_join(texts, chosen, ["lang", "hash"]).dropDuplicates(["lang", "hash"])
-            by_language = samples.withColumn("text", whole_text("text")).repartition(4 * languages + 1, "lang")
-            built = by_language.groupBy("lang").applyInArrow(lambda rows: _automaton_row(rows, sample_bytes), _BUILT)
-            rows = sorted(built.collect())
-        return cls({lang: SuffixAutomaton(_ints(edges), _ints(openers), size) for lang, edges, openers, size in rows})
+            examples = lookup_join(texts, chosen, ["lang", "hash"]).dropDuplicates(["lang", "hash"])
+            line = F.explode(F.split(whole_text("text"), "\n")).alias("text")
+            lines = stored_in(folder, _usable(examples.select("lang", line)))
+            draft = cls(_automata(lines, languages, sample_bytes, seed=0))
+            judged = lines.withColumn("guess", draft.identify("text"))
+            confirmed = judged.where((F.col("guess.lang") == F.col("lang")) & (F.col("guess.score") > _CONFIRMED_ABOVE))
+            return cls(draft.automata | _automata(confirmed, languages, sample_bytes, seed=1))
 
     def identify(self, text: Column | str) -> Column:
         """The ``lang`` of the whole text, and a ``score``: that language's share of the likelihood of one byte.
@@ -109,17 +122,30 @@ def _normalised(texts: pa.Array) -> Ragged:
     return lowered.with_values(content).where(~(space & after_space[:-1]))
 
 
-def _sampled_hashes(texts: DataFrame, sample_bytes: int) -> DataFrame:
-    """The least hash in each of a fixed number of buckets, so a language of any size ends in a bounded group."""
-    by_hash = Window.partitionBy("lang").orderBy("hash")
-    buckets = texts.groupBy("lang", F.pmod("hash", F.lit(_SAMPLE_DOCUMENTS)))
-    first = buckets.agg(F.min("hash").alias("hash"), F.min_by(F.octet_length("text"), "hash").alias("bytes"))
-    earlier_bytes = F.sum("bytes").over(by_hash) - F.col("bytes")
-    return first.withColumn("earlier", earlier_bytes).where(F.col("earlier") < sample_bytes).select("lang", "hash")
+def _usable(labelled: DataFrame) -> DataFrame:
+    return labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
+
+
+def _one_per_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """The row with the least ``hash`` in each bucket, so that a language of any size ends in a bounded group."""
+    by_bucket = rows.groupBy("lang", F.pmod("hash", F.lit(buckets)))
+    least = (F.min_by(name, "hash").alias(name) for name in rows.columns if name != "lang")
+    return by_bucket.agg(*least).select(*rows.columns)
+
+
+def _automata(lines: DataFrame, languages: int, sample_bytes: int, seed: int) -> dict[str, SuffixAutomaton]:
+    """Draw each language's sample and build its automaton. Very long lines only fill up, the shortest first."""
+    hashed = lines.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("hash"))
+    drawn = _one_per_bucket(hashed, _DRAWN_LINES).repartition(4 * languages + 1, "lang")
+    size = F.octet_length("text")
+    by_preference = Window.partitionBy("lang").orderBy(F.greatest(size, F.lit(sample_bytes // _LEAST_LINES)), "hash")
+    samples = drawn.withColumn("start", F.sum(size).over(by_preference) - size).where(F.col("start") < sample_bytes)
+    built = samples.groupBy("lang").applyInArrow(lambda sample: _automaton_row(sample, sample_bytes), _BUILT).collect()
+    return {row.lang: SuffixAutomaton(_ints(row.edges), _ints(row.openers), row.size) for row in sorted(built)}
 
 
 def _automaton_row(sample: pa.Table, sample_bytes: int) -> pa.Table:
-    source = _normalised(sample.sort_by("hash")["text"].combine_chunks()).values[:sample_bytes]
+    source = _normalised(sample.sort_by("start")["text"].combine_chunks()).values[:sample_bytes]
     automaton = SuffixAutomaton.build(source.tobytes())
     arrays = {"edges": [automaton.edges.tobytes()], "openers": [automaton.openers.tobytes()]}
     return pa.table({"lang": sample["lang"][:1], **arrays, "size": pa.array([len(source)], pa.int32())})

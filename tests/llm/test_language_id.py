@@ -52,6 +52,26 @@ def test_odd_rows_and_a_language_with_a_tiny_sample(spark):
     assert found[4:] == [("und", 0.0)] * 4
 
 
+def test_long_mislabelled_texts_do_not_take_over_a_sample(spark):
+    rows = [(seed, prose(seed, 12, NORTH), "north") for seed in range(100)]
+    rows += [(seed, prose(seed, 12, SOUTH), "south") for seed in range(100)]
+    rows += [(seed, prose(seed, 2_000, SOUTH), "north") for seed in range(100, 140)]
+    identifier = LanguageIdentifier.fit(documents(spark, rows, "lang string"), sample_bytes=4_096)
+    found = identify(spark, identifier, [prose(200, 40, NORTH), prose(200, 40, SOUTH)])
+    assert [lang for lang, _ in found] == ["north", "south"]
+    assert min(score for _, score in found) > 0.9
+
+
+def test_foreign_lines_in_labelled_texts_are_not_learned(spark):
+    rows = [(seed, f"{prose(seed, 12, NORTH)}\n{prose(seed + 500, 12, NORTH)}", "north") for seed in range(100)]
+    rows += [(seed, f"{prose(seed, 12, NORTH)}\n{prose(seed, 12, SOUTH)}", "north") for seed in range(100, 110)]
+    rows += [(seed, prose(seed, 12, SOUTH), "south") for seed in range(200, 500)]
+    identifier = LanguageIdentifier.fit(documents(spark, rows, "lang string"))
+    only_in_south = np.array(list(b"que"), np.int32)[:, None]
+    assert identifier.automata["north"].count_phrases(only_in_south) > 1
+    assert identifier.automata["south"].count_phrases(only_in_south) == 1
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same text", "b"), (2, "same text", "a")], "lang string")
     assert identify(spark, LanguageIdentifier.fit(docs), ["same"]) == [("a", 0.5)]
