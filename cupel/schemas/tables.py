@@ -86,6 +86,8 @@ SCHEMA_VERSION = _table(
     registered_at=TimestampType(),
 )
 
+REVIEW = _table(review_id=LongType(), transaction_id=StringType(), reviewed_at=TimestampType(), verdict=StringType())
+
 ERASURE_REQUEST = _table(request_id=LongType(), customer_id=LongType(), requested_at=TimestampType())
 
 EXCHANGE_RATE = _table(rate_id=LongType(), currency=StringType(), rate_date=DateType(), usd_rate=DoubleType())
@@ -99,6 +101,7 @@ INPUT_TABLES = {
     "checkpoint_ranges": OFFSET_RANGE,
     "source_lines": SOURCE_LINE,
     "schema_versions": SCHEMA_VERSION,
+    "review_labels": REVIEW,
     "erasure_requests": ERASURE_REQUEST,
     "exchange_rates": EXCHANGE_RATE,
 }

@@ -82,6 +82,7 @@ def write_tables(folder: Path, seed: int = 0) -> None:
         ],
         "source_lines": [(number, draw.instant(), draw.line()) for number in range(400)],
         "schema_versions": registry_rows(),
+        "review_labels": [],
     }
     for name, rows in tables.items():
         write_table(folder, name, draw.sample(rows, len(rows)))

@@ -19,6 +19,7 @@ STATEMENTS = {
 
 # SQL cannot state these. They are tested against brute force, error bounds or held-out rows instead.
 WITHOUT_SQL = {
+    "anomaly_review_thresholds",
     "approx_active_customers",
     "approx_amount_quantiles",
     "approx_heavy_customers",
