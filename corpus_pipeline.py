@@ -18,8 +18,8 @@ from cupel.llm.tokenizer import Tokenizer, tokenizer_path
 from cupel.llm.toxicity import TOXIC_FROM, ToxicityModel
 from cupel.sources.scratch import new_folder, stored
 
-# A text's language must be at least as likely as all others together.
-MIN_LANGUAGE_SCORE = 0.5
+# On average, the language of each stretch of a text must be at least as likely as all others together.
+MIN_LANGUAGE_CLARITY = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,14 +29,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop texts that are not clearly in one of them.
+    """Learn the languages that the documents are labelled with, and drop texts that are not clearly in any of them.
 
-    Null and letterless texts go. A null ``lang`` is no reason to go; if nothing can be learned, all rows stay.
+    Null and letterless texts go. Neither a null ``lang`` nor a passage in a second language is a reason to go. If
+    nothing can be learned, all rows stay.
     """
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.automata:
         return docs
-    return on_all_cores(docs).where(identifier.identify("text")["score"] >= MIN_LANGUAGE_SCORE)
+    return on_all_cores(docs).where(identifier.identify("text")["clarity"] >= MIN_LANGUAGE_CLARITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

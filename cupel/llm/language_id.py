@@ -38,6 +38,7 @@ _DRAWN_LINES, _LEAST_LINES = 1_000, 32
 _CONFIRMED_ABOVE = 0.9
 
 _BUILT = "lang string, edges binary, openers binary, size int"
+_GUESS = "struct<lang string, score double, clarity double>"
 
 _LETTERS_OR_SPACE = np.where(IS_LETTER, np.arange(256), ord(" ")).astype(np.uint8)
 
@@ -76,35 +77,44 @@ class LanguageIdentifier:
             return cls(draft.automata | _automata(confirmed, languages, sample_bytes, seed=1))
 
     def identify(self, text: Column | str) -> Column:
-        """The ``lang`` of the whole text, and a ``score``: that language's share of the likelihood of one byte.
+        """The ``lang`` of the whole text, with a ``score`` and a ``clarity`` from 0 to 1.
 
-        Only letters and the gaps between them count, in lower case. Clear text scores near 1; text that suits several
-        languages equally, or none, scores one over their number. A tie goes to the first language of the alphabet. A
-        null or letterless text is 'und' with score 0, and so is every text if nothing was learned.
+        The score is that language's share of the likelihood of one byte. It is near 1 for text in one language, near a
+        half for text in two, and one over the number of languages for text that suits none. The clarity is the mean
+        score of the text's stretches, each in its own best language, so only text that suits none has a low one.
+
+        Only letters and the gaps between them count, in lower case. A tie goes to the first language of the alphabet.
+        A null or letterless text is 'und' with score and clarity 0, and so is every text if nothing was learned.
         """
-        return map_texts(self._identify, "struct<lang string, score double>", text, batch_bytes=2 << 20)
+        return map_texts(self._identify, _GUESS, text, batch_bytes=2 << 20)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         names = pa.array([*self.automata, UNDETERMINED])
-        winners, scores = np.full(len(texts), len(self.automata)), np.zeros(len(texts))
+        winners, (scores, clarity) = np.full(len(texts), len(self.automata)), np.zeros((2, len(texts)))
         if self.automata:
-            entropies = self._cross_entropies(_normalised(texts))
+            stretches, bits = self._parse(_normalised(texts))
+            sizes = np.maximum(stretches.sums(), 1)
+            entropies = np.array([stretches.with_values(of_language).sums() for of_language in bits]) / sizes
+            clear_bytes = stretches.with_values(_best_share(bits / stretches.values) * stretches.values)
             known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
             winners[known] = entropies.argmin(axis=0)[known]
-            scores[known] = 1 / np.exp2(entropies.min(axis=0) - entropies).sum(axis=0)[known]
-        return struct_of(lang=names.take(winners), score=scores)
+            scores[known] = _best_share(entropies)[known]
+            clarity[known] = (clear_bytes.sums() / sizes)[known]
+        return struct_of(lang=names.take(winners), score=scores, clarity=clarity)
 
-    def _cross_entropies(self, texts: Ragged) -> np.ndarray:
-        """Bits for each byte, by language and text."""
+    def _parse(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The bytes in each stretch of each text, and the bits that it takes, by language and stretch."""
         padding = -texts.lengths % _STRETCH_BYTES
         padded = np.insert(texts.values.astype(np.int16), np.repeat(texts.offsets[1:], padding), PAST_END)
         symbols = padded.reshape(-1, _STRETCH_BYTES).T.astype(np.int32, order="C")
-        stretches = offsets_of((texts.lengths + padding) // _STRETCH_BYTES)
-        bits = [
-            (Ragged(automaton.count_phrases(symbols), stretches).sums() - padding) * _phrase_bits(automaton)
-            for automaton in self.automata.values()
-        ]
-        return np.array(bits) / np.maximum(texts.lengths, 1)
+        unused = np.count_nonzero(symbols == PAST_END, axis=0)
+        bits = [(each.count_phrases(symbols) - unused) * _phrase_bits(each) for each in self.automata.values()]
+        return Ragged(_STRETCH_BYTES - unused, offsets_of((texts.lengths + padding) // _STRETCH_BYTES)), np.array(bits)
+
+
+def _best_share(entropies: np.ndarray) -> np.ndarray:
+    """The likeliest language's share of the likelihood, from a row of bits per byte for each language."""
+    return 1 / np.exp2(entropies.min(axis=0) - entropies).sum(axis=0)
 
 
 def _phrase_bits(automaton: SuffixAutomaton) -> float:

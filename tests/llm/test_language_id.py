@@ -14,14 +14,14 @@ from cupel.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpora import documents, prose
 from tests.rows import tuples
 
-# The syllables of two languages made up for the test.
-NORTH, SOUTH = "sk ag or vin hel stra ur", "la mi é so na que ri"
+# The syllables of three languages made up for the test.
+NORTH, SOUTH, WEST = "sk ag or vin hel stra ur", "la mi é so na que ri", "dwy bo ff yp cw pe dy"
 BYTES = st.lists(st.sampled_from(b"aab c\x00\xff"), max_size=60).map(bytes)
 
 
-def identify(spark, identifier, texts) -> list[tuple[str, float]]:
+def identify(spark, identifier, texts, fields=("lang", "score")) -> list[tuple]:
     docs = documents(spark, [(None, text) for text in texts]).coalesce(1)
-    return tuples(docs.select(identifier.identify("text").alias("guess")).select("guess.*"))
+    return tuples(docs.select(identifier.identify("text").alias("guess")).select("guess.*").select(*fields))
 
 
 @settings(deadline=None, max_examples=300)
@@ -72,6 +72,17 @@ def test_foreign_lines_in_labelled_texts_are_not_learned(spark):
     assert identifier.automata["south"].count_phrases(only_in_south) == 1
 
 
+def test_a_text_in_two_languages_is_clear_and_one_in_none_is_not(spark):
+    rows = [(seed, prose(seed, 30, sounds), sounds[:2]) for seed in range(60) for sounds in (NORTH, SOUTH, WEST)]
+    identifier = LanguageIdentifier.fit(documents(spark, rows, "lang string"), sample_bytes=4_096)
+    halves = f"{prose(90, 900, NORTH)[:2_000]} {prose(91, 900, SOUTH)[:2_000]}"
+    texts = [halves, "xjx zzjz " * 400, prose(92, 8, WEST), None, "12 ?"]
+    both, neither, short, *letterless = identify(spark, identifier, texts, ("score", "clarity"))
+    assert both[0] < 0.8 and both[1] > 0.95
+    assert neither == pytest.approx((1 / 3, 1 / 3), abs=0.05)
+    assert short[0] == pytest.approx(short[1]) and letterless == [(0.0, 0.0)] * 2
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same text", "b"), (2, "same text", "a")], "lang string")
     assert identify(spark, LanguageIdentifier.fit(docs), ["same"]) == [("a", 0.5)]

@@ -7,7 +7,7 @@ from cupel.llm import queries
 from cupel.llm.corpus import SCHEMAS
 from cupel.sources.scratch import stored
 from tests.llm.corpora import documents, prose
-from tests.llm.test_language_id import NORTH, SOUTH
+from tests.llm.test_language_id import NORTH, SOUTH, WEST
 from tests.llm.test_tokens import library_encoder
 from tests.rows import frame, tuples
 
@@ -47,6 +47,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert all(row.token_ids == encode(texts[row.doc_id]) for row in docs.collect())
 
 
+def test_a_foreign_passage_of_any_length_is_no_reason_to_go(spark, folder):
+    rows = [(seed, prose(seed, 30, sounds), sounds[:2]) for seed in range(60) for sounds in (NORTH, SOUTH, WEST)]
+    rows += [(words, f"{prose(1, 200, NORTH)} {prose(2, words, SOUTH)}", None) for words in range(100, 400, 5)]
+    rows += [(400, " ".join(prose(3, 900, sounds)[:2_000] for sounds in (NORTH, SOUTH, WEST)), None)]
+    docs = documents(spark, [*rows, (500, "xjx zzjz " * 400, None)], "lang string")
+    kept = corpus_pipeline.drop_unclear_language(spark, docs, folder)
+    assert sorted(tuples(kept.select("doc_id"))) == sorted(row[:1] for row in rows)
+
+
 @pytest.mark.filterwarnings("error::RuntimeWarning")
 def test_an_empty_corpus_gives_no_rows(spark, folder):
     write_tables(spark, folder, documents=[], labels=[])
