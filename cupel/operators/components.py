@@ -7,7 +7,7 @@ of a component's size, not with its diameter, and the number of edges never grow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.running import running_totals
+from cupel.operators.skew import lookup_join
 from cupel.sources.scratch import cut_lineage
 
 
@@ -28,20 +28,21 @@ def _stored_links(edges: DataFrame) -> DataFrame:
     return cut_lineage(links.where(F.col("node") != F.col("neighbour")).distinct())
 
 
-def _with_least(links: DataFrame) -> DataFrame:
-    """Add the least of each node and its neighbours. As a running minimum, a hub's edges are shared among tasks."""
-    return running_totals(links, ["node"], ["neighbour"], {"least": (F.min, F.least("node", "neighbour"))})
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    """Each ``node`` that has lesser neighbours, with the ``least``. A task reduces its share of a hub to one row."""
+    return cut_lineage(links.groupBy("node").agg(F.min("neighbour").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least of its neighbourhood."""
-    both_ways = links.union(links.select("neighbour", "node"))
-    return _with_least(both_ways).where(F.col("neighbour") > F.col("node")).select("neighbour", "least")
+    onwards = lookup_join(links, _least_neighbours(links).toDF("neighbour", "least"), ["neighbour"], "left")
+    return onwards.select("node", F.coalesce("least", "neighbour").alias("least"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    return _with_least(links).select(F.explode(F.array("node", "neighbour")), "least")
+    with_least = lookup_join(links, _least_neighbours(links), ["node"])
+    return with_least.select(F.explode(F.array("node", "neighbour")), "least")
 
 
 def _are_stars(links: DataFrame) -> bool:
