@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.operators import skew
 from cupel.operators.bloom import BloomTable
 from cupel.operators.components import least_connected
-from cupel.operators.offsets import distinct_counts
+from cupel.operators.offsets import distinct_counts, without_copies
 from cupel.operators.percentiles import exact_percentiles
 from cupel.operators.running import running_totals
 from cupel.operators.skew import HotKeys
@@ -103,7 +103,16 @@ def test_offset_bitmaps_count_each_message_once(spark):
     assert_same_rows(pieces.groupBy("late").sum("messages"), expected.items())
 
 
-def test_components_of_a_chain_a_hub_and_a_ring(spark, at_scale):
+def test_copies_go_and_their_neighbours_stay(spark, either_plan):
+    offsets = [*range(-70, 200), 2**63 - 1]
+    messages = [(topic, 0, offset, str(offset) if offset % 7 else None) for topic in "ab" for offset in offsets]
+    fetched = messages + messages[60:75] * 2 + messages[-1:] * 200
+    rows = frame(spark, "topic string, msg_partition int, msg_offset bigint, content string", fetched)
+    assert_same_rows(without_copies(rows), messages)
+    assert without_copies(rows.where("false")).isEmpty()
+
+
+def test_components_of_a_chain_a_hub_and_a_ring(spark, either_plan):
     chain = random.Random(0).sample(range(40), 40)
     hub = [(199, spoke) for spoke in range(100, 160)]
     edges = [*pairwise(chain), *hub, (200, 201), (201, 202), (202, 200), (202, 200), (300, 300)]
