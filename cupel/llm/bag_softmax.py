@@ -1,7 +1,14 @@
 """Train embeddings and a two-class softmax on their averages together, by full-batch gradient descent with Adam."""
 
+from collections.abc import Sequence
+from concurrent.futures import Executor, ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 
+from cupel.llm.ragged import Ragged, offsets_of
+
 _STEPS = 300
 _LEARNING_RATE = 0.05
 WEIGHT_DECAY = 5e-4
@@ -9,39 +16,107 @@ WEIGHT_DECAY = 5e-4
 # How much of their past the running means of the gradient and of its square keep in a step.
 _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.99
 
+# Sparse products go through so many entries at a time, which fit the processor's cache.
+_BLOCK_ENTRIES = 1 << 17
+_THREADS = 4
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of ``width`` columns that has ``weights``, or else ones, in each row's ``columns``. Repeats add up."""
+
+    columns: Ragged
+    width: int
+    weights: np.ndarray | None = None
+
+    def transposed(self) -> "SparseRows":
+        """The same entries, column by column."""
+        order, height = np.argsort(self.columns.values, kind="stable"), len(self.columns)
+        rows = self.columns.spread(np.arange(height, dtype=np.int32))[order]
+        offsets = offsets_of(np.bincount(self.columns.values, minlength=self.width))
+        return SparseRows(Ragged(rows, offsets), height, None if self.weights is None else self.weights[order])
+
+    def times(self, vector: np.ndarray, threads: Executor) -> np.ndarray:
+        """The product with a vector. One thread sums each row, so their number does not change the result."""
+        offsets, totals = self.columns.offsets, np.zeros(len(self.columns), vector.dtype)
+
+        def sum_rows(first: int, end: int) -> None:
+            entries, filled = slice(offsets[first], offsets[end]), np.diff(offsets[first : end + 1]) > 0
+            terms = vector.take(self.columns.values[entries])
+            if self.weights is not None:
+                terms *= self.weights[entries]
+            totals[first:end][filled] = np.add.reduceat(terms, offsets[first:end][filled] - offsets[first])
+
+        cuts = np.unique([*np.searchsorted(offsets, np.arange(0, offsets[-1], _BLOCK_ENTRIES)), len(totals)])
+        list(threads.map(sum_rows, cuts[:-1], cuts[1:]))
+        return totals
+
+
+class SparseBags:
+    """A matrix of texts by subwords, held as a product of sparse ``factors``, with ``scales`` for its columns.
 
-def train_jointly(bags: np.ndarray, classes: np.ndarray, dimensions: int) -> list[np.ndarray]:
+    Like an array, it multiplies with a vector from either side.
+    """
+
+    # Makes numpy leave ``vector @ bags`` to this class.
+    __array_ufunc__ = None
+
+    def __init__(self, factors: Sequence[SparseRows], scales: np.ndarray | float = 1.0) -> None:
+        self.shape = len(factors[0].columns), factors[-1].width
+        self._factors, self._transposed, self._scales = factors, [each.transposed() for each in factors], scales
+
+    def __matmul__(self, per_subword: np.ndarray) -> np.ndarray:
+        return _multiplied(per_subword * self._scales, self._factors[::-1])
+
+    def __rmatmul__(self, per_text: np.ndarray) -> np.ndarray:
+        return _multiplied(per_text, self._transposed) * self._scales
+
+
+def train_jointly(bags: np.ndarray | SparseBags, classes: np.ndarray, dimensions: int) -> list[np.ndarray]:
     """The embeddings, output weights and bias for ``softmax(bags @ embeddings @ output + bias)``.
 
     Both classes weigh the same in the loss, however rare one is. The same input gives the same model.
     """
     random = np.random.default_rng(0)
     start = random.normal(0, 0.01, (bags.shape[1], dimensions)), random.normal(0, 0.3, (dimensions, 2)), np.zeros(2)
-    parameters = [values.astype(np.float32) for values in start]
-    if not bags.size:
+    parameters = [values.astype(np.float32, order="F") for values in start]
+    if 0 in bags.shape:
         return parameters
-    means, squares = [0.0] * len(parameters), [0.0] * len(parameters)
-    for step in range(1, _STEPS + 1):
-        rate = _LEARNING_RATE * (1 - step / (_STEPS + 1))
-        for which, gradient in enumerate(gradients(bags, classes, *parameters)):
-            means[which] += (1 - _MOMENTUM) * (gradient - means[which])
-            squares[which] += (1 - _SQUARE_MOMENTUM) * (gradient**2 - squares[which])
-            size = np.sqrt(squares[which] / (1 - _SQUARE_MOMENTUM**step)) + 1e-8
-            parameters[which] -= rate * means[which] / (1 - _MOMENTUM**step) / size
+    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
+    with ThreadPoolExecutor(_THREADS) as threads:
+        for step in range(1, _STEPS + 1):
+            for arrays in zip(parameters, gradients(bags, classes, *parameters), means, squares):
+                list(threads.map(partial(_descend, step), *(np.atleast_2d(array.T) for array in arrays)))
     return parameters
 
 
 def gradients(
-    bags: np.ndarray, classes: np.ndarray, embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray
+    bags: np.ndarray | SparseBags, classes: np.ndarray, embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray
 ) -> list[np.ndarray]:
     """The gradients of the class-balanced cross entropy, with weight decay."""
-    hidden = bags @ embeddings
-    logits = hidden @ output + bias
-    errors = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
-    errors[np.arange(len(classes)), classes] -= 1
-    errors *= (0.5 / np.bincount(classes)[classes])[:, None]
+    # The errors of the two classes are opposite, so the bags are multiplied with only one vector from each side.
+    signs = np.array([-1, 1], output.dtype)
+    log_odds = bags @ np.einsum("sd,d->s", embeddings, output @ signs) + bias @ signs
+    errors = (0.5 + 0.5 * np.tanh(log_odds / 2) - classes) * 0.5 / np.bincount(classes)[classes]
+    per_subword = (errors @ bags).astype(embeddings.dtype)
     return [
-        bags.T @ (errors @ output.T) + WEIGHT_DECAY * embeddings,
-        hidden.T @ errors + WEIGHT_DECAY * output,
-        errors.sum(axis=0),
+        np.outer(output @ signs, per_subword).T + WEIGHT_DECAY * embeddings,
+        np.outer(np.einsum("s,sd->d", per_subword, embeddings), signs) + WEIGHT_DECAY * output,
+        errors.sum() * signs,
     ]
+
+
+def _descend(step: int, values: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray) -> None:
+    """One step of Adam, in place."""
+    rate = _LEARNING_RATE * (1 - step / (_STEPS + 1))
+    mean += (1 - _MOMENTUM) * (gradient - mean)
+    square += (1 - _SQUARE_MOMENTUM) * (gradient**2 - square)
+    size = np.sqrt(square / (1 - _SQUARE_MOMENTUM**step)) + 1e-8
+    values -= rate / (1 - _MOMENTUM**step) * mean / size
+
+
+def _multiplied(vector: np.ndarray, matrices: Sequence[SparseRows]) -> np.ndarray:
+    with ThreadPoolExecutor(_THREADS) as threads:
+        for matrix in matrices:
+            vector = matrix.times(vector.astype(np.float32, copy=False), threads)
+    return vector

@@ -6,8 +6,7 @@ that was never seen shares most of its vectors with the word that was meant.
 """
 
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.bag_softmax import train_jointly
+from cupel.llm.bag_softmax import SparseBags, SparseRows, train_jointly
 from cupel.llm.batches import balanced, map_texts, struct_of, whole_text
 from cupel.llm.corpus import stored_in
 from cupel.llm.ragged import Ragged, offsets_of
@@ -26,28 +25,27 @@ from cupel.sources.scratch import temporary_folder
 TOXIC_FROM = 0.7
 
 _SHORTEST, _LONGEST = 3, 6
+_LENGTHS = _LONGEST - _SHORTEST + 1
 _BUCKET_BITS = 21
 
 # In place of a subword, where the word ends before the n-gram does.
 _NO_SUBWORD = 1 << _BUCKET_BITS
 
-# A subword gets a vector if chance would give so uneven a spread over the classes less than once in a thousand times,
-# and if one class holds it about seven times as often. That keeps out what merely goes with a language or a length.
-_LEAST_EVIDENCE = 10.83
-_LEAST_LOG_RATIO = 2.0
+# A subword's frequencies are smoothed by so many occurrences in the smaller class, so that a rare one hardly leans.
+_PRIOR_COUNT = 5
 
 # A telling subword is about a thousandth of a text. Training sees its share at this scale.
 _SHARE_SCALE = 1_000
 
-# Training spells out every subword of a batch, which takes some fifty times the size of its texts.
+# Training counts every word of a batch, which takes many times the size of its texts.
 _TRAINING_BATCH_BYTES = 1 << 20
 
-_BAG = "struct<columns array<int>, shares array<double>>"
+_BAG = "struct<words array<string>, counts array<int>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``embeddings`` has a row for each of the hashed ``subwords``; all other subwords have the zero vector."""
+    """``embeddings`` has a row for each of the hashed ``subwords`` of the examples; unseen ones have the zero vector."""
 
     subwords: np.ndarray
     embeddings: np.ndarray
@@ -60,26 +58,23 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         rows_per_class: int = 4_000,
-        vocabulary_size: int = 2_000,
         dimensions: int = 8,
     ) -> "ToxicityModel":
         """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic as 0 or 1).
 
-        The model is fitted on at most ``rows_per_class`` documents of each class, chosen by a hash of their ids. The
-        ``vocabulary_size`` subwords that tell the classes apart best get embeddings. These two bound what training
-        holds in memory, whatever the length of the texts.
+        The model is fitted on at most ``rows_per_class`` documents of each class, chosen by a hash of their ids. Every
+        subword of these gets an embedding. Training holds the distinct words of each of them in memory.
 
         Other labels, null ids and labels without a document are ignored. A document with both labels is toxic, and of
         rows that share an id, the greatest text counts. Without examples of both classes, every text scores 0.5.
         """
         with temporary_folder(docs.sparkSession, "toxicity") as folder:
-            examples = stored_in(folder, _sample(docs, labels, rows_per_class, folder))
-            subwords, log_ratios = _telling_subwords(examples, vocabulary_size)
-            bags, toxic = _bags(examples, subwords)
-        # The more one-sided a subword is, the less weight decay holds its vector back.
-        scales = (_SHARE_SCALE * log_ratios / log_ratios.max(initial=1)).astype(np.float32)
-        bags *= scales
-        embeddings, output, bias = train_jointly(bags, toxic, dimensions)
+            counts, words, toxic = _word_counts(_sample(docs, labels, rows_per_class, folder))
+        subwords, spelling = _spelling(words)
+        # The more one-sided a subword is, the less weight decay holds its vector back. None is held at zero.
+        log_ratios = _log_ratios(counts, spelling, toxic)
+        scales = 1 + _SHARE_SCALE * log_ratios / log_ratios.max(initial=1)
+        embeddings, output, bias = train_jointly(_bags(counts, spelling, scales), toxic, dimensions)
         return cls(subwords, embeddings * scales[:, None], output, bias)
 
     def score(self, text: Column | str) -> Column:
@@ -94,7 +89,8 @@ class ToxicityModel:
         def of_batch(texts: pa.Array) -> pa.Array:
             odds_by_subword = np.zeros(_NO_SUBWORD + 1, np.float32)
             odds_by_subword[subwords] = odds
-            words, spelling = _subwords(texts)
+            words, distinct = _words(texts)
+            spelling = _subwords(distinct)
             word_odds = spelling.with_values(odds_by_subword[spelling.values]).sums()
             mean_odds = words.with_values(word_odds[words.values]).sums() / _bag_sizes(words, spelling)
             return pa.array(0.5 + 0.5 * np.tanh((mean_odds + prior_odds) / 2))
@@ -102,23 +98,27 @@ class ToxicityModel:
         return map_texts(of_batch, "double", text)
 
 
-def _subwords(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """Each text as numbers of words, and each distinct word as the hashed n-grams of '<word>' in lower case."""
+def _words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
+    """Each text as numbers of words, and the distinct words."""
     split = pc.ascii_split_whitespace(texts)
     numbered = split.flatten().dictionary_encode()
-    bare = pc.ascii_trim(pc.utf8_lower(numbered.dictionary), string.punctuation).cast(pa.string())
+    return Ragged(numbered.indices.to_numpy(), offsets_of(split.value_lengths().to_numpy())), numbered.dictionary
+
+
+def _subwords(words: pa.Array) -> Ragged:
+    """Each word as the hashed n-grams of '<word>' in lower case: for each letter, those that start there."""
+    bare = pc.ascii_trim(pc.utf8_lower(words), string.punctuation).cast(pa.string())
     marked = pc.binary_join_element_wise("<", bare, ">", "")
     code_points = np.frombuffer(Ragged.of_bytes(marked).values.tobytes().decode().encode("utf-32-le"), "<u4")
     letters = Ragged(code_points, offsets_of(pc.utf8_length(marked).to_numpy()))
     left_in_word = letters.spread(letters.offsets[1:]) - np.arange(len(code_points))
     padded, rolling = np.pad(code_points, (0, _LONGEST)), np.zeros(len(code_points), np.uint64)
-    grams = np.empty((len(code_points), _LONGEST - _SHORTEST + 1), np.int32)
+    grams = np.empty((len(code_points), _LENGTHS), np.int32)
     for length in range(1, _LONGEST + 1):
         rolling = (rolling + padded[length - 1 : length - 1 + len(rolling)]) * GOLDEN_RATIO
         if length >= _SHORTEST:
             grams[:, length - _SHORTEST] = np.where(left_in_word >= length, rolling >> 64 - _BUCKET_BITS, _NO_SUBWORD)
-    words = Ragged(numbered.indices.to_numpy(), offsets_of(split.value_lengths().to_numpy()))
-    return words, Ragged(grams.ravel(), letters.offsets * grams.shape[1])
+    return Ragged(grams.ravel(), letters.offsets * _LENGTHS)
 
 
 def _bag_sizes(words: Ragged, spelling: Ragged) -> np.ndarray:
@@ -140,58 +140,61 @@ def _sample(docs: DataFrame, labels: DataFrame, rows_per_class: int, folder: str
     return chosen.groupBy("doc_id", "toxic").agg(whole_text(F.max("text")).alias("text"))
 
 
-def _telling_subwords(examples: DataFrame, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords whose presence says most about the class, and the log-ratio by which each leans to one class."""
-
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros((2, _NO_SUBWORD + 1), np.int64)
-        for batch in batches:
-            for texts, toxic in balanced(batch["text"], batch["toxic"], batch_bytes=_TRAINING_BATCH_BYTES):
-                words, spelling = _subwords(texts)
-                present = spelling.where(spelling.values != _NO_SUBWORD).joined(words.distinct()).distinct()
-                np.add.at(holders.ravel(), present.spread(toxic.to_numpy()) * holders.shape[1] + present.values, 1)
-        seen = np.flatnonzero(holders.any(axis=0))
-        yield pa.record_batch({"subword": seen, "clean": holders[0, seen], "toxic": holders[1, seen]})
-
-    counts = examples.mapInArrow(count_holders, "subword bigint, clean bigint, toxic bigint")
-    # There is at most one row for each hash bucket.
-    table = counts.groupBy("subword").sum("clean", "toxic").toArrow().sort_by("subword")
-    subwords, holders = table["subword"].to_numpy(), np.stack(table.columns[1:], axis=1)
-    class_sizes = np.array(examples.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first())
-    rates = holders / np.maximum(class_sizes, 1) + 1 / max(class_sizes.sum(), 1)
-    log_ratios = np.abs(np.log(rates[:, 1] / rates[:, 0]))
-    evidence = np.where(log_ratios > _LEAST_LOG_RATIO, _evidence(holders, class_sizes), 0)
-    best = np.argsort(-evidence, kind="stable")[:vocabulary_size]
-    best = best[evidence[best] > _LEAST_EVIDENCE]
-    return subwords[best], log_ratios[best]
-
-
-def _evidence(holders: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
-    """The G statistic of each subword, from the number of documents of each class that hold it."""
-    observed = np.stack([holders, class_sizes - holders])
-    expected = observed.sum(axis=2, keepdims=True) * class_sizes / max(class_sizes.sum(), 1)
-    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    return 2 * (observed * np.log(ratios)).sum(axis=(0, 2))
-
-
-def _bags(examples: DataFrame, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each example as the shares that the vocabulary's subwords have of all its subwords, and its class."""
-    width = len(subwords)
+def _word_counts(examples: DataFrame) -> tuple[SparseRows, pa.Array, np.ndarray]:
+    """How often each example holds each word, those words, and the examples' classes. One class alone gives no rows."""
 
     def of_batch(texts: pa.Array) -> pa.Array:
-        columns_by_subword = np.full(_NO_SUBWORD + 1, -1, np.int32)
-        columns_by_subword[subwords] = np.arange(width)
-        words, spelling = _subwords(texts)
-        columns = columns_by_subword[spelling.values]
-        found = spelling.with_values(columns).where(columns >= 0).joined(words)
-        _, counts = np.unique(found.spread(np.arange(len(texts)) * width) + found.values, return_counts=True)
-        present = found.distinct()
-        shares = present.with_values(counts / present.spread(_bag_sizes(words, spelling)))
-        return struct_of(columns=present.to_lists(), shares=shares.to_lists())
+        words, distinct = _words(texts)
+        _, counts = np.unique(words.spread(np.arange(len(texts)) * len(distinct)) + words.values, return_counts=True)
+        present = words.distinct()
+        spelled = pa.ListArray.from_arrays(pa.array(present.offsets, pa.int32()), distinct.take(present.values))
+        return struct_of(words=spelled, counts=present.with_values(counts.astype(np.int32)).to_lists())
 
     bag = map_texts(of_batch, _BAG, "text", batch_bytes=_TRAINING_BATCH_BYTES)
     table = examples.select("doc_id", "toxic", bag.alias("bag")).toArrow().sort_by("doc_id")
-    bags = np.zeros((len(table), width), np.float32)
-    for row, sparse in zip(bags, table["bag"]):
-        row[sparse["columns"].values.to_numpy()] = sparse["shares"].values.to_numpy()
-    return bags, table["toxic"].to_numpy()
+    if len(table["toxic"].unique()) < 2:
+        table = table.schema.empty_table()
+    words, counts = table["bag"].combine_chunks().flatten()
+    numbered = words.flatten().dictionary_encode()
+    columns = Ragged(numbered.indices.to_numpy(), offsets_of(words.value_lengths().to_numpy()))
+    matrix = SparseRows(columns, len(numbered.dictionary), counts.flatten().to_numpy().astype(np.float32))
+    return matrix, numbered.dictionary, table["toxic"].to_numpy()
+
+
+def _spelling(words: pa.Array) -> tuple[np.ndarray, list[SparseRows]]:
+    """All subwords of the words, and two matrices whose product counts them in each word.
+
+    The n-grams that start at one letter recur together in many words. Going through such bundles halves the entries.
+    """
+    bundle, found, lengths = pa.binary(4 * _LENGTHS), [], [np.empty(0, np.int64)]
+    for (batch,) in balanced(words):
+        spelled = _subwords(batch)
+        starts = Ragged(spelled.values.reshape(-1, _LENGTHS), spelled.offsets // _LENGTHS)
+        starts = starts.where(starts.values[:, 0] != _NO_SUBWORD)
+        found.append(pa.Array.from_buffers(bundle, len(starts.values), [None, pa.py_buffer(starts.values.tobytes())]))
+        lengths.append(starts.lengths)
+    numbered = pa.chunked_array(found, bundle).dictionary_encode().combine_chunks()
+    bundles = Ragged.of_bytes(numbered.dictionary)
+    grams = Ragged(bundles.values.view(np.int32), bundles.offsets // 4)
+    grams = grams.where(grams.values != _NO_SUBWORD)
+    subwords, columns = np.unique(grams.values, return_inverse=True)
+    return subwords, [
+        SparseRows(Ragged(numbered.indices.to_numpy(), offsets_of(np.concatenate(lengths))), len(grams)),
+        SparseRows(grams.with_values(columns.astype(np.int32)), len(subwords)),
+    ]
+
+
+def _log_ratios(counts: SparseRows, spelling: list[SparseRows], toxic: np.ndarray) -> np.ndarray:
+    """How far each subword's frequency leans to one class. Repeats of a word in one text count by their logarithm."""
+    damped = SparseBags([replace(counts, weights=1 + np.log(counts.weights)), *spelling])
+    by_class = np.array([(toxic == label) @ damped for label in (0, 1)])
+    totals = np.maximum(by_class.sum(axis=1, keepdims=True), 1)
+    clean, harmful = by_class / totals + _PRIOR_COUNT / totals.min()
+    return np.abs(np.log(harmful / clean))
+
+
+def _bags(counts: SparseRows, spelling: list[SparseRows], scales: np.ndarray) -> SparseBags:
+    """Each example as the shares that the subwords have of it, times their ``scales``."""
+    sizes = SparseBags([counts, *spelling]) @ np.ones_like(scales)
+    shares = counts.weights / counts.columns.spread(np.maximum(sizes, 1))
+    return SparseBags([replace(counts, weights=shares), *spelling], scales)

@@ -5,9 +5,12 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.llm import queries
-from cupel.llm.bag_softmax import WEIGHT_DECAY, gradients
+from cupel.llm.bag_softmax import WEIGHT_DECAY, SparseBags, SparseRows, gradients
+from cupel.llm.corpus import load
+from cupel.llm.ragged import Ragged, offsets_of
 from cupel.llm.toxicity import TOXIC_FROM, ToxicityModel
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.rows import frame, tuples
@@ -53,6 +56,37 @@ def test_without_both_classes_nothing_is_learned(spark, rows):
     assert scores(spark, model, [None, "one class only"]) == [0.5, 0.5]
 
 
+def test_an_insult_that_clean_texts_quote_now_and_then_is_learned(spark):
+    def text(seed: int, insults: int) -> str:
+        return prose(seed, 100) + f" {INSULTS[0]}" * insults
+
+    rows = [(number, text(number, 8 if number < 60 else number % 4 == 0)) for number in range(200)]
+    labels = frame(spark, "doc_id bigint, toxic int", [(number, int(number < 60)) for number in range(200)])
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    assert min(scores(spark, model, [text(seed, 8) for seed in range(500, 510)])) >= TOXIC_FROM
+    assert max(scores(spark, model, [text(seed, seed % 2) for seed in range(500, 510)])) < 0.3
+    marked = {f"<{word}>" for _, content in rows for word in content.split()}
+    grams = {word[at : at + size] for word in marked for size in range(3, 7) for at in range(len(word) - size + 1)}
+    # A few n-grams share a hash.
+    assert np.count_nonzero(model.embeddings.any(axis=1)) == pytest.approx(len(grams), rel=0.005)
+    assert len(grams) > 2_000
+
+
+def test_sparse_bags_multiply_like_the_full_matrix():
+    chance, factors, full = np.random.default_rng(0), [], np.eye(300)
+    for height, width in [(300, 40), (40, 25)]:
+        lengths = chance.integers(0, 3, height) * 1_000
+        columns = Ragged(chance.integers(1, width - 1, lengths.sum()), offsets_of(lengths))
+        factors.append(SparseRows(columns, width, None if factors else chance.random(lengths.sum())))
+        matrix = np.zeros((height, width))
+        weights = 1 if factors[-1].weights is None else factors[-1].weights
+        np.add.at(matrix, (columns.spread(np.arange(height)), columns.values), weights)
+        full = full @ matrix
+    scales, per_subword, per_text = chance.random(25), chance.random(25), chance.random(300)
+    assert SparseBags(factors, scales) @ per_subword == pytest.approx((full * scales) @ per_subword, rel=1e-4)
+    assert per_text @ SparseBags(factors, scales) == pytest.approx(per_text @ (full * scales), rel=1e-4)
+
+
 def test_gradients_are_those_of_the_loss():
     chance = np.random.default_rng(0)
     bags, classes = chance.random((5, 4)), np.array([0, 1, 0, 0, 1])
@@ -77,3 +111,15 @@ def test_the_query_is_accurate_on_held_out_documents(spark, large_dir):
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     truth, predicted = np.array([(labels[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in labels]).T
     assert predicted[truth == 1].mean() > 0.85 and truth[predicted == 1].mean() > 0.95
+
+
+def test_every_language_and_long_texts_are_recalled_over_all_folds(spark, large_dir):
+    docs, labels, rows = load(spark, large_dir, "documents"), load(spark, large_dir, "labels"), []
+    for fold in range(3):
+        held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == fold
+        found = ToxicityModel.fit(docs, labels.where(~held_out)).score("text") >= TOXIC_FROM
+        toxic = docs.join(labels.where(held_out & (F.col("toxic") == 1)), "doc_id")
+        rows += tuples(toxic.select("lang", F.size(F.split("text", r"\s+")) > 1_000, found))
+    for language in {lang for lang, _, _ in rows}:
+        assert np.mean([found for lang, _, found in rows if lang == language]) > 0.85, language
+    assert np.mean([found for _, long, found in rows if long]) > 0.85
