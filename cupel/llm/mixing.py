@@ -1,27 +1,25 @@
 """Sample a corpus so that its tokens have target shares by source, language and topic, all at the same time.
 
 Spark sums the tokens of all documents into one cell for each combination. The cells are raked to the targets, and a
-document is then kept with its cell's probability. Only sums are shuffled, so a huge source costs no more than others.
+document is then kept with its cell's probability. While the cells are few enough to broadcast, they are raked in
+memory and only sums are shuffled. More cells are raked and joined by Spark, with the same result.
 """
 
 import json
-import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.corpus import stored_in
-from cupel.llm.raking import rake
+from cupel.llm.raking import rake, rake_table
+from cupel.operators.skew import is_small, lookup_join
 from cupel.sources.scratch import temporary_folder
 
-# The most cells that are raked, and broadcast at 16 bytes each.
-MAX_CELLS = 2_000_000
-
 # Phrases that give a text's topic away, for corpora that come without one. The first topic that fits is taken.
 TOPIC_PHRASES = {
     "legal": ("License", "Copyright", "rights reserved"),
@@ -40,42 +38,46 @@ def topic_of(text: Column | str, phrases: Mapping[str, Sequence[str]] = TOPIC_PH
 class Target:
     """The wanted shares of tokens by ``value``, a column of strings.
 
-    With ``shares``, the named values get those, and all others share what is left of 1. Without, the ``named`` largest
-    values and all others together get shares in proportion to their tokens to the power of ``exponent``: 1 leaves the
-    corpus as it is, and 0 makes them equal. Null is among the others.
+    With ``shares``, the named values get those, and all others, null among them, share what is left of 1. Without,
+    every value, null too, gets a share in proportion to its tokens to the power of ``exponent``: 1 leaves the corpus
+    as it is, and 0 makes the values equal.
     """
 
     value: Column | str
     shares: Mapping[str, float] | None = None
     exponent: float = 1.0
-    named: int = 1_000
 
     def __post_init__(self) -> None:
         if self.shares and (min(self.shares.values()) < 0 or sum(self.shares.values()) > 1 + 1e-9):
             raise ValueError("shares must not be negative or add up to more than 1")
 
-    def names(self, sums: DataFrame, column: str) -> list[str]:
-        """The values that get a share of their own."""
-        if self.shares is not None:
-            return list(self.shares)
-        totals = sums.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("tokens").alias("tokens"))
-        return [row[column] for row in totals.orderBy(F.desc("tokens"), column).take(self.named)]
-
-    def wanted(self, supply: np.ndarray) -> np.ndarray:
-        """The shares of the others and then of the named values, given their tokens."""
+    def category(self) -> Column:
+        """A string, never null, that is equal for the rows that have one share."""
+        value = (F.col(self.value) if isinstance(self.value, str) else self.value).cast("string")
         if self.shares is not None:
-            return np.array([round(1 - sum(self.shares.values()), 9), *self.shares.values()])
-        tempered = np.where(supply > 0, supply**self.exponent, 0)
-        return tempered / (tempered.sum() or 1)
+            named = F.from_json(F.lit(json.dumps(list(self.shares))), "array<string>")
+            value = F.when(F.array_contains(named, value), value)
+        # Led by their lengths, categories stay apart when they are strung together.
+        return F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-"))
+
+    def wanted(self, cells: DataFrame, column: str) -> DataFrame:
+        """Each category in ``column`` with its ``share``, up to a common factor."""
+        totals, tokens = cells.groupBy(column).agg(F.sum("tokens").alias("tokens")), F.col("tokens")
+        if self.shares is None:
+            share = F.when(tokens > 0, tokens**self.exponent).otherwise(0.0)
+        else:
+            named = {f"{len(name.encode())}:{name}": float(share) for name, share in self.shares.items()}
+            shares = json.dumps(named | {"-": round(1 - sum(named.values()), 9)})
+            share = F.from_json(F.lit(shares), "map<string, double>")[F.col(column)]
+        return totals.select(column, share.alias("share"))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The ``probabilities`` of the cells that ``cell`` numbers, and for each target its ``wanted`` shares by value."""
+    """The ``probabilities`` of the cells that ``cell`` names."""
 
     cell: Column
     probabilities: DataFrame
-    wanted: list[dict[str | None, float]]
 
     @classmethod
     def fit(cls, docs: DataFrame, tokens: Column | str, targets: Sequence[Target], keep_share: float) -> "Mixture":
@@ -84,31 +86,22 @@ class Mixture:
         No document is repeated; see ``rake`` for targets that cannot be met. Null or negative token counts weigh
         nothing. Repeated rows count each time, other columns are ignored, and no rows give an empty mixture.
         """
-        columns = [f"value_{number}" for number in range(len(targets))]
-        values = docs.select(*(target.value for target in targets), tokens).toDF(*columns, "tokens")
+        categories = [target.category() for target in targets]
+        columns = [f"category_{number}" for number in range(len(targets))]
+        values = docs.select(*categories, tokens).toDF(*columns, "tokens")
         with temporary_folder(docs.sparkSession, "mixture") as folder:
             total = F.sum(F.greatest("tokens", F.lit(0))).cast("double").alias("tokens")
-            sums = stored_in(folder, values.groupBy(*columns).agg(total))
-            names = [target.names(sums, column) for target, column in zip(targets, columns)]
-            by_cell = sums.groupBy(_cell(columns, names).alias("cell")).agg(F.sum("tokens").alias("tokens"))
-            table = by_cell.limit(MAX_CELLS + 1).toArrow().sort_by("cell")
-        if len(table) > MAX_CELLS:
-            raise ValueError(f"the targets name more than {MAX_CELLS} combinations of values")
-        cells, supply = table["cell"].to_numpy(), table["tokens"].to_numpy()
-        sizes = [len(named) + 1 for named in names]
-        margins = [
-            (categories, target.wanted(np.bincount(categories, supply, size)))
-            for target, categories, size in zip(targets, np.unravel_index(cells, sizes), sizes)
-        ]
-        raked = pa.table({"cell": cells, "probability": rake(supply, margins, keep_share * supply.sum())})
-        wanted = [dict(zip([None, *named], shares.tolist())) for named, (_, shares) in zip(names, margins)]
-        cell = _cell([target.value for target in targets], names)
-        return cls(cell, docs.sparkSession.createDataFrame(raked), wanted)
+            cells = stored_in(folder, values.groupBy(*columns).agg(total))
+            margins = [(column, target.wanted(cells, column)) for target, column in zip(targets, columns)]
+            budget = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+            raked = (_rake_in_memory if is_small(cells) else rake_table)(cells, margins, budget)
+        return cls(F.concat(*categories), raked.select(F.concat(*columns).alias("cell"), "probability"))
 
     def with_probability(self, docs: DataFrame, name: str = "probability") -> DataFrame:
         """Add each row's probability as the column ``name``. It is 0 in a cell that the fit has not seen."""
         cell, probability = (f"{purpose}_{uuid.uuid4().hex}" for purpose in ("cell", "probability"))
-        joined = docs.join(F.broadcast(self.probabilities.toDF(cell, probability)), self.cell == F.col(cell), "left")
+        table = self.probabilities.toDF(cell, probability)
+        joined = lookup_join(docs.withColumn(cell, self.cell), table, [cell], "left")
         return joined.withColumn(name, F.coalesce(probability, F.lit(0.0))).drop(cell, probability)
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -122,11 +115,11 @@ def is_drawn(probability: str, seed: int = 0) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"mixture {seed}"), "doc_id"), 11) / 2.0**53 < F.col(probability)
 
 
-def _cell(values: Sequence[Column | str], names: Sequence[Sequence[str]]) -> Column:
-    """One number for a combination of categories. A named value's category is its place from 1; others have 0."""
-    sizes, cell = [len(named) + 1 for named in names], F.lit(0).cast("bigint")
-    for number, (value, named) in enumerate(zip(values, names)):
-        value = F.col(value) if isinstance(value, str) else value
-        place = F.array_position(F.from_json(F.lit(json.dumps(named)), "array<string>"), value)
-        cell += F.coalesce(place, F.lit(0)) * math.prod(sizes[number + 1 :])
-    return cell
+def _rake_in_memory(cells: DataFrame, margins: Sequence[tuple[str, DataFrame]], budget: float) -> DataFrame:
+    """What ``rake_table`` returns, without Spark jobs for every pass."""
+    table, numbered = cells.toArrow().sort_by([(column, "ascending") for column, _ in margins]), []
+    for column, wanted in margins:
+        shares = wanted.toArrow().sort_by(column)
+        numbered.append((pc.index_in(table[column], shares[column]).to_numpy(), shares["share"].to_numpy()))
+    probabilities = rake(table["tokens"].to_numpy(), numbered, budget)
+    return cells.sparkSession.createDataFrame(table.append_column("probability", pa.array(probabilities)))

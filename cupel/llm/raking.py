@@ -4,8 +4,14 @@ Deming and Stephan, "On a Least Squares Adjustment of a Sampled Frequency Table"
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cupel.llm.corpus import stored_in
+from cupel.sources.scratch import new_folder, stored, temporary_folder
 
 # For each cell the number of its category, and for each category its wanted share.
 Margin = tuple[np.ndarray, np.ndarray]
@@ -40,6 +46,55 @@ def rake(tokens: np.ndarray, margins: Sequence[Margin], budget: float) -> np.nda
     return np.minimum(weights, 1)
 
 
+def rake_table(cells: DataFrame, margins: Sequence[tuple[str, DataFrame]], budget: float) -> DataFrame:
+    """``rake`` for a stored table of any size: its rows with their ``probability``. Only totals are collected.
+
+    ``cells`` has ``tokens``, and a column of categories without nulls for each margin. A margin is the name of that
+    column, and a table of it with each category's ``share``.
+    """
+    spark, columns, probability = cells.sparkSession, cells.columns, F.least("weight", F.lit(1.0))
+    expected = F.sum(F.col("tokens") * probability)
+    with ExitStack() as folders:
+        folder, goals = folders.enter_context(temporary_folder(spark, "raking")), {}
+        cells = cells.withColumn("weight", F.lit(1.0))
+        for category, shares in margins:
+            weight = F.when(F.col("share") > 0, F.col("weight")).otherwise(0.0)
+            cells = cells.join(shares, category).withColumn("weight", weight).drop("share")
+        for category, shares in margins:
+            cells = stored_in(folder, cells)
+            supplies = stored_in(folder, cells.groupBy(category).agg(expected.alias("supply")).join(shares, category))
+            goals[category] = f"goal_of_{category}"
+            goal = _goal_within_supply(supplies, budget).alias(goals[category])
+            cells = cells.join(supplies.select(category, goal), category)
+        cells = stored_in(folder, cells)
+        for _ in range(_ROUNDS):
+            # The tables of the last pass are removed once those of this one are written.
+            with folders.pop_all():
+                folder = folders.enter_context(temporary_folder(spark, "raking"))
+                cells = cells.withColumn("before", probability)
+                for category, goal in goals.items():
+                    factor = F.coalesce(F.try_divide(F.max(goal), expected), F.lit(1.0))
+                    scaled = cells.join(cells.groupBy(category).agg(factor.alias("factor")), category)
+                    weight = F.least(F.col("weight") * F.col("factor"), F.lit(_MAX_WEIGHT))
+                    cells = stored_in(folder, scaled.withColumn("weight", weight).drop("factor"))
+            if cells.where(F.abs(probability - F.col("before")) >= _TOLERANCE).isEmpty():
+                break
+        return stored(cells.select(*columns, probability.alias("probability")), new_folder(spark, "raked"))
+
+
+def _goal_within_supply(supplies: DataFrame, budget: float) -> Column:
+    """``_within_supply`` for rows of ``share`` and ``supply``: the tokens per share rise until no more rows run out."""
+    wanted, level = supplies.where(F.col("share") > 0), 0.0
+    while True:
+        whole = F.col("supply") <= level * F.col("share")
+        sums = F.sum(F.when(whole, F.col("supply"))), F.sum(F.when(~whole, F.col("share")))
+        taken, open_share = wanted.agg(*sums).first()
+        raised = (budget - (taken or 0)) / open_share if open_share else level
+        if raised <= level:
+            return F.least("supply", level * F.col("share"))
+        level = raised
+
+
 def _within_supply(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
     """Split the budget by shares, but give no category more than it has."""
     goals, wanted = np.zeros(len(shares)), np.flatnonzero(shares > 0)

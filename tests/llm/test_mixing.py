@@ -73,6 +73,26 @@ def test_a_sample_has_the_target_shares_and_its_own_columns(spark):
     assert Counter(tuples(mixture.sample(docs.repartition(3)))) == Counter(tuples(sample))
 
 
+def test_thousands_of_sources_each_get_their_own_share(spark, either_plan):
+    sources = [None, "", "-", *(f"site{number}" for number in range(2_000))]
+    sizes = np.where(np.arange(len(sources)) % 2, 100, 400)
+    docs = documents(spark, [(0, "", source, "en", size) for source, size in zip(sources, sizes.tolist())], MORE)
+    mixture = Mixture.fit(docs, "n_tokens", [Target("source", exponent=0.5)], keep_share=0.5)
+    found = dict(tuples(mixture.with_probability(docs).select("source", "probability")))
+    wanted = 0.5 * sizes.sum() * np.sqrt(sizes) / np.sqrt(sizes).sum() / sizes
+    assert [found[source] for source in sources] == pytest.approx(wanted)
+    assert mixture.sample(docs).columns == docs.columns
+
+
+def test_scarce_and_unwanted_values_are_raked_alike_on_either_plan(spark, either_plan):
+    cells = [("a", "en", 10), ("a", "fr", 10), ("b", "en", 500), ("b", "fr", 500), ("b", None, 980)]
+    docs = documents(spark, [(0, "", *cell) for cell in cells] * 30, MORE)
+    targets = [Target("lang", {"en": 0.5, "fr": 0.5}), Target("source", exponent=0)]
+    weighed = Mixture.fit(docs, "n_tokens", targets, keep_share=0.11).with_probability(docs)
+    found = {row[:3]: row[3] for row in tuples(weighed.select("source", "lang", "n_tokens", "probability"))}
+    assert [found[cell] for cell in cells] == pytest.approx([1, 1, 0.2, 0.2, 0])
+
+
 def test_no_rows_give_an_empty_sample(spark):
     docs = documents(spark, [], MORE)
     assert Mixture.fit(docs, "n_tokens", [Target("source"), Target("lang", {"en": 1})], 0.5).sample(docs).isEmpty()
