@@ -4,6 +4,8 @@ Each stage takes the session, all that the stage before it kept, and the folder
 last return rows of their input, unchanged and with all their columns. No rows give no rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from cupel.sources.scratch import new_folder, stored
 # On average, the language of each stretch of a text must be at least as likely as all others together.
 MIN_LANGUAGE_CLARITY = 0.5
 
+# At least half of a text must read like the labelled text of some language, however few languages there are.
+MIN_LANGUAGE_FAMILIARITY = 0.5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the table of labels, and drop the documents that score as toxic."""
@@ -34,10 +39,13 @@ def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and letterless texts go. Neither a null ``lang`` nor a passage in a second language is a reason to go. If
     nothing can be learned, all rows stay.
     """
-    identifier = LanguageIdentifier.fit(docs)
+    identifier = LanguageIdentifier.fit(docs, calibrate=True)
     if not identifier.automata:
         return docs
-    return on_all_cores(docs).where(identifier.identify("text")["clarity"] >= MIN_LANGUAGE_CLARITY)
+    guess = f"guess_{uuid.uuid4().hex}"
+    clear = F.col(guess)["clarity"] >= MIN_LANGUAGE_CLARITY
+    familiar = F.col(guess)["familiarity"] >= MIN_LANGUAGE_FAMILIARITY
+    return on_all_cores(docs).withColumn(guess, identifier.identify("text")).where(clear & familiar).drop(guess)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ that a suffix automaton of the language's sample finds. Phrases are normalised t
 costs a pointer into the sample and a length, so a larger sample must earn its longer matches.
 """
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -38,20 +39,21 @@ _DRAWN_LINES, _LEAST_LINES = 1_000, 32
 _CONFIRMED_ABOVE = 0.9
 
 _BUILT = "lang string, edges binary, openers binary, size int"
-_GUESS = "struct<lang string, score double, clarity double>"
+_GUESS = "struct<lang string, score double, clarity double, familiarity double>"
 
 _LETTERS_OR_SPACE = np.where(IS_LETTER, np.arange(256), ord(" ")).astype(np.uint8)
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """An automaton for each language, in alphabetical order."""
+    """An automaton for each language, in alphabetical order, and ``bounds`` on the phrases per byte of its texts."""
 
     automata: dict[str, SuffixAutomaton]
+    bounds: dict[str, float] = field(default_factory=dict)
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, sample_bytes: int = 1 << 16, sample_documents: int = 1_000
+        cls, labelled: DataFrame, sample_bytes: int = 1 << 16, sample_documents: int = 1_000, calibrate: bool = False
     ) -> "LanguageIdentifier":
         """Learn from ``lang`` and ``text``. Rows with a null language or without a letter are ignored.
 
@@ -60,6 +62,9 @@ class LanguageIdentifier:
         sample would blur two languages, so the lines are drawn twice: the second time from those whose label a draft
         confirms. A language without such a line keeps its draft. Tasks build the automata.
 
+        With ``calibrate``, the bounds for ``familiarity`` are learned too, and text beyond them is left out of the
+        samples, where it would vouch for itself. A language with too little text to hold some out gets no bound.
+
         Raises if all samples together could be too large.
         """
         texts = _usable(labelled).withColumn("hash", F.xxhash64("text"))
@@ -71,28 +76,33 @@ class LanguageIdentifier:
             examples = lookup_join(texts, chosen, ["lang", "hash"]).dropDuplicates(["lang", "hash"])
             line = F.explode(F.split(whole_text("text"), "\n")).alias("text")
             lines = stored_in(folder, _usable(examples.select("lang", line)))
+            lines, bounds = _calibrated(lines, languages, sample_bytes, folder) if calibrate else (lines, {})
             draft = cls(_automata(lines, languages, sample_bytes, seed=0))
             judged = lines.withColumn("guess", draft.identify("text"))
             confirmed = judged.where((F.col("guess.lang") == F.col("lang")) & (F.col("guess.score") > _CONFIRMED_ABOVE))
-            return cls(draft.automata | _automata(confirmed, languages, sample_bytes, seed=1))
+            return cls(draft.automata | _automata(confirmed, languages, sample_bytes, seed=1), bounds)
 
     def identify(self, text: Column | str) -> Column:
-        """The ``lang`` of the whole text, with a ``score`` and a ``clarity`` from 0 to 1.
+        """The ``lang`` of the whole text, with a ``score``, a ``clarity`` and a ``familiarity`` from 0 to 1.
 
         The score is that language's share of the likelihood of one byte. It is near 1 for text in one language, near a
         half for text in two, and one over the number of languages for text that suits none. The clarity is the mean
         score of the text's stretches, each in its own best language, so only text that suits none has a low one.
 
+        Both only compare the learned languages with each other. The familiarity is the share of the text in stretches
+        that their best language spells within its own bound, if it has one, and so works for any number of languages.
+
         Only letters and the gaps between them count, in lower case. A tie goes to the first language of the alphabet.
-        A null or letterless text is 'und' with score and clarity 0, and so is every text if nothing was learned.
+        A null or letterless text is 'und' with all three at 0, and so is every text if nothing was learned.
         """
         return map_texts(self._identify, _GUESS, text, batch_bytes=2 << 20)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         names = pa.array([*self.automata, UNDETERMINED])
-        winners, (scores, clarity) = np.full(len(texts), len(self.automata)), np.zeros((2, len(texts)))
+        winners, (scores, clarity, familiarity) = np.full(len(texts), len(self.automata)), np.zeros((3, len(texts)))
         if self.automata:
-            stretches, bits = self._parse(_normalised(texts))
+            stretches, phrases = self._parse(_normalised(texts))
+            bits = phrases * np.array([[_phrase_bits(each)] for each in self.automata.values()])
             sizes = np.maximum(stretches.sums(), 1)
             entropies = np.array([stretches.with_values(of_language).sums() for of_language in bits]) / sizes
             clear_bytes = stretches.with_values(_best_share(bits / stretches.values) * stretches.values)
@@ -100,16 +110,33 @@ class LanguageIdentifier:
             winners[known] = entropies.argmin(axis=0)[known]
             scores[known] = _best_share(entropies)[known]
             clarity[known] = (clear_bytes.sums() / sizes)[known]
-        return struct_of(lang=names.take(winners), score=scores, clarity=clarity)
+            familiar = self._within_bounds(stretches.values, phrases, bits.argmin(axis=0))
+            familiarity[known] = (stretches.where(familiar).sums() / sizes)[known]
+        return struct_of(lang=names.take(winners), score=scores, clarity=clarity, familiarity=familiarity)
+
+    def _within_bounds(self, sizes: np.ndarray, phrases: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """Whether its ``best`` language spells each stretch in few enough phrases. The last one, cut short, is free."""
+        bounds = np.array([self.bounds.get(lang, math.inf) for lang in self.automata])
+        return phrases[best, np.arange(len(best))] - 1 <= bounds[best] * sizes
+
+    def _phrase_rates(self, texts: pa.Array, langs: pa.Array) -> pa.Array:
+        """The phrases per byte of each text in the language that is given for it, or null if that was not learned."""
+        if not self.automata:
+            return pa.nulls(len(texts), pa.float64())
+        stretches, phrases = self._parse(_normalised(texts))
+        numbers = pc.index_in(langs, pa.array(list(self.automata)))
+        own = stretches.spread(numbers.fill_null(0).to_numpy())
+        rates = stretches.with_values(phrases[own, np.arange(len(own))]).sums() / np.maximum(stretches.sums(), 1)
+        return pc.if_else(numbers.is_valid(), rates, None)
 
     def _parse(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
-        """The bytes in each stretch of each text, and the bits that it takes, by language and stretch."""
+        """The bytes in each stretch of each text, and the phrases that it takes, by language and stretch."""
         padding = -texts.lengths % _STRETCH_BYTES
         padded = np.insert(texts.values.astype(np.int16), np.repeat(texts.offsets[1:], padding), PAST_END)
         symbols = padded.reshape(-1, _STRETCH_BYTES).T.astype(np.int32, order="C")
         unused = np.count_nonzero(symbols == PAST_END, axis=0)
-        bits = [(each.count_phrases(symbols) - unused) * _phrase_bits(each) for each in self.automata.values()]
-        return Ragged(_STRETCH_BYTES - unused, offsets_of((texts.lengths + padding) // _STRETCH_BYTES)), np.array(bits)
+        phrases = np.array([each.count_phrases(symbols) - unused for each in self.automata.values()])
+        return Ragged(_STRETCH_BYTES - unused, offsets_of((texts.lengths + padding) // _STRETCH_BYTES)), phrases
 
 
 def _best_share(entropies: np.ndarray) -> np.ndarray:
@@ -154,6 +181,31 @@ def _automata(lines: DataFrame, languages: int, sample_bytes: int, seed: int) ->
     return {row.lang: SuffixAutomaton(_ints(row.edges), _ints(row.openers), row.size) for row in sorted(built)}
 
 
+def _calibrated(lines: DataFrame, languages: int, sample_bytes: int, folder: str) -> tuple[DataFrame, dict[str, float]]:
+    """The pieces of the lines that are within their language's bound on phrases per byte, and those bounds.
+
+    A bound lies halfway between a language's text and that text read backwards, which has the same letters and word
+    lengths but is in no language. A sample spells itself in one phrase, so each half of the text is parsed with samples
+    of the other. Medians keep junk and foreign lines from moving a bound.
+    """
+    cut = F.regexp_extract_all("text", F.lit(f".{{1,{_STRETCH_BYTES}}}"), 0)
+    pieces, half = _usable(lines.select("lang", F.explode(cut).alias("text"))), F.hash("text") < 0
+
+    def with_rates(held_out: Column) -> DataFrame:
+        trial = LanguageIdentifier(_automata(pieces.where(~held_out), languages, sample_bytes, seed=2))
+        forwards, backwards = (
+            map_texts(trial._phrase_rates, "double", text, F.col("lang"), batch_bytes=2 << 20)
+            for text in ("text", F.reverse("text"))
+        )
+        return pieces.where(held_out).withColumns({"forwards": forwards, "backwards": backwards})
+
+    rated = stored_in(folder, with_rates(half).union(with_rates(~half)))
+    own, strange = F.median("forwards"), F.median("backwards")
+    bounds = dict(rated.groupBy("lang").agg(F.greatest(own, (own + strange) / 2).alias("bound")).dropna().collect())
+    bound = F.from_json(F.lit(json.dumps(bounds)), "map<string, double>")[F.col("lang")]
+    return rated.where(F.coalesce(F.col("forwards") <= bound, F.lit(True))).select("lang", "text"), bounds
+
+
 def _automaton_row(sample: pa.Table, sample_bytes: int) -> pa.Table:
     source = _normalised(sample.sort_by("start")["text"].combine_chunks()).values[:sample_bytes]
     automaton = SuffixAutomaton.build(source.tobytes())

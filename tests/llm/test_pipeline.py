@@ -56,6 +56,16 @@ def test_a_foreign_passage_of_any_length_is_no_reason_to_go(spark, folder):
     assert sorted(tuples(kept.select("doc_id"))) == sorted(row[:1] for row in rows)
 
 
+@pytest.mark.parametrize("learned", [[NORTH], [NORTH, SOUTH]], ids=["one", "two"])
+def test_gibberish_and_unknown_languages_go_however_few_are_learned(spark, folder, learned):
+    rows = [(seed, prose(seed, 30, sounds), sounds[:2]) for seed in range(60) for sounds in learned]
+    rows += [(100 + words, prose(100 + words, words, NORTH), None) for words in (1, 3, 10, 50, 2_000)]
+    # The gibberish is made up for the test.
+    strange = [(500, "xjx zzjz " * 400, None), (501, prose(1, 200, WEST), None), (502, prose(2, 8, WEST), "sk")]
+    kept = corpus_pipeline.drop_unclear_language(spark, documents(spark, rows + strange, "lang string"), folder)
+    assert sorted(tuples(kept.select("doc_id"))) == sorted(row[:1] for row in rows)
+
+
 @pytest.mark.filterwarnings("error::RuntimeWarning")
 def test_an_empty_corpus_gives_no_rows(spark, folder):
     write_tables(spark, folder, documents=[], labels=[])
