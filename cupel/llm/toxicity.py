@@ -45,7 +45,7 @@ _BAG = "struct<words array<string>, counts array<int>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``embeddings`` has a row for each of the hashed ``subwords`` of the examples; unseen ones have the zero vector."""
+    """``embeddings`` has a row for each of the examples' hashed ``subwords``; unseen ones have the zero vector."""
 
     subwords: np.ndarray
     embeddings: np.ndarray
